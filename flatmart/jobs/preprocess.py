@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from flatmart.jobs.publishing import publish
 from flatmart.modeling.encoding import fit_stages, standardizing_stages
 from flatmart.modeling.features import PRICE_FEATURES, model_table, training_frame
+from flatmart.operators.duplicates import drop_duplicates
 from flatmart.operators.profiling import five_number_summary, null_counts, table_shape
 from flatmart.operators.reshaping import stack_tables
 from flatmart.operators.splitting import SEED, TRAIN_SHARE, train_test_split
@@ -32,7 +33,7 @@ def preprocess_and_split(
     `test_encoded`: the complete rows as vectors standardised on the training set. The vectors are
     only previewed, because each trained model carries its own encoding.
     """
-    assigned = train_test_split(sales.distinct(), sales.columns, train_share, seed)
+    assigned = train_test_split(drop_duplicates(sales), sales.columns, train_share, seed)
     table = materialize(model_table(assigned))
     sets = {name: table.where(F.col("split") == name).drop("split") for name in ("train", "test")}
 

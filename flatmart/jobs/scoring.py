@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 
 from flatmart.modeling.features import with_features
 from flatmart.modeling.regressors import predict
+from flatmart.operators.duplicates import drop_duplicates
 from flatmart.sources.tables import write_table
 
 
@@ -15,5 +16,5 @@ def score_sales(
 
     A sale needs no price. Its prediction is null if one of its features cannot be derived.
     """
-    scored = predict(PipelineModel.load(model_path), with_features(sales.distinct()))
+    scored = predict(PipelineModel.load(model_path), with_features(drop_duplicates(sales)))
     return write_table(scored.select(*sales.columns, "prediction"), output, file_format)

@@ -13,6 +13,8 @@ from flatmart.jobs.evaluation import evaluate_models
 from flatmart.modeling.features import PRICE_FEATURES, FeatureSpec, training_frame
 from flatmart.modeling.regressors import Regressor, fit_model, predict
 from flatmart.runtime.concurrency import run_together
+from flatmart.runtime.scratch import materialize
+from flatmart.runtime.sizing import spread_over_cores
 from flatmart.sources.metrics_log import append_to_log
 
 _log = logging.getLogger(__name__)
@@ -50,15 +52,14 @@ def train_model(
     evaluated = training_frame(evaluated, spec, carry=extra)
 
     model = fit_model(training_frame(train, spec), regressor, spec)
-    predictions = predict(model, evaluated, spec)
-    estimates = predictions.withColumn("model", F.lit(regressor.name))
-    metrics = run_together(
-        train.sparkSession,
-        {
-            "saved": partial(model.write().overwrite().save, model_path),
-            "metrics": partial(evaluate_models, estimates, run_at, spec.label),
-        },
-    )["metrics"]
+
+    def score() -> tuple[DataFrame, DataFrame]:
+        scored = materialize(predict(model, spread_over_cores(evaluated), spec))
+        estimates = scored.withColumn("model", F.lit(regressor.name))
+        return scored, evaluate_models(estimates, run_at, spec.label)
+
+    actions = {"save": partial(model.write().overwrite().save, model_path), "score": score}
+    predictions, metrics = run_together(train.sparkSession, actions)["score"]
     if metrics_path is not None:
         append_to_log(metrics, metrics_path)
     return TrainingRun(model, predictions, metrics, evaluated_on_training_data=test is None)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from flatmart.functions.numbers import percent_of, round_amount
 from flatmart.market.totals import Market
+from flatmart.operators.duplicates import drop_duplicates
 
 
 def town_market_share(market: Market) -> DataFrame:
@@ -14,8 +15,8 @@ def town_market_share(market: Market) -> DataFrame:
 
 def market_share_of_sales(sales: DataFrame) -> DataFrame:
     """The same shares straight from a wide extract, its repeated rows counting once."""
-    revenues = sales.distinct().groupBy("town").agg(F.sum("resale_price").alias("town_revenue"))
-    return _ranked_shares(revenues)
+    towns = drop_duplicates(sales).groupBy("town")
+    return _ranked_shares(towns.agg(F.sum("resale_price").alias("town_revenue")))
 
 
 def town_revenue_pareto(market: Market) -> DataFrame:

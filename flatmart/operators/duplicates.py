@@ -17,7 +17,14 @@ MAX_BROADCAST_FINGERPRINTS = 2_000_000
 
 def count_copies(df: DataFrame) -> DataFrame:
     """The distinct rows, each with the number of its copies in the column `COPIES`."""
-    return df.groupBy(*map(quoted, df.columns)).agg(F.count("*").alias(COPIES))
+    # One struct is hashed and compared as a block, which beats doing so column by column.
+    whole_row = F.struct(*map(quoted, df.columns)).alias("row")
+    return df.groupBy(whole_row).agg(F.count("*").alias(COPIES)).select("row.*", COPIES)
+
+
+def drop_duplicates(df: DataFrame) -> DataFrame:
+    """One copy of each row."""
+    return count_copies(df).drop(COPIES)
 
 
 def duplicate_count(counted: DataFrame) -> DataFrame:
@@ -51,8 +58,8 @@ def new_rows(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     return (
         arrived.withColumn("_is_new", F.lit(True))
         .unionByName(stored.withColumn("_is_new", F.lit(False)))
-        .groupBy(names)
-        .agg(F.every("_is_new").alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
+        .groupBy(F.struct(names).alias("row"))
+        .agg(F.every("_is_new").alias("is_new"))
+        .where("is_new")
+        .select("row.*")
     )

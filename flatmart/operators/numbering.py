@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatmart.functions.columns import quoted
+from flatmart.operators.duplicates import drop_duplicates
 from flatmart.runtime.scratch import checkpoint, materialize
 
 # `monotonically_increasing_id` holds the row's place within its partition in this many low bits,
@@ -35,4 +36,4 @@ def number_rows(df: DataFrame, name: str, first: int = 1, keep_order: bool = Fal
 
 def surrogate_key(df: DataFrame, name: str) -> DataFrame:
     """The distinct rows, numbered from 1 in ascending order of all columns, nulls first."""
-    return number_rows(df.distinct().orderBy(*map(quoted, df.columns)), name)
+    return number_rows(drop_duplicates(df).orderBy(*map(quoted, df.columns)), name)

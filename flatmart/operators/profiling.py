@@ -1,6 +1,6 @@
 """Profiles of a table of any schema. Each takes one scan, however many columns it covers."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,11 +9,14 @@ from pyspark.sql.types import NumericType
 from flatmart.functions.columns import column, fingerprint, quoted
 from flatmart.operators.distributions import exact_quartiles
 
-# An approximate quartile is off by at most 1/QUARTILE_ACCURACY of the rows.
-QUARTILE_ACCURACY = 4000
+# A quantile sketch of this size misses a quartile's position by under 0.02% of the rows.
+_QUANTILE_SKETCH_SIZE = 16384
 
-# 2^14 registers give a distinct count a standard error of about 0.8%.
-_SKETCH_REGISTER_BITS = 14
+# 2^16 registers give a distinct count a standard error of about 0.4%.
+_DISTINCT_SKETCH_BITS = 16
+
+_MERGE_LANES = 512
+_QUARTILES = [0.25, 0.5, 0.75]
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
@@ -80,20 +83,31 @@ def five_number_summary(df: DataFrame, names: Sequence[str]) -> DataFrame:
     Quartiles are values that occur in the column. Counts and extremes are exact.
     """
 
-    def measures(value: Column) -> dict[str, Column]:
-        number = value.cast("double")
-        quartiles = F.percentile_approx(number, [0.25, 0.5, 0.75], QUARTILE_ACCURACY)
+    def summary(number: Column) -> Column:
+        return F.struct(
+            F.count(number).alias("values"),
+            F.count_if(number.isNull()).alias("nulls"),
+            F.min(number).alias("min"),
+            F.max(number).alias("max"),
+            F.kll_sketch_agg_double(number, _QUANTILE_SKETCH_SIZE).alias("sketch"),
+        )
+
+    def merged(part: Column) -> dict[str, Column]:
+        sketch = F.kll_merge_agg_double(part["sketch"], _QUANTILE_SKETCH_SIZE)
+        has_values = F.kll_sketch_get_n_double(sketch) > 0
+        quartiles = F.when(has_values, F.kll_sketch_get_quantile_double(sketch, F.lit(_QUARTILES)))
         return {
-            "value_count": F.count(number),
-            "null_count": F.count("*") - F.count(number),
-            "min_value": F.min(number),
+            "value_count": F.coalesce(F.sum(part["values"]), F.lit(0)),
+            "null_count": F.coalesce(F.sum(part["nulls"]), F.lit(0)),
+            "min_value": F.min(part["min"]),
             "q1": quartiles[0],
             "median": quartiles[1],
             "q3": quartiles[2],
-            "max_value": F.max(number),
+            "max_value": F.max(part["max"]),
         }
 
-    return _per_column(df, names, measures)
+    numbers = {name: column(name).cast("double") for name in names}
+    return _per_column(_partial_summaries(df, numbers, summary), names, merged)
 
 
 def exact_five_number_summary(df: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -101,9 +115,32 @@ def exact_five_number_summary(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return exact_quartiles(_column_values(df, names, "double"), ["column_name"], "value")
 
 
-def approx_distinct_rows(names: Sequence[str]) -> Column:
-    """An aggregate that estimates the distinct combinations of some columns, nulls included."""
-    return F.hll_sketch_estimate(F.hll_sketch_agg(fingerprint(names), _SKETCH_REGISTER_BITS))
+def approx_distinct_rows(df: DataFrame, combinations: Mapping[str, Sequence[str]]) -> DataFrame:
+    """One row with the estimated distinct rows of each set of columns, and the `input_rows`.
+
+    Null counts as a value.
+    """
+    hashes = {label: fingerprint(names) for label, names in combinations.items()}
+    sketches = _partial_summaries(df, hashes, lambda h: F.hll_sketch_agg(h, _DISTINCT_SKETCH_BITS))
+    return sketches.agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).alias("input_rows"),
+        *(F.hll_sketch_estimate(F.hll_union_agg(column(label))).alias(label) for label in hashes),
+    )
+
+
+def _partial_summaries(
+    df: DataFrame, values: Mapping[str, Column], summary: Callable[[Column], Column]
+) -> DataFrame:
+    """At most `_MERGE_LANES` rows, each with summaries of a share of the table and its `_rows`.
+
+    A global aggregate would leave one task to merge a sketch from every other task.
+    """
+    lane = (F.spark_partition_id() % _MERGE_LANES).alias("_lane")
+    return (
+        df.select(lane, *(value.alias(name) for name, value in values.items()))
+        .groupBy("_lane")
+        .agg(F.count("*").alias("_rows"), *(summary(column(name)).alias(name) for name in values))
+    )
 
 
 def _per_column(

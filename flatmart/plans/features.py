@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from flatmart.jobs.preprocess import DERIVED_MEASURES, preprocess_and_split
 from flatmart.modeling import encoding, features
 from flatmart.operators import splitting
+from flatmart.operators.duplicates import drop_duplicates
 from flatmart.operators.profiling import five_number_summary
 from flatmart.operators.reshaping import stack_tables
 from flatmart.runtime.scratch import scratch_path
@@ -33,7 +34,7 @@ def parse_storey_range(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model features of each distinct sale of the extract."""
-    return features.model_table(_sales(spark, data_dir).distinct())
+    return features.model_table(drop_duplicates(_sales(spark, data_dir)))
 
 
 def feature_range_check(spark: SparkSession, data_dir: str) -> DataFrame:

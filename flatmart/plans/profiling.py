@@ -66,12 +66,12 @@ def duplicate_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """One copy of each sale in the extract."""
-    return _sales(spark, data_dir).distinct()
+    return duplicates.drop_duplicates(_sales(spark, data_dir))
 
 
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many distinct sales hold each value of the category and address columns."""
-    counts = profiling.value_counts(_sales(spark, data_dir).distinct(), SALE_CATEGORIES)
+    counts = profiling.value_counts(drop_duplicates(spark, data_dir), SALE_CATEGORIES)
     return counts.orderBy("column_name", F.desc("row_count"), "value")
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from flatmart.jobs.market import PREVIEW_ROWS
 from flatmart.jobs.warehouse import build_warehouse, merge_into_warehouse
+from flatmart.operators.duplicates import drop_duplicates
 from flatmart.operators.joins import join_fanout
 from flatmart.operators.profiling import preview, schema_report
 from flatmart.operators.reshaping import stack_tables
@@ -93,7 +94,8 @@ def lookup_dimension_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_fanout_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far a join to the flats on type and model alone would multiply the sales."""
-    sales, flats = _sales(spark, data_dir).distinct(), load_table(spark, data_dir, "dim_flat")
+    sales = drop_duplicates(_sales(spark, data_dir))
+    flats = load_table(spark, data_dir, "dim_flat")
     return join_fanout(sales, flats, ["flat_type", "flat_model"]).withColumnsRenamed(
         {"left_rows": "sale_count", "right_rows": "flat_variants"}
     )

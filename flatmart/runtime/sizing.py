@@ -1,4 +1,4 @@
-"""Size checks that choose between a broadcast plan and a shuffle plan."""
+"""Size checks that choose between the plan for a small table and the plan for a large one."""
 
 from pyspark.sql import DataFrame
 
@@ -18,3 +18,9 @@ def with_known_size(df: DataFrame) -> DataFrame:
     join, which is the shape in which adaptive execution can split hot keys.
     """
     return df if fits_broadcast(df) else materialize(df)
+
+
+def spread_over_cores(df: DataFrame) -> DataFrame:
+    """Ahead of costly work per row, give every core a share of a table with too few partitions."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df

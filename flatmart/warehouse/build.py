@@ -64,9 +64,8 @@ def lookup_keys(sales: DataFrame, star: Star) -> DataFrame:
 def estimate_star_size(sales: DataFrame) -> DataFrame:
     """The `estimated_rows` of each table that `build_star` would make, from one scan."""
     tables = {"resale": RAW_SALES.names} | {each.name: each.natural_key for each in DIMENSIONS}
-    estimates = [approx_distinct_rows(names).alias(table) for table, names in tables.items()]
     return (
-        sales.agg(F.count("*").alias("input_rows"), *estimates)
+        approx_distinct_rows(sales, tables)
         .unpivot("input_rows", list(tables), "table_name", "estimated_rows")
         .select("table_name", "estimated_rows", "input_rows")
     )

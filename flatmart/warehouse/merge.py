@@ -5,10 +5,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatmart.operators.duplicates import new_rows
+from flatmart.operators.duplicates import COPIES, count_copies, new_rows
 from flatmart.operators.joins import join_null_safe
 from flatmart.operators.numbering import number_rows
-from flatmart.operators.reshaping import union_all
+from flatmart.operators.reshaping import stack_tables, union_all
 from flatmart.runtime.concurrency import run_together
 from flatmart.runtime.sizing import with_known_size
 from flatmart.warehouse.build import lookup_keys, lowest_ids, with_derived_columns
@@ -27,11 +27,12 @@ def star_additions(star: Star, sales: DataFrame) -> Star:
         each.name: partial(_new_members, star, sales, each, free_ids[each.key])
         for each in DIMENSIONS
     }
+    searches["stored_sales"] = partial(_under_lowest_ids, star)
     members = run_together(sales.sparkSession, searches)
+    stored = members.pop("stored_sales").drop("transaction_id")
     grown = star.union(Star(resale=star.resale.limit(0), **members))
 
     # Sales are compared as four ids and a price, which is far less to shuffle than their texts.
-    stored = _under_lowest_ids(star).drop("transaction_id")
     arrived = lookup_keys(sales, grown).select(stored.columns)
     fact = number_rows(new_rows(arrived, stored), "transaction_id", free_ids["transaction_id"])
     return Star(resale=fact, **members)
@@ -50,8 +51,15 @@ def _new_members(star: Star, sales: DataFrame, dimension: Dimension, first_id: i
 
 def _under_lowest_ids(star: Star) -> DataFrame:
     """The fact table with the ids that a lookup would give, in case a member is stored twice."""
+    repeats = {
+        each.name: count_copies(star.members(each).select(*each.natural_key)).select(COPIES)
+        for each in DIMENSIONS
+    }
+    affected = stack_tables(repeats, "name").where(F.col(COPIES) > 1).agg(F.collect_set("name"))
+    (names,) = affected.first()
+
     fact = star.resale
-    for dimension in DIMENSIONS:
+    for dimension in (each for each in DIMENSIONS if each.name in names):
         members, key = star.members(dimension), dimension.key
         lowest = lowest_ids(members, dimension).withColumnRenamed(key, "_lowest")
         twins = (
