@@ -12,6 +12,7 @@ from flatmart.jobs.training import train_model
 from flatmart.modeling.comparison import compare_regressors, latest_run_leaderboard
 from flatmart.modeling.regressors import REGRESSORS
 from flatmart.operators.splitting import SEED, TRAIN_SHARE
+from flatmart.runtime.storage import require_outside
 from flatmart.schemas import RAW_SALES
 from flatmart.sources.metrics_log import read_log
 from flatmart.sources.tables import read_table
@@ -52,11 +53,13 @@ def _train(spark: SparkSession, args: Namespace) -> Tables:
     """Train a price model, save it, evaluate it and log its metrics."""
     regressor = REGRESSORS[args.regressor]
     log = args.metrics_path or f"{args.model_root}/metrics"
+    model_path = args.model_path or f"{args.model_root}/{regressor.folder}"
+    require_outside(spark, model_path, [args.train_path, args.test_path, log])
     run = train_model(
         train=_model_set(spark, args.train_path, args),
         test=_model_set(spark, args.test_path, args) if args.test_path else None,
         regressor=regressor,
-        model_path=args.model_path or f"{args.model_root}/{regressor.folder}",
+        model_path=model_path,
         metrics_path=None if args.no_save_metrics else log,
     )
     rows = "training" if run.evaluated_on_training_data else "test"

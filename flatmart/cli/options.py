@@ -7,14 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from flatmart.runtime.scratch import materialize
-from flatmart.runtime.storage import lies_within
+from flatmart.runtime.storage import require_outside
 from flatmart.sources.tables import FILE_FORMATS, read_table
 from flatmart.warehouse.star import Star, read_star
 
 Tables = dict[str, DataFrame]
 Handler = Callable[[SparkSession, argparse.Namespace], Tables]
 
-_READ_PATHS = ("input", "star", "model")
+_READ_PATHS = ("input", "star", "model", "checkpoint")
 
 
 def add_command(commands, name: str, handler: Handler, *paths: str) -> argparse.ArgumentParser:
@@ -57,8 +57,5 @@ def star_of(spark: SparkSession, args: argparse.Namespace) -> Star:
 
 def refuse_overwriting_input(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stop a command whose output, which is replaced, would hold one of its inputs."""
-    output = getattr(args, "output", None)
-    for option in _READ_PATHS:
-        path = getattr(args, option, None)
-        if output and path and lies_within(spark, path, output):
-            raise ValueError(f"--output {output} would replace --{option} {path}")
+    if output := getattr(args, "output", None):
+        require_outside(spark, output, (getattr(args, option, None) for option in _READ_PATHS))

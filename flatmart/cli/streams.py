@@ -9,9 +9,9 @@ from pyspark.sql.types import StructType
 from flatmart import schemas
 from flatmart.cli.options import Handler, Tables, add_command, add_format, star_of
 from flatmart.streaming.arrivals import read_arrivals, start
-from flatmart.streaming.loads import append_when_first_seen
 from flatmart.streaming.market import raise_price_alerts, track_monthly_revenue
 from flatmart.streaming.models import score_arrivals, track_error_metrics
+from flatmart.streaming.sales import append_when_first_seen
 from flatmart.streaming.warehouse import grow_star
 
 

@@ -16,10 +16,18 @@ def column(name: str) -> Column:
     return F.col(quoted(name))
 
 
-def fingerprint(names: Iterable[str]) -> Column:
-    """A 64-bit hash of the named columns.
+def fingerprint(columns: Iterable[Column | str]) -> Column:
+    """A 64-bit hash of the columns.
 
     Spark's hashes skip nulls, so null flags are mixed in to tell (a, null) from (null, a).
     """
-    values = [column(name) for name in names]
+    values = [column(each) if isinstance(each, str) else each for each in columns]
     return F.xxhash64(*values, *(value.isNull() for value in values))
+
+
+def text_order_key(names: Iterable[str]) -> Column:
+    """One text that sorts as the named text columns do in turn: by code point, nulls first."""
+    # These marks sort below every other character, and in this order among themselves.
+    null, end, escaped_nul = F.lit("\0\0"), F.lit("\0\1"), F.lit("\0\2")
+    values = (F.replace(column(name), F.lit("\0"), escaped_nul) for name in names)
+    return F.concat(*(F.coalesce(F.concat(value, end), null) for value in values))

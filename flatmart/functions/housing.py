@@ -1,6 +1,7 @@
 """How leases, storeys and floor areas are read and banded."""
 
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from flatmart.functions.bands import band_by_edges, band_by_values
 from flatmart.functions.text import lenient_int, number_before_unit, split_item
@@ -24,6 +25,10 @@ LOW_STOREYS = ("01 TO 03", "04 TO 06")
 MID_STOREYS = ("07 TO 09", "10 TO 12")
 MID_STOREYS_FOR_PRICES = (*MID_STOREYS, "13 TO 15")
 
+# Nearly all texts have these fixed-width forms, which are three times cheaper to read by position.
+_USUAL_LEASE = r"\A[0-9]{2} years [0-9]{2} month"
+_USUAL_STOREYS = r"\A[0-9]{2} TO [0-9]{2}\z"
+
 
 def lease_years(remaining_lease: Column) -> Column:
     """The years in a text such as "61 years 04 months"; 0 if not stated."""
@@ -37,7 +42,9 @@ def lease_months(remaining_lease: Column) -> Column:
 
 def remaining_lease_months(remaining_lease: Column) -> Column:
     """The whole lease in months, as the price models read it. A bare "70" has no unit: 0."""
-    return 12 * lease_years(remaining_lease).cast("bigint") + lease_months(remaining_lease)
+    by_position = 12 * _two_digits(remaining_lease, 1) + _two_digits(remaining_lease, 10)
+    by_unit = 12 * lease_years(remaining_lease).cast("bigint") + lease_months(remaining_lease)
+    return F.when(remaining_lease.rlike(_USUAL_LEASE), by_position).otherwise(by_unit)
 
 
 def leading_lease_years(remaining_lease: Column) -> Column:
@@ -54,7 +61,9 @@ def storey_bounds(storey_range: Column) -> tuple[Column, Column]:
 def storey_midpoint(storey_range: Column) -> Column:
     """The middle of a storey range; null unless both bounds can be read."""
     lower, upper = storey_bounds(storey_range)
-    return (lower.cast("double") + upper) / 2
+    by_position = _two_digits(storey_range, 1) + _two_digits(storey_range, 7)
+    by_pieces = lower.cast("bigint") + upper
+    return F.when(storey_range.rlike(_USUAL_STOREYS), by_position).otherwise(by_pieces) / 2
 
 
 def area_band(floor_area: Column) -> Column:
@@ -78,3 +87,7 @@ def storey_price_band(storey_range: Column) -> Column:
     """The floor band for comparing prices. An unknown storey is in no band."""
     bands = {"low": LOW_STOREYS, "mid": MID_STOREYS_FOR_PRICES}
     return band_by_values(storey_range, bands, default="high")
+
+
+def _two_digits(text: Column, position: int) -> Column:
+    return text.substr(position, 2).cast("int")

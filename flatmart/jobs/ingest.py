@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatmart.schemas import RAW_SALES
-from flatmart.sources.deliveries import parse_lines
+from flatmart.sources.deliveries import parse_lines, rejection_summary
 
 
 def ingest_deliveries(lines: DataFrame, output: str) -> dict[str, DataFrame]:
-    """Replace `output` with the good and the bad lines, and return `sales` and `quarantine`.
+    """Replace `output` with the good and the bad lines; return `sales`, `quarantine` and `reasons`.
 
-    They are the partitions `outcome=loaded` and `outcome=quarantined` of one Parquet table. Each
-    line is therefore parsed once, and both halves are committed together.
+    The first two are the partitions `outcome=loaded` and `outcome=quarantined` of one Parquet
+    table. Each line is therefore parsed once, and both halves are committed together.
     """
     outcome = F.when(F.col("reason").isNull(), "loaded").otherwise("quarantined")
     parsed = parse_lines(lines, RAW_SALES).withColumn("outcome", outcome)
@@ -21,7 +21,9 @@ def ingest_deliveries(lines: DataFrame, output: str) -> dict[str, DataFrame]:
 
     stored = lines.sparkSession.read.schema(parsed.schema).parquet(output)
     is_loaded = F.col("outcome") == "loaded"
+    quarantine = stored.where(~is_loaded).select("file_name", "line_no", "reason", "line_text")
     return {
         "sales": stored.where(is_loaded).select("file_name", "line_no", *RAW_SALES.names),
-        "quarantine": stored.where(~is_loaded).select("file_name", "line_no", "reason", "line_text"),
+        "quarantine": quarantine,
+        "reasons": rejection_summary(quarantine),
     }

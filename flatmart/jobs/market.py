@@ -72,7 +72,8 @@ def market_insights(star: Star, output: str) -> dict[str, DataFrame]:
 
 def answer_cells(answers: Mapping[str, DataFrame]) -> DataFrame:
     """Delivered answers as one table, with a row per `report`, `row_no` and `column_name`."""
-    return stack_tables({name: to_cells(rows, "row_no") for name, rows in answers.items()}, "report")
+    cells = {name: to_cells(rows, "row_no") for name, rows in answers.items()}
+    return stack_tables(cells, "report")
 
 
 def _deliver(market: Market, questions: Sequence[Question], output: str) -> dict[str, DataFrame]:

@@ -37,13 +37,13 @@ def preprocess_and_split(
     table = materialize(model_table(assigned))
     sets = {name: table.where(F.col("split") == name).drop("split") for name in ("train", "test")}
 
-    reports = f"{output}/reports"
+    reports = _quality_reports(sales, table.drop("split"), sets)
     results = run_together(
         sales.sparkSession,
         {
             "sets": partial(publish, sets, output),
-            "reports": partial(publish, _quality_reports(sales, table.drop("split"), sets), reports),
-            "encoded": partial(_encode, sets, reports),
+            "reports": partial(publish, reports, f"{output}/reports"),
+            "encoded": partial(_encode, sets, f"{output}/reports"),
         },
     )
     return results["sets"] | results["reports"] | results["encoded"]
@@ -52,14 +52,15 @@ def preprocess_and_split(
 def _quality_reports(
     sales: DataFrame, features: DataFrame, sets: dict[str, DataFrame]
 ) -> dict[str, DataFrame]:
-    distinct_rows = features.agg(F.count("*")).scalar()
+    repeats = F.col("row_count") - features.agg(F.count("*")).scalar()
+    shapes = {name: table_shape(rows) for name, rows in sets.items()}
     return {
-        "shape": table_shape(sales).withColumn("duplicate_rows", F.col("row_count") - distinct_rows),
+        "shape": table_shape(sales).withColumn("duplicate_rows", repeats),
         "nulls": null_counts(sales),
         "quartiles": five_number_summary(sales, RAW_MEASURES),
         "feature_nulls": null_counts(features),
         "feature_quartiles": five_number_summary(features, DERIVED_MEASURES),
-        "set_sizes": stack_tables({name: table_shape(rows) for name, rows in sets.items()}, "split"),
+        "set_sizes": stack_tables(shapes, "split"),
     }
 
 

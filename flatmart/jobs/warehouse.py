@@ -1,17 +1,22 @@
 """Write a star schema from a wide extract, anew or on top of a stored one."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatmart.jobs.publishing import publish
 from flatmart.operators.profiling import null_counts, table_shape
 from flatmart.operators.reshaping import stack_tables
+from flatmart.runtime.storage import require_outside
 from flatmart.warehouse.build import build_star
 from flatmart.warehouse.merge import star_additions
 from flatmart.warehouse.star import Star
 
 
-def build_warehouse(sales: DataFrame, output: str, file_format: str = "csv") -> dict[str, DataFrame]:
+def build_warehouse(
+    sales: DataFrame, output: str, file_format: str = "csv"
+) -> dict[str, DataFrame]:
     """Write and return the five tables of a new star, and the reports on the build.
 
     Those lie under `reports/`: `nulls` per column of the extract, `repeats` before and after their
@@ -35,16 +40,26 @@ def merge_into_warehouse(
     `output` must be another place than that of `star`. The inputs then stay as they are, so a run
     that was stopped is simply started again.
     """
+    for name, table in star.tables().items():
+        folders = {unquote(uri).rpartition("/")[0] for uri in table.inputFiles()}
+        require_outside(table.sparkSession, f"{output}/{name}", folders)
     merged = star.union(star_additions(star, sales))
     return Star(**publish(merged.tables(), output, file_format))
 
 
 def _repeats(sales: DataFrame, fact: DataFrame) -> DataFrame:
-    """Ids count the distinct sales, so repeats left `after` would mean a lookup multiplied rows."""
-    distinct_rows = F.coalesce(fact.agg(F.max("transaction_id")).scalar(), F.lit(0))
-    counts = {"before": table_shape(sales), "after": table_shape(fact)}
-    return stack_tables(counts, "stage").select(
-        "stage",
-        F.col("row_count").alias("total_rows"),
-        (F.col("row_count") - distinct_rows).alias("duplicate_rows"),
+    """Ids count the distinct sales, so any `repeats_after` would mean a lookup multiplied rows."""
+    before, after, distinct = F.col("rows_before"), F.col("rows_after"), F.col("distinct_rows")
+    return (
+        fact.agg(
+            F.count("*").alias("rows_after"),
+            F.coalesce(F.max("transaction_id"), F.lit(0)).alias("distinct_rows"),
+        )
+        .withColumn("rows_before", sales.agg(F.count("*")).scalar())
+        .select(
+            before,
+            (before - distinct).alias("repeats_before"),
+            after,
+            (after - distinct).alias("repeats_after"),
+        )
     )

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from flatmart.functions.numbers import round_amount
 from flatmart.market.totals import Market
+from flatmart.operators.joins import join_lookup
 from flatmart.operators.trimming import trim_high_outliers
-from flatmart.runtime.sizing import with_known_size
+from flatmart.runtime.scratch import materialize
 from flatmart.warehouse.star import FLAT, LOCATION
 
 PEER_GROUP = ["town", "flat_type"]
@@ -18,15 +19,22 @@ PEER_GROUP = ["town", "flat_type"]
 ANOMALY_THRESHOLD = 2.5
 
 
-def price_norms(market: Market) -> DataFrame:
-    """The `peer_count`, `mean_price` and sample `std_price` of each peer group, ready to join."""
+def peer_sales(market: Market) -> DataFrame:
+    """The ids, peer group and price of every sale that has peers."""
+    return (
+        market.star.join(LOCATION, FLAT, attributes=PEER_GROUP)
+        .where(F.col("town").isNotNull() & F.col("flat_type").isNotNull())
+        .select("transaction_id", "flat_id", *PEER_GROUP, "resale_price")
+    )
+
+
+def price_norms(sales: DataFrame) -> DataFrame:
+    """The `peer_count`, `mean_price` and sample `std_price` of each peer group, computed now."""
     price = F.col("resale_price")
     # Merging partial variances can leave a trace of rounding where all prices are equal.
     all_equal = (F.count(price) > 1) & (F.max(price) - F.min(price) == 0)
-    return with_known_size(
-        _peer_sales(market)
-        .groupBy(PEER_GROUP)
-        .agg(
+    return materialize(
+        sales.groupBy(PEER_GROUP).agg(
             F.count(price).alias("peer_count"),
             F.avg(price).alias("mean_price"),
             F.when(all_equal, 0.0).otherwise(F.stddev_samp(price)).alias("std_price"),
@@ -35,10 +43,10 @@ def price_norms(market: Market) -> DataFrame:
 
 
 def above_norm(sales: DataFrame, norms: DataFrame, threshold: float) -> DataFrame:
-    """The sales, at rest or streaming, that stand out; adds their norm and `z_score`."""
+    """The sales that stand out from the `price_norms`, with their norm and `z_score`."""
     price, mean, deviation = F.col("resale_price"), F.col("mean_price"), F.col("std_price")
     return (
-        sales.join(norms.where(deviation > 0), PEER_GROUP)
+        join_lookup(sales, norms.where(deviation > 0), PEER_GROUP)
         .where(price > mean + threshold * deviation)
         .select(*sales.columns, mean, deviation, ((price - mean) / deviation).alias("z_score"))
     )
@@ -46,34 +54,24 @@ def above_norm(sales: DataFrame, norms: DataFrame, threshold: float) -> DataFram
 
 def price_anomalies(market: Market, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
     """The sales priced far above their peers, themselves included, most extreme first."""
-    sales = _peer_sales(market).drop("flat_id")
+    sales = peer_sales(market).drop("flat_id")
     rounded = {name: round_amount(F.col(name)) for name in ("mean_price", "std_price", "z_score")}
-    return (
-        above_norm(sales, price_norms(market), threshold)
-        .withColumns(rounded)
-        .orderBy(F.desc("z_score"), *sales.columns)
-    )
+    anomalies = above_norm(sales, price_norms(sales), threshold).withColumns(rounded)
+    # A sort reads its input twice. After this exchange that means the few anomalies, not all sales.
+    return anomalies.hint("rebalance").orderBy(F.desc("z_score"), *sales.columns)
 
 
 def sale_versus_peer_group(market: Market) -> DataFrame:
     """Every sale, priced or not, beside the unrounded price statistics of its peers."""
-    sales = _peer_sales(market)
-    return sales.join(price_norms(market), PEER_GROUP).select(
+    sales = peer_sales(market)
+    return join_lookup(sales, price_norms(sales), PEER_GROUP).select(
         *sales.columns, "peer_count", "mean_price", "std_price"
     )
 
 
 def trimmed_price_norms(market: Market, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
     """Price norms that spikes do not inflate: anomalies are removed until none is left."""
-    trimmed = trim_high_outliers(_peer_sales(market), PEER_GROUP, "resale_price", threshold)
+    trimmed = trim_high_outliers(peer_sales(market), PEER_GROUP, "resale_price", threshold)
     return trimmed.withColumnsRenamed(
         {"mean": "mean_price", "stddev": "std_price", "max_value": "max_price"}
     )
-
-
-def _peer_sales(market: Market) -> DataFrame:
-    return (
-        market.star.join(LOCATION, FLAT)
-        .where(F.col("town").isNotNull() & F.col("flat_type").isNotNull())
-        .select("transaction_id", "flat_id", *PEER_GROUP, "resale_price")
-    )

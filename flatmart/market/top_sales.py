@@ -1,6 +1,7 @@
 """Single sales ranked by price. Unknown prices come last, and ids break ties."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from flatmart.warehouse.star import DIMENSIONS, FLAT, LOCATION, TIME, Dimension,
 
 TIE_BREAKERS = ("transaction_id", "flat_id")
 
-# How many shortlisted sales per group may lack a location before all sales have to be joined.
+# How many shortlisted sales per group may lack a match before all sales have to be joined.
 SPARE_CANDIDATES = 200
 
 
@@ -46,27 +47,28 @@ def _by_price() -> list[Column | str]:
 def _contenders(
     star: Star, dimensions: Sequence[Dimension], groups: Sequence[str], n: int
 ) -> DataFrame:
-    """Joined sales that are sure to include the `n` dearest of each group.
+    """Joined sales that are sure to include the `n` dearest per `groups` of time attributes.
 
     Where joining the locations would shuffle every sale, only a shortlist is joined. If too few
-    of its sales turn out to have a location, the full join is used after all.
+    of its sales turn out to match, the full join is used after all.
     """
-    every_sale = star.join(*dimensions)
     if fits_broadcast(star.location):
-        return every_sale
+        return star.join(*dimensions)
 
     depth = n + SPARE_CANDIDATES
-    unlocated = star.join(*(each for each in dimensions if each is not LOCATION))
     if groups:
-        shortlist = materialize(top_n_per_group(unlocated, groups, _by_price(), depth))
+        dated = star.join(TIME, attributes=groups)
+        shortlist = materialize(top_n_per_group(dated, groups, _by_price(), depth))
     else:
-        shortlist = materialize(unlocated.orderBy(_by_price()).limit(depth))
-    located = materialize(shortlist.join(star.location, LOCATION.key).select(every_sale.columns))
+        shortlist = materialize(star.resale.orderBy(_by_price()).limit(depth))
+    matched = materialize(
+        replace(star, resale=shortlist.select(star.resale.columns)).join(*dimensions)
+    )
 
     tallies = (
-        union_all([shortlist.withColumn("listed", F.lit(1)), located.withColumn("found", F.lit(1))])
+        union_all([shortlist.withColumn("listed", F.lit(1)), matched.withColumn("found", F.lit(1))])
         .groupBy(*groups)
         .agg(F.count("listed").alias("listed"), F.count("found").alias("found"))
     )
     ran_short = tallies.where((F.col("listed") == depth) & (F.col("found") < n))
-    return located if ran_short.isEmpty() else every_sale
+    return matched if ran_short.isEmpty() else star.join(*dimensions)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatmart.functions.housing import area_band, floor_band, lease_band, storey_price_band
+from flatmart.operators.joins import join_lookup
 from flatmart.runtime.concurrency import run_together
 from flatmart.runtime.scratch import materialize
 from flatmart.runtime.sizing import fits_broadcast
@@ -89,14 +90,16 @@ def _scan(star: Star, by: Sequence[str], dimensions: set[Dimension]) -> DataFram
     rows = star.resale
     for dimension in DIMENSIONS:
         if dimension in dimensions and dimension is not LOCATION:
-            rows = rows.join(_banded_members(star, dimension, by), dimension.key)
+            members = _banded_members(star, dimension, by)
+            rows = join_lookup(rows, members, [dimension.key], keys_from=star.resale)
     rows = rows.withColumns(_totals_of_one_sale(has_area=FLAT in dimensions))
     if LOCATION in dimensions:
-        if not fits_broadcast(star.location):
+        locations = star.members(LOCATION, by)
+        if not fits_broadcast(locations):
             # Ahead of a shuffle join, even the busiest address shrinks to a few rows.
             known = [name for name in by if _DIMENSION_OF[name] is not LOCATION]
             rows = _combine(rows, [LOCATION.key, *known])
-        rows = rows.join(star.location, LOCATION.key)
+        rows = rows.join(locations, LOCATION.key)
     return _combine(rows, by)
 
 

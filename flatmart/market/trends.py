@@ -1,7 +1,7 @@
 """How the market moves over time.
 
-Growth is measured against the latest earlier period that has sales, even across a gap. The
-windows here run over totals, one row per period.
+Unless a function says otherwise, growth is measured against the latest earlier period that has
+sales, even across a gap. The windows here run over totals, one row per period.
 """
 
 from collections.abc import Sequence
@@ -25,6 +25,29 @@ def yearly_price_growth(market: Market) -> DataFrame:
     )
 
 
+def like_for_like_growth(market: Market) -> DataFrame:
+    """Yearly price growth that a shift towards dearer towns or larger flats does not inflate.
+
+    Each year's priced sales are valued at the mean price of their town and type in the calendar
+    year before, and `growth_pct` is how much more they really fetched (a Paasche index). Sales
+    without such a mean are left out; `compared_sales` counts the others.
+    """
+    year_before = Window.partitionBy("town", "flat_type").orderBy("year").rangeBetween(-1, -1)
+    at_earlier_prices = F.sum(F.col("priced_count") * F.col("earlier_mean"))
+    return (
+        market.totals("town", "flat_type", "year")
+        .where(F.col("year").isNotNull() & (F.col("priced_count") > 0))
+        .withColumn("earlier_mean", F.max(mean_price()).over(year_before))
+        .where(F.col("earlier_mean").isNotNull())
+        .groupBy("year")
+        .agg(
+            F.sum("priced_count").alias("compared_sales"),
+            percent_change(F.sum("revenue"), at_earlier_prices).alias("growth_pct"),
+        )
+        .orderBy("year")
+    )
+
+
 def monthly_revenue_growth(market: Market) -> DataFrame:
     """Sales, revenue and revenue growth of each month that has an earlier revenue to go by."""
     period = ["year", "month_num"]

@@ -1,6 +1,6 @@
 """Models side by side: freshly trained, tree by tree, or as the metrics log remembers them."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.ml import PipelineModel
@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from flatmart.modeling.evaluation import ERROR_METRICS, regression_metrics
 from flatmart.modeling.features import PRICE_FEATURES, FeatureSpec, training_frame
-from flatmart.modeling.regressors import BOOSTED_TREES, REGRESSORS, Regressor, fit_model, predict
+from flatmart.modeling.regressors import (
+    BOOSTED_TREES,
+    REGRESSORS,
+    RIDGE,
+    Regressor,
+    fit_model,
+    predict,
+)
 from flatmart.operators.reshaping import stack_tables
 from flatmart.runtime.concurrency import run_together
 from flatmart.sources.metrics_log import LOGGED_METRICS
@@ -32,15 +39,37 @@ def compare_regressors(
     }
     predictions[BASELINE] = test.withColumn("prediction", train.agg(F.avg(spec.label)).scalar())
 
-    metrics = {name: regression_metrics(rows, label=spec.label) for name, rows in predictions.items()}
     rank = F.row_number().over(Window.orderBy("rmse", "model"))
     return (
-        stack_tables(metrics, "model")
-        .select("model", rank.alias("rank"), F.col("pair_count").alias("test_rows"), *ERROR_METRICS)
+        _errors_side_by_side(predictions, "model", spec)
+        .select("model", rank.alias("rank"), "test_rows", *ERROR_METRICS)
         .orderBy("rank")
     )
 
 
+def latest_year_backtest(
+    train: DataFrame,
+    test: DataFrame,
+    regressor: Regressor = RIDGE,
+    spec: FeatureSpec = PRICE_FEATURES,
+) -> DataFrame:
+    """Test errors of a model that never saw the latest year, by `period`: that year and the rest.
+
+    A random split tests on the years that were trained on. A model in use faces later sales, and
+    the gap between the two rows shows how much the usual metrics flatter it.
+    """
+    train, test = training_frame(train, spec), training_frame(test, spec)
+    (latest_year,) = test.agg(F.max("transaction_year")).first()
+    if latest_year is None:
+        raise ValueError("There is no complete row to evaluate")
+    is_earlier = F.col("transaction_year") < latest_year
+    scored = predict(fit_model(train.where(is_earlier), regressor, spec), test, spec)
+    periods = {"earlier years": scored.where(is_earlier), "latest year": scored.where(~is_earlier)}
+    return _errors_side_by_side(periods, "period", spec).select(
+        "period", F.lit(int(latest_year)).alias("latest_year"), "test_rows", *ERROR_METRICS
+    )
+
+
 def boosting_error_curve(
     train: DataFrame,
     test: DataFrame,
@@ -92,3 +121,12 @@ def latest_run_leaderboard(log: DataFrame) -> DataFrame:
         .select("model", "rank", "run_count", "run_id", "created_at_utc", *LOGGED_METRICS.values())
         .orderBy("rank", "model")
     )
+
+
+def _errors_side_by_side(
+    predictions: Mapping[str, DataFrame], label: str, spec: FeatureSpec
+) -> DataFrame:
+    metrics = {
+        name: regression_metrics(rows, label=spec.label) for name, rows in predictions.items()
+    }
+    return stack_tables(metrics, label).withColumnRenamed("pair_count", "test_rows")

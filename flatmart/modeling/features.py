@@ -11,7 +11,10 @@ from pyspark.sql import functions as F
 from flatmart.functions import housing
 from flatmart.functions.calendar import calendar_parts
 from flatmart.functions.numbers import is_number
+from flatmart.operators.joins import join_lookup
+from flatmart.operators.reshaping import union_all
 from flatmart.operators.validation import cast_columns, require_columns
+from flatmart.runtime.sizing import with_known_size
 
 
 @dataclass(frozen=True)
@@ -90,15 +93,23 @@ def train_test_overlap(
 ) -> DataFrame:
     """The complete test rows that equal training rows, and would flatter the error metrics.
 
-    Columns: the test `row_id`, `train_matches` and `first_train_row_id`. Training copies are
-    counted before the join, so repeats on both sides do not multiply.
+    Columns: the test `row_id`, `train_matches` and `first_train_row_id`. The sets meet in an
+    aggregation, where copies collapse early. Only the values that they share are joined back.
     """
-    known = (
-        training_frame(train, spec, carry=["row_id"])
-        .groupBy(spec.columns)
-        .agg(F.count("*").alias("train_matches"), F.min("row_id").alias("first_train_row_id"))
+    values = F.struct(*spec.columns).alias("values")
+    train, test = (training_frame(rows, spec, carry=["row_id"]) for rows in (train, test))
+    tested = test.select(values, "row_id")
+    shared = (
+        union_all([train.select(values, F.col("row_id").alias("train_row_id")), tested])
+        .groupBy("values")
+        .agg(
+            F.count("row_id").alias("test_rows"),
+            F.count("train_row_id").alias("train_matches"),
+            F.min("train_row_id").alias("first_train_row_id"),
+        )
+        .where((F.col("test_rows") > 0) & (F.col("train_matches") > 0))
     )
-    return training_frame(test, spec, carry=["row_id"]).join(known, spec.columns).drop(*spec.columns)
+    return join_lookup(tested, with_known_size(shared), ["values"]).drop("values", "test_rows")
 
 
 def lease_readings(sales: DataFrame) -> DataFrame:

@@ -43,18 +43,22 @@ def duplicate_examples(counted: DataFrame, copies: int = 2) -> DataFrame:
     return counted.where(F.col(COPIES) > 1).withColumn(COPIES, F.explode(shown)).drop(COPIES)
 
 
-def new_rows(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+def new_rows(arrived: DataFrame, stored: DataFrame, arrived_count: int | None = None) -> DataFrame:
     """The distinct rows of `arrived` that `stored` does not hold in the same columns.
 
     When few rows arrive at a large table, their fingerprints sift that table where it lies and
-    only possible matches are shuffled. The final comparison is always on the values.
+    only possible matches are shuffled. The final comparison is always on the values. Give
+    `arrived_count` if it is known, to save counting.
     """
     names = [quoted(name) for name in arrived.columns]
     stored = stored.select(names)
-    if not fits_broadcast(stored) and arrived.count() <= MAX_BROADCAST_FINGERPRINTS:
-        row_hash = fingerprint(arrived.columns)
-        wanted = F.broadcast(arrived.select(row_hash.alias("_fingerprint")))
-        stored = stored.join(wanted, row_hash == F.col("_fingerprint"), "left_semi")
+    if not fits_broadcast(stored):
+        if arrived_count is None:
+            arrived_count = arrived.count()
+        if arrived_count <= MAX_BROADCAST_FINGERPRINTS:
+            row_hash = fingerprint(arrived.columns)
+            wanted = F.broadcast(arrived.select(row_hash.alias("_fingerprint")))
+            stored = stored.join(wanted, row_hash == F.col("_fingerprint"), "left_semi")
     return (
         arrived.withColumn("_is_new", F.lit(True))
         .unionByName(stored.withColumn("_is_new", F.lit(False)))

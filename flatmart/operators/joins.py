@@ -1,12 +1,19 @@
-"""Joins beyond plain equality. None forces a broadcast: Spark decides by the size of each side."""
+"""Joins that null keys and hot keys do not upset. None forces a broadcast."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatmart.functions.columns import column
-from flatmart.runtime.sizing import with_known_size
+from flatmart.functions.columns import column, fingerprint
+from flatmart.runtime.sizing import fits_broadcast, shuffle_partitions, with_known_size
+
+# No key with a smaller share of the rows counts as hot, so at most a hundred keys do.
+MIN_HOT_SHARE = 0.01
+
+_SAMPLE_SHARE = 0.01
+_MIN_SALTS = 64
+_SALT = "_salt"
 
 
 def join_null_safe(
@@ -18,12 +25,52 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
+def join_lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    null_safe: bool = False,
+    keys_from: DataFrame | None = None,
+) -> DataFrame:
+    """An inner or left join of many `rows` to a `table` that has one row per key.
+
+    If either side is small, this is a plain join. Otherwise the rows of each hot key are salted
+    over all tasks, and the table's row for it is repeated once per salt. Adaptive execution goes by
+    compressed size, so on its own it can miss a hot key whose rows are much alike.
+
+    Hot keys are sampled from `rows`, or from `keys_from` if that is a cheaper source of them.
+    """
+
+    def join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
+        return join_null_safe(left, right, keys, how) if null_safe else left.join(right, keys, how)
+
+    keyed = rows if keys_from is None else keys_from
+    if fits_broadcast(table) or fits_broadcast(keyed):
+        return join(rows, table, list(on))
+    hot = hot_keys(keyed, on)
+    if not hot:
+        return join(rows, table, list(on))
+    return join(*_salted(rows, table, on, hot), [*on, _SALT]).drop(_SALT)
+
+
+def hot_keys(df: DataFrame, on: Sequence[str]) -> list[int]:
+    """The fingerprints of the keys that by themselves would overfill a shuffle partition."""
+    share = max(MIN_HOT_SHARE, 1 / shuffle_partitions(df.sparkSession))
+    sample = df.sample(_SAMPLE_SHARE, seed=0).select(fingerprint(on).alias("key"))
+    # The rollup adds the size of the whole sample, under a null key.
+    largest = sample.rollup("key").count().orderBy(F.desc("count")).limit(int(1 / share) + 1)
+    counts = dict(largest.collect())
+    sampled = counts.pop(None, 0)
+    return [key for key, count in counts.items() if count > share * sampled]
+
+
 def join_group_stats(df: DataFrame, keys: Sequence[str], stats: Sequence[Column]) -> DataFrame:
     """Put the aggregates of its group beside every row. Rows with a null key drop out.
 
     Unlike a window, this never needs the rows of a group in one task.
     """
-    return df.join(with_known_size(df.groupBy(*keys).agg(*stats)), list(keys))
+    return join_lookup(df, with_known_size(df.groupBy(*keys).agg(*stats)), keys)
 
 
 def join_fanout(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -38,3 +85,18 @@ def join_fanout(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
         .fillna({"right_rows": 0})
         .withColumn("joined_rows", F.col("left_rows") * F.greatest("right_rows", F.lit(1)))
     )
+
+
+def _salted(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], hot: Sequence[int]
+) -> tuple[DataFrame, DataFrame]:
+    salts = max(_MIN_SALTS, shuffle_partitions(rows.sparkSession))
+    # The input partition is a salt that also parts equal rows, and that a retried task repeats.
+    salt = F.when(fingerprint(on).isin(hot), F.spark_partition_id() % salts).otherwise(0)
+    # Equal values have equal fingerprints only if they have the same type.
+    as_in_rows = [column(name).try_cast(rows.schema[name].dataType) for name in on]
+    last_salt = F.when(fingerprint(as_in_rows).isin(hot), salts - 1).otherwise(0)
+    return (
+        rows.withColumn(_SALT, salt),
+        table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt))),
+    )

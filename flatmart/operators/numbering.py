@@ -1,11 +1,12 @@
 """Gapless row numbers without a single-partition window."""
 
-from itertools import accumulate
+from itertools import accumulate, takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from flatmart.functions.columns import quoted
+from flatmart.functions.columns import quoted, text_order_key
 from flatmart.operators.duplicates import drop_duplicates
 from flatmart.runtime.scratch import checkpoint, materialize
 
@@ -36,4 +37,18 @@ def number_rows(df: DataFrame, name: str, first: int = 1, keep_order: bool = Fal
 
 def surrogate_key(df: DataFrame, name: str) -> DataFrame:
     """The distinct rows, numbered from 1 in ascending order of all columns, nulls first."""
-    return number_rows(drop_duplicates(df).orderBy(*map(quoted, df.columns)), name)
+    return number_rows(_sorted_by_all_columns(drop_duplicates(df)), name)
+
+
+def _sorted_by_all_columns(df: DataFrame) -> DataFrame:
+    """A global sort. Leading texts mostly tie, and compare much faster as one key than in turn."""
+    names = [quoted(name) for name in df.columns]
+    texts = [field.name for field in takewhile(lambda f: f.dataType == StringType(), df.schema)]
+    if len(texts) < 2:
+        return df.orderBy(names)
+    return (
+        df.repartitionByRange(*names)
+        .withColumn("_texts", text_order_key(texts))
+        .sortWithinPartitions("_texts", *names[len(texts) :])
+        .drop("_texts")
+    )

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -61,6 +61,26 @@ def value_counts(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return values.groupBy("column_name", "value").agg(F.count("*").alias("row_count"))
 
 
+def spelling_variants(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The values that differ only in case or surrounding spaces from a more usual spelling.
+
+    Text compares exactly everywhere else, so each of these splits a group in two. Columns: those
+    of `value_counts`, `usual_value` and `usual_count`. Of equally common spellings, the first by
+    code point is the usual one.
+    """
+    folded = F.lower(F.trim("value"))
+    spellings = Window.partitionBy("column_name", folded).orderBy(F.desc("row_count"), "value")
+    return (
+        value_counts(df, names)
+        .select(
+            "*",
+            F.first("value").over(spellings).alias("usual_value"),
+            F.first("row_count").over(spellings).alias("usual_count"),
+        )
+        .where(F.col("value") != F.col("usual_value"))
+    )
+
+
 def describe_numeric(df: DataFrame) -> DataFrame:
     """Count, mean, sample standard deviation and extremes of every numeric column."""
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flatmart.operators.joins import join_null_safe
+from flatmart.operators.joins import join_lookup
 from flatmart.operators.numbering import number_rows
 
 
@@ -33,5 +33,5 @@ def rank_all_rows(df: DataFrame, value: str, tie_breakers: Sequence[str], rank:
     range-partitioned sorts. The tie breakers spread a very common value over many partitions.
     """
     ranks = number_rows(df.select(value).distinct().orderBy(F.desc(value)), rank)
-    ranked = join_null_safe(df, ranks, [value]).select(rank, *df.columns)
+    ranked = join_lookup(df, ranks, [value], null_safe=True).select(rank, *df.columns)
     return number_rows(ranked.orderBy(F.desc(value), *tie_breakers), "position", keep_order=True)

@@ -2,7 +2,8 @@
 
 A data folder holds one `NAME.parquet` per table. Queries that run a job give it a fresh output
 folder in the shared scratch space and return what it stored. Where SQL can state a result,
-`sql/NAME.sql` does so in DuckDB's dialect, and the tests hold the query to it.
+`sql/NAME.sql` does so in DuckDB's dialect, and the tests hold the query to it. Those statements
+find NaN by its text: DuckDB answers `isnan` from Parquet statistics, which leave NaN out.
 """
 
 import inspect

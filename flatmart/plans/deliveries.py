@@ -6,7 +6,12 @@ from flatmart.jobs.ingest import ingest_deliveries
 from flatmart.runtime.scratch import scratch_path
 from flatmart.schemas import RAW_SALES
 from flatmart.sources.csv_files import read_export, write_csv
-from flatmart.sources.deliveries import infer_types, missing_columns
+from flatmart.sources.deliveries import (
+    infer_types,
+    missing_columns,
+    parse_lines,
+    rejection_summary,
+)
 from flatmart.sources.tables import load_table
 
 
@@ -15,6 +20,11 @@ def resale_csv_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_deliveries(_lines(spark, data_dir), scratch_path(spark, "ingest"))["sales"]
 
 
+def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of each delivered file a load would set aside, and why."""
+    return rejection_summary(parse_lines(_lines(spark, data_dir), RAW_SALES))
+
+
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The column types of each delivered file, which reveal schema drift."""
     return infer_types(_lines(spark, data_dir))

@@ -112,6 +112,11 @@ def yearly_price_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.yearly_price_growth(_market(spark, data_dir))
 
 
+def like_for_like_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's price growth with the mix of towns and flat types held fixed."""
+    return trends.like_for_like_growth(_market(spark, data_dir))
+
+
 def monthly_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly sales and revenue, with the percent change in revenue."""
     return trends.monthly_revenue_growth(_market(spark, data_dir))

@@ -75,6 +75,12 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.orderBy("column_name", F.desc("row_count"), "value")
 
 
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stray spellings in the extract that would each form a group of their own in a report."""
+    grouped_by = ("town", "street_name", "flat_type", "flat_model", "storey_range")
+    return profiling.spelling_variants(_sales(spark, data_dir), grouped_by)
+
+
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, mean, deviation and extremes of the extract's numeric columns."""
     return profiling.describe_numeric(_sales(spark, data_dir))
@@ -85,5 +91,10 @@ def five_number_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.five_number_summary(_sales(spark, data_dir), RAW_MEASURES).drop("null_count")
 
 
+def exact_five_number_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same summary with exact quartiles, for figures that are to be published."""
+    return profiling.exact_five_number_summary(_sales(spark, data_dir), RAW_MEASURES)
+
+
 def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "raw_resales")

@@ -18,7 +18,7 @@ WITH once AS (
 ), numbers AS (
     SELECT COLUMNS(['lead_days', 'arrival_year', 'nights', 'adults', 'children', 'babies',
                     'daily_rate', 'loyalty_points'])::DOUBLE
-    FROM once
+    FROM (FROM once UNION ALL BY NAME SELECT NULL AS hotel)  -- keeps the columns of an empty table
 ), described AS (
     SELECT column_name, count(number)::DOUBLE AS count, avg(number) AS mean,
            stddev_samp(number) AS stddev, min(number) AS min, max(number) AS max

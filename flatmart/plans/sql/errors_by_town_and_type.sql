@@ -1,7 +1,7 @@
 WITH pairs AS (
     SELECT *, resale_price - prediction AS miss
     FROM price_estimates
-    WHERE NOT isnan(resale_price) AND NOT isnan(prediction)
+    WHERE resale_price::VARCHAR NOT LIKE '%nan' AND prediction::VARCHAR NOT LIKE '%nan'
 )
 SELECT model, town, flat_type, count(*) AS pair_count,
        avg(resale_price) AS mean_price, avg(prediction) AS mean_prediction,

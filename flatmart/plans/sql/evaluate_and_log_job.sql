@@ -1,7 +1,7 @@
 WITH pairs AS (
     SELECT *, resale_price - prediction AS miss
     FROM price_estimates
-    WHERE NOT isnan(resale_price) AND NOT isnan(prediction)
+    WHERE resale_price::VARCHAR NOT LIKE '%nan' AND prediction::VARCHAR NOT LIKE '%nan'
 ), metrics AS (
     SELECT model, count(*)::DOUBLE AS count,
            sqrt(avg(miss * miss)) AS rmse, avg(miss * miss) AS mse, avg(abs(miss)) AS mae,

@@ -1,7 +1,8 @@
 WITH pairs AS (
     SELECT *, 100 * abs((resale_price - prediction) / resale_price) AS pct_error
     FROM price_estimates
-    WHERE NOT isnan(resale_price) AND NOT isnan(prediction) AND resale_price <> 0
+    WHERE resale_price::VARCHAR NOT LIKE '%nan' AND prediction::VARCHAR NOT LIKE '%nan'
+      AND resale_price <> 0
 )
 SELECT model, (row_number() OVER worst_first)::INTEGER AS rank,
        town, flat_type, resale_price, prediction, pct_error

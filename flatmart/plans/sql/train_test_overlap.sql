@@ -1,7 +1,8 @@
 WITH train AS (
     SELECT * FROM model_train
     WHERE COLUMNS(*) IS NOT NULL
-      AND NOT isnan(floor_area_sqm) AND NOT isnan(storey_avg) AND NOT isnan(resale_price)
+      AND floor_area_sqm::VARCHAR NOT LIKE '%nan' AND storey_avg::VARCHAR NOT LIKE '%nan'
+      AND resale_price::VARCHAR NOT LIKE '%nan'
 )
 SELECT model_test.row_id, count(*) AS train_matches, min(train.row_id) AS first_train_row_id
 FROM model_test

@@ -9,4 +9,5 @@ SELECT town, flat_type, flat_model,
        resale_price::DOUBLE AS resale_price
 FROM model_train
 WHERE COLUMNS(*) IS NOT NULL
-  AND NOT isnan(floor_area_sqm) AND NOT isnan(storey_avg) AND NOT isnan(resale_price)
+  AND floor_area_sqm::VARCHAR NOT LIKE '%nan' AND storey_avg::VARCHAR NOT LIKE '%nan'
+  AND resale_price::VARCHAR NOT LIKE '%nan'

@@ -8,9 +8,10 @@ from flatmart.modeling.regressors import RIDGE, fit_model
 from flatmart.runtime.scratch import scratch_path
 from flatmart.sources.tables import load_table, table_path
 from flatmart.streaming.arrivals import catch_up, read_arrivals
-from flatmart.streaming.loads import append_when_first_seen, read_loads
+from flatmart.streaming.loads import read_loads
 from flatmart.streaming.market import raise_price_alerts, track_monthly_revenue
 from flatmart.streaming.models import score_arrivals, track_error_metrics
+from flatmart.streaming.sales import append_when_first_seen
 from flatmart.streaming.warehouse import grow_star, read_grown_star
 from flatmart.warehouse.star import load_star
 

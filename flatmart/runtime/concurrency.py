@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -13,13 +14,13 @@ MAX_CONCURRENT_ACTIONS = 8
 
 
 def run_together(spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
-    """Run the actions concurrently, in the caller's job group, and return their results by name.
+    """Run the actions concurrently and return their results by name.
 
-    All of them have ended by the time a failure is raised.
+    They share the caller's job group and scratch scope. All have ended before a failure is raised.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = {
-            name: pool.submit(inheritable_thread_target(spark)(action))
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
             for name, action in actions.items()
         }
     return {name: future.result() for name, future in running.items()}

@@ -3,17 +3,21 @@
 import re
 import tempfile
 import threading
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flatmart.runtime.storage import make_temporary_folder
+from flatmart.runtime.storage import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _LOCAL_MASTER = re.compile(r"local(\[.*\])?")
 _lock = threading.Lock()
-_workspaces: dict[str, str] = {}
+_application_folders: dict[str, TemporaryFolder] = {}
+_scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scoped_folder", default=None)
 
 
 def ensure_checkpoint_folder(spark: SparkSession) -> str:
@@ -34,12 +38,24 @@ def ensure_checkpoint_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in the shared folder. What is written there lasts until the process ends."""
-    parent = ensure_checkpoint_folder(spark)
-    with _lock:
-        if parent not in _workspaces:
-            _workspaces[parent] = make_temporary_folder(spark, parent)
-        return f"{_workspaces[parent]}/{label}-{uuid4().hex}"
+    """An unused path in the shared folder.
+
+    What is written there lasts until the enclosing `scratch_scope` ends, or else the process.
+    """
+    folder = _scoped_folder.get() or _application_folder(spark)
+    return f"{folder.path}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch tables of a block when it ends, as each batch of an endless job must."""
+    folder = TemporaryFolder(spark, ensure_checkpoint_folder(spark))
+    outer = _scoped_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scoped_folder.reset(outer)
+        folder.remove()
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -54,3 +70,11 @@ def checkpoint(df: DataFrame) -> DataFrame:
     """Compute `df` once into a reliable checkpoint, which keeps its partitions and row order."""
     ensure_checkpoint_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def _application_folder(spark: SparkSession) -> TemporaryFolder:
+    parent = ensure_checkpoint_folder(spark)
+    with _lock:
+        if parent not in _application_folders:
+            _application_folders[parent] = TemporaryFolder(spark, parent)
+        return _application_folders[parent]

@@ -1,6 +1,6 @@
 """Size checks that choose between the plan for a small table and the plan for a large one."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from flatmart.runtime.scratch import materialize
 
@@ -14,12 +14,16 @@ def fits_broadcast(df: DataFrame) -> bool:
 def with_known_size(df: DataFrame) -> DataFrame:
     """Prepare an aggregate, whose size Spark can only guess, to be joined to a large table.
 
-    Once written, it is broadcast if it turns out small. If not, it is a plain side of a shuffle
-    join, which is the shape in which adaptive execution can split hot keys.
+    Unless it is surely small it is written, so that the join is planned by its real size.
     """
     return df if fits_broadcast(df) else materialize(df)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session shuffles into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread_over_cores(df: DataFrame) -> DataFrame:
     """Ahead of costly work per row, give every core a share of a table with too few partitions."""
     cores = df.sparkSession.sparkContext.defaultParallelism

@@ -1,10 +1,26 @@
 """Folders on whichever file system a path names (local, HDFS or an object store)."""
 
+from collections.abc import Iterable
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+class TemporaryFolder:
+    """A new folder inside `parent`, which goes when the application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.path = f"{parent}/flatmart-{uuid4().hex}"
+        self._filesystem, self._location = _locate(spark, self.path)
+        self._filesystem.mkdirs(self._location)
+        self._filesystem.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder and its content now."""
+        self._filesystem.delete(self._location, True)
+        self._filesystem.cancelDeleteOnExit(self._location)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
     filesystem, location = _locate(spark, path)
@@ -17,23 +33,17 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(location)
 
 
-def lies_within(spark: SparkSession, path: str, folder: str) -> bool:
-    """Whether `path` is `folder` or lies below it, however the two are spelled."""
+def require_outside(spark: SparkSession, output: str, paths: Iterable[str | None]) -> None:
+    """Raise `ValueError` if replacing `output` would destroy one of `paths`, however spelled."""
 
     def absolute(name: str) -> str:
         filesystem, location = _locate(spark, name)
         return filesystem.makeQualified(location).toString().rstrip("/") + "/"
 
-    return absolute(path).startswith(absolute(folder))
-
-
-def make_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a new folder inside `parent`. Only that folder goes when the application ends."""
-    folder = f"{parent}/flatmart-{uuid4().hex}"
-    filesystem, location = _locate(spark, folder)
-    filesystem.mkdirs(location)
-    filesystem.deleteOnExit(location)
-    return folder
+    replaced = absolute(output)
+    for path in paths:
+        if path and absolute(path).startswith(replaced):
+            raise ValueError(f"Writing to {output} would replace {path}")
 
 
 def _locate(spark: SparkSession, path: str):

@@ -1,10 +1,14 @@
-"""Headed CSV in the usual dialect: inner quotes are doubled and nothing is trimmed."""
+"""Headed CSV in the usual dialect: inner quotes are doubled and nothing is trimmed.
 
-from pyspark.sql import DataFrame, SparkSession
+A bare empty field is null, and a quoted one is empty text.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from flatmart.operators.validation import conform, require_columns
+from flatmart.functions.columns import column
+from flatmart.operators.validation import require_columns
 
 _DIALECT = {
     "header": True,
@@ -13,12 +17,13 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# U+FFFF is not a character, so it is no text. It takes over two roles that Spark would otherwise
+# give to empty text and to the NUL character, both of which would then be lost.
 READ_OPTIONS = _DIALECT | {
     "mode": "FAILFAST",
     "enforceSchema": False,
-    # Spark reads a bare empty field as this marker, and the marker as null. With a marker that is
-    # no text (U+FFFF is not a character), a quoted empty field stays empty text.
-    "nullValue": "\uffffnull\uffff",
+    "nullValue": "￿null￿",
+    "charToEscapeQuoteEscaping": "￿",
 }
 
 _EXPORT_FORMAT = {
@@ -38,16 +43,21 @@ def write_csv(df: DataFrame, path: str, append: bool = False, single_file: bool
     """
     writer = (df.repartition(1) if single_file else df).write.options(**_DIALECT, **_EXPORT_FORMAT)
     writer.option("maxRecordsPerFile", 0 if single_file else _MAX_ROWS_PER_FILE)
+    # A lone null would be a blank line, which readers skip.
+    writer.option("quoteAll", len(df.columns) == 1)
     writer.csv(path, mode="append" if append else "overwrite")
 
 
 def read_export(
     spark: SparkSession, path: str, schema: StructType, keep_empty_text: bool = True
 ) -> DataFrame:
-    """Read back without loss what `write_csv` wrote. On request, empty text becomes null."""
+    """Read back without loss what `write_csv` wrote.
+
+    Empty text becomes null on request, and always in a table of one column.
+    """
     has_text = any(isinstance(field.dataType, StringType) for field in schema)
     reader = spark.read.options(**READ_OPTIONS, **_EXPORT_FORMAT, multiLine=has_text)
-    if not keep_empty_text:
+    if not keep_empty_text or len(schema) == 1:
         reader.option("nullValue", "")
     return reader.schema(schema).csv(path)
 
@@ -69,15 +79,28 @@ def read_csv(
     """
     if multi_line is None:
         multi_line = _has_multi_line_records(spark, path)
-    reader = spark.read.options(**READ_OPTIONS, multiLine=multi_line)
-    if schema is None:
-        return reader.csv(path, inferSchema=infer_types)
-    header = require_columns(reader.csv(path), schema.names).schema
-    in_file_order = [schema[field.name] if field.name in schema.names else field for field in header]
-    return conform(reader.schema(StructType(in_file_order)).csv(path), schema)
+    options = READ_OPTIONS | {"multiLine": multi_line}
+    if schema is None and infer_types:
+        schema = spark.read.options(**options).csv(path, inferSchema=True).schema
+    texts = spark.read.options(**options).csv(path)
+    return texts if schema is None else parse_texts(texts, schema)
+
+
+def parse_texts(texts: DataFrame, schema: StructType) -> DataFrame:
+    """Give columns of text the types of `schema`. An unreadable value is an error that names it."""
+    return require_columns(texts, schema.names).select([_parsed(field) for field in schema])
+
+
+def _parsed(field: StructField) -> Column:
+    text = column(field.name)
+    if isinstance(field.dataType, StringType):
+        return text
+    unreadable = F.raise_error(F.concat(F.lit(f"Unreadable {field.name}: "), text))
+    value = F.coalesce(text.try_cast(field.dataType), unreadable)
+    return F.when(text != "", value).alias(field.name)
 
 
 def _has_multi_line_records(spark: SparkSession, path: str) -> bool:
     """A record runs on exactly when one of its lines leaves a quote open."""
-    quotes = F.regexp_count("value", F.lit('"'))
-    return not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+    quoted_lines = spark.read.text(path).where(F.col("value").contains('"'))
+    return not quoted_lines.where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()

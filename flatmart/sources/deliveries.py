@@ -14,6 +14,7 @@ from pyspark.sql.types import NumericType, StringType, StructField, StructType
 from flatmart.functions.columns import column
 from flatmart.functions.records import split_record
 from flatmart.functions.text import is_plain_number
+from flatmart.operators.joins import join_lookup
 from flatmart.runtime.scratch import materialize
 from flatmart.runtime.sizing import with_known_size
 
@@ -92,7 +93,7 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     header_fits = F.col("header") == ",".join(schema.names)
     verdicts = with_known_size(_headers(lines).select("file_name", header_fits.alias("_accepted")))
     records = (
-        lines.join(verdicts, "file_name", "left")
+        join_lookup(lines, verdicts, ["file_name"], "left")
         .where((F.col("line_no") != 1) | ~F.col("_accepted"))
         .withColumn("_fields", split_record(F.col("line_text")))
     )
@@ -110,6 +111,16 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     )
 
 
+def rejection_summary(parsed: DataFrame) -> DataFrame:
+    """Per `file_name` and `reason`, the `line_count` and `first_line_no` of the bad lines."""
+    return (
+        parsed.groupBy("file_name", "reason")
+        .agg(F.count("reason").alias("line_count"), F.min("line_no").alias("first_line_no"))
+        # A filter on the reason itself would be pushed down, and parse each line once more.
+        .where(F.col("line_count") > 0)
+    )
+
+
 def _headers(lines: DataFrame) -> DataFrame:
     first_lines = lines.where(F.col("line_no") == 1)
     return first_lines.select("file_name", F.col("line_text").alias("header"))

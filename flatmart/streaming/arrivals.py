@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from flatmart.runtime.storage import is_file
-from flatmart.sources.csv_files import READ_OPTIONS
+from flatmart.sources.csv_files import READ_OPTIONS, parse_texts
 
 
 def read_arrivals(
@@ -16,16 +16,18 @@ def read_arrivals(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Stream the Parquet or headed CSV files that appear in the folder `path`, or that one file."""
-    reader = spark.readStream.format(file_format).schema(schema)
-    if file_format == "csv":
-        reader.options(**READ_OPTIONS, multiLine=True)
+    reader = spark.readStream.format(file_format)
     if files_per_batch is not None:
         reader.option("maxFilesPerTrigger", files_per_batch)
     if is_file(spark, path):
         # A file source takes only a folder or a pattern, so the file's name becomes a pattern.
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
-    return reader.load(path)
+    if file_format != "csv":
+        return reader.schema(schema).load(path)
+    as_text = StructType([StructField(name, StringType()) for name in schema.names])
+    texts = reader.options(**READ_OPTIONS, multiLine=True).schema(as_text).load(path)
+    return parse_texts(texts, schema)
 
 
 def start(writer: DataStreamWriter, every: str | None = None) -> StreamingQuery:

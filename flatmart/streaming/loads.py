@@ -4,38 +4,24 @@ Every load goes to a partition of its own, `load=ID`. Nothing stored is ever rew
 unfinished files of a load that crashed can never be committed by a later one.
 """
 
+from collections.abc import Sequence
 from datetime import datetime, timezone
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from flatmart.operators.duplicates import new_rows
 from flatmart.runtime.storage import exists
 
 
-def append_load(rows: DataFrame, path: str) -> None:
+def append_load(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Add rows to the table at `path`."""
-    rows.write.parquet(f"{path}/load={datetime.now(timezone.utc):%Y%m%dT%H%M%SZ}-{uuid4().hex}")
+    load = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%SZ}-{uuid4().hex}"
+    rows.write.partitionBy(*partition_by).parquet(f"{path}/load={load}")
 
 
 def read_loads(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """All rows loaded so far; none if the table has not been started."""
+    """The columns of `schema` for all rows loaded so far; no rows if there was no load yet."""
     if not exists(spark, path):
         return spark.createDataFrame([], schema).limit(0)
-    return spark.read.schema(schema).parquet(path, recursiveFileLookup=True)
-
-
-def append_when_first_seen(stream: DataFrame, output: str, checkpoint: str) -> DataStreamWriter:
-    """Append each distinct row of the stream to the table at `output` exactly once.
-
-    The table itself is the memory of what was seen, so a replayed batch adds only what is still
-    missing. Streaming `dropDuplicates` would hold a second copy of it as state, for ever, and
-    would send all copies of a row to one task.
-    """
-
-    def append(batch: DataFrame, _batch_id: int) -> None:
-        append_load(new_rows(batch, read_loads(batch.sparkSession, output, batch.schema)), output)
-
-    return stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
+    return spark.read.schema(schema).parquet(path).select(schema.names)

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from flatmart.market.anomalies import ANOMALY_THRESHOLD, above_norm, price_norms
+from flatmart.market.anomalies import ANOMALY_THRESHOLD, above_norm, peer_sales, price_norms
 from flatmart.market.totals import Market
 from flatmart.market.trends import sales_and_revenue
 from flatmart.sources.tables import write_table
-from flatmart.streaming.loads import append_when_first_seen
+from flatmart.streaming.sales import append_sales, unseen_sales
 from flatmart.warehouse.star import Star
 
 _TOWN_MONTH = ("town", "year", "month_num")
@@ -45,5 +45,11 @@ def raise_price_alerts(
 
     The norms are worked out once, when the job starts. Arriving sales never change them.
     """
-    alerts = above_norm(sales, price_norms(Market(star)), threshold)
-    return append_when_first_seen(alerts, output, checkpoint)
+    norms = price_norms(peer_sales(Market(star)))
+
+    def alert(batch: DataFrame, _batch_id: int) -> None:
+        # Earlier alerts are found by the sale alone, as a restart may have changed the norms.
+        suspects = above_norm(batch, norms, threshold).select(batch.columns)
+        append_sales(above_norm(unseen_sales(suspects, output), norms, threshold), output)
+
+    return sales.writeStream.foreachBatch(alert).option("checkpointLocation", checkpoint)

@@ -10,7 +10,9 @@ from flatmart.modeling.regressors import predict
 from flatmart.sources.tables import write_table
 
 
-def score_arrivals(rows: DataFrame, model_path: str, output: str, checkpoint: str) -> DataStreamWriter:
+def score_arrivals(
+    rows: DataFrame, model_path: str, output: str, checkpoint: str
+) -> DataStreamWriter:
     """Append to `output` the `row_id` and `prediction` of each row that has all its features."""
     scored = predict(PipelineModel.load(model_path), rows.dropna(subset=PRICE_FEATURES.inputs))
     writer = scored.select("row_id", "prediction").writeStream.format("parquet")

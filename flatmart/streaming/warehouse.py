@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from flatmart.runtime.concurrency import run_together
+from flatmart.runtime.scratch import scratch_scope
 from flatmart.streaming.loads import append_load, read_loads
 from flatmart.warehouse.merge import star_additions
 from flatmart.warehouse.star import DIMENSIONS, SCHEMAS, Star
@@ -13,10 +14,15 @@ from flatmart.warehouse.star import DIMENSIONS, SCHEMAS, Star
 
 def grow_star(sales: DataFrame, root: str, checkpoint: str) -> DataStreamWriter:
     """Add new sales and new members to the star under `root`. A written id never changes."""
+    writer = sales.writeStream.foreachBatch(lambda batch, _batch_id: append_to_star(batch, root))
+    return writer.option("checkpointLocation", checkpoint)
 
-    def merge(batch: DataFrame, _batch_id: int) -> None:
-        spark = batch.sparkSession
-        additions = star_additions(read_grown_star(spark, root), batch)
+
+def append_to_star(sales: DataFrame, root: str) -> None:
+    """Store what the star under `root` lacks of `sales`. After a stop, simply call it again."""
+    spark = sales.sparkSession
+    with scratch_scope(spark):
+        additions = star_additions(read_grown_star(spark, root), sales)
         # Members go first, so that no stored sale ever points at an id that a stop has lost.
         appends = {
             each.name: partial(append_load, additions.members(each), f"{root}/{each.name}")
@@ -25,8 +31,6 @@ def grow_star(sales: DataFrame, root: str, checkpoint: str) -> DataStreamWriter:
         run_together(spark, appends)
         append_load(additions.resale, f"{root}/resale")
 
-    return sales.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
-
 
 def read_grown_star(spark: SparkSession, root: str) -> Star:
     """The star that `grow_star` has built so far."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatmart.functions.calendar import calendar_parts
-from flatmart.operators.joins import join_null_safe
+from flatmart.operators.joins import join_lookup
 from flatmart.operators.numbering import surrogate_key
 from flatmart.operators.profiling import approx_distinct_rows
 from flatmart.runtime.concurrency import run_together
@@ -42,11 +42,13 @@ def build_star(sales: DataFrame) -> Star:
 
 def attach_keys(sales: DataFrame, members: Mapping[str, DataFrame]) -> DataFrame:
     """Add the four ids, null where unknown, from dimension tables with unique natural keys."""
+    keyed = sales
     # Location comes last here, once the other lookups have swapped their texts for ids.
     for dimension in reversed(DIMENSIONS):
-        ids = members[dimension.name].select(dimension.key, *dimension.natural_key)
-        sales = join_null_safe(sales, ids, dimension.natural_key, "left")
-    return sales
+        on = dimension.natural_key
+        ids = members[dimension.name].select(dimension.key, *on)
+        keyed = join_lookup(keyed, ids, on, "left", null_safe=True, keys_from=sales)
+    return keyed
 
 
 def lowest_ids(members: DataFrame, dimension: Dimension) -> DataFrame:

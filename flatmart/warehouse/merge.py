@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatmart.operators.duplicates import COPIES, count_copies, new_rows
-from flatmart.operators.joins import join_null_safe
+from flatmart.operators.joins import join_lookup, join_null_safe
 from flatmart.operators.numbering import number_rows
 from flatmart.operators.reshaping import stack_tables, union_all
 from flatmart.runtime.concurrency import run_together
@@ -27,15 +27,16 @@ def star_additions(star: Star, sales: DataFrame) -> Star:
         each.name: partial(_new_members, star, sales, each, free_ids[each.key])
         for each in DIMENSIONS
     }
-    searches["stored_sales"] = partial(_under_lowest_ids, star)
-    members = run_together(sales.sparkSession, searches)
-    stored = members.pop("stored_sales").drop("transaction_id")
+    searches |= {"stored_sales": partial(_under_lowest_ids, star), "sale_count": sales.count}
+    found = run_together(sales.sparkSession, searches)
+    members = {each.name: found[each.name] for each in DIMENSIONS}
     grown = star.union(Star(resale=star.resale.limit(0), **members))
 
     # Sales are compared as four ids and a price, which is far less to shuffle than their texts.
+    stored = found["stored_sales"].drop("transaction_id")
     arrived = lookup_keys(sales, grown).select(stored.columns)
-    fact = number_rows(new_rows(arrived, stored), "transaction_id", free_ids["transaction_id"])
-    return Star(resale=fact, **members)
+    unseen = new_rows(arrived, stored, found["sale_count"])
+    return Star(resale=number_rows(unseen, "transaction_id", free_ids["transaction_id"]), **members)
 
 
 def _first_free_ids(star: Star) -> dict[str, int]:
@@ -68,7 +69,7 @@ def _under_lowest_ids(star: Star) -> DataFrame:
             .select(key, "_lowest")
         )
         fact = (
-            fact.join(with_known_size(twins), key, "left")
+            join_lookup(fact, with_known_size(twins), [key], "left", keys_from=star.resale)
             .withColumn(key, F.coalesce("_lowest", key))
             .select(fact.columns)
         )

@@ -1,10 +1,12 @@
 """The five tables of the star and the ways to read them together."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flatmart import schemas
+from flatmart.operators.joins import join_lookup
 from flatmart.sources.tables import load_table, read_table
 
 
@@ -58,16 +60,20 @@ class Star:
         """The five tables by name."""
         return {name: getattr(self, name) for name in SCHEMAS}
 
-    def members(self, dimension: Dimension) -> DataFrame:
-        """The table of a dimension."""
-        return getattr(self, dimension.name)
+    def members(self, dimension: Dimension, attributes: Collection[str] | None = None) -> DataFrame:
+        """The table of a dimension, or only its id and those of the `attributes` that it has."""
+        table = getattr(self, dimension.name)
+        if attributes is None:
+            return table
+        wanted = {dimension.key, *attributes}
+        return table.select([name for name in table.columns if name in wanted])
 
-    def join(self, *dimensions: Dimension) -> DataFrame:
-        """The sales that match all the given dimensions, with the columns of their members."""
+    def join(self, *dimensions: Dimension, attributes: Collection[str] | None = None) -> DataFrame:
+        """The sales that match all the given dimensions, with their `attributes`, or with all."""
         sales, names = self.resale, list(self.resale.columns)
         for dimension in sorted(dimensions, key=DIMENSIONS.index):
-            members = self.members(dimension)
-            sales = sales.join(members, dimension.key)
+            members = self.members(dimension, attributes)
+            sales = join_lookup(sales, members, [dimension.key], keys_from=self.resale)
             names += [name for name in members.columns if name != dimension.key]
         return sales.select(names)
 
