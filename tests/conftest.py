@@ -1,11 +1,14 @@
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.helpers import settings
 
+JVM_OPTIONS = "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -13,7 +16,10 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .appName("flatmart-tests")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
         .config("spark.buffer.pageSize", "1m")
+        .config("spark.broadcast.blockSize", "256k")
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.shuffle.partitions", "8")
         # Small inputs would otherwise collapse into one partition and hide partitioning mistakes.
         .config("spark.sql.adaptive.coalescePartitions.enabled", "false")
@@ -50,6 +56,15 @@ def messy_dir(data_root, medium_dir) -> str:
     return str(odd) if odd.is_dir() else medium_dir
 
 
+@pytest.fixture(scope="session")
+def empty_dir(small_dir, tmp_path_factory) -> str:
+    """The same tables without any rows."""
+    folder = tmp_path_factory.mktemp("empty")
+    for path in Path(small_dir).glob("*.parquet"):
+        pq.write_table(pq.ParquetDataset(path).schema.empty_table(), folder / path.name)
+    return str(folder)
+
+
 @pytest.fixture
 def no_broadcast(spark):
     """Treat every table as too large to broadcast, as the large ones are on a cluster."""

@@ -1,17 +1,22 @@
 """Building small tables, and comparing results."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
+import random
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from datetime import date
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from flatmart.schemas import RAW_SALES
+from flatmart.schemas import RAW_SALES, RESALE_FACT
+from flatmart.warehouse.star import DIMENSIONS, SCHEMAS, Star
 
 _ORDINARY_SALE = {
     "month": "2020-01",
@@ -44,6 +49,69 @@ def table(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def sales_table(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
+    return table(spark, rows, RAW_SALES)
+
+
+def star_of(spark: SparkSession, sales: Iterable[tuple], orphans: Iterable[tuple] = ()) -> Star:
+    """A star with one fact row per given sale, ids in order of appearance, and more fact rows."""
+    records = [dict(zip(RAW_SALES.names, row)) for row in sales]
+    tables = {}
+    for dimension in DIMENSIONS:
+        ids: dict[tuple, int] = {}
+        for record in records:
+            member = tuple(record[name] for name in dimension.natural_key)
+            record[dimension.key] = ids.setdefault(member, len(ids) + 1)
+        tables[dimension.name] = [(number, *member) for member, number in ids.items()]
+    tables["time"] = [(number, month, *calendar_of(month)) for number, month in tables["time"]]
+    tables["resale"] = [
+        (number, *(record[name] for name in RESALE_FACT.names[1:]))
+        for number, record in enumerate(records, start=1)
+    ] + list(orphans)
+    return Star(**{name: table(spark, rows, SCHEMAS[name]) for name, rows in tables.items()})
+
+
+def calendar_of(month: str | None) -> tuple:
+    """The year, month number and quarter of a month text."""
+    try:
+        day = date.fromisoformat(f"{month}-01")
+    except ValueError:
+        return None, None, None
+    return day.year, day.month, (day.month + 2) // 3
+
+
+def varied_sales(count: int, seed: int = 0) -> list[tuple]:
+    """Random sales from few values, so that they repeat and share members; many values are odd."""
+    pick = random.Random(seed).choice
+    rows = [
+        sale(
+            month=pick(["2019-12", "2020-01", "2020-04", "2019-13", "pending", None]),
+            town=pick(["NORTH", "NORTH", "north", "NORTH ", "ÖST", "", None]),
+            block=pick(["9", "10", None]),
+            street_name=pick(["MAIN ROAD", 'THE "BEND", EAST', "TWO\nLINES"]),
+            floor_area_sqm=pick([50.0, 69.9, 0.0, None]),
+            remaining_lease=pick(["69 years", "70", None]),
+            resale_price=pick([100.0, 250.5, None]),
+        )
+        for _ in range(count)
+    ]
+    return [*rows, *rows[: count // 10], NULL_SALE, NULL_SALE]
+
+
+def evaluate(
+    spark: SparkSession, expression: Callable[[Column], Column], values: Iterable, data_type: str
+) -> list:
+    """The result of a column expression for each of the values."""
+    rows = table(spark, [(value,) for value in values], f"value {data_type}")
+    return [result for (result,) in rows.select(expression(rows.value)).collect()]
+
+
+def largest_partition_share(df: DataFrame) -> float:
+    """The share of the rows that the busiest task of the last stage gets."""
+    sizes = Counter(df.select(F.spark_partition_id()).toArrow().column(0).to_pylist())
+    return max(sizes.values()) / sizes.total()
+
+
 def rows_of(df: DataFrame) -> list[tuple]:
     return [tuple(row) for row in df.collect()]
 
@@ -73,10 +141,15 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def plan_of(df: DataFrame) -> str:
+    """The physical plan of `df` as it stands; adaptive execution changes it during a run."""
+    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def executed_plan(df: DataFrame) -> str:
-    """The physical plan that a run of `df` ended up with."""
+    """The physical plan that a run of `df` ends up with."""
     df.collect()
-    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return plan_of(df)
 
 
 @contextmanager
@@ -93,7 +166,8 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 
 def _sort_key(row: tuple) -> list[str]:
-    return [f"{value:.9g}" if isinstance(value, int | float) else repr(value) for value in row]
+    rounded = [f"{value:.9g}" if isinstance(value, int | float) else repr(value) for value in row]
+    return [*rounded, repr(row)]
 
 
 def _close(got, wanted) -> bool:

@@ -6,11 +6,12 @@ import pytest
 
 from flatmart.jobs.market import INSIGHTS, OVERVIEW
 from flatmart.plans import equivalent_sql, market, named_queries, warehouse
-from tests.helpers import assert_rows, duckdb_over
+from tests.helpers import assert_rows, duckdb_over, plan_of
 
 STATEMENTS = equivalent_sql()
 QUERIES = named_queries()
 SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int"}
+SLOW_OPERATORS = "EvalPython|InPandas|CartesianProduct|NestedLoopJoin"
 
 
 def check(spark, data_dir, query, statement):
@@ -24,6 +25,7 @@ def check(spark, data_dir, query, statement):
     ]
     is_sorted = bool(re.search(r"^ORDER BY", statement, re.MULTILINE))
     assert_rows(result, expected.fetchall(), ordered=is_sorted)
+    assert not re.search(SLOW_OPERATORS, plan_of(result))
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
@@ -36,6 +38,26 @@ def test_when_nothing_can_be_broadcast(spark, small_dir, no_broadcast, name):
     check(spark, small_dir, QUERIES[name], STATEMENTS[name])
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "area_extent",
+        "bookings_profile_job",
+        "csv_export_roundtrip",
+        "iterative_outlier_trim",
+        "resale_csv_ingest_job",
+        "sales_ranked_by_price",
+        "star_build_job",
+        "star_integrity_audit",
+        "star_schema_report",
+        "stream_dedup_resales",
+        "stream_monthly_revenue",
+    ],
+)
+def test_on_empty_tables(spark, empty_dir, name):
+    check(spark, empty_dir, QUERIES[name], STATEMENTS[name])
+
+
 def test_analyst_sql_sees_the_star_under_its_short_names(spark, messy_dir):
     views = """
         WITH resale AS (FROM resale_fact), location AS (FROM dim_location),
