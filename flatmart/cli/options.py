@@ -2,6 +2,7 @@
 
 import argparse
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -51,8 +52,9 @@ def staged(
 
 
 def star_of(spark: SparkSession, args: argparse.Namespace) -> Star:
-    """The stored star that the command line names."""
-    return read_star(spark, args.star, args.star_format, args.star_suffix)
+    """The stored star that the command line names. Its facts, if CSV, are parsed only once."""
+    star = read_star(spark, args.star, args.star_format, args.star_suffix)
+    return replace(star, resale=materialize(star.resale)) if args.star_format == "csv" else star
 
 
 def refuse_overwriting_input(spark: SparkSession, args: argparse.Namespace) -> None:

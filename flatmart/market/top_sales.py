@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatmart.market.totals import Market
-from flatmart.operators.ranking import rank_all_rows, top_n_per_group
+from flatmart.operators.ranking import rank_all_rows, top_n_by_score, top_n_per_group
 from flatmart.operators.reshaping import union_all
 from flatmart.runtime.scratch import materialize
 from flatmart.runtime.sizing import fits_broadcast
@@ -49,16 +49,16 @@ def _contenders(
 ) -> DataFrame:
     """Joined sales that are sure to include the `n` dearest per `groups` of time attributes.
 
-    Where joining the locations would shuffle every sale, only a shortlist is joined. If too few
-    of its sales turn out to match, the full join is used after all.
+    Of a large fact table only a shortlist is joined, so that it need not be shuffled. If too few
+    of those sales turn out to match, the full join is used after all.
     """
-    if fits_broadcast(star.location):
+    if fits_broadcast(star.resale):
         return star.join(*dimensions)
 
     depth = n + SPARE_CANDIDATES
     if groups:
         dated = star.join(TIME, attributes=groups)
-        shortlist = materialize(top_n_per_group(dated, groups, _by_price(), depth))
+        shortlist = materialize(top_n_by_score(dated, groups, "resale_price", TIE_BREAKERS, depth))
     else:
         shortlist = materialize(star.resale.orderBy(_by_price()).limit(depth))
     matched = materialize(

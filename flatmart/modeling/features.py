@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from flatmart.functions import housing
 from flatmart.functions.calendar import calendar_parts
 from flatmart.functions.numbers import is_number
+from flatmart.operators.duplicates import aggregate_copies
 from flatmart.operators.joins import join_lookup
 from flatmart.operators.reshaping import union_all
 from flatmart.operators.validation import cast_columns, require_columns
@@ -96,20 +97,15 @@ def train_test_overlap(
     Columns: the test `row_id`, `train_matches` and `first_train_row_id`. The sets meet in an
     aggregation, where copies collapse early. Only the values that they share are joined back.
     """
-    values = F.struct(*spec.columns).alias("values")
     train, test = (training_frame(rows, spec, carry=["row_id"]) for rows in (train, test))
-    tested = test.select(values, "row_id")
-    shared = (
-        union_all([train.select(values, F.col("row_id").alias("train_row_id")), tested])
-        .groupBy("values")
-        .agg(
-            F.count("row_id").alias("test_rows"),
-            F.count("train_row_id").alias("train_matches"),
-            F.min("train_row_id").alias("first_train_row_id"),
-        )
-        .where((F.col("test_rows") > 0) & (F.col("train_matches") > 0))
-    )
-    return join_lookup(tested, with_known_size(shared), ["values"]).drop("values", "test_rows")
+    shared = aggregate_copies(
+        union_all([train.withColumnRenamed("row_id", "train_row_id"), test]),
+        spec.columns,
+        test_rows=F.count("row_id"),
+        train_matches=F.count("train_row_id"),
+        first_train_row_id=F.min("train_row_id"),
+    ).where((F.col("test_rows") > 0) & (F.col("train_matches") > 0))
+    return join_lookup(test, with_known_size(shared), spec.columns).drop(*spec.columns, "test_rows")
 
 
 def lease_readings(sales: DataFrame) -> DataFrame:

@@ -3,10 +3,13 @@
 Everything here is an aggregation, so copies collapse in each task before they are shuffled.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatmart.functions.columns import fingerprint, quoted
+from flatmart.operators.reshaping import union_all
 from flatmart.runtime.sizing import fits_broadcast
 
 COPIES = "_copies"
@@ -15,11 +18,23 @@ COPIES = "_copies"
 MAX_BROADCAST_FINGERPRINTS = 2_000_000
 
 
+def aggregate_copies(df: DataFrame, names: Sequence[str], **aggregates: Column) -> DataFrame:
+    """A `groupBy(names).agg(...)` for many columns whose combinations are mostly distinct.
+
+    As one struct they are compared as a block. Such an aggregation spills at scale, and a hash in
+    front of the struct lets the spills be sorted without reading the rows.
+    """
+    row = F.struct(*map(quoted, names))
+    return (
+        df.groupBy(F.hash(row), row.alias("_row"))
+        .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+        .select("_row.*", *aggregates)
+    )
+
+
 def count_copies(df: DataFrame) -> DataFrame:
     """The distinct rows, each with the number of its copies in the column `COPIES`."""
-    # One struct is hashed and compared as a block, which beats doing so column by column.
-    whole_row = F.struct(*map(quoted, df.columns)).alias("row")
-    return df.groupBy(whole_row).agg(F.count("*").alias(COPIES)).select("row.*", COPIES)
+    return aggregate_copies(df, df.columns, **{COPIES: F.count("*")})
 
 
 def drop_duplicates(df: DataFrame) -> DataFrame:
@@ -50,8 +65,7 @@ def new_rows(arrived: DataFrame, stored: DataFrame, arrived_count: int | None =
     only possible matches are shuffled. The final comparison is always on the values. Give
     `arrived_count` if it is known, to save counting.
     """
-    names = [quoted(name) for name in arrived.columns]
-    stored = stored.select(names)
+    stored = stored.select(*map(quoted, arrived.columns))
     if not fits_broadcast(stored):
         if arrived_count is None:
             arrived_count = arrived.count()
@@ -59,11 +73,6 @@ def new_rows(arrived: DataFrame, stored: DataFrame, arrived_count: int | None =
             row_hash = fingerprint(arrived.columns)
             wanted = F.broadcast(arrived.select(row_hash.alias("_fingerprint")))
             stored = stored.join(wanted, row_hash == F.col("_fingerprint"), "left_semi")
-    return (
-        arrived.withColumn("_is_new", F.lit(True))
-        .unionByName(stored.withColumn("_is_new", F.lit(False)))
-        .groupBy(F.struct(names).alias("row"))
-        .agg(F.every("_is_new").alias("is_new"))
-        .where("is_new")
-        .select("row.*")
-    )
+    both = union_all([arrived, stored.withColumn("_stored", F.lit(True))])
+    tallied = aggregate_copies(both, arrived.columns, _stored=F.count("_stored"))
+    return tallied.where(F.col("_stored") == 0).drop("_stored")

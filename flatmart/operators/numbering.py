@@ -41,7 +41,7 @@ def surrogate_key(df: DataFrame, name: str) -> DataFrame:
 
 
 def _sorted_by_all_columns(df: DataFrame) -> DataFrame:
-    """A global sort. Leading texts mostly tie, and compare much faster as one key than in turn."""
+    """A global sort. Leading texts mostly tie, and compare faster as one key than in turn."""
     names = [quoted(name) for name in df.columns]
     texts = [field.name for field in takewhile(lambda f: f.dataType == StringType(), df.schema)]
     if len(texts) < 2:

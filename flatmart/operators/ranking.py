@@ -5,8 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from flatmart.operators.joins import join_lookup
+from flatmart.operators.joins import join_lookup, join_null_safe
 from flatmart.operators.numbering import number_rows
+from flatmart.runtime.scratch import materialize
+from flatmart.runtime.sizing import fits_broadcast
+
+_SAMPLE_SHARE = 0.01
 
 
 def top_n_per_group(
@@ -21,6 +25,25 @@ def top_n_per_group(
     return df.withColumn("rank", place).where(F.col("rank") <= n)
 
 
+def top_n_by_score(
+    df: DataFrame, keys: Sequence[str], score: str, tie_breakers: Sequence[str], n: int
+) -> DataFrame:
+    """`top_n_per_group` by falling `score`, for large tables with few groups.
+
+    A window has each task sort all of its rows. No row can make it whose score is below the `n`-th
+    highest in a sample of its group, so those are filtered out first. The result is the same.
+    """
+    rows = df
+    if not fits_broadcast(df):
+        sample = df.select(*keys, score).sample(_SAMPLE_SHARE, seed=0)
+        nth = top_n_per_group(sample, keys, [F.desc(score)], n).where(F.col("rank") == n)
+        bars = materialize(nth.select(*keys, F.col(score).alias("_bar")))
+        if fits_broadcast(bars):
+            passes = F.col("_bar").isNull() | (F.col(score) >= F.col("_bar"))
+            rows = join_null_safe(df, bars, keys, "left").where(passes).drop("_bar")
+    return top_n_per_group(rows, keys, [F.desc(score), *tie_breakers], n)
+
+
 def best_per_group(df: DataFrame, keys: Sequence[str], item: str, score: str) -> DataFrame:
     """The row with the highest `score` in each group; ties go to the first `item` ascending."""
     return top_n_per_group(df, keys, [F.desc(score), item], 1).drop("rank")

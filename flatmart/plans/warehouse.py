@@ -11,7 +11,7 @@ from flatmart.operators.profiling import preview, schema_report
 from flatmart.operators.reshaping import stack_tables
 from flatmart.runtime.scratch import scratch_path
 from flatmart.schemas import RAW_SALES
-from flatmart.sources.tables import load_table
+from flatmart.sources.tables import load_table, table_path
 from flatmart.warehouse.audit import audit_star
 from flatmart.warehouse.build import build_dimension, estimate_star_size, lookup_keys, number_sales
 from flatmart.warehouse.star import FLAT, LEASE, LOCATION, STORED_NAMES, TIME, load_star
@@ -112,9 +112,11 @@ def star_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def star_schema_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The columns, types and sizes of the five stored tables."""
-    tables = load_star(spark, data_dir).tables()
-    reports = {STORED_NAMES[name]: schema_report(table) for name, table in tables.items()}
+    """The columns, types and sizes that the five tables really have, whatever is declared."""
+    reports = {
+        name: schema_report(spark.read.parquet(table_path(data_dir, name)))
+        for name in STORED_NAMES.values()
+    }
     return stack_tables(reports, "table_name")
 
 

@@ -7,6 +7,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 from flatmart.runtime.storage import is_file
 from flatmart.sources.csv_files import READ_OPTIONS, parse_texts
 
+# By default Spark skips a file that is dated a week before the newest, as a late delivery may be.
+_ANY_AGE = "36500d"
+
 
 def read_arrivals(
     spark: SparkSession,
@@ -16,7 +19,7 @@ def read_arrivals(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """Stream the Parquet or headed CSV files that appear in the folder `path`, or that one file."""
-    reader = spark.readStream.format(file_format)
+    reader = spark.readStream.format(file_format).option("maxFileAge", _ANY_AGE)
     if files_per_batch is not None:
         reader.option("maxFilesPerTrigger", files_per_batch)
     if is_file(spark, path):

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from flatmart.operators.joins import join_lookup
 from flatmart.operators.numbering import surrogate_key
 from flatmart.operators.profiling import approx_distinct_rows
 from flatmart.runtime.concurrency import run_together
+from flatmart.runtime.scratch import materialize
 from flatmart.schemas import RAW_SALES, RESALE_FACT
 from flatmart.warehouse.star import DIMENSIONS, TIME, Dimension, Star
 
@@ -26,6 +28,24 @@ def build_dimension(sales: DataFrame, dimension: Dimension) -> DataFrame:
     return with_derived_columns(members, dimension)
 
 
+def build_dimensions(sales: DataFrame) -> dict[str, DataFrame]:
+    """All four dimensions by name."""
+    found = occurring_members(sales)
+    builds = {each.name: partial(build_dimension, found[each.name], each) for each in DIMENSIONS}
+    return run_together(sales.sparkSession, builds)
+
+
+def occurring_members(sales: DataFrame) -> dict[str, DataFrame]:
+    """The natural keys of each dimension that occur, with their `sale_count`, from one scan."""
+    keys = {each.name: each.natural_key for each in DIMENSIONS}
+    per_key = sales.groupingSets(list(keys.values()), *chain(*keys.values())).agg(
+        F.count("*").alias("sale_count"),
+        *((F.grouping(key[0]) == 0).alias(f"is_{name}") for name, key in keys.items()),
+    )
+    found = materialize(per_key)
+    return {name: found.where(f"is_{name}").select(*keys[name], "sale_count") for name in keys}
+
+
 def with_derived_columns(members: DataFrame, dimension: Dimension) -> DataFrame:
     """Add what follows from a member's natural key: a month's year, number and quarter."""
     return members.withColumns(calendar_parts(F.col("month"))) if dimension is TIME else members
@@ -33,11 +53,10 @@ def with_derived_columns(members: DataFrame, dimension: Dimension) -> DataFrame:
 
 def build_star(sales: DataFrame) -> Star:
     """A new star with one fact row per distinct sale. The same sales always get the same ids."""
-    builds = {"resale": partial(number_sales, sales)}
-    builds |= {each.name: partial(build_dimension, sales, each) for each in DIMENSIONS}
-    tables = run_together(sales.sparkSession, builds)
-    fact = attach_keys(tables.pop("resale"), tables).select(RESALE_FACT.names)
-    return Star(resale=fact, **tables)
+    builds = {"sales": partial(number_sales, sales), "members": partial(build_dimensions, sales)}
+    built = run_together(sales.sparkSession, builds)
+    fact = attach_keys(built["sales"], built["members"]).select(RESALE_FACT.names)
+    return Star(resale=fact, **built["members"])
 
 
 def attach_keys(sales: DataFrame, members: Mapping[str, DataFrame]) -> DataFrame:

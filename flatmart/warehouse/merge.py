@@ -1,5 +1,6 @@
 """What a new extract adds to a stored star."""
 
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -11,8 +12,13 @@ from flatmart.operators.numbering import number_rows
 from flatmart.operators.reshaping import stack_tables, union_all
 from flatmart.runtime.concurrency import run_together
 from flatmart.runtime.sizing import with_known_size
-from flatmart.warehouse.build import lookup_keys, lowest_ids, with_derived_columns
-from flatmart.warehouse.star import DIMENSIONS, Dimension, Star
+from flatmart.warehouse.build import (
+    lookup_keys,
+    lowest_ids,
+    occurring_members,
+    with_derived_columns,
+)
+from flatmart.warehouse.star import DIMENSIONS, TIME, Dimension, Star
 
 
 def star_additions(star: Star, sales: DataFrame) -> Star:
@@ -22,20 +28,19 @@ def star_additions(star: Star, sales: DataFrame) -> Star:
     an unmatched id stays unmatched. Once any part of the additions is stored, dimensions first,
     asking again gives exactly the rest. That makes every load restartable.
     """
-    free_ids = _first_free_ids(star)
-    searches = {
-        each.name: partial(_new_members, star, sales, each, free_ids[each.key])
-        for each in DIMENSIONS
+    scans = {
+        "members": partial(occurring_members, sales),
+        "free_ids": partial(_first_free_ids, star),
+        "stored": partial(_under_lowest_ids, star),
     }
-    searches |= {"stored_sales": partial(_under_lowest_ids, star), "sale_count": sales.count}
-    found = run_together(sales.sparkSession, searches)
-    members = {each.name: found[each.name] for each in DIMENSIONS}
+    occurring, free_ids, stored = run_together(sales.sparkSession, scans).values()
+    members = _new_members(star, occurring, free_ids)
     grown = star.union(Star(resale=star.resale.limit(0), **members))
 
     # Sales are compared as four ids and a price, which is far less to shuffle than their texts.
-    stored = found["stored_sales"].drop("transaction_id")
-    arrived = lookup_keys(sales, grown).select(stored.columns)
-    unseen = new_rows(arrived, stored, found["sale_count"])
+    arrived = lookup_keys(sales, grown).select(stored.drop("transaction_id").columns)
+    (arrived_count,) = occurring[TIME.name].agg(F.sum("sale_count")).first()
+    unseen = new_rows(arrived, stored, arrived_count)
     return Star(resale=number_rows(unseen, "transaction_id", free_ids["transaction_id"]), **members)
 
 
@@ -45,9 +50,17 @@ def _first_free_ids(star: Star) -> dict[str, int]:
     return {key: (value or 0) + 1 for key, value in zip(keys, highest)}
 
 
-def _new_members(star: Star, sales: DataFrame, dimension: Dimension, first_id: int) -> DataFrame:
-    unknown = new_rows(sales.select(*dimension.natural_key), star.members(dimension))
-    return with_derived_columns(number_rows(unknown, dimension.key, first_id), dimension)
+def _new_members(
+    star: Star, occurring: Mapping[str, DataFrame], free_ids: Mapping[str, int]
+) -> dict[str, DataFrame]:
+    def additions(dimension: Dimension) -> DataFrame:
+        arrived = occurring[dimension.name].select(*dimension.natural_key)
+        unknown = new_rows(arrived, star.members(dimension))
+        numbered = number_rows(unknown, dimension.key, free_ids[dimension.key])
+        return with_derived_columns(numbered, dimension)
+
+    searches = {each.name: partial(additions, each) for each in DIMENSIONS}
+    return run_together(star.resale.sparkSession, searches)
 
 
 def _under_lowest_ids(star: Star) -> DataFrame:

@@ -6,13 +6,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from flatmart.operators.numbering import number_rows, surrogate_key
-from flatmart.operators.ranking import best_per_group, rank_all_rows, top_n_per_group
+from flatmart.operators.ranking import (
+    best_per_group,
+    rank_all_rows,
+    top_n_by_score,
+    top_n_per_group,
+)
 from tests.helpers import (
     assert_rows,
     executed_plan,
     largest_partition_share,
     nulls_first,
+    rows_of,
     sales_table,
+    settings,
     table,
     varied_sales,
 )
@@ -55,6 +62,18 @@ def test_each_task_keeps_only_its_own_top_rows_before_the_shuffle(spark):
     assert "row_number(), 2, Partial" in executed_plan(top)
 
 
+def test_filtering_by_a_sample_first_changes_no_top_list(spark):
+    pick = random.Random(6).choice
+    rows = [(pick(["a", None]), pick([None, *range(500)]), row) for row in range(20_000)]
+    rows += [("rare", None, 1), ("rare", 3, 2), *(("unscored", None, row) for row in range(900))]
+    scores = table(spark, rows, "key string, score int, id int")
+
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "20k"}):
+        top = top_n_by_score(scores, ["key"], "score", ["id"], 3)
+        assert "_bar" in executed_plan(top)
+    assert_rows(top, rows_of(top_n_per_group(scores, ["key"], [F.desc("score"), "id"], 3)))
+
+
 def test_a_tie_goes_to_the_first_item(spark):
     rows = [("x", "b", 2), ("x", "a", 2), ("x", "0", 1), ("y", None, 5), ("y", "a", 5)]
     scores = table(spark, rows, "key string, item string, score int")

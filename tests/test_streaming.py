@@ -1,5 +1,6 @@
 """Streams give the result of one batch run, across batch boundaries, stops and replays."""
 
+import os
 from dataclasses import replace
 from pathlib import Path
 
@@ -44,8 +45,10 @@ class Feed:
         self.output, self.checkpoint = str(root / "output"), str(root / "checkpoint")
         self.inbox.mkdir()
 
-    def deliver(self, rows: DataFrame) -> None:
-        pq.write_table(rows.toArrow(), self.inbox / f"{len(list(self.inbox.iterdir()))}.parquet")
+    def deliver(self, rows: DataFrame) -> Path:
+        path = self.inbox / f"{len(list(self.inbox.iterdir()))}.parquet"
+        pq.write_table(rows.toArrow(), path)
+        return path
 
     def run(self, job, schema, *arguments) -> None:
         arrivals = read_arrivals(self.spark, str(self.inbox), schema, files_per_batch=1)
@@ -92,6 +95,14 @@ def test_each_sale_is_stored_once(spark, feed, either_join):
     assert_rows(read_loads(spark, feed.output, schemas.RAW_SALES), set().union(*deliveries))
 
 
+def test_a_late_file_counts_even_if_it_is_dated_long_ago(spark, feed):
+    feed.deliver(sales_table(spark, [sale()]))
+    feed.run(append_when_first_seen, schemas.RAW_SALES)
+    os.utime(feed.deliver(sales_table(spark, [sale(town="LATE")])), (1e9, 1e9))
+    feed.run(append_when_first_seen, schemas.RAW_SALES)
+    assert_rows(read_loads(spark, feed.output, schemas.RAW_SALES), [sale(), sale(town="LATE")])
+
+
 def test_a_batch_is_compared_only_with_its_own_years(spark, feed, no_broadcast):
     stored = [sale(month=month) for month in ("2020-05", None, "2011-01")]
     feed.deliver(sales_table(spark, stored))
