@@ -33,6 +33,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Parse the command line and run the command in a session of its own."""
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.getLogger("flatmart").setLevel(logging.INFO)
     builder = SparkSession.builder.appName(f"flatmart {args.command}")
     builder.config("spark.ui.enabled", "false")
     if args.master:

@@ -24,9 +24,10 @@ def add_commands(commands) -> None:
     preprocess.add_argument("--train-share", type=float, default=TRAIN_SHARE)
     preprocess.add_argument("--seed", type=int, default=SEED)
 
-    train = add_command(commands, "train", _train, "train-path", "model-root")
+    train = add_command(commands, "train", _train, "train-path")
     train.add_argument("regressor", choices=REGRESSORS)
     train.add_argument("--test-path", metavar="PATH", help="default: evaluate on the training set")
+    train.add_argument("--model-root", metavar="PATH", help="the folder of all models")
     train.add_argument("--model-path", metavar="PATH", help="default: MODEL_ROOT/lr, rf or gbt_v2")
     train.add_argument("--metrics-path", metavar="PATH", help="default: MODEL_ROOT/metrics")
     train.add_argument("--no-save-metrics", action="store_true", help="leave the log as it is")
@@ -52,8 +53,12 @@ def _preprocess(spark: SparkSession, args: Namespace) -> Tables:
 def _train(spark: SparkSession, args: Namespace) -> Tables:
     """Train a price model, save it, evaluate it and log its metrics."""
     regressor = REGRESSORS[args.regressor]
-    log = args.metrics_path or f"{args.model_root}/metrics"
-    model_path = args.model_path or f"{args.model_root}/{regressor.folder}"
+    model_path, log = args.model_path, args.metrics_path
+    if args.model_root:
+        model_path = model_path or f"{args.model_root}/{regressor.folder}"
+        log = log or f"{args.model_root}/metrics"
+    if not model_path or not (log or args.no_save_metrics):
+        raise ValueError("Give --model-root, or both --model-path and --metrics-path")
     require_outside(spark, model_path, [args.train_path, args.test_path, log])
     run = train_model(
         train=_model_set(spark, args.train_path, args),

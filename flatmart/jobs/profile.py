@@ -10,7 +10,7 @@ from flatmart.operators import profiling
 from flatmart.operators.duplicates import COPIES, count_copies, duplicate_count, duplicate_examples
 from flatmart.operators.reshaping import stack_tables
 from flatmart.operators.validation import require_columns
-from flatmart.runtime.scratch import materialize
+from flatmart.runtime.scratch import materialize, scratch_scope
 
 PREVIEW_ROWS = 10
 
@@ -26,14 +26,15 @@ def profile_table(
     """
     if categories is None:
         categories = [name for name, data_type in df.dtypes if data_type == "string"]
-    counted = materialize(count_copies(require_columns(df, categories)))
-    reports = {
-        "figures": _figures(df, counted, categories),
-        "schema": profiling.schema_report(df),
-        "preview": profiling.preview(df, PREVIEW_ROWS),
-        "duplicates": duplicate_examples(counted),
-    }
-    return publish(reports, output)
+    with scratch_scope(df.sparkSession):
+        counted = materialize(count_copies(require_columns(df, categories)))
+        reports = {
+            "figures": _figures(df, counted, categories),
+            "schema": profiling.schema_report(df),
+            "preview": profiling.preview(df, PREVIEW_ROWS),
+            "duplicates": duplicate_examples(counted),
+        }
+        return publish(reports, output)
 
 
 def _figures(df: DataFrame, counted: DataFrame, categories: Sequence[str]) -> DataFrame:

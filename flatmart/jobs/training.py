@@ -51,6 +51,7 @@ def train_model(
     extra = [name for name in evaluated.columns if name not in spec.columns]
     evaluated = training_frame(evaluated, spec, carry=extra)
 
+    _log.info("Training %s, to be saved at %s", regressor.name, model_path)
     model = fit_model(training_frame(train, spec), regressor, spec)
 
     def score() -> tuple[DataFrame, DataFrame]:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flatmart.jobs.publishing import publish
 from flatmart.operators.profiling import null_counts, table_shape
 from flatmart.operators.reshaping import stack_tables
+from flatmart.runtime.scratch import scratch_scope
 from flatmart.runtime.storage import require_outside
 from flatmart.warehouse.build import build_star
 from flatmart.warehouse.merge import star_additions
@@ -22,7 +23,8 @@ def build_warehouse(
     Those lie under `reports/`: `nulls` per column of the extract, `repeats` before and after their
     removal, and the `sizes` of the written tables.
     """
-    tables = publish(build_star(sales).tables(), output, file_format)
+    with scratch_scope(sales.sparkSession):
+        tables = publish(build_star(sales).tables(), output, file_format)
     shapes = {name: table_shape(table) for name, table in tables.items()}
     reports = {
         "nulls": null_counts(sales).orderBy(F.desc("null_count"), "column_name"),
@@ -43,8 +45,9 @@ def merge_into_warehouse(
     for name, table in star.tables().items():
         folders = {unquote(uri).rpartition("/")[0] for uri in table.inputFiles()}
         require_outside(table.sparkSession, f"{output}/{name}", folders)
-    merged = star.union(star_additions(star, sales))
-    return Star(**publish(merged.tables(), output, file_format))
+    with scratch_scope(sales.sparkSession):
+        merged = star.union(star_additions(star, sales))
+        return Star(**publish(merged.tables(), output, file_format))
 
 
 def _repeats(sales: DataFrame, fact: DataFrame) -> DataFrame:

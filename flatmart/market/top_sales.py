@@ -16,7 +16,7 @@ from flatmart.warehouse.star import DIMENSIONS, FLAT, LOCATION, TIME, Dimension,
 TIE_BREAKERS = ("transaction_id", "flat_id")
 
 # How many shortlisted sales per group may lack a match before all sales have to be joined.
-SPARE_CANDIDATES = 200
+SPARE_CANDIDATES = 40
 
 
 def dearest_sales(market: Market, k: int = 20) -> DataFrame:

@@ -14,7 +14,7 @@ from flatmart.runtime.storage import TemporaryFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-_LOCAL_MASTER = re.compile(r"local(\[.*\])?")
+_LOCAL_MASTER = re.compile(r"local(-cluster)?(\[.*\])?")
 _lock = threading.Lock()
 _application_folders: dict[str, TemporaryFolder] = {}
 _scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scoped_folder", default=None)
@@ -23,7 +23,7 @@ _scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scoped_folder",
 def ensure_checkpoint_folder(spark: SparkSession) -> str:
     """The application's checkpoint folder, which lies under `spark.checkpoint.dir`.
 
-    Only a local session may leave that setting out; it then gets a temporary folder.
+    Only a session on one machine may leave that setting out; it then gets a temporary folder.
     """
     context = spark.sparkContext
     with _lock:
@@ -48,7 +48,7 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free the scratch tables of a block when it ends, as each batch of an endless job must."""
+    """Free the scratch tables made in a block when it ends. No result may still read from them."""
     folder = TemporaryFolder(spark, ensure_checkpoint_folder(spark))
     outer = _scoped_folder.set(folder)
     try:

@@ -1,5 +1,7 @@
 """Tables by path, and the named tables of a data folder."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -21,6 +23,8 @@ _DECLARED = {
     "metrics_log": schemas.METRICS_LOG,
 }
 
+_log = logging.getLogger(__name__)
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps a table: `NAME.parquet`, a file or a folder."""
@@ -54,6 +58,7 @@ def read_table(
 
 def write_table(df: DataFrame, path: str, file_format: str) -> DataFrame:
     """Replace the table at `path` and return it as stored."""
+    _log.info("Writing %s to %s", file_format, path)
     if _is_csv(file_format):
         write_csv(df, path)
         return read_export(df.sparkSession, path, df.schema)

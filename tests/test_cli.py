@@ -70,7 +70,7 @@ def test_from_delivered_files_to_scored_sales(flatmart, spark, root, capsys):
     sets = "--train-path @sets/train --test-path @sets/test"
     flatmart("preprocess --input @delivery --output @sets --show 0")
     flatmart(f"train linear {sets} --model-root @models --show 0")
-    flatmart(f"train linear {sets} --model-root @models --show 0 --no-save-metrics")
+    flatmart(f"train linear {sets} --model-path @models/lr --show 0 --no-save-metrics")
     flatmart("score --model @models/lr --input @delivery --output @scored --show 0")
     flatmart("leaderboard --metrics-path @models/metrics")
 
@@ -93,6 +93,27 @@ def test_a_stream_catches_up_on_csv_files(flatmart, spark, root):
     assert_rows(spark.read.parquet(str(root / "streamed")).select(RAW_SALES.names), SALES)
 
 
+def test_estimates_are_evaluated_at_rest_and_as_a_stream(flatmart, spark, root):
+    (root / "estimates").mkdir()
+    (root / "estimates" / "day.csv").write_text(
+        "model,town,flat_type,resale_price,prediction\nvaluer,A,B,100,97\nvaluer,A,B,100,\n"
+    )
+    flatmart("evaluate --input @estimates --metrics-path @log --show 0")
+    flatmart("stream-errors --input @estimates --output @running --checkpoint @running-progress")
+    assert {row["metric"]: row["value"] for row in read_report(root / "log")}["rmse"] == "3.0"
+    assert spark.read.parquet(str(root / "running")).first().rmse == 3.0
+
+
+def test_a_named_query_is_written_whole(flatmart, root, small_dir):
+    flatmart(f"query fact_preview --input {small_dir} --output @first-rows")
+    assert len(read_report(root / "first-rows")) == 50
+
+
+def test_training_needs_a_place_for_its_metrics(flatmart):
+    with pytest.raises(ValueError, match="Give --model-root"):
+        flatmart("train forest --train-path @delivery --model-path @forest")
+
+
 @pytest.mark.parametrize(
     "command",
     [
