@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from flatmart import schemas
 from flatmart.cli.options import Handler, Tables, add_command, add_format, star_of
+from flatmart.runtime.sizing import small_state
 from flatmart.streaming.arrivals import read_arrivals, start
 from flatmart.streaming.market import raise_price_alerts, track_monthly_revenue
 from flatmart.streaming.models import score_arrivals, track_error_metrics
@@ -65,7 +66,8 @@ def _scores(spark: SparkSession, args: Namespace) -> Tables:
 def _errors(spark: SparkSession, args: Namespace) -> Tables:
     """Keep each model's running errors as estimates and prices arrive."""
     estimates = _arrivals(spark, args, schemas.PRICE_ESTIMATES)
-    return _run(track_error_metrics(estimates, args.output, args.checkpoint), args)
+    with small_state(spark):
+        return _run(track_error_metrics(estimates, args.output, args.checkpoint), args)
 
 
 def _arrivals(spark: SparkSession, args: Namespace, schema: StructType) -> DataFrame:

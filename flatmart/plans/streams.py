@@ -6,8 +6,9 @@ from flatmart import schemas
 from flatmart.modeling.features import training_frame
 from flatmart.modeling.regressors import RIDGE, fit_model
 from flatmart.runtime.scratch import scratch_path
+from flatmart.runtime.sizing import small_state
 from flatmart.sources.tables import load_table, table_path
-from flatmart.streaming.arrivals import catch_up, read_arrivals
+from flatmart.streaming.arrivals import catch_up, read_arrivals, start
 from flatmart.streaming.loads import read_loads
 from flatmart.streaming.market import raise_price_alerts, track_monthly_revenue
 from flatmart.streaming.models import score_arrivals, track_error_metrics
@@ -63,7 +64,9 @@ def stream_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     output, checkpoint = _folders(spark)
     source = table_path(data_dir, "price_estimates")
     estimates = read_arrivals(spark, source, schemas.PRICE_ESTIMATES)
-    catch_up(track_error_metrics(estimates, output, checkpoint))
+    with small_state(spark):
+        query = start(track_error_metrics(estimates, output, checkpoint))
+    query.awaitTermination()
     return spark.read.parquet(output)
 
 

@@ -1,9 +1,15 @@
-"""Size checks that choose between the plan for a small table and the plan for a large one."""
+"""Fitting plans to the size of the tables and of the cluster."""
+
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from flatmart.runtime.scratch import materialize
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_SMALL_STATE_PARTITIONS = 4
+
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether Spark's size estimate of `df` is within `spark.sql.autoBroadcastJoinThreshold`."""
@@ -21,7 +27,26 @@ def with_known_size(df: DataFrame) -> DataFrame:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session shuffles into."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def small_state(spark: SparkSession) -> Iterator[None]:
+    """Give a stream that starts in this block a few state stores, not one per shuffle partition."""
+    usual = shuffle_partitions(spark)
+    spark.conf.set(_SHUFFLE_PARTITIONS, min(usual, _SMALL_STATE_PARTITIONS))
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+
+
+def megabytes_per_core(spark: SparkSession) -> int:
+    """Each core's share of the heap that Spark manages."""
+    context = spark.sparkContext
+    executors = context._jsc.sc().statusTracker().getExecutorInfos()
+    managed = sum(executor.totalOnHeapStorageMemory() for executor in executors)
+    return managed // context.defaultParallelism // 2**20
 
 
 def spread_over_cores(df: DataFrame) -> DataFrame:

@@ -20,7 +20,10 @@ def score_arrivals(
 
 
 def track_error_metrics(estimates: DataFrame, output: str, checkpoint: str) -> DataStreamWriter:
-    """Keep each model's errors since the start at `output`. The state is a few sums per model."""
+    """Keep each model's errors since the start at `output`.
+
+    The state is a few sums per model, so it is best started within `sizing.small_state`.
+    """
 
     def replace_table(metrics: DataFrame, _batch_id: int) -> None:
         write_table(metrics, output, "parquet")

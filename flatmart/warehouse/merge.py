@@ -20,6 +20,9 @@ from flatmart.warehouse.build import (
 )
 from flatmart.warehouse.star import DIMENSIONS, TIME, Dimension, Star
 
+# An extract with more month texts than this is compared with all stored sales.
+MAX_LISTED_MONTHS = 1000
+
 
 def star_additions(star: Star, sales: DataFrame) -> Star:
     """The rows that each table of `star` lacks to hold every distinct row of `sales`.
@@ -39,8 +42,8 @@ def star_additions(star: Star, sales: DataFrame) -> Star:
 
     # Sales are compared as four ids and a price, which is far less to shuffle than their texts.
     arrived = lookup_keys(sales, grown).select(stored.drop("transaction_id").columns)
-    (arrived_count,) = occurring[TIME.name].agg(F.sum("sale_count")).first()
-    unseen = new_rows(arrived, stored, arrived_count)
+    months = join_null_safe(occurring[TIME.name], lowest_ids(star.time, TIME), ["month"], "left")
+    unseen = _unseen_facts(arrived, stored, months)
     return Star(resale=number_rows(unseen, "transaction_id", free_ids["transaction_id"]), **members)
 
 
@@ -63,6 +66,16 @@ def _new_members(
     return run_together(star.resale.sparkSession, searches)
 
 
+def _unseen_facts(arrived: DataFrame, stored: DataFrame, months: DataFrame) -> DataFrame:
+    """Only stored sales of the arriving `months` can match, so the scan is told to skip others."""
+    listed = months.select(TIME.key, "sale_count").limit(MAX_LISTED_MONTHS + 1).collect()
+    if len(listed) > MAX_LISTED_MONTHS:
+        return new_rows(arrived, stored)
+    known_ids = [time_id for time_id, _ in listed if time_id is not None]
+    arrived_count = sum(sale_count for _, sale_count in listed)
+    return new_rows(arrived, stored.where(F.col(TIME.key).isin(known_ids)), arrived_count)
+
+
 def _under_lowest_ids(star: Star) -> DataFrame:
     """The fact table with the ids that a lookup would give, in case a member is stored twice."""
     repeats = {

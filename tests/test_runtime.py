@@ -8,7 +8,13 @@ import pytest
 
 from flatmart.runtime.concurrency import run_together
 from flatmart.runtime.scratch import ensure_checkpoint_folder, materialize, scratch_scope
-from flatmart.runtime.sizing import fits_broadcast, with_known_size
+from flatmart.runtime.sizing import (
+    fits_broadcast,
+    megabytes_per_core,
+    shuffle_partitions,
+    small_state,
+    with_known_size,
+)
 from flatmart.runtime.storage import require_outside
 
 
@@ -60,6 +66,17 @@ def test_a_small_aggregate_of_a_large_table_is_found_to_be_small(spark):
     assert fits_broadcast(with_known_size(totals))
 
 
+def test_small_state_leaves_the_session_as_it_was(spark):
+    usual = shuffle_partitions(spark)
+    with small_state(spark):
+        assert shuffle_partitions(spark) < usual
+    assert shuffle_partitions(spark) == usual
+
+
+def test_the_cores_share_a_part_of_the_sessions_four_gigabytes(spark):
+    assert 1024 < megabytes_per_core(spark) * spark.sparkContext.defaultParallelism < 4096
+
+
 def test_paths_are_compared_however_they_are_spelled(spark, tmp_path):
     require_outside(spark, f"{tmp_path}/star", [f"{tmp_path}/star-old", None])
     with pytest.raises(ValueError, match="would replace"):

@@ -82,9 +82,13 @@ def test_a_merge_adds_only_what_is_new_and_changes_nothing_stored(spark, tmp_pat
     assert all(rows.isEmpty() for rows in star_additions(merged, arrived).tables().values())
 
 
-def test_a_sale_stored_under_the_second_id_of_a_member_is_not_new(spark):
-    star = with_month_listed_twice(spark, star_of(spark, [sale()]))
-    assert_rows(star_additions(star, sales_table(spark, [sale()])).resale, [])
+@pytest.mark.parametrize("listed_months", [1, 1000])
+def test_a_sale_stored_under_a_members_second_id_is_not_new(spark, monkeypatch, listed_months):
+    monkeypatch.setattr("flatmart.warehouse.merge.MAX_LISTED_MONTHS", listed_months)
+    stored_rows = [sale(), sale(month=None), sale(month="2020-02")]
+    star = with_month_listed_twice(spark, star_of(spark, stored_rows))
+    additions = star_additions(star, sales_table(spark, [*stored_rows, sale(resale_price=7.0)]))
+    assert_rows(additions.resale, [(4, 0, 1, 1, 1, 7.0)])
 
 
 def test_a_merge_refuses_to_replace_its_own_input(spark, tmp_path):
