@@ -1,6 +1,6 @@
 """Commands for deliveries, profiles, the warehouse and the market reports."""
 
-from argparse import Namespace
+from argparse import Namespace, RawDescriptionHelpFormatter
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,7 +47,9 @@ def add_commands(commands) -> None:
     sql = add_command(commands, "sql", _sql, "star")
     sql.add_argument("file", type=Path, help="a local file with one SQL statement")
     query = add_command(commands, "query", _query, "input")
-    query.add_argument("name", choices=named_queries(), metavar="NAME", help="%(choices)s")
+    query.add_argument("name", choices=named_queries(), metavar="NAME", help="one of those below")
+    query.epilog = _query_catalog()
+    query.formatter_class = RawDescriptionHelpFormatter
     for command in (sql, query):
         command.add_argument("--output", metavar="PATH", help="where to write the whole result")
         add_format(command, "output")
@@ -118,5 +120,9 @@ def _query(spark: SparkSession, args: Namespace) -> Tables:
     return _result(named_queries()[args.name](spark, args.input), args)
 
 
+def _query_catalog() -> str:
+    return "\n".join(f"{name}\n    {query.__doc__}" for name, query in named_queries().items())
+
+
 def _result(rows: DataFrame, args: Namespace) -> Tables:
     return {"result": write_table(rows, args.output, args.output_format) if args.output else rows}

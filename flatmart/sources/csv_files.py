@@ -22,8 +22,8 @@ _DIALECT = {
 READ_OPTIONS = _DIALECT | {
     "mode": "FAILFAST",
     "enforceSchema": False,
-    "nullValue": "￿null￿",
-    "charToEscapeQuoteEscaping": "￿",
+    "nullValue": "\uffffnull\uffff",
+    "charToEscapeQuoteEscaping": "\uffff",
 }
 
 _EXPORT_FORMAT = {

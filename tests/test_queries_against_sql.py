@@ -44,6 +44,7 @@ def test_when_nothing_can_be_broadcast(spark, small_dir, no_broadcast, name):
         "area_extent",
         "bookings_profile_job",
         "csv_export_roundtrip",
+        "describe_numeric",
         "iterative_outlier_trim",
         "resale_csv_ingest_job",
         "sales_ranked_by_price",
