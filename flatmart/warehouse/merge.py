@@ -90,7 +90,7 @@ def _under_lowest_ids(star: Star) -> DataFrame:
         members, key = star.members(dimension), dimension.key
         lowest = lowest_ids(members, dimension).withColumnRenamed(key, "_lowest")
         twins = (
-            join_null_safe(members, lowest, dimension.natural_key)
+            join_lookup(members, lowest, dimension.natural_key, null_safe=True)
             .where(F.col(key) != F.col("_lowest"))
             .select(key, "_lowest")
         )

@@ -108,7 +108,7 @@ def evaluate(
 
 def largest_partition_share(df: DataFrame) -> float:
     """The share of the rows that the busiest task of the last stage gets."""
-    sizes = Counter(df.select(F.spark_partition_id()).toArrow().column(0).to_pylist())
+    sizes = Counter(df.select(F.spark_partition_id(), "*").toArrow().column(0).to_pylist())
     return max(sizes.values()) / sizes.total()
 
 

@@ -39,6 +39,14 @@ def test_numbers_leave_no_gap_at_empty_partitions(spark):
     assert_rows(numbered, enumerate([*range(25, 32), *range(96, 100)], 2**40), ordered=True)
 
 
+def test_numbers_hold_even_if_recomputing_the_rows_would_reorder_them(spark):
+    unrepeatable = F.java_method(F.lit("java.lang.Math"), F.lit("random"))
+    numbered = number_rows(spark.range(1000).withColumn("lot", unrepeatable).orderBy("lot"), "n")
+    first_reading = dict(numbered.select("n", "id").collect())
+    assert sorted(first_reading) == list(range(1, 1001))
+    assert dict(numbered.select("n", "id").collect()) == first_reading
+
+
 def test_an_empty_table_can_be_numbered(spark):
     assert_rows(surrogate_key(sales_table(spark, []), "id"), [])
 
