@@ -20,8 +20,15 @@ def append_load(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     rows.write.partitionBy(*partition_by).parquet(f"{path}/load={load}")
 
 
-def read_loads(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The columns of `schema` for all rows loaded so far; no rows if there was no load yet."""
+def read_loads(
+    spark: SparkSession, path: str, schema: StructType, partitioned: bool = False
+) -> DataFrame:
+    """The columns of `schema` for all rows loaded so far; no rows if there was no load yet.
+
+    Files that lay in the folder before the first load count too, unless `schema` has partition
+    columns and `partitioned` says so.
+    """
     if not exists(spark, path):
         return spark.createDataFrame([], schema).limit(0)
-    return spark.read.schema(schema).parquet(path).select(schema.names)
+    rows = spark.read.schema(schema).parquet(path, recursiveFileLookup=not partitioned)
+    return rows.select(schema.names)

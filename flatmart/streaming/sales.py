@@ -40,7 +40,7 @@ def append_sales(sales: DataFrame, path: str) -> None:
 def stored_in_same_years(sales: DataFrame, path: str) -> DataFrame:
     """The part of the table at `path` that can hold any of `sales`; all of it while it is small."""
     dated = _with_year(sales)
-    stored = read_loads(sales.sparkSession, path, dated.schema)
+    stored = read_loads(sales.sparkSession, path, dated.schema, partitioned=True)
     if fits_broadcast(stored):
         return stored
     # Years have four digits, which bounds this list.

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flatmart import schemas
 from flatmart.operators.joins import join_lookup
+from flatmart.operators.validation import conform
 from flatmart.sources.tables import load_table, read_table
 
 
@@ -99,12 +100,15 @@ class Star:
 
 def read_star(spark: SparkSession, root: str, file_format: str, suffix: str = "") -> Star:
     """The star whose tables lie at `root/resale`, `root/flat` and so on, plus any `suffix`."""
-    return Star(
-        **{
-            name: read_table(spark, f"{root}/{name}{suffix}", file_format, schema)
-            for name, schema in SCHEMAS.items()
-        }
-    )
+
+    def read(name: str) -> DataFrame:
+        path = f"{root}/{name}{suffix}"
+        if file_format != "parquet":
+            return read_table(spark, path, file_format, SCHEMAS[name])
+        # Beside the folders of later loads, Spark would pass over the files of the first build.
+        return conform(spark.read.parquet(path, recursiveFileLookup=True), SCHEMAS[name])
+
+    return Star(**{name: read(name) for name in SCHEMAS})
 
 
 def load_star(spark: SparkSession, data_dir: str) -> Star:

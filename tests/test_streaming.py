@@ -2,6 +2,7 @@
 
 import os
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 
 from flatmart import schemas
+from flatmart.jobs.publishing import publish
 from flatmart.modeling.evaluation import complete_pairs, regression_metrics
 from flatmart.modeling.features import PRICE_FEATURES, training_frame
 from flatmart.modeling.regressors import RIDGE, fit_model, predict
@@ -22,7 +24,7 @@ from flatmart.streaming.loads import append_load, read_loads
 from flatmart.streaming.market import raise_price_alerts, track_monthly_revenue
 from flatmart.streaming.models import score_arrivals, track_error_metrics
 from flatmart.streaming.sales import append_when_first_seen, stored_in_same_years
-from flatmart.warehouse.star import DIMENSIONS
+from flatmart.warehouse.star import DIMENSIONS, read_star
 from tests import matrices
 from tests.helpers import (
     assert_rows,
@@ -137,6 +139,17 @@ def test_a_growing_star_keeps_its_ids_through_a_crash(spark, feed, monkeypatch):
     assert_ids_identify(after)
 
 
+def test_a_star_built_in_batch_can_go_on_growing(spark, feed):
+    built, later = [sale(), sale(town="SOUTH")], [sale(), sale(town="EAST")]
+    publish(star_of(spark, built).tables(), feed.output, "parquet")
+    feed.deliver(sales_table(spark, later))
+    feed.run(warehouse.grow_star, schemas.RAW_SALES)
+
+    for read in (warehouse.read_grown_star, partial(read_star, file_format="parquet")):
+        joined = read(spark, feed.output).denormalize()
+        assert_rows(joined.select(schemas.RAW_SALES.names), {*built, *later})
+
+
 def test_a_star_grown_from_the_extract(spark, messy_dir):
     joined = stream_star_load(spark, messy_dir)
     distinct_sales = duckdb_over(messy_dir).table("raw_resales").distinct().fetchall()
