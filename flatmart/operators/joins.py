@@ -1,6 +1,7 @@
 """Joins that null keys and hot keys do not upset. None forces a broadcast."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,11 +9,13 @@ from pyspark.sql import functions as F
 from flatmart.functions.columns import column, fingerprint
 from flatmart.runtime.sizing import fits_broadcast, shuffle_partitions, with_known_size
 
-# No key with a smaller share of the rows counts as hot, so at most a hundred keys do.
-MIN_HOT_SHARE = 0.01
+# The hottest so many keys are salted. Any other is joined plainly, so no result depends on this.
+MAX_HOT_KEYS = 2000
 
 _SAMPLE_SHARE = 0.01
+_MIN_SAMPLED = 10
 _MIN_SALTS = 64
+_SALTS_PER_FILLED_PARTITION = 4
 _SALT = "_salt"
 
 
@@ -36,8 +39,8 @@ def join_lookup(
     """An inner or left join of many `rows` to a `table` that has one row per key.
 
     If either side is small, this is a plain join. Otherwise the rows of each hot key are salted
-    over all tasks, and the table's row for it is repeated once per salt. Adaptive execution goes by
-    compressed size, so on its own it can miss a hot key whose rows are much alike.
+    over many tasks, and the table's row for it is repeated once per salt. Adaptive execution goes
+    by compressed size, so on its own it can miss a hot key whose rows are much alike.
 
     Hot keys are sampled from `rows`, or from `keys_from` if that is a cheaper source of them.
     """
@@ -54,15 +57,15 @@ def join_lookup(
     return join(*_salted(rows, table, on, hot), [*on, _SALT]).drop(_SALT)
 
 
-def hot_keys(df: DataFrame, on: Sequence[str]) -> list[int]:
-    """The fingerprints of the keys that by themselves would overfill a shuffle partition."""
-    share = max(MIN_HOT_SHARE, 1 / shuffle_partitions(df.sparkSession))
+def hot_keys(df: DataFrame, on: Sequence[str]) -> dict[int, float]:
+    """The keys that would overfill a shuffle partition: their shares of the rows by fingerprint."""
+    partitions = shuffle_partitions(df.sparkSession)
     sample = df.sample(_SAMPLE_SHARE, seed=0).select(fingerprint(on).alias("key"))
     # The rollup adds the size of the whole sample, under a null key.
-    largest = sample.rollup("key").count().orderBy(F.desc("count")).limit(int(1 / share) + 1)
-    counts = dict(largest.collect())
+    frequent = sample.rollup("key").count().where(F.col("count") >= _MIN_SAMPLED)
+    counts = dict(frequent.orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1).collect())
     sampled = counts.pop(None, 0)
-    return [key for key, count in counts.items() if count > share * sampled]
+    return {key: count / sampled for key, count in counts.items() if count * partitions > sampled}
 
 
 def join_group_stats(df: DataFrame, keys: Sequence[str], stats: Sequence[Column]) -> DataFrame:
@@ -88,15 +91,18 @@ def join_fanout(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataF
 
 
 def _salted(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], hot: Sequence[int]
+    rows: DataFrame, table: DataFrame, on: Sequence[str], hot: Mapping[int, float]
 ) -> tuple[DataFrame, DataFrame]:
-    salts = max(_MIN_SALTS, shuffle_partitions(rows.sparkSession))
+    spread = _SALTS_PER_FILLED_PARTITION * shuffle_partitions(rows.sparkSession)
+    entries = (f"{key}L, {max(_MIN_SALTS, ceil(share * spread))}" for key, share in hot.items())
+    salts_by_key = F.expr(f"map({', '.join(entries)})")
+
+    def salts(key: Column) -> Column:
+        return F.when(key.isin(*hot), salts_by_key[key]).otherwise(1)
+
     # The input partition is a salt that also parts equal rows, and that a retried task repeats.
-    salt = F.when(fingerprint(on).isin(hot), F.spark_partition_id() % salts).otherwise(0)
+    salt = F.spark_partition_id() % salts(fingerprint(on))
     # Equal values have equal fingerprints only if they have the same type.
     as_in_rows = [column(name).try_cast(rows.schema[name].dataType) for name in on]
-    last_salt = F.when(fingerprint(as_in_rows).isin(hot), salts - 1).otherwise(0)
-    return (
-        rows.withColumn(_SALT, salt),
-        table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_salt))),
-    )
+    every_salt = F.sequence(F.lit(0), salts(fingerprint(as_in_rows)) - 1)
+    return rows.withColumn(_SALT, salt), table.withColumn(_SALT, F.explode(every_salt))

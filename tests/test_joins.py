@@ -10,7 +10,7 @@ from flatmart.operators.joins import (
     join_lookup,
     join_null_safe,
 )
-from tests.helpers import assert_rows, executed_plan, largest_partition_share, table
+from tests.helpers import assert_rows, executed_plan, largest_partition_share, settings, table
 
 ROW_COUNT = 30_000
 NAMES = {key: f"name {key}" for key in [None, *range(900)]}
@@ -59,6 +59,18 @@ def test_only_keys_that_overfill_a_partition_are_hot(spark):
     assert [len(hot_keys(rows, ["key"])) for rows in (skewed, even, even.limit(0))] == [1, 0, 0]
 
 
+def test_a_second_tier_of_hot_keys_is_found_when_there_are_many_partitions(spark):
+    number = F.col("id")
+    key = F.when(number % 200 == 1, -2).when(number % 3 == 0, -1).otherwise(number)
+    many = {
+        "spark.sql.shuffle.partitions": "2000",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    }
+    with settings(spark, many):
+        shares = hot_keys(spark.range(3_000_000).withColumn("key", key), ["key"]).values()
+    assert sorted(shares) == pytest.approx([0.005, 1 / 3], rel=0.3)
+
+
 def test_group_statistics_stand_beside_rows_that_have_a_key(spark, either_join):
     rows = table(spark, [("a", 1), ("a", 3), ("b", None), (None, 9)], "key string, value int")
     joined = join_group_stats(rows, ["key"], [F.avg("value").alias("mean")])
