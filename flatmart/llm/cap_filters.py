@@ -12,7 +12,7 @@ import numpy as np
 from flatmart.llm.support.arrays import Ragged, mix, offsets_of
 
 # Shorter vectors are rotated into this many dimensions, where caps are wider than a near pair.
-_MIN_DIMENSIONS = 192
+_MIN_DIMENSIONS = 64
 
 
 @dataclass(frozen=True)
@@ -21,10 +21,10 @@ class CapFilters:
 
     The caps are as wide as lets a vector pass `passed_per_code` filters of a code on average. By
     default, two vectors of cosine 0.9 share a filter with a probability above 0.99, and unrelated
-    ones with about 1 in 100,000. More words or blocks cut the latter and need more codes.
+    ones with about 1 in 40,000. More words or blocks cut the latter and need more codes.
     """
 
-    codes: int = 24
+    codes: int = 40
     blocks: int = 3
     words: int = 256
     passed_per_code: float = 3.0

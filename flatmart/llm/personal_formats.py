@@ -188,7 +188,7 @@ KINDS = {
         _standing_alone(
             r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}",
             r"(?:1-)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}",
-            r"\+[2-9]\d{0,2}(?:[ -]?\(\d{1,4}\))?(?:[ -]?\d){5,12}",
+            r"\+[2-9]\d{0,2}(?:[ -]?\(\d{1,4}\))?(?:[ -]?\d){5,12}" + rf"(?!/\d| {_MONTH})",
         ),
         _phone,
     ),
