@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from flatmart.functions.columns import fingerprint, quoted
+from flatmart.functions.columns import column, fingerprint, quoted
 from flatmart.operators.reshaping import union_all
 from flatmart.runtime.sizing import fits_broadcast
 
@@ -61,18 +61,28 @@ def duplicate_examples(counted: DataFrame, copies: int = 2) -> DataFrame:
 def new_rows(arrived: DataFrame, stored: DataFrame, arrived_count: int | None = None) -> DataFrame:
     """The distinct rows of `arrived` that `stored` does not hold in the same columns.
 
-    When few rows arrive at a large table, their fingerprints sift that table where it lies and
-    only possible matches are shuffled. The final comparison is always on the values. Give
-    `arrived_count` if it is known, to save counting.
+    Values are compared in the wider of their two types. Only the `possible_matches` are shuffled.
+    Give `arrived_count` if it is known, to save counting.
     """
-    stored = stored.select(*map(quoted, arrived.columns))
-    if not fits_broadcast(stored):
-        if arrived_count is None:
-            arrived_count = arrived.count()
-        if arrived_count <= MAX_BROADCAST_FINGERPRINTS:
-            row_hash = fingerprint(arrived.columns)
-            wanted = F.broadcast(arrived.select(row_hash.alias("_fingerprint")))
-            stored = stored.join(wanted, row_hash == F.col("_fingerprint"), "left_semi")
+    stored = possible_matches(stored.select(*map(quoted, arrived.columns)), arrived, arrived_count)
     both = union_all([arrived, stored.withColumn("_stored", F.lit(True))])
     tallied = aggregate_copies(both, arrived.columns, _stored=F.count("_stored"))
     return tallied.where(F.col("_stored") == 0).drop("_stored")
+
+
+def possible_matches(
+    stored: DataFrame, arrived: DataFrame, arrived_count: int | None = None
+) -> DataFrame:
+    """At least the rows of `stored` that equal a row of `arrived` in that table's columns.
+
+    When few rows arrive at a large table, their fingerprints sift that table where it lies.
+    """
+    if fits_broadcast(stored):
+        return stored
+    if (arrived.count() if arrived_count is None else arrived_count) > MAX_BROADCAST_FINGERPRINTS:
+        return stored
+    # Equal values have equal fingerprints only if they have the same type.
+    widened = arrived.union(stored.select(*map(quoted, arrived.columns))).schema
+    row_hash = fingerprint(column(field.name).cast(field.dataType) for field in widened)
+    wanted = F.broadcast(arrived.select(row_hash.alias("_fingerprint")))
+    return stored.join(wanted, row_hash == F.col("_fingerprint"), "left_semi")

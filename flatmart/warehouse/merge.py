@@ -10,8 +10,10 @@ from flatmart.operators.duplicates import COPIES, count_copies, new_rows
 from flatmart.operators.joins import join_lookup, join_null_safe
 from flatmart.operators.numbering import number_rows
 from flatmart.operators.reshaping import stack_tables, union_all
+from flatmart.operators.validation import conform
 from flatmart.runtime.concurrency import run_together
 from flatmart.runtime.sizing import with_known_size
+from flatmart.schemas import RAW_SALES
 from flatmart.warehouse.build import (
     lookup_keys,
     lowest_ids,
@@ -31,6 +33,7 @@ def star_additions(star: Star, sales: DataFrame) -> Star:
     an unmatched id stays unmatched. Once any part of the additions is stored, dimensions first,
     asking again gives exactly the rest. That makes every load restartable.
     """
+    sales = conform(sales, RAW_SALES)
     scans = {
         "members": partial(occurring_members, sales),
         "free_ids": partial(_first_free_ids, star),

@@ -56,3 +56,16 @@ def test_fingerprints_are_broadcast_only_up_to_their_bound(spark, no_broadcast,
     monkeypatch.setattr(duplicates, "MAX_BROADCAST_FINGERPRINTS", 1)
     assert "BroadcastExchange" not in executed_plan(new_rows(arrived, stored))
     assert_rows(new_rows(arrived, stored), [THRICE])
+
+
+@pytest.mark.parametrize("bound", [1, duplicates.MAX_BROADCAST_FINGERPRINTS])
+@pytest.mark.parametrize("number_type", ["int", "bigint", "decimal(12, 2)"])
+def test_a_stored_value_is_not_new_under_another_type(
+    spark, either_join, monkeypatch, number_type, bound
+):
+    monkeypatch.setattr(duplicates, "MAX_BROADCAST_FINGERPRINTS", bound)
+    doubles = table(spark, [THRICE, TWICE], SCHEMA)
+    others = table(spark, [THRICE, TWICE, ONCE], SCHEMA)
+    others = others.withColumn("amount", others.amount.cast(number_type))
+    assert_rows(new_rows(others, doubles), [ONCE])
+    assert_rows(new_rows(doubles, others), [])

@@ -91,6 +91,17 @@ def test_a_sale_stored_under_a_members_second_id_is_not_new(spark, monkeypatch,
     assert_rows(additions.resale, [(4, 0, 1, 1, 1, 7.0)])
 
 
+@pytest.mark.parametrize(("price_type", "bound"), [("int", 99), ("bigint", 1), ("decimal", 99)])
+def test_stored_sales_are_not_new_under_another_price_type(
+    spark, either_join, monkeypatch, price_type, bound
+):
+    monkeypatch.setattr("flatmart.operators.duplicates.MAX_BROADCAST_FINGERPRINTS", bound)
+    rows = [sale(resale_price=1000.0 * n) for n in range(20)]
+    again = sales_table(spark, rows)
+    again = again.withColumn("resale_price", again.resale_price.cast(price_type))
+    assert star_additions(star_of(spark, rows), again).resale.isEmpty()
+
+
 def test_a_merge_refuses_to_replace_its_own_input(spark, tmp_path):
     root = str(tmp_path / "the star")
     for name, rows in star_of(spark, [sale()]).tables().items():
