@@ -100,9 +100,11 @@ def _phone(text: str, shift: Shift) -> str | None:
             return None
         return _with_digits(text, number[:3] + _shift_digits(f"phone {number[:3]}", number[3:], shift))
     national = number[-10:]
-    if national[0] in "01":
+    leading = digits[:2] if national[0] in digits[:2] else digits[2:]
+    # No area code begins with 0 or 1, but a plus sign or brackets leave no doubt what was meant.
+    if leading == digits[:2] and "+" not in text and "(" not in text:
         return None
-    shifted = _shift_fields("phone 1", list(national), [digits[2:], *[digits] * 9], shift)
+    shifted = _shift_fields("phone 1", list(national), [leading, *[digits] * 9], shift)
     return _with_digits(text, [*number[:-10], *shifted])
 
 
@@ -174,6 +176,14 @@ def _standing_alone(*patterns: str) -> str:
 
 
 _YEAR, _MONTH = r"(?:19|20)\d\d", f"(?:{'|'.join(_MONTHS)})"
+_DATE = _standing_alone(
+    rf"{_YEAR}-\d\d-\d\d",
+    rf"{_YEAR}/\d\d/\d\d",
+    rf"\d\d?/\d\d?/{_YEAR}",
+    rf"\d\d?\.\d\d?\.{_YEAR}",
+    rf"\d\d? {_MONTH} {_YEAR}",
+    rf"{_MONTH} \d\d?, {_YEAR}",
+)
 
 # Where several kinds match at one place, the first valid one in this order is taken.
 KINDS = {
@@ -188,7 +198,7 @@ KINDS = {
         _standing_alone(
             r"\+1[ .-]?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]?\d{4}",
             r"(?:1-)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}",
-            r"\+[2-9]\d{0,2}(?:[ -]?\(\d{1,4}\))?(?:[ -]?\d){5,12}" + rf"(?!/\d| {_MONTH})",
+            r"\+[2-9]\d{0,2}(?:[ -]?\(\d{1,4}\))?" + rf"(?:[ -]?(?!{_DATE})\d){{5,12}}",
         ),
         _phone,
     ),
@@ -200,16 +210,5 @@ KINDS = {
     ),
     "ssn": Kind(_standing_alone(r"\d{3}-\d\d-\d{4}"), _ssn),
     "ip_address": Kind(_standing_alone(r"\d{1,3}(?:\.\d{1,3}){3}"), _ip_address),
-    "date": Kind(
-        _standing_alone(
-            rf"{_YEAR}-\d\d-\d\d",
-            rf"{_YEAR}/\d\d/\d\d",
-            rf"\d\d?/\d\d?/{_YEAR}",
-            rf"\d\d?\.\d\d?\.{_YEAR}",
-            rf"\d\d? {_MONTH} {_YEAR}",
-            rf"{_MONTH} \d\d?, {_YEAR}",
-        )
-        + rf"|(?<!\w){_YEAR}-\d\d-\d\d(?=T\d\d:)",
-        _date,
-    ),
+    "date": Kind(rf"{_DATE}|(?<!\w){_YEAR}-\d\d-\d\d(?=T\d\d:)", _date),
 }
