@@ -5,17 +5,24 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from flatmart.cli.options import Tables, add_command, add_format, staged, star_of
+from flatmart.cli.options import Tables, add_command, add_format, read_input, staged, star_of
+from flatmart.jobs.drift import report_drift
 from flatmart.jobs.ingest import ingest_deliveries
 from flatmart.jobs.market import market_insights, market_overview
 from flatmart.jobs.profile import profile_table
 from flatmart.jobs.publishing import publish
-from flatmart.jobs.warehouse import build_warehouse, merge_into_warehouse
+from flatmart.jobs.warehouse import (
+    build_warehouse,
+    merge_into_warehouse,
+    repair_warehouse,
+    restate_warehouse,
+)
 from flatmart.plans import named_queries
 from flatmart.schemas import RAW_SALES
 from flatmart.sources.csv_files import write_csv
 from flatmart.sources.deliveries import infer_types, missing_columns, read_lines
-from flatmart.sources.tables import read_table, write_table
+from flatmart.sources.tables import write_table
+from flatmart.streaming.warehouse import append_to_star
 from flatmart.warehouse.audit import audit_star
 
 
@@ -36,8 +43,13 @@ def add_commands(commands) -> None:
 
     build = add_command(commands, "build-star", _build_star, "input", "output")
     merge = add_command(commands, "merge-star", _merge_star, "star", "input", "output")
-    for command in (build, merge):
+    restate = add_command(commands, "restate-star", _restate_star, "star", "input", "output")
+    repair = add_command(commands, "repair-star", _repair_star, "star", "output")
+    append = add_command(commands, "append-star", _append_star, "input", "output")
+    drift = add_command(commands, "drift", _drift, "star", "input", "output")
+    for command in (build, merge, restate, append, drift):
         add_format(command, "input")
+    for command in (build, merge, restate, repair):
         add_format(command, "output")
 
     add_command(commands, "audit-star", _audit_star, "star")
@@ -72,29 +84,52 @@ def _ingest(spark: SparkSession, args: Namespace) -> Tables:
 
 def _export(spark: SparkSession, args: Namespace) -> Tables:
     """Write a table as headed CSV that reads back without loss."""
-    table = read_table(spark, args.input, args.input_format)
+    table = read_input(spark, args)
     write_csv(table, args.output, single_file=args.single_file)
     return {}
 
 
 def _profile(spark: SparkSession, args: Namespace) -> Tables:
     """Profile a table of any schema."""
-    return profile_table(staged(spark, args.input, args.input_format), args.output, args.categories)
+    return profile_table(staged(spark, args), args.output, args.categories)
 
 
 def _build_star(spark: SparkSession, args: Namespace) -> Tables:
     """Turn a wide extract into a fact table and four dimensions."""
-    sales = staged(spark, args.input, args.input_format, RAW_SALES)
+    sales = staged(spark, args, RAW_SALES)
     return build_warehouse(sales, args.output, args.output_format)
 
 
 def _merge_star(spark: SparkSession, args: Namespace) -> Tables:
     """Write a stored star, plus the new sales of an extract, to another folder."""
-    sales = staged(spark, args.input, args.input_format, RAW_SALES)
+    sales = staged(spark, args, RAW_SALES)
     merged = merge_into_warehouse(star_of(spark, args), sales, args.output, args.output_format)
     return merged.tables()
 
 
+def _append_star(spark: SparkSession, args: Namespace) -> Tables:
+    """Add the new sales of an extract to a Parquet star in place, rewriting nothing."""
+    append_to_star(staged(spark, args, RAW_SALES), args.output)
+    return {}
+
+
+def _restate_star(spark: SparkSession, args: Namespace) -> Tables:
+    """Write a stored star to another folder, with the months of an extract restated."""
+    sales = staged(spark, args, RAW_SALES)
+    return restate_warehouse(star_of(spark, args), sales, args.output, args.output_format)
+
+
+def _repair_star(spark: SparkSession, args: Namespace) -> Tables:
+    """Write a copy of a stored star without twin members, orphans or multiplied sales."""
+    return repair_warehouse(star_of(spark, args), args.output, args.output_format)
+
+
+def _drift(spark: SparkSession, args: Namespace) -> Tables:
+    """Profile an extract beside the stored sales and report how far its mix has shifted."""
+    sales = staged(spark, args, RAW_SALES)
+    return {"comparison": report_drift(sales, star_of(spark, args), args.output)}
+
+
 def _audit_star(spark: SparkSession, args: Namespace) -> Tables:
     """Count the orphan keys, unused members and multiplied sales of a stored star."""
     return {"audit": audit_star(star_of(spark, args))}

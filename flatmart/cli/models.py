@@ -3,19 +3,25 @@
 from argparse import Namespace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from flatmart.cli.options import Tables, add_command, add_format, staged
+from flatmart.cli.options import Tables, add_command, add_format, read_input, staged
 from flatmart.jobs.evaluation import evaluate_and_log
 from flatmart.jobs.preprocess import preprocess_and_split
+from flatmart.jobs.refresh import HOLDOUT_MONTHS, refresh_model
 from flatmart.jobs.scoring import score_sales
 from flatmart.jobs.training import train_model
+from flatmart.jobs.tuning import tune_and_save
+from flatmart.jobs.valuation import value_and_log
 from flatmart.modeling.comparison import compare_regressors, latest_run_leaderboard
+from flatmart.modeling.evaluation import LABEL, PREDICTION
+from flatmart.modeling.importance import importance_report
 from flatmart.modeling.regressors import REGRESSORS
+from flatmart.modeling.tuning import CANDIDATES, FOLDS
 from flatmart.operators.splitting import SEED, TRAIN_SHARE
 from flatmart.runtime.storage import require_outside
 from flatmart.schemas import RAW_SALES
 from flatmart.sources.metrics_log import read_log
-from flatmart.sources.tables import read_table
 
 
 def add_commands(commands) -> None:
@@ -38,15 +44,33 @@ def add_commands(commands) -> None:
     add_format(score, "output", default="parquet")
 
     evaluate = add_command(commands, "evaluate", _evaluate, "input", "metrics-path")
+    evaluate.add_argument("--label", default=LABEL, metavar="COLUMN")
+    evaluate.add_argument("--prediction", default=PREDICTION, metavar="COLUMN")
+    evaluate.add_argument("--model-name", help="for a table without a column model")
     add_command(commands, "leaderboard", _leaderboard, "metrics-path")
 
-    for command in (preprocess, train, compare, score, evaluate):
+    tune = add_command(commands, "tune", _tune, "train-path", "model-root")
+    for name, regressor in REGRESSORS.items():
+        tune.add_argument(f"--{name}", type=float, nargs="+", metavar=regressor.tuned)
+    tune.add_argument("--folds", type=int, default=FOLDS)
+    tune.add_argument("--fold-by", metavar="COLUMN", help="default: a hash of each row")
+
+    refresh = add_command(commands, "refresh", _refresh, "model", "input", "output", "metrics-path")
+    refresh.add_argument("regressor", choices=REGRESSORS)
+    refresh.add_argument("--holdout-months", type=int, default=HOLDOUT_MONTHS)
+
+    add_command(commands, "importance", _importance, "model")
+
+    value = add_command(commands, "comparables", _comparables, "input", "output", "metrics-path")
+    add_format(value, "output", default="parquet")
+
+    for command in (preprocess, train, compare, score, evaluate, tune, refresh, value):
         add_format(command, "input")
 
 
 def _preprocess(spark: SparkSession, args: Namespace) -> Tables:
     """Check an extract, derive the model features and write the sets train and test."""
-    sales = staged(spark, args.input, args.input_format, RAW_SALES)
+    sales = staged(spark, args, RAW_SALES)
     return preprocess_and_split(sales, args.output, args.train_share, args.seed)
 
 
@@ -79,14 +103,43 @@ def _compare(spark: SparkSession, args: Namespace) -> Tables:
 
 def _score(spark: SparkSession, args: Namespace) -> Tables:
     """Value every sale of an extract with a saved model."""
-    sales = read_table(spark, args.input, args.input_format, RAW_SALES)
+    sales = read_input(spark, args, RAW_SALES)
     return {"scored": score_sales(sales, args.model, args.output, args.output_format)}
 
 
 def _evaluate(spark: SparkSession, args: Namespace) -> Tables:
-    """Log the errors of a table with the columns model, resale_price and prediction."""
-    estimates = read_table(spark, args.input, args.input_format, infer_types=False)
-    return {"metrics": evaluate_and_log(estimates, args.metrics_path)}
+    """Log the errors of each model in a table of prices and their estimates."""
+    estimates = read_input(spark, args, infer_types=False)
+    if args.model_name:
+        estimates = estimates.withColumn("model", F.lit(args.model_name))
+    columns = {"label": args.label, "prediction": args.prediction}
+    return {"metrics": evaluate_and_log(estimates, args.metrics_path, **columns)}
+
+
+def _tune(spark: SparkSession, args: Namespace) -> Tables:
+    """Choose the models' settings by cross-validation, and save each model with its best."""
+    given = {each: getattr(args, name) for name, each in REGRESSORS.items() if getattr(args, name)}
+    train = _model_set(spark, args.train_path, args)
+    trials = tune_and_save(train, args.model_root, given or CANDIDATES, args.folds, args.fold_by)
+    return {"trials": trials}
+
+
+def _refresh(spark: SparkSession, args: Namespace) -> Tables:
+    """Retrain a saved model from an extract, and replace it if that does better on new sales."""
+    paths = (args.model, args.metrics_path, args.output)
+    sales, regressor = staged(spark, args, RAW_SALES), REGRESSORS[args.regressor]
+    return {"contest": refresh_model(sales, *paths, regressor, args.holdout_months)}
+
+
+def _importance(spark: SparkSession, args: Namespace) -> Tables:
+    """Show what each input contributes to a saved forest or boosted model."""
+    return {"importance": importance_report(spark, {args.model: args.model})}
+
+
+def _comparables(spark: SparkSession, args: Namespace) -> Tables:
+    """Value every sale by recent ones nearby, and log the errors as a baseline."""
+    sales = read_input(spark, args, RAW_SALES)
+    return value_and_log(sales, args.output, args.metrics_path, args.output_format)
 
 
 def _leaderboard(spark: SparkSession, args: Namespace) -> Tables:
@@ -95,4 +148,4 @@ def _leaderboard(spark: SparkSession, args: Namespace) -> Tables:
 
 
 def _model_set(spark: SparkSession, path: str, args: Namespace) -> DataFrame:
-    return staged(spark, path, args.input_format, infer_types=False)
+    return staged(spark, args, infer_types=False, path=path)

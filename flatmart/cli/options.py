@@ -15,7 +15,7 @@ from flatmart.warehouse.star import Star, read_star
 Tables = dict[str, DataFrame]
 Handler = Callable[[SparkSession, argparse.Namespace], Tables]
 
-_READ_PATHS = ("input", "star", "model", "checkpoint")
+_READ_PATHS = ("input", "star", "model", "checkpoint", "metrics_path", "quarantine")
 
 
 def add_command(commands, name: str, handler: Handler, *paths: str) -> argparse.ArgumentParser:
@@ -37,18 +37,36 @@ def add_format(command: argparse.ArgumentParser, path: str, default: str = "csv"
     command.add_argument(
         f"--{path}-format", choices=FILE_FORMATS, default=default, help="default: %(default)s"
     )
+    if path == "input":
+        command.add_argument(
+            "--multi-line",
+            action=argparse.BooleanOptionalAction,
+            help="whether quoted CSV values hold line breaks, so that files cannot be split",
+        )
+
+
+def read_input(
+    spark: SparkSession,
+    args: argparse.Namespace,
+    schema: StructType | None = None,
+    infer_types: bool = True,
+    path: str | None = None,
+) -> DataFrame:
+    """The command's input, or another table at `path` in the same format."""
+    path = path or args.input
+    return read_table(spark, path, args.input_format, schema, infer_types, args.multi_line)
 
 
 def staged(
     spark: SparkSession,
-    path: str,
-    file_format: str,
+    args: argparse.Namespace,
     schema: StructType | None = None,
     infer_types: bool = True,
+    path: str | None = None,
 ) -> DataFrame:
     """An input that a job scans several times. CSV is parsed once, into a Parquet copy."""
-    table = read_table(spark, path, file_format, schema, infer_types)
-    return materialize(table) if file_format == "csv" else table
+    table = read_input(spark, args, schema, infer_types, path)
+    return materialize(table) if args.input_format == "csv" else table
 
 
 def star_of(spark: SparkSession, args: argparse.Namespace) -> Star:

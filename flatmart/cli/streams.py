@@ -2,18 +2,18 @@
 
 from argparse import Namespace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from flatmart import schemas
 from flatmart.cli.options import Handler, Tables, add_command, add_format, star_of
-from flatmart.runtime.sizing import small_state
-from flatmart.streaming.arrivals import read_arrivals, start
+from flatmart.streaming.arrivals import Arrivals, read_arrivals, start
 from flatmart.streaming.market import raise_price_alerts, track_monthly_revenue
 from flatmart.streaming.models import score_arrivals, track_error_metrics
-from flatmart.streaming.sales import append_when_first_seen
-from flatmart.streaming.warehouse import grow_star
+from flatmart.streaming.sales import append_when_first_seen, compact_sales
+from flatmart.streaming.versions import read_current
+from flatmart.streaming.warehouse import compact_star, grow_star
 
 
 def add_commands(commands) -> None:
@@ -24,12 +24,16 @@ def add_commands(commands) -> None:
     _add_stream(commands, "stream-alerts", _alerts, "star")
     _add_stream(commands, "stream-scores", _scores, "model")
     _add_stream(commands, "stream-errors", _errors)
+    add_command(commands, "compact-sales", _compact_sales, "input", "output")
+    add_command(commands, "compact-star", _compact_star, "input", "output")
+    add_command(commands, "current", _current, "input")
 
 
 def _add_stream(commands, name: str, handler: Handler, *paths: str) -> None:
     command = add_command(commands, name, handler, *paths, "input", "output", "checkpoint")
     add_format(command, "input")
     command.add_argument("--files-per-batch", type=int, metavar="N")
+    command.add_argument("--quarantine", metavar="PATH", help="default: CHECKPOINT/quarantine")
     command.add_argument("--every", help='keep running, such as "1 minute"; default: catch up')
 
 
@@ -66,12 +70,29 @@ def _scores(spark: SparkSession, args: Namespace) -> Tables:
 def _errors(spark: SparkSession, args: Namespace) -> Tables:
     """Keep each model's running errors as estimates and prices arrive."""
     estimates = _arrivals(spark, args, schemas.PRICE_ESTIMATES)
-    with small_state(spark):
-        return _run(track_error_metrics(estimates, args.output, args.checkpoint), args)
+    return _run(track_error_metrics(estimates, args.output, args.checkpoint), args)
 
 
-def _arrivals(spark: SparkSession, args: Namespace, schema: StructType) -> DataFrame:
-    return read_arrivals(spark, args.input, schema, args.input_format, args.files_per_batch)
+def _compact_sales(spark: SparkSession, args: Namespace) -> Tables:
+    """Copy a streamed table of sales or alerts to another folder, in few files."""
+    compact_sales(spark, args.input, args.output)
+    return {}
+
+
+def _compact_star(spark: SparkSession, args: Namespace) -> Tables:
+    """Copy a streamed star to another folder, in few files."""
+    compact_star(spark, args.input, args.output)
+    return {}
+
+
+def _current(spark: SparkSession, args: Namespace) -> Tables:
+    """Show the latest totals of stream-revenue or stream-errors."""
+    return {"totals": read_current(spark, args.input)}
+
+
+def _arrivals(spark: SparkSession, args: Namespace, schema: StructType) -> Arrivals:
+    options = (args.input_format, args.files_per_batch, args.quarantine, bool(args.multi_line))
+    return read_arrivals(spark, args.input, schema, *options)
 
 
 def _run(writer: DataStreamWriter, args: Namespace) -> Tables:

@@ -5,26 +5,39 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatmart.modeling.evaluation import LABEL, complete_pairs, regression_metrics, require_pairs
+from flatmart.modeling.evaluation import (
+    LABEL,
+    PREDICTION,
+    complete_pairs,
+    regression_metrics,
+    require_pairs,
+)
 from flatmart.runtime.scratch import materialize
 from flatmart.sources.metrics_log import append_to_log, metrics_long
 
 
 def evaluate_models(
-    estimates: DataFrame, run_at: datetime | None = None, label: str = LABEL
+    estimates: DataFrame,
+    run_at: datetime | None = None,
+    label: str = LABEL,
+    prediction: str = PREDICTION,
 ) -> DataFrame:
     """Six stamped log rows for each named `model` with a complete pair; fails if no row is one."""
-    named = complete_pairs(estimates, label).where(F.col("model").isNotNull())
-    metrics = materialize(regression_metrics(named, ["model"], label))
+    named = complete_pairs(estimates, label, prediction).where(F.col("model").isNotNull())
+    metrics = materialize(regression_metrics(named, ["model"], label, prediction))
     if metrics.isEmpty():
-        require_pairs(estimates, label)
+        require_pairs(estimates, label, prediction)
     return metrics_long(metrics, run_at)
 
 
 def evaluate_and_log(
-    estimates: DataFrame, metrics_path: str, run_at: datetime | None = None
+    estimates: DataFrame,
+    metrics_path: str,
+    run_at: datetime | None = None,
+    label: str = LABEL,
+    prediction: str = PREDICTION,
 ) -> DataFrame:
     """Append the rows of `evaluate_models` to the log at `metrics_path`, and return them."""
-    rows = evaluate_models(estimates, run_at)
+    rows = evaluate_models(estimates, run_at, label, prediction)
     append_to_log(rows, metrics_path)
     return rows

@@ -8,12 +8,13 @@ from pyspark.sql import DataFrame
 from flatmart.jobs.publishing import publish
 from flatmart.market import anomalies, demand, prices, shares, top_sales, trends
 from flatmart.market.totals import Market
-from flatmart.operators.numbering import number_rows
+from flatmart.operators.numbering import number_few_rows, number_rows
 from flatmart.operators.profiling import preview, schema_report
 from flatmart.operators.reshaping import stack_tables, to_cells
 from flatmart.runtime.concurrency import run_together
+from flatmart.runtime.scratch import scratch_scope
 from flatmart.sources.tables import write_table
-from flatmart.warehouse.star import Star
+from flatmart.warehouse.star import FLAT, TIME, Star
 
 Question = Callable[[Market], DataFrame]
 
@@ -44,13 +45,16 @@ INSIGHTS: tuple[Question, ...] = (
     anomalies.price_anomalies,
 )
 
-# Ten of the overview's answers come from these three sets of totals.
+# Twelve of the overview's answers come from these three sets of totals.
 _OVERVIEW_ROLLUPS = {
     "streets": ("town", "street_name"),
     "flats_per_town": ("town", "flat_type", "floor_group"),
-    "areas": ("area_group",),
+    "flats_per_month": (TIME.key, FLAT.key),
 }
 
+# The other answers have a few rows per town, type or period.
+_GROWING_ANSWERS = (anomalies.price_anomalies,)
+
 PREVIEW_ROWS = 50
 
 
@@ -58,8 +62,13 @@ def market_overview(star: Star, output: str) -> dict[str, DataFrame]:
     """Write and return the `OVERVIEW` answers. A preview of each table goes under `previews/`."""
     star.register_views()
     previews = {name: preview(table, PREVIEW_ROWS) for name, table in star.tables().items()}
-    publish(previews, f"{output}/previews")
-    return _deliver(Market(star).with_rollups(_OVERVIEW_ROLLUPS), OVERVIEW, output)
+    spark = star.resale.sparkSession
+    with scratch_scope(spark):
+        first_steps = {
+            "market": partial(Market(star).with_rollups, _OVERVIEW_ROLLUPS),
+            "previews": partial(publish, previews, f"{output}/previews"),
+        }
+        return _deliver(run_together(spark, first_steps)["market"], OVERVIEW, output)
 
 
 def market_insights(star: Star, output: str) -> dict[str, DataFrame]:
@@ -67,7 +76,8 @@ def market_insights(star: Star, output: str) -> dict[str, DataFrame]:
     star.register_views()
     schemas = {name: schema_report(table) for name, table in star.tables().items()}
     publish({"schemas": stack_tables(schemas, "table_name")}, output)
-    return _deliver(Market(star), INSIGHTS, output)
+    with scratch_scope(star.resale.sparkSession):
+        return _deliver(Market(star), INSIGHTS, output)
 
 
 def answer_cells(answers: Mapping[str, DataFrame]) -> DataFrame:
@@ -80,7 +90,10 @@ def _deliver(market: Market, questions: Sequence[Question], output: str) -> dict
     """Write each answer whole as CSV under its question's name, in order and led by `row_no`."""
 
     def deliver(question: Question) -> DataFrame:
-        answer = number_rows(question(market), "row_no", keep_order=True)
+        if question in _GROWING_ANSWERS:
+            answer = number_rows(question(market), "row_no", keep_order=True)
+        else:
+            answer = number_few_rows(question(market), "row_no")
         return write_table(answer, f"{output}/{question.__name__}", "csv")
 
     deliveries = {question.__name__: partial(deliver, question) for question in questions}

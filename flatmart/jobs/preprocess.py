@@ -10,16 +10,17 @@ from flatmart.jobs.publishing import publish
 from flatmart.modeling.encoding import fit_stages, standardizing_stages
 from flatmart.modeling.features import PRICE_FEATURES, model_table, training_frame
 from flatmart.operators.duplicates import drop_duplicates
-from flatmart.operators.profiling import five_number_summary, null_counts, table_shape
+from flatmart.operators.profiling import column_summaries, preview, summarized_rows, table_shape
 from flatmart.operators.reshaping import stack_tables
 from flatmart.operators.splitting import SEED, TRAIN_SHARE, train_test_split
 from flatmart.runtime.concurrency import run_together
-from flatmart.runtime.scratch import materialize
+from flatmart.runtime.scratch import materialize, scratch_scope
 
 RAW_MEASURES = ("resale_price", "floor_area_sqm", "lease_commence_date")
 DERIVED_MEASURES = ("remaining_lease_months", "flat_age", "storey_avg")
 
-ENCODED_PREVIEW_ROWS = 5
+EXTRACT_PREVIEW_ROWS = 10
+FEATURE_PREVIEW_ROWS = 5
 
 _log = logging.getLogger(__name__)
 
@@ -29,42 +30,50 @@ def preprocess_and_split(
 ) -> dict[str, DataFrame]:
     """Write the distinct sales' features as the CSV sets `train` and `test`, incomplete rows too.
 
-    Returns both sets as stored, the quality reports under `reports/`, and `train_encoded` and
-    `test_encoded`: the complete rows as vectors standardised on the training set. The vectors are
-    only previewed, because each trained model carries its own encoding.
+    All their complete rows are also written as Parquet, `train_encoded` and `test_encoded`: vectors
+    standardised by the saved `encoder`, which learns from the training set alone. Returns the four
+    sets as stored, and under `reports/` the `set_sizes` and what `report_quality` writes.
     """
-    assigned = train_test_split(drop_duplicates(sales), sales.columns, train_share, seed)
-    table = materialize(model_table(assigned))
-    sets = {name: table.where(F.col("split") == name).drop("split") for name in ("train", "test")}
-
-    reports = _quality_reports(sales, table.drop("split"), sets)
-    results = run_together(
-        sales.sparkSession,
-        {
+    spark, reports = sales.sparkSession, f"{output}/reports"
+    with scratch_scope(spark):
+        assigned = train_test_split(drop_duplicates(sales), sales.columns, train_share, seed)
+        table = materialize(model_table(assigned), partition_by="split")
+        sets = {name: table.where(table.split == name).drop("split") for name in ("train", "test")}
+        sizes = stack_tables({name: table_shape(rows) for name, rows in sets.items()}, "split")
+        steps = {
+            "encoded": partial(_encode, sets, output),
             "sets": partial(publish, sets, output),
-            "reports": partial(publish, reports, f"{output}/reports"),
-            "encoded": partial(_encode, sets, f"{output}/reports"),
-        },
-    )
-    return results["sets"] | results["reports"] | results["encoded"]
+            "quality": partial(report_quality, sales, table.drop("split"), reports),
+            "sizes": partial(publish, {"set_sizes": sizes}, reports),
+        }
+        done = run_together(spark, steps)
+    return done["sets"] | done["encoded"] | done["quality"] | done["sizes"]
 
 
-def _quality_reports(
-    sales: DataFrame, features: DataFrame, sets: dict[str, DataFrame]
-) -> dict[str, DataFrame]:
-    repeats = F.col("row_count") - features.agg(F.count("*")).scalar()
-    shapes = {name: table_shape(rows) for name, rows in sets.items()}
-    return {
-        "shape": table_shape(sales).withColumn("duplicate_rows", repeats),
-        "nulls": null_counts(sales),
-        "quartiles": five_number_summary(sales, RAW_MEASURES),
-        "feature_nulls": null_counts(features),
-        "feature_quartiles": five_number_summary(features, DERIVED_MEASURES),
-        "set_sizes": stack_tables(shapes, "split"),
+def report_quality(sales: DataFrame, features: DataFrame, folder: str) -> dict[str, DataFrame]:
+    """Write and return reports on an extract and on its model table, from one scan of each.
+
+    `extract_columns` and `feature_columns` have each column's type and nulls, and the quartiles of
+    the measures. `extract_preview` and `feature_preview` show some rows, and `shape` has the size
+    of the extract and its repeats.
+    """
+    reports = {
+        "extract_columns": column_summaries(sales, RAW_MEASURES),
+        "extract_preview": preview(sales, EXTRACT_PREVIEW_ROWS),
+        "feature_columns": column_summaries(features, DERIVED_MEASURES),
+        "feature_preview": preview(features, FEATURE_PREVIEW_ROWS),
     }
+    stored = publish(reports, folder)
+    rows = summarized_rows(stored["extract_columns"])
+    shape = sales.sparkSession.range(1, numPartitions=1).select(
+        rows.alias("row_count"),
+        F.lit(len(sales.columns)).alias("column_count"),
+        (rows - summarized_rows(stored["feature_columns"])).alias("duplicate_rows"),
+    )
+    return publish({"shape": shape}, folder) | stored
 
 
-def _encode(sets: dict[str, DataFrame], reports: str) -> dict[str, DataFrame]:
+def _encode(sets: dict[str, DataFrame], output: str) -> dict[str, DataFrame]:
     complete = {name: training_frame(rows) for name, rows in sets.items()}
     if complete["train"].isEmpty():
         _log.warning("The training set has no complete row, so no encoding was fitted")
@@ -74,9 +83,8 @@ def _encode(sets: dict[str, DataFrame], reports: str) -> dict[str, DataFrame]:
         f"{name}_encoded": encoder.transform(rows).select(PRICE_FEATURES.label, "features")
         for name, rows in complete.items()
     }
-    previews = {
-        name: rows.limit(ENCODED_PREVIEW_ROWS).withColumn("features", rows.features.cast("string"))
-        for name, rows in encoded.items()
+    writes = {
+        "encoder": partial(encoder.write().overwrite().save, f"{output}/encoder"),
+        "sets": partial(publish, encoded, output, "parquet"),
     }
-    publish(previews, reports)
-    return encoded
+    return run_together(sets["train"].sparkSession, writes)["sets"]

@@ -21,8 +21,8 @@ def profile_table(
     """Write and return the CSV reports `schema`, `preview`, `duplicates` and `figures`.
 
     `figures` has one row per number: `section`, `column_name`, `item` and `value`. Its frequencies
-    cover the `categories`, by default all text columns. Like its numeric summaries, they are taken
-    after repeated rows are removed.
+    cover the `categories`, by default all text columns, each largest first. Like its numeric
+    summaries, they are taken after repeated rows are removed.
     """
     if categories is None:
         categories = [name for name, data_type in df.dtypes if data_type == "string"]
@@ -55,4 +55,9 @@ def _figures(df: DataFrame, counted: DataFrame, categories: Sequence[str]) -> Da
         "frequency": frequencies.toDF("column_name", "item", "value"),
         "describe": described.unpivot("column_name", None, "item", "value"),
     }
-    return stack_tables(sections, "section").select("section", "column_name", "item", "value")
+    largest_first = F.when(F.col("section") == "frequency", F.col("value")).desc()
+    return (
+        stack_tables(sections, "section")
+        .select("section", "column_name", "item", "value")
+        .orderBy(F.desc("section"), "column_name", largest_first, "item")
+    )

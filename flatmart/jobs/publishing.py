@@ -1,11 +1,12 @@
 """Writing the several outputs of a job."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from flatmart.runtime.concurrency import run_together
+from flatmart.runtime.storage import input_folders, require_outside
 from flatmart.sources.tables import write_table
 
 
@@ -19,3 +20,11 @@ def publish(
         for name, table in tables.items()
     }
     return run_together(spark, writes)
+
+
+def require_elsewhere(folder: str, names: Iterable[str], inputs: Iterable[DataFrame]) -> None:
+    """Raise `ValueError` if publishing these names in `folder` would replace an input's files."""
+    first, *others = inputs
+    in_use = input_folders(first).union(*map(input_folders, others))
+    for name in names:
+        require_outside(first.sparkSession, f"{folder}/{name}", in_use)

@@ -1,18 +1,22 @@
-"""Write a star schema from a wide extract, anew or on top of a stored one."""
-
-from urllib.parse import unquote
+"""Write a star schema: anew from an extract, or a stored one merged, restated or mended."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatmart.jobs.publishing import publish
-from flatmart.operators.profiling import null_counts, table_shape
+from flatmart.functions.calendar import parse_month
+from flatmart.jobs.publishing import publish, require_elsewhere
+from flatmart.operators.duplicates import drop_duplicates
+from flatmart.operators.profiling import column_summaries, summarized_rows, table_shape
 from flatmart.operators.reshaping import stack_tables
-from flatmart.runtime.scratch import scratch_scope
-from flatmart.runtime.storage import require_outside
+from flatmart.operators.validation import conform
+from flatmart.runtime.concurrency import run_together
+from flatmart.runtime.scratch import materialize, scratch_scope
+from flatmart.schemas import RAW_SALES
 from flatmart.warehouse.build import build_star
 from flatmart.warehouse.merge import star_additions
-from flatmart.warehouse.star import Star
+from flatmart.warehouse.repair import repair
+from flatmart.warehouse.restatement import restate
+from flatmart.warehouse.star import SCHEMAS, Star
 
 
 def build_warehouse(
@@ -23,15 +27,22 @@ def build_warehouse(
     Those lie under `reports/`: `nulls` per column of the extract, `repeats` before and after their
     removal, and the `sizes` of the written tables.
     """
-    with scratch_scope(sales.sparkSession):
-        tables = publish(build_star(sales).tables(), output, file_format)
-    shapes = {name: table_shape(table) for name, table in tables.items()}
-    reports = {
-        "nulls": null_counts(sales).orderBy(F.desc("null_count"), "column_name"),
-        "repeats": _repeats(sales, tables["resale"]),
-        "sizes": stack_tables(shapes, "table_name"),
-    }
-    return tables | publish(reports, f"{output}/reports")
+
+    def write_star() -> dict[str, DataFrame]:
+        return publish(build_star(sales).tables(), output, file_format)
+
+    spark = sales.sparkSession
+    with scratch_scope(spark):
+        steps = {"star": write_star, "columns": lambda: materialize(column_summaries(sales))}
+        tables, columns = run_together(spark, steps).values()
+        shapes = {name: table_shape(table) for name, table in tables.items()}
+        nulls = columns.select("column_name", "null_count")
+        reports = {
+            "nulls": nulls.orderBy(F.desc("null_count"), "column_name"),
+            "repeats": _repeats(columns, tables["resale"]),
+            "sizes": stack_tables(shapes, "table_name"),
+        }
+        return tables | publish(reports, f"{output}/reports")
 
 
 def merge_into_warehouse(
@@ -42,15 +53,39 @@ def merge_into_warehouse(
     `output` must be another place than that of `star`. The inputs then stay as they are, so a run
     that was stopped is simply started again.
     """
-    for name, table in star.tables().items():
-        folders = {unquote(uri).rpartition("/")[0] for uri in table.inputFiles()}
-        require_outside(table.sparkSession, f"{output}/{name}", folders)
+    require_elsewhere(output, SCHEMAS, [*star.tables().values(), sales])
     with scratch_scope(sales.sparkSession):
         merged = star.union(star_additions(star, sales))
         return Star(**publish(merged.tables(), output, file_format))
 
 
-def _repeats(sales: DataFrame, fact: DataFrame) -> DataFrame:
+def restate_warehouse(
+    star: Star, sales: DataFrame, output: str, file_format: str = "parquet"
+) -> dict[str, DataFrame]:
+    """Write `star` to another place with the months of `sales` restated; see `restate`.
+
+    Returns as stored the five tables, the log of `changes`, and in `quarantine` the distinct rows
+    without a valid month. The inputs stay as they are, so a stopped run is simply started again.
+    """
+    require_elsewhere(output, [*SCHEMAS, "changes", "quarantine"], [*star.tables().values(), sales])
+    sales = conform(sales, RAW_SALES)
+    is_dated = parse_month(F.col("month")).isNotNull()
+    undated = drop_duplicates(sales.where(~is_dated)).withColumn("reason", F.lit("no valid month"))
+    with scratch_scope(sales.sparkSession):
+        restated, changes = restate(star, sales.where(is_dated))
+        tables = restated.tables() | {"changes": changes, "quarantine": undated}
+        return publish(tables, output, file_format)
+
+
+def repair_warehouse(star: Star, output: str, file_format: str = "parquet") -> dict[str, DataFrame]:
+    """Write a mended copy of `star` and its `quarantine` to another place; see `repair`."""
+    require_elsewhere(output, [*SCHEMAS, "quarantine"], star.tables().values())
+    with scratch_scope(star.resale.sparkSession):
+        mended, quarantine = repair(star)
+        return publish(mended.tables() | {"quarantine": quarantine}, output, file_format)
+
+
+def _repeats(columns: DataFrame, fact: DataFrame) -> DataFrame:
     """Ids count the distinct sales, so any `repeats_after` would mean a lookup multiplied rows."""
     before, after, distinct = F.col("rows_before"), F.col("rows_after"), F.col("distinct_rows")
     return (
@@ -58,7 +93,7 @@ def _repeats(sales: DataFrame, fact: DataFrame) -> DataFrame:
             F.count("*").alias("rows_after"),
             F.coalesce(F.max("transaction_id"), F.lit(0)).alias("distinct_rows"),
         )
-        .withColumn("rows_before", sales.agg(F.count("*")).scalar())
+        .withColumn("rows_before", summarized_rows(columns))
         .select(
             before,
             (before - distinct).alias("repeats_before"),

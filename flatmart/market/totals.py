@@ -26,6 +26,8 @@ _DIMENSION_OF = {name: each for each in DIMENSIONS for name in SCHEMAS[each.name
     name: dimension for name, (dimension, _, _) in _BANDS.items()
 }
 
+_KEYS = {each.key for each in DIMENSIONS}
+
 # The totals of a set of sales, and how those of several sets combine.
 _TOTALS = {
     "sale_count": F.sum,
@@ -67,15 +69,23 @@ class Market:
         """
         dimensions = _dimensions_of(by) | set(matching)
         for attributes, rollup in self.rollups:
-            if set(by) <= set(attributes) and _dimensions_of(attributes) == dimensions:
+            if set(attributes) <= _KEYS:
+                if dimensions <= _dimensions_of(attributes):
+                    return _by_attributes(rollup, self.star, by, dimensions)
+            elif set(by) <= set(attributes) and _dimensions_of(attributes) == dimensions:
                 return _combine(rollup, by)
-        return _scan(self.star, by, dimensions)
+        return _by_attributes(_as_totals(self.star.resale), self.star, by, dimensions)
 
     def with_rollups(self, groupings: Mapping[str, Sequence[str]]) -> "Market":
-        """Store the totals of some groupings, so that coarser questions skip the fact table."""
+        """Store the totals of some groupings, so that coarser questions skip the fact table.
+
+        A grouping by ids alone is taken before any join, so it serves any of those dimensions.
+        """
 
         def rollup(by: Sequence[str]) -> tuple[tuple[str, ...], DataFrame]:
-            return tuple(by), materialize(self.totals(*by))
+            by_ids = set(by) <= _KEYS
+            totals = _combine(_as_totals(self.star.resale), by) if by_ids else self.totals(*by)
+            return tuple(by), materialize(totals)
 
         actions = {name: partial(rollup, by) for name, by in groupings.items()}
         stored = run_together(self.star.resale.sparkSession, actions)
@@ -86,13 +96,16 @@ def _dimensions_of(attributes: Sequence[str]) -> set[Dimension]:
     return {_DIMENSION_OF[name] for name in attributes}
 
 
-def _scan(star: Star, by: Sequence[str], dimensions: set[Dimension]) -> DataFrame:
-    rows = star.resale
+def _by_attributes(
+    by_ids: DataFrame, star: Star, by: Sequence[str], dimensions: set[Dimension]
+) -> DataFrame:
+    rows = by_ids
     for dimension in DIMENSIONS:
         if dimension in dimensions and dimension is not LOCATION:
             members = _banded_members(star, dimension, by)
-            rows = join_lookup(rows, members, [dimension.key], keys_from=star.resale)
-    rows = rows.withColumns(_totals_of_one_sale(has_area=FLAT in dimensions))
+            rows = join_lookup(rows, members, [dimension.key], keys_from=by_ids)
+    if FLAT in dimensions:
+        rows = _with_unit_prices(rows)
     if LOCATION in dimensions:
         locations = star.members(LOCATION, by)
         if not fits_broadcast(locations):
@@ -113,20 +126,23 @@ def _banded_members(star: Star, dimension: Dimension, by: Sequence[str]) -> Data
     return star.members(dimension).withColumns(bands)
 
 
-def _totals_of_one_sale(has_area: bool) -> dict[str, Column]:
+def _as_totals(fact: DataFrame) -> DataFrame:
     price = F.col("resale_price")
-    totals = {
-        "sale_count": F.lit(1),
-        "priced_count": price.isNotNull().cast("int"),
-        "revenue": price,
-        "min_price": price,
-        "max_price": price,
-    }
-    if has_area:
-        unit_price = F.try_divide(price, "floor_area_sqm")
-        totals["unit_priced_count"] = unit_price.isNotNull().cast("int")
-        totals["unit_price_sum"] = unit_price
-    return totals
+    return fact.withColumns(
+        {
+            "sale_count": F.lit(1),
+            "priced_count": price.isNotNull().cast("int"),
+            "revenue": price,
+            "min_price": price,
+            "max_price": price,
+        }
+    )
+
+
+def _with_unit_prices(of_one_flat: DataFrame) -> DataFrame:
+    unit_prices = F.try_divide("revenue", "floor_area_sqm")
+    counted = F.when(unit_prices.isNotNull(), F.col("priced_count")).otherwise(0)
+    return of_one_flat.withColumns({"unit_priced_count": counted, "unit_price_sum": unit_prices})
 
 
 def _combine(rows: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -72,6 +72,16 @@ def regression_stages(spec: FeatureSpec = PRICE_FEATURES, scale: bool = False) -
     return [*stages, _scaler(center=False)] if scale else stages
 
 
+def vector_widths(model: PipelineModel) -> dict[str, int]:
+    """The inputs of fitted `regression_stages` in their vector's order, and the slots of each."""
+    _, _, encoder, assembler, *_ = model.stages
+    indicators = dict(zip(encoder.getOutputCols(), encoder.categorySizes))
+    return {
+        name.removesuffix("_vec") if name in indicators else name: indicators.get(name, 1)
+        for name in assembler.getInputCols()
+    }
+
+
 def standardizing_stages(spec: FeatureSpec = INDEPENDENT_FEATURES) -> Stages:
     """Add `features`: the indicators, then the numbers, all with mean 0 and deviation 1."""
     assembler = VectorAssembler(

@@ -9,7 +9,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flatmart.functions.columns import fingerprint
 from flatmart.operators.duplicates import COPIES, count_copies
+from flatmart.operators.reshaping import union_all
 from flatmart.runtime.scratch import materialize
 
 SLICE = "_slice"
@@ -58,17 +60,77 @@ def exact_quartiles(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame
     Of n sorted values, quartile k is the one at position k·n/4, rounded up. Nothing is
     interpolated. Columns: the keys, `value_count`, `min_value`, `q1`, `median`, `q3`, `max_value`.
     """
+    quartiles = (F.col("quantiles")[k].alias(name) for k, name in enumerate(["q1", "median", "q3"]))
+    found = exact_quantiles(df, keys, value, parts=4)
+    return found.select(*keys, "value_count", "min_value", *quartiles, "max_value")
+
+
+def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, parts: int) -> DataFrame:
+    """Like `exact_quartiles`, with the values that cut a group into `parts` as `quantiles`."""
     histogram = sliced_histogram(df, keys, value)
     counted = running_totals(histogram, keys, value, {"_reached": F.col(COPIES)})
 
-    def quartile(k: int) -> Column:
-        return F.min(F.when(4 * F.col("_reached") >= k * F.col(GROUP_ROWS), F.col(value)))
+    def quantile(k: int) -> Column:
+        return F.min(F.when(parts * F.col("_reached") >= k * F.col(GROUP_ROWS), F.col(value)))
 
     return counted.groupBy(*keys).agg(
         F.max(GROUP_ROWS).alias("value_count"),
         F.min(value).alias("min_value"),
-        quartile(1).alias("q1"),
-        quartile(2).alias("median"),
-        quartile(3).alias("q3"),
+        F.array(*map(quantile, range(1, parts))).alias("quantiles"),
         F.max(value).alias("max_value"),
     )
+
+
+def trailing_medians(
+    df: DataFrame, keys: Sequence[str], period: str, value: str, span: int
+) -> DataFrame:
+    """The `value_count` and exact `median` of a group's values in the `span` periods before each.
+
+    Periods are whole numbers. There is a row for each group without null keys and each period that
+    it has in `df`, unless no value precedes it. An even count gives the mean of the middle two.
+
+    Values are not repeated once per period that looks back on them. Counts per slice tell which
+    slice holds a middle value and at what place, and only that slice's values are put in order.
+    """
+    group = [*keys, SLICE]
+    rows = df.dropna(subset=[*keys, period])
+    values = rows.where(F.col(value).isNotNull())
+    cells = materialize(
+        # The fingerprint parts a run of equal values, which could otherwise overfill a slice.
+        values.select(*keys, period, value, fingerprint(df.columns).alias("_lot"))
+        .repartitionByRange(*keys, value, "_lot")
+        .withColumn(SLICE, F.spark_partition_id())
+        .groupBy(*group, period)
+        .agg(F.collect_list(value).alias("_values"), F.count("*").alias("_size"))
+    )
+    past = Window.partitionBy(*group).orderBy(period).rangeBetween(-span, -1)
+    all_slices = Window.partitionBy(*keys, period)
+
+    asked = rows.select(*keys, period).distinct().join(cells.select(group).distinct(), list(keys))
+    count, held = F.col("value_count"), F.col("_held")
+    before = F.sum(held).over(all_slices.orderBy(SLICE)) - held
+    middle = F.array(F.floor((count - 1) / 2), F.floor(count / 2))
+    wanted = (
+        union_all([asked, cells.drop("_values")])
+        .withColumn("_held", F.sum("_size").over(past))
+        .where(F.col("_size").isNull() & (held > 0))
+        .withColumns({"value_count": F.sum(held).over(all_slices), "_before": before})
+        .withColumn("_places", F.transform(middle, lambda place: place - F.col("_before")))
+        .where(F.exists("_places", lambda place: place.between(0, held - 1)))
+    )
+
+    in_order = F.sort_array(F.flatten("_past"))
+    return (
+        union_all([wanted, cells])
+        .withColumn("_past", F.collect_list("_values").over(past))
+        .where(F.col("_places").isNotNull())
+        .withColumn("_past", in_order)
+        .select(*keys, period, count, F.explode(_at_places("_past", "_places")).alias("_middle"))
+        .groupBy(*keys, period, count)
+        .agg(F.avg("_middle").alias("median"))
+    )
+
+
+def _at_places(values: str, places: str) -> Column:
+    """The values at the places, from 0; null for a place outside the array."""
+    return F.transform(places, lambda place: F.get(values, place.cast("int")))

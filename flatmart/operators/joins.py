@@ -35,6 +35,7 @@ def join_lookup(
     how: str = "inner",
     null_safe: bool = False,
     keys_from: DataFrame | None = None,
+    counted_in: str | None = None,
 ) -> DataFrame:
     """An inner or left join of many `rows` to a `table` that has one row per key.
 
@@ -42,27 +43,30 @@ def join_lookup(
     over many tasks, and the table's row for it is repeated once per salt. Adaptive execution goes
     by compressed size, so on its own it can miss a hot key whose rows are much alike.
 
-    Hot keys are sampled from `rows`, or from `keys_from` if that is a cheaper source of them.
+    Hot keys are sampled from `rows`, or from `keys_from` if that is a cheaper source of them. If it
+    has one row per key with a count, name that column as `counted_in`, and nothing is sampled.
     """
 
     def join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
         return join_null_safe(left, right, keys, how) if null_safe else left.join(right, keys, how)
 
     keyed = rows if keys_from is None else keys_from
-    if fits_broadcast(table) or fits_broadcast(keyed):
+    if fits_broadcast(table) or fits_broadcast(rows if counted_in else keyed):
         return join(rows, table, list(on))
-    hot = hot_keys(keyed, on)
+    hot = hot_keys(keyed, on, counted_in)
     if not hot:
         return join(rows, table, list(on))
     return join(*_salted(rows, table, on, hot), [*on, _SALT]).drop(_SALT)
 
 
-def hot_keys(df: DataFrame, on: Sequence[str]) -> dict[int, float]:
+def hot_keys(df: DataFrame, on: Sequence[str], counted_in: str | None = None) -> dict[int, float]:
     """The keys that would overfill a shuffle partition: their shares of the rows by fingerprint."""
     partitions = shuffle_partitions(df.sparkSession)
-    sample = df.sample(_SAMPLE_SHARE, seed=0).select(fingerprint(on).alias("key"))
+    sample = df if counted_in else df.sample(_SAMPLE_SHARE, seed=0)
+    keys = sample.select(fingerprint(on), counted_in or F.lit(1)).toDF("key", "rows")
     # The rollup adds the size of the whole sample, under a null key.
-    frequent = sample.rollup("key").count().where(F.col("count") >= _MIN_SAMPLED)
+    frequent = keys.rollup("key").agg(F.sum("rows").alias("count"))
+    frequent = frequent.where(F.col("count") >= _MIN_SAMPLED)
     counts = dict(frequent.orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1).collect())
     sampled = counts.pop(None, 0)
     return {key: count / sampled for key, count in counts.items() if count * partitions > sampled}

@@ -1,8 +1,9 @@
 """Gapless row numbers without a single-partition window."""
 
+from collections.abc import Mapping
 from itertools import accumulate, takewhile
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -29,12 +30,25 @@ def number_rows(df: DataFrame, name: str, first: int = 1, keep_order: bool = Fal
 
     # One number per partition is all that is collected.
     sizes = dict(placed.groupBy(partition).count().collect())
-    earlier = [sizes.get(index, 0) for index in range(max(sizes, default=0))]
-    starts = ", ".join(f"{start}L" for start in accumulate(earlier, initial=first))
-    number = F.get(F.expr(f"array({starts})"), partition) + row_in_partition
+    in_order = sorted(sizes)
+    starts = dict(zip(in_order, accumulate(map(sizes.get, in_order), initial=first)))
+    number = look_up(starts, partition) + row_in_partition
     return placed.select(number.alias(name), *map(quoted, df.columns))
 
 
+def number_few_rows(df: DataFrame, name: str) -> DataFrame:
+    """`number_rows` for an aggregate that fits one task, without storing it in between."""
+    placed = df.withColumn("_place", F.monotonically_increasing_id())
+    number = F.row_number().over(Window.orderBy("_place")).cast("bigint")
+    return placed.select(number.alias(name), *map(quoted, df.columns))
+
+
+def look_up(numbers: Mapping[int, int], partition: Column) -> Column:
+    """The bigint that `numbers` lists for the index of a partition."""
+    listed = (f"{numbers.get(index, 0)}L" for index in range(max(numbers, default=0) + 1))
+    return F.get(F.expr(f"array({', '.join(listed)})"), partition)
+
+
 def surrogate_key(df: DataFrame, name: str) -> DataFrame:
     """The distinct rows, numbered from 1 in ascending order of all columns, nulls first."""
     return number_rows(_sorted_by_all_columns(drop_duplicates(df)), name)

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -17,6 +17,7 @@ _DISTINCT_SKETCH_BITS = 16
 
 _MERGE_LANES = 512
 _QUARTILES = [0.25, 0.5, 0.75]
+_FIVE_NUMBERS = ("min_value", "q1", "median", "q3", "max_value")
 
 
 def numeric_columns(df: DataFrame) -> list[str]:
@@ -55,9 +56,15 @@ def null_counts(df: DataFrame) -> DataFrame:
     return _per_column(df, df.columns, lambda value: {"null_count": rows - F.count(value)})
 
 
+def column_values(df: DataFrame, names: Sequence[str], data_type: str) -> DataFrame:
+    """One row per cell of the named columns: `column_name` and `value`."""
+    records = _column_records(names, lambda value: {"value": value.cast(data_type)})
+    return df.select(F.inline(records))
+
+
 def value_counts(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """The `row_count` of every `value`, as text and null included, of the named columns."""
-    values = _column_values(df, names, "string")
+    values = column_values(df, names, "string")
     return values.groupBy("column_name", "value").agg(F.count("*").alias("row_count"))
 
 
@@ -102,37 +109,44 @@ def five_number_summary(df: DataFrame, names: Sequence[str]) -> DataFrame:
 
     Quartiles are values that occur in the column. Counts and extremes are exact.
     """
-
-    def summary(number: Column) -> Column:
-        return F.struct(
-            F.count(number).alias("values"),
-            F.count_if(number.isNull()).alias("nulls"),
-            F.min(number).alias("min"),
-            F.max(number).alias("max"),
-            F.kll_sketch_agg_double(number, _QUANTILE_SKETCH_SIZE).alias("sketch"),
+    numbers = df.select(*(column(name).cast("double") for name in names))
+    return column_summaries(numbers, names).drop("position", "data_type")
+
+
+def column_summaries(df: DataFrame, measures: Sequence[str] = ()) -> DataFrame:
+    """Every column's place, type and counts, and of the `measures` the `five_number_summary`."""
+    # No aggregate is named after its column, so that any column name will do.
+    partials, records = [F.count("*").alias("rows")], []
+    for position, (name, data_type) in enumerate(df.dtypes, start=1):
+        counted, sketched = f"values_{position}", f"sketch_{position}"
+        partials.append(F.count(column(name)).alias(counted))
+        numbers = [F.lit(None).cast("double")] * len(_FIVE_NUMBERS)
+        if name in measures:
+            partials.append(_sketch(column(name).cast("double")).alias(sketched))
+            numbers = _five_numbers(F.col(sketched))
+        values, rows = (F.coalesce(F.sum(each), F.lit(0)) for each in (counted, "rows"))
+        records.append(
+            F.struct(
+                F.lit(name).alias("column_name"),
+                F.lit(position).alias("position"),
+                F.lit(data_type).alias("data_type"),
+                values.alias("value_count"),
+                (rows - values).alias("null_count"),
+                *(number.alias(label) for number, label in zip(numbers, _FIVE_NUMBERS)),
+            )
         )
+    merged = _in_lanes(df).agg(*partials).agg(F.array(*records).alias("records"))
+    return merged.select(F.inline("records"))
 
-    def merged(part: Column) -> dict[str, Column]:
-        sketch = F.kll_merge_agg_double(part["sketch"], _QUANTILE_SKETCH_SIZE)
-        has_values = F.kll_sketch_get_n_double(sketch) > 0
-        quartiles = F.when(has_values, F.kll_sketch_get_quantile_double(sketch, F.lit(_QUARTILES)))
-        return {
-            "value_count": F.coalesce(F.sum(part["values"]), F.lit(0)),
-            "null_count": F.coalesce(F.sum(part["nulls"]), F.lit(0)),
-            "min_value": F.min(part["min"]),
-            "q1": quartiles[0],
-            "median": quartiles[1],
-            "q3": quartiles[2],
-            "max_value": F.max(part["max"]),
-        }
 
-    numbers = {name: column(name).cast("double") for name in names}
-    return _per_column(_partial_summaries(df, numbers, summary), names, merged)
+def summarized_rows(summaries: DataFrame) -> Column:
+    """The number of rows behind a table of `column_summaries`, as a scalar subquery."""
+    return summaries.agg(F.max(F.col("value_count") + F.col("null_count"))).scalar()
 
 
 def exact_five_number_summary(df: DataFrame, names: Sequence[str]) -> DataFrame:
     """Count, extremes and exact quartiles of those named columns that hold any value."""
-    return exact_quartiles(_column_values(df, names, "double"), ["column_name"], "value")
+    return exact_quartiles(column_values(df, names, "double"), ["column_name"], "value")
 
 
 def approx_distinct_rows(df: DataFrame, combinations: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -140,27 +154,35 @@ def approx_distinct_rows(df: DataFrame, combinations: Mapping[str, Sequence[str]
 
     Null counts as a value.
     """
-    hashes = {label: fingerprint(names) for label, names in combinations.items()}
-    sketches = _partial_summaries(df, hashes, lambda h: F.hll_sketch_agg(h, _DISTINCT_SKETCH_BITS))
-    return sketches.agg(
-        F.coalesce(F.sum("_rows"), F.lit(0)).alias("input_rows"),
-        *(F.hll_sketch_estimate(F.hll_union_agg(column(label))).alias(label) for label in hashes),
+    sketches = (
+        F.hll_sketch_agg(fingerprint(names), _DISTINCT_SKETCH_BITS).alias(label)
+        for label, names in combinations.items()
+    )
+    estimates = (
+        F.hll_sketch_estimate(F.hll_union_agg(column(label))).alias(label) for label in combinations
     )
+    partials = _in_lanes(df).agg(F.count("*").alias("_rows"), *sketches)
+    return partials.agg(F.coalesce(F.sum("_rows"), F.lit(0)).alias("input_rows"), *estimates)
 
 
-def _partial_summaries(
-    df: DataFrame, values: Mapping[str, Column], summary: Callable[[Column], Column]
-) -> DataFrame:
-    """At most `_MERGE_LANES` rows, each with summaries of a share of the table and its `_rows`.
+def _in_lanes(df: DataFrame) -> GroupedData:
+    """The table in at most `_MERGE_LANES` groups of whole partitions.
 
     A global aggregate would leave one task to merge a sketch from every other task.
     """
-    lane = (F.spark_partition_id() % _MERGE_LANES).alias("_lane")
-    return (
-        df.select(lane, *(value.alias(name) for name, value in values.items()))
-        .groupBy("_lane")
-        .agg(F.count("*").alias("_rows"), *(summary(column(name)).alias(name) for name in values))
-    )
+    return df.withColumn("_lane", F.spark_partition_id() % _MERGE_LANES).groupBy("_lane")
+
+
+def _sketch(number: Column) -> Column:
+    quantiles = F.kll_sketch_agg_double(number, _QUANTILE_SKETCH_SIZE)
+    return F.struct(F.min(number).alias("min"), F.max(number).alias("max"), quantiles.alias("kll"))
+
+
+def _five_numbers(sketches: Column) -> list[Column]:
+    merged = F.kll_merge_agg_double(sketches["kll"], _QUANTILE_SKETCH_SIZE)
+    has_values = F.kll_sketch_get_n_double(merged) > 0
+    quartiles = F.when(has_values, F.kll_sketch_get_quantile_double(merged, F.lit(_QUARTILES)))
+    return [F.min(sketches["min"]), *(quartiles[k] for k in range(3)), F.max(sketches["max"])]
 
 
 def _per_column(
@@ -170,12 +192,6 @@ def _per_column(
     return df.agg(_column_records(names, measures).alias("records")).select(F.inline("records"))
 
 
-def _column_values(df: DataFrame, names: Sequence[str], data_type: str) -> DataFrame:
-    """One row per cell of the named columns: `column_name` and `value`."""
-    records = _column_records(names, lambda value: {"value": value.cast(data_type)})
-    return df.select(F.inline(records))
-
-
 def _column_records(names: Sequence[str], fields: Callable[[Column], dict[str, Column]]) -> Column:
     """An array with one struct per column: its `column_name` and the given fields."""
 

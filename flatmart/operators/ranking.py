@@ -4,13 +4,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from flatmart.operators.joins import join_lookup, join_null_safe
-from flatmart.operators.numbering import number_rows
-from flatmart.runtime.scratch import materialize
-from flatmart.runtime.sizing import fits_broadcast
+from flatmart.operators.joins import join_null_safe
+from flatmart.operators.numbering import look_up
+from flatmart.runtime.scratch import checkpoint, materialize
+from flatmart.runtime.sizing import fits_broadcast, shuffle_partitions
 
 _SAMPLE_SHARE = 0.01
+_SAMPLED_PER_RANGE = 50
+_RANGE = "_range"
 
 
 def top_n_per_group(
@@ -52,9 +55,55 @@ def best_per_group(df: DataFrame, keys: Sequence[str], item: str, score: str) ->
 def rank_all_rows(df: DataFrame, value: str, tie_breakers: Sequence[str], rank: str) -> DataFrame:
     """Sort by `value` descending, nulls last, and prepend `position` and the dense `rank`.
 
-    A dense rank is the position of a value among the distinct values, so both columns come from
-    range-partitioned sorts. The tie breakers spread a very common value over many partitions.
+    The rows are shuffled once, into ranges of that order. Each range ranks its own rows and is then
+    shifted by what those before it hold. The tie breakers spread a common value over many ranges.
     """
-    ranks = number_rows(df.select(value).distinct().orderBy(F.desc(value)), rank)
-    ranked = join_lookup(df, ranks, [value], null_safe=True).select(rank, *df.columns)
-    return number_rows(ranked.orderBy(F.desc(value), *tie_breakers), "position", keep_order=True)
+    within = Window.partitionBy(_RANGE).orderBy(F.desc(value))
+    in_full = Window.partitionBy(_RANGE).orderBy(F.desc(value), *tie_breakers)
+    ranked = checkpoint(
+        _in_ranges(df, value, tie_breakers)
+        .withColumn("_position", F.row_number().over(in_full))
+        .withColumn("_rank", F.dense_rank().over(within))
+    )
+
+    # One row per range is all that the windows below see. A struct keeps a null value comparable.
+    in_order = Window.orderBy(_RANGE)
+    boxed, rows, ranks = F.struct(value), F.count("*"), F.max("_rank")
+    continued = F.max(boxed).eqNullSafe(F.lag(F.min(boxed)).over(in_order)).cast("int")
+    shifts = ranked.groupBy(_RANGE).agg(
+        (F.sum(rows).over(in_order) - rows).alias("_position"),
+        ranks.alias("_ranks"),
+        (ranks - continued).alias("_new_ranks"),
+    )
+    earlier_ranks = F.sum("_new_ranks").over(in_order) - F.col("_ranks")
+    before = shifts.withColumn("_rank", earlier_ranks).collect()
+
+    def shifted(name: str) -> Column:
+        return F.col(name) + look_up({row[_RANGE]: row[name] for row in before}, F.col(_RANGE))
+
+    numbers = [shifted("_position").alias("position"), shifted("_rank").alias(rank)]
+    return ranked.select(*numbers, *df.columns)
+
+
+def _in_ranges(df: DataFrame, value: str, tie_breakers: Sequence[str]) -> DataFrame:
+    """Partition by sampled bounds as a sort does, but keep each row's range as a column.
+
+    A window over that column then needs no shuffle of its own.
+    """
+    count = shuffle_partitions(df.sparkSession)
+    boxed, ties = F.struct(value), F.struct(*tie_breakers)
+    share = min(1.0, _SAMPLED_PER_RANGE * count / max(df.count(), 1))
+    place = F.row_number().over(Window.orderBy(F.desc(value), *tie_breakers))
+    sample = df.sample(share, seed=0).select(place, boxed, ties).toDF("place", "value", "ties")
+    listed = F.sort_array(F.collect_list(F.struct("*")))
+    chosen = sample.where(F.col("place") % _SAMPLED_PER_RANGE == 0)
+    as_json, bound_count = chosen.agg(F.to_json(listed), F.count("*")).first()
+    bounds = F.from_json(F.lit(as_json), ArrayType(sample.schema))
+
+    # A binary search for the number of bounds that the row comes after.
+    rows = df.withColumn(_RANGE, F.lit(0))
+    for step in (1 << bit for bit in reversed(range(bound_count.bit_length()))):
+        bound = F.get(bounds, F.col(_RANGE) + step - 1)
+        later = (boxed < bound["value"]) | ((boxed == bound["value"]) & (ties > bound["ties"]))
+        rows = rows.withColumn(_RANGE, F.col(_RANGE) + F.when(later, step).otherwise(0))
+    return rows.repartitionById(bound_count + 1, _RANGE)

@@ -1,15 +1,23 @@
-"""Several tables as one."""
+"""Several tables as one, and a few values as a table."""
 
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import ArrayType, NumericType, StructType
 
 from flatmart.functions.columns import column
 
 
+def small_table(spark: SparkSession, rows: Iterable[tuple], schema: StructType | str) -> DataFrame:
+    """A few rows that a job has worked out, as literals, so that no executor has to run Python."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [F.struct(*map(F.lit, row)).cast(fields) for row in rows]
+    listed = F.inline(F.array(*records).cast(ArrayType(fields)))
+    return spark.range(1, numPartitions=1).select(listed).limit(len(records))
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of the tables, matched by column name. A column that a table lacks is null."""
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), tables)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from flatmart.jobs.market import answer_cells, market_insights, market_overview
+from flatmart.jobs.valuation import value_and_log
 from flatmart.market import anomalies, demand, prices, shares, top_sales, trends
 from flatmart.market.totals import Market
 from flatmart.runtime.scratch import scratch_path
@@ -22,6 +23,12 @@ def market_insight_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return answer_cells(market_insights(star, scratch_path(spark, "insights")))
 
 
+def comparable_sales_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each distinct sale of the extract, valued by the past year's sales of its type nearby."""
+    sales, root = load_table(spark, data_dir, "raw_resales"), scratch_path(spark, "valuation")
+    return value_and_log(sales, f"{root}/valued", f"{root}/metrics")["valued"]
+
+
 def dearest_towns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten towns with the highest mean price."""
     return prices.dearest_towns(_market(spark, data_dir))

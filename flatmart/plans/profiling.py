@@ -3,12 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flatmart.jobs.drift import report_drift
 from flatmart.jobs.preprocess import RAW_MEASURES
 from flatmart.jobs.profile import profile_table
 from flatmart.operators import duplicates, profiling
 from flatmart.operators.reshaping import stack_tables
 from flatmart.runtime.scratch import scratch_path
 from flatmart.sources.tables import load_table
+from flatmart.warehouse.star import load_star
 
 # The columns whose values are counted, in the bookings and in the extract of sales.
 BOOKING_CATEGORIES = (
@@ -42,6 +44,12 @@ def bookings_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_table(bookings, scratch_path(spark, "profile"), BOOKING_CATEGORIES)["figures"]
 
 
+def extract_drift_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The extract's frequencies beside those of the stored sales, and how far each mix shifted."""
+    star = load_star(spark, data_dir)
+    return report_drift(_sales(spark, data_dir), star, scratch_path(spark, "drift"))
+
+
 def null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls in each column of the extract and of the training set, most first."""
     counts = {

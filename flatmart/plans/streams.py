@@ -4,15 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from flatmart import schemas
 from flatmart.modeling.features import training_frame
-from flatmart.modeling.regressors import RIDGE, fit_model
+from flatmart.modeling.regressors import RIDGE, fit_and_save
 from flatmart.runtime.scratch import scratch_path
-from flatmart.runtime.sizing import small_state
 from flatmart.sources.tables import load_table, table_path
-from flatmart.streaming.arrivals import catch_up, read_arrivals, start
+from flatmart.streaming.arrivals import Arrivals, catch_up, read_arrivals
 from flatmart.streaming.loads import read_loads
 from flatmart.streaming.market import raise_price_alerts, track_monthly_revenue
 from flatmart.streaming.models import score_arrivals, track_error_metrics
 from flatmart.streaming.sales import append_when_first_seen
+from flatmart.streaming.versions import read_current
 from flatmart.streaming.warehouse import grow_star, read_grown_star
 from flatmart.warehouse.star import load_star
 
@@ -38,7 +38,7 @@ def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     output, checkpoint = _folders(spark)
     facts = read_arrivals(spark, table_path(data_dir, "resale_fact"), schemas.RESALE_FACT)
     catch_up(track_monthly_revenue(facts, load_star(spark, data_dir), output, checkpoint))
-    return spark.read.parquet(output)
+    return read_current(spark, output)
 
 
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,12 +51,12 @@ def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_price_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved ridge model's prediction for each arriving test row."""
-    model_path = scratch_path(spark, "model")
-    fit_model(training_frame(load_table(spark, data_dir, "model_train")), RIDGE).save(model_path)
+    train = training_frame(load_table(spark, data_dir, "model_train"))
+    model_path = fit_and_save(train, RIDGE, scratch_path(spark, "models"))
     output, checkpoint = _folders(spark)
     rows = read_arrivals(spark, table_path(data_dir, "model_test"), schemas.SCORING_ROWS)
     catch_up(score_arrivals(rows, model_path, output, checkpoint))
-    return spark.read.parquet(output)
+    return spark.read.parquet(output).drop("batch")
 
 
 def stream_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,13 +64,11 @@ def stream_error_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     output, checkpoint = _folders(spark)
     source = table_path(data_dir, "price_estimates")
     estimates = read_arrivals(spark, source, schemas.PRICE_ESTIMATES)
-    with small_state(spark):
-        query = start(track_error_metrics(estimates, output, checkpoint))
-    query.awaitTermination()
-    return spark.read.parquet(output)
+    catch_up(track_error_metrics(estimates, output, checkpoint))
+    return read_current(spark, output)
 
 
-def _arriving_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def _arriving_sales(spark: SparkSession, data_dir: str) -> Arrivals:
     return read_arrivals(spark, table_path(data_dir, "raw_resales"), schemas.RAW_SALES)
 
 

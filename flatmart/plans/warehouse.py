@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatmart.jobs.market import PREVIEW_ROWS
-from flatmart.jobs.warehouse import build_warehouse, merge_into_warehouse
+from flatmart.jobs.warehouse import (
+    build_warehouse,
+    merge_into_warehouse,
+    repair_warehouse,
+    restate_warehouse,
+)
 from flatmart.operators.duplicates import drop_duplicates
 from flatmart.operators.joins import join_fanout
 from flatmart.operators.profiling import preview, schema_report
@@ -14,21 +19,34 @@ from flatmart.schemas import RAW_SALES
 from flatmart.sources.tables import load_table, table_path
 from flatmart.warehouse.audit import audit_star
 from flatmart.warehouse.build import build_dimension, estimate_star_size, lookup_keys, number_sales
-from flatmart.warehouse.star import FLAT, LEASE, LOCATION, STORED_NAMES, TIME, load_star
+from flatmart.warehouse.restatement import sales_with_changes
+from flatmart.warehouse.star import (
+    DIMENSION_KEYS,
+    FLAT,
+    LEASE,
+    LOCATION,
+    STORED_NAMES,
+    TIME,
+    Star,
+    load_star,
+)
 
 # An example of an analyst's own question. It reads all five views and runs in DuckDB as well.
+# Sales are totalled per address first, so a busy one cannot skew the join to the growing dimension.
 LEADING_TYPES_SQL = """
-WITH sales AS (
-    SELECT town, year, flat_type, resale_price, year - lease_commence_date AS flat_age
+WITH per_address AS (
+    SELECT location_id, year, flat_type, count(*) AS sales, sum(resale_price) AS prices,
+           sum(year - lease_commence_date) AS ages, count(year - lease_commence_date) AS aged
     FROM resale
-    JOIN location USING (location_id)
     JOIN flat USING (flat_id)
     JOIN lease USING (lease_id)
     JOIN time USING (time_id)
+    GROUP BY location_id, year, flat_type
 ), per_type AS (
-    SELECT town, year, flat_type,
-           count(*) AS sale_count, sum(resale_price) AS revenue, avg(flat_age) AS mean_flat_age
-    FROM sales
+    SELECT town, year, flat_type, CAST(sum(sales) AS BIGINT) AS sale_count, sum(prices) AS revenue,
+           sum(ages) / nullif(sum(aged), 0) AS mean_flat_age
+    FROM per_address
+    JOIN location USING (location_id)
     GROUP BY town, year, flat_type
 ), ranked AS (
     SELECT *, row_number() OVER (
@@ -57,6 +75,24 @@ def star_incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.denormalize().select("transaction_id", is_new.alias("is_new"), *RAW_SALES.names)
 
 
+def star_restatement_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored sales after the extract has restated its months, each with how it changed."""
+    stored, output = load_star(spark, data_dir), scratch_path(spark, "star")
+    written = restate_warehouse(stored, _sales(spark, data_dir), output)
+    return sales_with_changes(Star.among(written), written["changes"])
+
+
+def star_repair_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored fact row as a mended copy of the star keeps it or sets it aside."""
+    written = repair_warehouse(load_star(spark, data_dir), scratch_path(spark, "star"))
+    kept = written["resale"].withColumn("status", F.lit("kept"))
+    aside = written["quarantine"].withColumns(
+        {"status": F.col("reason"), "stored_flat_id": F.col("flat_id")}
+    )
+    columns = ["transaction_id", "stored_flat_id", "status", *DIMENSION_KEYS, "resale_price"]
+    return kept.select(columns).union(aside.select(columns))
+
+
 def number_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct sales of the extract under gapless, repeatable ids."""
     return number_sales(_sales(spark, data_dir))

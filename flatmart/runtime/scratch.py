@@ -18,6 +18,7 @@ _LOCAL_MASTER = re.compile(r"local(-cluster)?(\[.*\])?")
 _lock = threading.Lock()
 _application_folders: dict[str, TemporaryFolder] = {}
 _scoped_folder: ContextVar[TemporaryFolder | None] = ContextVar("scoped_folder", default=None)
+_scoped_checkpoints: ContextVar[list[int] | None] = ContextVar("scoped_checkpoints", default=None)
 
 
 def ensure_checkpoint_folder(spark: SparkSession) -> str:
@@ -48,28 +49,42 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Free the scratch tables made in a block when it ends. No result may still read from them."""
+    """Free the tables and checkpoints made in a block when it ends. No result may read them."""
     folder = TemporaryFolder(spark, ensure_checkpoint_folder(spark))
-    outer = _scoped_folder.set(folder)
+    checkpoints: list[int] = []
+    outer_folder = _scoped_folder.set(folder)
+    outer_checkpoints = _scoped_checkpoints.set(checkpoints)
     try:
         yield
     finally:
-        _scoped_folder.reset(outer)
+        _scoped_folder.reset(outer_folder)
+        _scoped_checkpoints.reset(outer_checkpoints)
         folder.remove()
+        for rdd_id in checkpoints:
+            _free_checkpoint(spark, rdd_id)
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute `df` once into a Parquet table, so that later plans prune it and know its size."""
     spark = df.sparkSession
     path = scratch_path(spark, "table")
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=partition_by)
     return spark.read.schema(df.schema).parquet(path)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
     """Compute `df` once into a reliable checkpoint, which keeps its partitions and row order."""
     ensure_checkpoint_folder(df.sparkSession)
-    return df.checkpoint()
+    stored = df.checkpoint()
+    if (made := _scoped_checkpoints.get()) is not None:
+        made.append(stored._jdf.queryExecution().logical().rdd().id())
+    return stored
+
+
+def _free_checkpoint(spark: SparkSession, rdd_id: int) -> None:
+    """What Spark's own cleaner does, but without waiting for a garbage collection."""
+    checkpoints = spark._jvm.org.apache.spark.rdd.ReliableRDDCheckpointData
+    checkpoints.cleanCheckpoint(spark.sparkContext._jsc.sc(), rdd_id)
 
 
 def _application_folder(spark: SparkSession) -> TemporaryFolder:

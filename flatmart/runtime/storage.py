@@ -1,9 +1,10 @@
 """Folders on whichever file system a path names (local, HDFS or an object store)."""
 
 from collections.abc import Iterable
+from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class TemporaryFolder:
@@ -21,10 +22,18 @@ class TemporaryFolder:
         self._filesystem.cancelDeleteOnExit(self._location)
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at `path`."""
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders right inside `folder`; none if it does not exist."""
+    filesystem, location = _locate(spark, folder)
+    if not filesystem.exists(location):
+        return []
+    return [entry.getPath().getName() for entry in filesystem.listStatus(location)]
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Make an empty file, which appears at once on any file system."""
     filesystem, location = _locate(spark, path)
-    return filesystem.exists(location)
+    filesystem.createNewFile(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
@@ -33,6 +42,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return filesystem.isFile(location)
 
 
+def input_folders(df: DataFrame) -> set[str]:
+    """The folders of the files that `df` reads."""
+    return {unquote(uri).rpartition("/")[0] for uri in df.inputFiles()}
+
+
 def require_outside(spark: SparkSession, output: str, paths: Iterable[str | None]) -> None:
     """Raise `ValueError` if replacing `output` would destroy one of `paths`, however spelled."""
 

@@ -3,9 +3,11 @@
 A bare empty field is null, and a quoted one is empty text.
 """
 
+from itertools import compress
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType
 
 from flatmart.functions.columns import column
 from flatmart.operators.validation import require_columns
@@ -32,6 +34,14 @@ _EXPORT_FORMAT = {
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
 
+# The types that can be inferred, narrowest first. A double holds 15 digits exactly.
+_WRITTEN_FORMS = {
+    "int": "0|-?[1-9][0-9]*",
+    "bigint": "0|-?[1-9][0-9]*",
+    "double": r"-?(?:0|[1-9][0-9]{0,14})(?:\.[0-9]+(?:[eE][+-]?[0-9]+)?)?|NaN|-?Infinity",
+    "date": "[0-9]{4}-[0-9]{2}-[0-9]{2}",
+}
+
 # A file whose records may span lines is read by one task, so exported files are kept short.
 _MAX_ROWS_PER_FILE = 1_000_000
 
@@ -79,13 +89,31 @@ def read_csv(
     """
     if multi_line is None:
         multi_line = _has_multi_line_records(spark, path)
-    options = READ_OPTIONS | {"multiLine": multi_line}
+    texts = spark.read.options(**READ_OPTIONS, multiLine=multi_line).csv(path)
     if schema is None and infer_types:
-        schema = spark.read.options(**options).csv(path, inferSchema=True).schema
-    texts = spark.read.options(**options).csv(path)
+        schema = infer_schema(texts)
     return texts if schema is None else parse_texts(texts, schema)
 
 
+def infer_schema(texts: DataFrame) -> StructType:
+    """For each column of text the first type that all its values are written in, from one scan.
+
+    Spark's own inference reads `10D`, `10F` and `10` as one number, `007` as 7 and `2020-01` as a
+    timestamp. Here all those stay text, as does a column without values.
+    """
+
+    def fitting_types(text: Column) -> Column:
+        fits = (
+            F.when(text != "", text.rlike(rf"\A(?:{form})\z") & text.try_cast(name).isNotNull())
+            for name, form in _WRITTEN_FORMS.items()
+        )
+        return F.array(*map(F.bool_and, fits))
+
+    found = texts.agg(*(fitting_types(column(name)) for name in texts.columns)).first()
+    types = (next(compress(_WRITTEN_FORMS, fits), "string") for fits in found)
+    return StructType(list(map(StructField, texts.columns, map(DataType.fromDDL, types))))
+
+
 def parse_texts(texts: DataFrame, schema: StructType) -> DataFrame:
     """Give columns of text the types of `schema`. An unreadable value is an error that names it."""
     return require_columns(texts, schema.names).select([_parsed(field) for field in schema])

@@ -24,14 +24,21 @@ _INFERRED_TYPES = ("int", "bigint", "double", "string")
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of the files at `path`, numbered within each file. Large files are split."""
-    lines = materialize(
-        spark.read.text(path).select(
-            F.col("_metadata.file_path").alias("file_name"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("place"),
-            F.col("value").alias("line_text"),
-        )
+    return number_lines(located_lines(spark.read.text(path)))
+
+
+def located_lines(text_files: DataFrame) -> DataFrame:
+    """Each line of text files, at rest or streaming, with its file and its `block` in that."""
+    return text_files.select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.col("value").alias("line_text"),
     )
+
+
+def number_lines(located: DataFrame) -> DataFrame:
+    """A table of lines, from `located_lines` that have not been shuffled since they were read."""
+    lines = materialize(located.withColumn("place", F.monotonically_increasing_id()))
     # Places are consecutive within a block, so one shift per block turns them into line numbers.
     last_line_no = F.sum(F.count("*")).over(Window.partitionBy("file_name").orderBy("block"))
     shifts = lines.groupBy("file_name", "block").agg((last_line_no - F.max("place")).alias("shift"))
@@ -83,14 +90,18 @@ def infer_types(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
+def parse_lines(lines: DataFrame, schema: StructType, lenient: bool = False) -> DataFrame:
     """Type every line by `schema`, or say why that cannot be done.
 
     Columns: `file_name`, `line_no`, those of `schema`, `reason` and `line_text`. A good line has
     its values, empty fields being null. A bad line has only its reason and text, and so has every
     line of a file whose header is not exactly the schema's names. Good headers are left out.
+
+    `lenient` also accepts quoted names in the header, and any number that Spark reads, such as
+    `1.0E7` or `NaN`.
     """
-    header_fits = F.col("header") == ",".join(schema.names)
+    header = F.col("header")
+    header_fits = (split_record(header) if lenient else F.split(header, ",")) == F.lit(schema.names)
     verdicts = with_known_size(_headers(lines).select("file_name", header_fits.alias("_accepted")))
     records = (
         join_lookup(lines, verdicts, ["file_name"], "left")
@@ -99,7 +110,7 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     )
     texts = {field.name: F.get("_fields", index) for index, field in enumerate(schema)}
     checked = records.withColumns(
-        {field.name: _typed(texts[field.name], field) for field in schema}
+        {field.name: _typed(texts[field.name], field, lenient) for field in schema}
     ).withColumn("reason", _reason(schema, texts))
     is_good = F.col("reason").isNull()
     return checked.select(
@@ -149,8 +160,9 @@ def _type_index(text: Column) -> Column:
     )
 
 
-def _typed(text: Column, field: StructField) -> Column:
-    readable = is_plain_number(text) if isinstance(field.dataType, NumericType) else text != ""
+def _typed(text: Column, field: StructField, lenient: bool) -> Column:
+    must_be_plain = isinstance(field.dataType, NumericType) and not lenient
+    readable = is_plain_number(text) if must_be_plain else text != ""
     return F.when(readable, text.try_cast(field.dataType))
 
 

@@ -48,10 +48,11 @@ def read_table(
     file_format: str,
     schema: StructType | None = None,
     infer_types: bool = True,
+    multi_line: bool | None = None,
 ) -> DataFrame:
     """Read headed CSV or Parquet. With a `schema`, a table that lacks a column is refused."""
     if _is_csv(file_format):
-        return read_csv(spark, path, schema, infer_types)
+        return read_csv(spark, path, schema, infer_types, multi_line)
     stored = spark.read.parquet(path)
     return stored if schema is None else conform(stored, schema)
 

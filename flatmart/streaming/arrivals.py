@@ -1,25 +1,72 @@
-"""Arriving files as a stream, and running a stream."""
+"""Arriving files as a stream of typed batches, and running a stream."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
+from flatmart.runtime.scratch import materialize, scratch_scope
 from flatmart.runtime.storage import is_file
 from flatmart.sources.csv_files import READ_OPTIONS, parse_texts
+from flatmart.sources.deliveries import located_lines, number_lines, parse_lines
+from flatmart.sources.tables import write_table
 
 # By default Spark skips a file that is dated a week before the newest, as a late delivery may be.
 _ANY_AGE = "36500d"
 
 
+@dataclass(frozen=True)
+class Arrivals:
+    """A stream of the rows of `schema`, or with `unparsed` of the CSV lines that should hold them."""
+
+    stream: DataFrame
+    schema: StructType
+    unparsed: bool = False
+    quarantine: str | None = None
+
+    def for_each_batch(
+        self, handle: Callable[[DataFrame, int], None], checkpoint: str
+    ) -> DataStreamWriter:
+        """A writer that gives `handle` each batch's good rows and id, again after a stop.
+
+        Bad lines go to `batch=ID` in the quarantine, by default a folder of the checkpoint.
+        """
+
+        def run(batch: DataFrame, batch_id: int) -> None:
+            with scratch_scope(batch.sparkSession):
+                if self.unparsed:
+                    folder = self.quarantine or f"{checkpoint}/quarantine"
+                    batch = self._good_rows(batch, f"{folder}/batch={batch_id}")
+                handle(batch, batch_id)
+
+        return self.stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
+
+    def _good_rows(self, lines: DataFrame, quarantine: str) -> DataFrame:
+        parsed = materialize(parse_lines(number_lines(lines), self.schema, lenient=True))
+        bad = parsed.dropna(subset="reason").select("file_name", "line_no", "reason", "line_text")
+        if not bad.isEmpty():
+            write_table(bad, quarantine, "parquet")
+        return parsed.where(parsed.reason.isNull()).select(self.schema.names)
+
+
 def read_arrivals(
     spark: SparkSession,
     path: str,
     schema: StructType,
     file_format: str = "parquet",
     files_per_batch: int | None = None,
-) -> DataFrame:
-    """Stream the Parquet or headed CSV files that appear in the folder `path`, or that one file."""
-    reader = spark.readStream.format(file_format).option("maxFileAge", _ANY_AGE)
+    quarantine: str | None = None,
+    multi_line: bool = False,
+) -> Arrivals:
+    """Stream the Parquet or headed CSV files that appear in the folder `path`, or that one file.
+
+    CSV is read line by line, so a large file is split among tasks, and a bad line or a file with
+    another header is quarantined. `multi_line` allows line breaks in quoted values instead; then
+    one task reads each file, and a record that does not fit stops the stream.
+    """
+    reader = spark.readStream.option("maxFileAge", _ANY_AGE)
     if files_per_batch is not None:
         reader.option("maxFilesPerTrigger", files_per_batch)
     if is_file(spark, path):
@@ -27,10 +74,12 @@ def read_arrivals(
         folder, slash, name = path.rpartition("/")
         path = f"{folder}{slash}{{{name}}}"
     if file_format != "csv":
-        return reader.schema(schema).load(path)
+        return Arrivals(reader.schema(schema).load(path, file_format), schema)
+    if not multi_line:
+        return Arrivals(located_lines(reader.text(path)), schema, True, quarantine)
     as_text = StructType([StructField(name, StringType()) for name in schema.names])
-    texts = reader.options(**READ_OPTIONS, multiLine=True).schema(as_text).load(path)
-    return parse_texts(texts, schema)
+    texts = reader.options(**READ_OPTIONS, multiLine=True).schema(as_text).csv(path)
+    return Arrivals(parse_texts(texts, schema), schema)
 
 
 def start(writer: DataStreamWriter, every: str | None = None) -> StreamingQuery:

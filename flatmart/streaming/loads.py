@@ -1,34 +1,58 @@
 """Parquet tables that grow load by load.
 
-Every load goes to a partition of its own, `load=ID`. Nothing stored is ever rewritten, and the
-unfinished files of a load that crashed can never be committed by a later one.
+Every load goes to folders of its own, `load=ID`, which in a large table lie inside one folder per
+month. Nothing stored is ever rewritten, and the unfinished files of a load that crashed can never
+be committed by a later one. The folders only place rows; all columns are in the files.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable
 from datetime import datetime, timezone
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from flatmart.runtime.storage import exists
+from flatmart.operators.reshaping import small_table
+from flatmart.runtime.storage import input_folders, names_in, require_outside
 
+_PERIOD = "period"
 
-def append_load(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    """Add rows to the table at `path`."""
-    load = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%SZ}-{uuid4().hex}"
-    rows.write.partitionBy(*partition_by).parquet(f"{path}/load={load}")
+
+def append_load(rows: DataFrame, path: str, period: Column | None = None) -> None:
+    """Add rows to the table at `path`, each in the folder of its whole-numbered `period`."""
+    # In this mode a job stages its files in a folder of its own. Its load is new, so none is lost.
+    _write(rows, path, period, "dynamic")
+
+
+def write_as_one_load(rows: DataFrame, path: str, period: Column | None = None) -> None:
+    """Make `rows`, which are read from elsewhere, the only load of the table at `path`."""
+    require_outside(rows.sparkSession, path, input_folders(rows))
+    _write(rows, path, period, "static")
 
 
 def read_loads(
-    spark: SparkSession, path: str, schema: StructType, partitioned: bool = False
+    spark: SparkSession, path: str, schema: StructType, periods: Iterable[int] | None = None
 ) -> DataFrame:
     """The columns of `schema` for all rows loaded so far; no rows if there was no load yet.
 
-    Files that lay in the folder before the first load count too, unless `schema` has partition
-    columns and `partitioned` says so.
+    Given `periods`, the folders of the others are not even listed. Files outside any period's
+    folder, such as those that were there before the first load, always count.
     """
-    if not exists(spark, path):
-        return spark.createDataFrame([], schema).limit(0)
-    rows = spark.read.schema(schema).parquet(path, recursiveFileLookup=not partitioned)
-    return rows.select(schema.names)
+    names = [name for name in names_in(spark, path) if name[0] not in "._"]
+    paths = [path] if names else []
+    if periods is not None:
+        wanted = {f"{_PERIOD}={period}" for period in periods}
+        chosen = (name for name in names if name in wanted or not name.startswith(f"{_PERIOD}="))
+        paths = [f"{path}/{name}" for name in chosen]
+    if not paths:
+        return small_table(spark, [], schema)
+    return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+
+def _write(rows: DataFrame, path: str, period: Column | None, overwrite_mode: str) -> None:
+    load = F.lit(f"{datetime.now(timezone.utc):%Y%m%dT%H%M%SZ}-{uuid4().hex}")
+    folders = {} if period is None else {_PERIOD: period}
+    placed = rows.withColumns(folders | {"load": load}).hint("rebalance", *folders)
+    writer = placed.write.option("partitionOverwriteMode", overwrite_mode)
+    writer.parquet(path, mode="overwrite", partitionBy=[*folders, "load"])

@@ -9,37 +9,31 @@ from pyspark.sql.streaming import DataStreamWriter
 from flatmart.market.anomalies import ANOMALY_THRESHOLD, above_norm, peer_sales, price_norms
 from flatmart.market.totals import Market
 from flatmart.market.trends import sales_and_revenue
-from flatmart.sources.tables import write_table
+from flatmart.streaming.arrivals import Arrivals
 from flatmart.streaming.sales import append_sales, unseen_sales
+from flatmart.streaming.versions import keep_running_totals
 from flatmart.warehouse.star import Star
 
 _TOWN_MONTH = ("town", "year", "month_num")
 
 
 def track_monthly_revenue(
-    facts: DataFrame, star: Star, output: str, checkpoint: str
+    facts: Arrivals, star: Star, output: str, checkpoint: str
 ) -> DataStreamWriter:
-    """Keep the sales and revenue per town and month at `output`, using the dimensions of `star`.
+    """Keep the sales and revenue per town and month at `output`, for `versions.read_current`."""
 
-    Each batch is totalled like a table at rest, which a busy address cannot skew, and added to the
-    totals so far. Those alternate between two folders of the checkpoint, so that a replayed batch
-    always finds the totals that it started from.
-    """
+    def total(batch: DataFrame) -> DataFrame:
+        return sales_and_revenue(Market(replace(star, resale=batch)), *_TOWN_MONTH)
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        totals = sales_and_revenue(Market(replace(star, resale=batch)), *_TOWN_MONTH)
-        if batch_id > 0:
-            earlier = batch.sparkSession.read.parquet(f"{checkpoint}/totals/{(batch_id - 1) % 2}")
-            sums = [F.sum(name).alias(name) for name in ("total_transactions", "total_revenue")]
-            totals = totals.unionByName(earlier).groupBy(*_TOWN_MONTH).agg(*sums)
-        saved = write_table(totals, f"{checkpoint}/totals/{batch_id % 2}", "parquet")
-        write_table(saved, output, "parquet")
+    def add(one: DataFrame, other: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in ("total_transactions", "total_revenue")]
+        return one.unionByName(other).groupBy(*_TOWN_MONTH).agg(*sums)
 
-    return facts.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
+    return keep_running_totals(facts, total, add, output, checkpoint)
 
 
 def raise_price_alerts(
-    sales: DataFrame, star: Star, output: str, checkpoint: str, threshold: float = ANOMALY_THRESHOLD
+    sales: Arrivals, star: Star, output: str, checkpoint: str, threshold: float = ANOMALY_THRESHOLD
 ) -> DataStreamWriter:
     """Append to `output` one alert per distinct sale priced far above its norm in `star`.
 
@@ -52,4 +46,4 @@ def raise_price_alerts(
         suspects = above_norm(batch, norms, threshold).select(batch.columns)
         append_sales(above_norm(unseen_sales(suspects, output), norms, threshold), output)
 
-    return sales.writeStream.foreachBatch(alert).option("checkpointLocation", checkpoint)
+    return sales.for_each_batch(alert, checkpoint)

@@ -1,33 +1,37 @@
 """Price models on arriving rows: scoring, and running error metrics."""
 
+from functools import partial
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
-from flatmart.modeling.evaluation import complete_pairs, regression_metrics
+from flatmart.modeling.evaluation import add_error_sums, error_sums, metrics_of_sums
 from flatmart.modeling.features import PRICE_FEATURES
 from flatmart.modeling.regressors import predict
 from flatmart.sources.tables import write_table
+from flatmart.streaming.arrivals import Arrivals
+from flatmart.streaming.versions import keep_running_totals
 
 
 def score_arrivals(
-    rows: DataFrame, model_path: str, output: str, checkpoint: str
+    rows: Arrivals, model_path: str, output: str, checkpoint: str
 ) -> DataStreamWriter:
-    """Append to `output` the `row_id` and `prediction` of each row that has all its features."""
-    scored = predict(PipelineModel.load(model_path), rows.dropna(subset=PRICE_FEATURES.inputs))
-    writer = scored.select("row_id", "prediction").writeStream.format("parquet")
-    return writer.options(path=output, checkpointLocation=checkpoint)
+    """Add to `output` the `row_id` and `prediction` of each row that has all its features.
 
+    Each batch has a partition `batch=ID`, which it writes anew if it is replayed.
+    """
+    model = PipelineModel.load(model_path)
 
-def track_error_metrics(estimates: DataFrame, output: str, checkpoint: str) -> DataStreamWriter:
-    """Keep each model's errors since the start at `output`.
+    def score(batch: DataFrame, batch_id: int) -> None:
+        scored = predict(model, batch.dropna(subset=PRICE_FEATURES.inputs))
+        write_table(scored.select("row_id", "prediction"), f"{output}/batch={batch_id}", "parquet")
 
-    The state is a few sums per model, so it is best started within `sizing.small_state`.
-    """
+    return rows.for_each_batch(score, checkpoint)
 
-    def replace_table(metrics: DataFrame, _batch_id: int) -> None:
-        write_table(metrics, output, "parquet")
 
-    running = regression_metrics(complete_pairs(estimates), ["model"]).drop("skipped_count")
-    writer = running.writeStream.outputMode("complete").foreachBatch(replace_table)
-    return writer.option("checkpointLocation", checkpoint)
+def track_error_metrics(estimates: Arrivals, output: str, checkpoint: str) -> DataStreamWriter:
+    """Keep each model's errors since the start at `output`, for `versions.read_current`."""
+    steps = (error_sums, add_error_sums, metrics_of_sums)
+    total, add, present = (partial(step, by=["model"]) for step in steps)
+    return keep_running_totals(estimates, total, add, output, checkpoint, present)

@@ -3,50 +3,81 @@
 The table itself is the memory of what was seen, so a replayed batch adds only what is still
 missing. Streaming `dropDuplicates` would hold a second copy of it as state, for ever, and would
 send all copies of a row to one task.
+
+A batch reads one narrow column of its own months, the stored hash of each sale, and whole rows
+only from the files in which that finds something.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from flatmart.functions.calendar import parse_month
-from flatmart.operators.duplicates import new_rows
-from flatmart.runtime.sizing import fits_broadcast
-from flatmart.streaming.loads import append_load, read_loads
+from flatmart.functions.calendar import calendar_parts
+from flatmart.functions.columns import fingerprint
+from flatmart.operators.duplicates import new_rows, possible_matches
+from flatmart.operators.validation import conform
+from flatmart.runtime.storage import require_outside
+from flatmart.schemas import RAW_SALES
+from flatmart.streaming.arrivals import Arrivals
+from flatmart.streaming.loads import append_load, read_loads, write_as_one_load
 
-# The tables' partition column: the year of sale, or 0 where the month cannot be read.
-SALE_YEAR = "sale_year"
+SALE_HASH = "sale_hash"
 
 
-def append_when_first_seen(sales: DataFrame, output: str, checkpoint: str) -> DataStreamWriter:
+def append_when_first_seen(sales: Arrivals, output: str, checkpoint: str) -> DataStreamWriter:
     """Append each distinct row of a stream of sales to the table at `output` exactly once."""
 
     def append(batch: DataFrame, _batch_id: int) -> None:
         append_sales(unseen_sales(batch, output), output)
 
-    return sales.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
+    return sales.for_each_batch(append, checkpoint)
 
 
 def unseen_sales(sales: DataFrame, path: str) -> DataFrame:
     """The distinct `sales` that the table at `path` lacks. Its further columns play no part."""
-    return new_rows(sales, stored_in_same_years(sales, path))
+    sales = conform(sales, RAW_SALES)
+    return new_rows(sales, stored_lookalikes(sales, path))
 
 
 def append_sales(sales: DataFrame, path: str) -> None:
     """Add sales, with any further columns, to the table at `path`."""
-    append_load(_with_year(sales), path, partition_by=[SALE_YEAR])
+    append_load(_hashed(sales), path, _month())
 
 
-def stored_in_same_years(sales: DataFrame, path: str) -> DataFrame:
-    """The part of the table at `path` that can hold any of `sales`; all of it while it is small."""
-    dated = _with_year(sales)
-    stored = read_loads(sales.sparkSession, path, dated.schema, partitioned=True)
-    if fits_broadcast(stored):
+def stored_lookalikes(sales: DataFrame, path: str) -> DataFrame:
+    """The rows of those files of the table at `path` that may hold any of `sales`."""
+    hashed = _hashed(sales)
+    # Valid months have four-digit years, which bounds this list.
+    months, count = sales.agg(F.collect_set(_month()), F.count("*")).first()
+    stored = read_loads(sales.sparkSession, path, hashed.schema, months)
+    if not stored.inputFiles():
         return stored
-    # Years have four digits, which bounds this list.
-    (years,) = dated.agg(F.collect_set(SALE_YEAR)).first()
-    return stored.where(F.col(SALE_YEAR).isin(years))
+
+    file = F.col("_metadata.file_path")
+    hashes, arrived = stored.select(SALE_HASH, file), hashed.select(SALE_HASH).distinct()
+    matching = possible_matches(hashes, arrived, count).join(arrived, SALE_HASH, "left_semi")
+    # A file that was written without hashes has to be compared in full.
+    suspects = matching.union(hashes.where(F.col(SALE_HASH).isNull()))
+    (files,) = suspects.agg(F.collect_set("file_path")).first()
+    return stored.where(file.isin(files))
+
+
+def compact_sales(spark: SparkSession, path: str, output: str) -> None:
+    """Copy a table of sales or alerts to `output` as one load, with few files per month.
+
+    The table itself is not touched, so a stopped copy is simply started again. Its stream then
+    carries on with `output` and the same checkpoint.
+    """
+    require_outside(spark, path, [output])
+    stored = spark.read.parquet(path, recursiveFileLookup=True)
+    write_as_one_load(_hashed(stored), output, _month())
+
+
+def _hashed(sales: DataFrame) -> DataFrame:
+    return sales.withColumn(SALE_HASH, fingerprint(RAW_SALES.names))
 
 
-def _with_year(sales: DataFrame) -> DataFrame:
-    return sales.withColumn(SALE_YEAR, F.coalesce(F.year(parse_month(F.col("month"))), F.lit(0)))
+def _month() -> Column:
+    """The month of sale as a number such as 202001, or 0 where it cannot be read."""
+    calendar = calendar_parts(F.col("month"))
+    return F.coalesce(100 * calendar["year"] + calendar["month_num"], F.lit(0))

@@ -1,39 +1,91 @@
-"""A star schema that grows from arriving extracts."""
+"""A star schema that grows from arriving extracts.
+
+A load costs what it touches. Facts lie in one folder per time id, of which it reads those of its
+own months, and the first free ids are noted down instead of being searched for.
+"""
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from flatmart.operators.reshaping import small_table
 from flatmart.runtime.concurrency import run_together
 from flatmart.runtime.scratch import scratch_scope
-from flatmart.streaming.loads import append_load, read_loads
-from flatmart.warehouse.merge import star_additions
-from flatmart.warehouse.star import DIMENSIONS, SCHEMAS, Star
+from flatmart.runtime.storage import require_outside
+from flatmart.schemas import RESALE_FACT
+from flatmart.streaming.arrivals import Arrivals
+from flatmart.streaming.loads import append_load, read_loads, write_as_one_load
+from flatmart.streaming.versions import current_version, publish_version, read_current
+from flatmart.warehouse.merge import additions_to, first_free_ids
+from flatmart.warehouse.star import DIMENSIONS, SCHEMAS, TIME, Star
+
+# Inside the fact table, hidden from its readers, so that a star built anew in its place has none.
+_FREE_IDS = "resale/_free_ids"
 
 
-def grow_star(sales: DataFrame, root: str, checkpoint: str) -> DataStreamWriter:
+def grow_star(sales: Arrivals, root: str, checkpoint: str) -> DataStreamWriter:
     """Add new sales and new members to the star under `root`. A written id never changes."""
-    writer = sales.writeStream.foreachBatch(lambda batch, _batch_id: append_to_star(batch, root))
-    return writer.option("checkpointLocation", checkpoint)
+    return sales.for_each_batch(lambda batch, _batch_id: append_to_star(batch, root), checkpoint)
 
 
 def append_to_star(sales: DataFrame, root: str) -> None:
     """Store what the star under `root` lacks of `sales`. After a stop, simply call it again."""
     spark = sales.sparkSession
     with scratch_scope(spark):
-        additions = star_additions(read_grown_star(spark, root), sales)
+        free_ids = _free_ids(spark, root)
+        dimensions = {each.name: _read_table(spark, root, each.name) for each in DIMENSIONS}
+        read_facts = partial(read_loads, spark, f"{root}/resale", RESALE_FACT)
+        additions = additions_to(dimensions, read_facts, free_ids, sales)
+
+        # Ids are claimed before any is stored, so a stop can leave a gap but never a clash.
+        after = first_free_ids(additions)
+        _note_free_ids(spark, root, {key: max(free_ids[key], after[key]) for key in after})
         # Members go first, so that no stored sale ever points at an id that a stop has lost.
         appends = {
             each.name: partial(append_load, additions.members(each), f"{root}/{each.name}")
             for each in DIMENSIONS
         }
         run_together(spark, appends)
-        append_load(additions.resale, f"{root}/resale")
+        append_load(additions.resale, f"{root}/resale", _period())
 
 
 def read_grown_star(spark: SparkSession, root: str) -> Star:
     """The star that `grow_star` has built so far."""
-    return Star(
-        **{name: read_loads(spark, f"{root}/{name}", schema) for name, schema in SCHEMAS.items()}
-    )
+    return Star(**{name: _read_table(spark, root, name) for name in SCHEMAS})
+
+
+def compact_star(spark: SparkSession, root: str, output: str) -> None:
+    """Copy a Parquet star to `output` with all its rows and ids, each table as one load.
+
+    The star itself is not touched, so a stopped copy is simply started again. Its stream then
+    carries on with `output` and the same checkpoint.
+    """
+    require_outside(spark, root, [output])
+    periods = {"resale": _period()}
+    copies = {
+        name: partial(write_as_one_load, rows, f"{output}/{name}", periods.get(name))
+        for name, rows in read_grown_star(spark, root).tables().items()
+    }
+    run_together(spark, copies)
+
+
+def _read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return read_loads(spark, f"{root}/{name}", SCHEMAS[name])
+
+
+def _period() -> Column:
+    return F.col(TIME.key)
+
+
+def _free_ids(spark: SparkSession, root: str) -> dict[str, int]:
+    """The noted ids; a star that another job wrote is searched once."""
+    if current_version(spark, f"{root}/{_FREE_IDS}"):
+        return read_current(spark, f"{root}/{_FREE_IDS}").first().asDict()
+    return first_free_ids(read_grown_star(spark, root))
+
+
+def _note_free_ids(spark: SparkSession, root: str, ids: dict[str, int]) -> None:
+    schema = ", ".join(f"{key} bigint" for key in ids)
+    publish_version(small_table(spark, [tuple(ids.values())], schema), f"{root}/{_FREE_IDS}")

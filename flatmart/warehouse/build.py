@@ -14,7 +14,7 @@ from flatmart.operators.profiling import approx_distinct_rows
 from flatmart.runtime.concurrency import run_together
 from flatmart.runtime.scratch import materialize
 from flatmart.schemas import RAW_SALES, RESALE_FACT
-from flatmart.warehouse.star import DIMENSIONS, TIME, Dimension, Star
+from flatmart.warehouse.star import DIMENSION_KEYS, DIMENSIONS, TIME, Dimension, Star
 
 
 def number_sales(sales: DataFrame) -> DataFrame:
@@ -28,13 +28,6 @@ def build_dimension(sales: DataFrame, dimension: Dimension) -> DataFrame:
     return with_derived_columns(members, dimension)
 
 
-def build_dimensions(sales: DataFrame) -> dict[str, DataFrame]:
-    """All four dimensions by name."""
-    found = occurring_members(sales)
-    builds = {each.name: partial(build_dimension, found[each.name], each) for each in DIMENSIONS}
-    return run_together(sales.sparkSession, builds)
-
-
 def occurring_members(sales: DataFrame) -> dict[str, DataFrame]:
     """The natural keys of each dimension that occur, with their `sale_count`, from one scan."""
     keys = {each.name: each.natural_key for each in DIMENSIONS}
@@ -53,20 +46,35 @@ def with_derived_columns(members: DataFrame, dimension: Dimension) -> DataFrame:
 
 def build_star(sales: DataFrame) -> Star:
     """A new star with one fact row per distinct sale. The same sales always get the same ids."""
-    builds = {"sales": partial(number_sales, sales), "members": partial(build_dimensions, sales)}
-    built = run_together(sales.sparkSession, builds)
-    fact = attach_keys(built["sales"], built["members"]).select(RESALE_FACT.names)
-    return Star(resale=fact, **built["members"])
+    spark = sales.sparkSession
+
+    def dimensions() -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
+        found = occurring_members(sales)
+        builds = {each.name: partial(build_dimension, found[each.name], each) for each in DIMENSIONS}
+        return run_together(spark, builds), found
+
+    built = run_together(spark, {"sales": partial(number_sales, sales), "members": dimensions})
+    members, occurring = built["members"]
+    fact = attach_keys(built["sales"], members, occurring).select(RESALE_FACT.names)
+    return Star(resale=fact, **members)
+
 
+def attach_keys(
+    sales: DataFrame,
+    members: Mapping[str, DataFrame],
+    occurring: Mapping[str, DataFrame] | None = None,
+) -> DataFrame:
+    """Add the four ids, null where unknown, from dimension tables with unique natural keys.
 
-def attach_keys(sales: DataFrame, members: Mapping[str, DataFrame]) -> DataFrame:
-    """Add the four ids, null where unknown, from dimension tables with unique natural keys."""
+    The sales' `occurring_members`, if at hand, spare a scan for hot keys.
+    """
     keyed = sales
     # Location comes last here, once the other lookups have swapped their texts for ids.
     for dimension in reversed(DIMENSIONS):
         on = dimension.natural_key
         ids = members[dimension.name].select(dimension.key, *on)
-        keyed = join_lookup(keyed, ids, on, "left", null_safe=True, keys_from=sales)
+        keys, counts = (occurring[dimension.name], "sale_count") if occurring else (sales, None)
+        keyed = join_lookup(keyed, ids, on, "left", null_safe=True, keys_from=keys, counted_in=counts)
     return keyed
 
 
@@ -78,8 +86,7 @@ def lowest_ids(members: DataFrame, dimension: Dimension) -> DataFrame:
 def lookup_keys(sales: DataFrame, star: Star) -> DataFrame:
     """Add the ids that a stored star has for each sale. No row is lost or multiplied."""
     known = {each.name: lowest_ids(star.members(each), each) for each in DIMENSIONS}
-    keys = sorted((each.key for each in DIMENSIONS), key=RESALE_FACT.names.index)
-    return attach_keys(sales, known).select(*sales.columns, *keys)
+    return attach_keys(sales, known).select(*sales.columns, *DIMENSION_KEYS)
 
 
 def estimate_star_size(sales: DataFrame) -> DataFrame:

@@ -1,12 +1,13 @@
 """What a new extract adds to a stored star."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from flatmart.operators.duplicates import COPIES, count_copies, new_rows
+from flatmart.operators.duplicates import COPIES, count_copies, new_rows, possible_matches
 from flatmart.operators.joins import join_lookup, join_null_safe
 from flatmart.operators.numbering import number_rows
 from flatmart.operators.reshaping import stack_tables, union_all
@@ -15,17 +16,31 @@ from flatmart.runtime.concurrency import run_together
 from flatmart.runtime.sizing import with_known_size
 from flatmart.schemas import RAW_SALES
 from flatmart.warehouse.build import (
-    lookup_keys,
+    attach_keys,
     lowest_ids,
     occurring_members,
     with_derived_columns,
 )
-from flatmart.warehouse.star import DIMENSIONS, TIME, Dimension, Star
+from flatmart.warehouse.star import DIMENSION_KEYS, DIMENSIONS, TIME, Dimension, Star
 
 # An extract with more month texts than this is compared with all stored sales.
 MAX_LISTED_MONTHS = 1000
 
 
+@dataclass(frozen=True)
+class KeyedExtract:
+    """An extract in terms of a star. Four ids and a price are far less to shuffle than texts.
+
+    Per dimension, `known` has at least the stored rows of the members that occur in the extract,
+    and `new` the other members under unused ids. `months` has each month's `sale_count`.
+    """
+
+    sales: DataFrame
+    months: DataFrame
+    known: dict[str, DataFrame]
+    new: dict[str, DataFrame]
+
+
 def star_additions(star: Star, sales: DataFrame) -> Star:
     """The rows that each table of `star` lacks to hold every distinct row of `sales`.
 
@@ -33,73 +48,99 @@ def star_additions(star: Star, sales: DataFrame) -> Star:
     an unmatched id stays unmatched. Once any part of the additions is stored, dimensions first,
     asking again gives exactly the rest. That makes every load restartable.
     """
-    sales = conform(sales, RAW_SALES)
-    scans = {
-        "members": partial(occurring_members, sales),
-        "free_ids": partial(_first_free_ids, star),
-        "stored": partial(_under_lowest_ids, star),
-    }
-    occurring, free_ids, stored = run_together(sales.sparkSession, scans).values()
-    members = _new_members(star, occurring, free_ids)
-    grown = star.union(Star(resale=star.resale.limit(0), **members))
+    return additions_to(star.tables(), lambda _: star.resale, first_free_ids(star), sales)
 
-    # Sales are compared as four ids and a price, which is far less to shuffle than their texts.
-    arrived = lookup_keys(sales, grown).select(stored.drop("transaction_id").columns)
-    months = join_null_safe(occurring[TIME.name], lowest_ids(star.time, TIME), ["month"], "left")
-    unseen = _unseen_facts(arrived, stored, months)
-    return Star(resale=number_rows(unseen, "transaction_id", free_ids["transaction_id"]), **members)
 
+def additions_to(
+    dimensions: Mapping[str, DataFrame],
+    read_facts: Callable[[Sequence[int] | None], DataFrame],
+    free_ids: Mapping[str, int],
+    sales: DataFrame,
+) -> Star:
+    """`star_additions` for a star whose free ids are known and whose facts can be read in part.
 
-def _first_free_ids(star: Star) -> dict[str, int]:
-    keys = ["transaction_id", *(each.key for each in DIMENSIONS)]
-    highest = union_all(star.tables().values()).agg(*map(F.max, keys)).first()
-    return {key: (value or 0) + 1 for key, value in zip(keys, highest)}
+    `read_facts` gives at least the stored fact rows with the listed time ids, or for None all.
+    """
+    extract = key_extract(dimensions, free_ids, sales)
+    surveys = {"months": partial(_months, extract), "twins": partial(_with_twins, extract.known)}
+    (time_ids, sale_count), twinned = run_together(sales.sparkSession, surveys).values()
 
+    stored = read_facts(time_ids)
+    if time_ids is not None:
+        stored = stored.where(F.col(TIME.key).isin(time_ids))
+    unseen = new_rows(extract.sales, _under_lowest_ids(stored, extract.known, twinned), sale_count)
+    return Star(number_rows(unseen, "transaction_id", free_ids["transaction_id"]), **extract.new)
 
-def _new_members(
-    star: Star, occurring: Mapping[str, DataFrame], free_ids: Mapping[str, int]
-) -> dict[str, DataFrame]:
-    def additions(dimension: Dimension) -> DataFrame:
-        arrived = occurring[dimension.name].select(*dimension.natural_key)
-        unknown = new_rows(arrived, star.members(dimension))
-        numbered = number_rows(unknown, dimension.key, free_ids[dimension.key])
-        return with_derived_columns(numbered, dimension)
 
-    searches = {each.name: partial(additions, each) for each in DIMENSIONS}
-    return run_together(star.resale.sparkSession, searches)
+def first_free_ids(star: Star) -> dict[str, int]:
+    """For each id column, the id above all that any table of `star` uses."""
+    keys = ["transaction_id", *DIMENSION_KEYS]
+    highest = union_all(star.tables().values()).agg(*map(F.max, keys)).first()
+    return {key: (value or 0) + 1 for key, value in zip(keys, highest)}
 
 
-def _unseen_facts(arrived: DataFrame, stored: DataFrame, months: DataFrame) -> DataFrame:
-    """Only stored sales of the arriving `months` can match, so the scan is told to skip others."""
-    listed = months.select(TIME.key, "sale_count").limit(MAX_LISTED_MONTHS + 1).collect()
+def key_extract(
+    dimensions: Mapping[str, DataFrame], free_ids: Mapping[str, int], sales: DataFrame
+) -> KeyedExtract:
+    """Give every sale its four ids: the lowest stored one of each member, or else a new one."""
+    sales = conform(sales, RAW_SALES)
+    occurring = occurring_members(sales)
+
+    def sort_out(dimension: Dimension) -> tuple[DataFrame, DataFrame]:
+        arrived = occurring[dimension.name].select(*dimension.natural_key)
+        stored = with_known_size(possible_matches(dimensions[dimension.name], arrived))
+        numbered = number_rows(new_rows(arrived, stored), dimension.key, free_ids[dimension.key])
+        return stored, with_derived_columns(numbered, dimension)
+
+    searches = {each.name: partial(sort_out, each) for each in DIMENSIONS}
+    found = run_together(sales.sparkSession, searches)
+    ids = {each.name: lowest_ids(union_all(found[each.name]), each) for each in DIMENSIONS}
+    return KeyedExtract(
+        sales=attach_keys(sales, ids, occurring).select(*DIMENSION_KEYS, "resale_price"),
+        months=occurring[TIME.name],
+        known={name: known for name, (known, _) in found.items()},
+        new={name: new for name, (_, new) in found.items()},
+    )
+
+
+def lowest_equal_ids(members: DataFrame, key: str, attributes: Sequence[str]) -> DataFrame:
+    """Each id of a dimension, with the `lowest_id` of the rows equal to it in the attributes."""
+    lowest = members.groupBy(*attributes).agg(F.min(key).alias("lowest_id"))
+    return join_lookup(members, lowest, attributes, null_safe=True).select(key, "lowest_id")
+
+
+def _months(extract: KeyedExtract) -> tuple[list[int] | None, int | None]:
+    """The stored ids of the extract's months and its number of rows, unless there are too many."""
+    months = join_null_safe(extract.months, extract.known[TIME.name], ["month"], "left")
+    listed = months.limit(MAX_LISTED_MONTHS + 1).collect()
     if len(listed) > MAX_LISTED_MONTHS:
-        return new_rows(arrived, stored)
-    known_ids = [time_id for time_id, _ in listed if time_id is not None]
-    arrived_count = sum(sale_count for _, sale_count in listed)
-    return new_rows(arrived, stored.where(F.col(TIME.key).isin(known_ids)), arrived_count)
+        return None, None
+    sale_counts = {row.month: row.sale_count for row in listed}
+    return [row.time_id for row in listed if row.time_id is not None], sum(sale_counts.values())
 
 
-def _under_lowest_ids(star: Star) -> DataFrame:
-    """The fact table with the ids that a lookup would give, in case a member is stored twice."""
+def _with_twins(dimensions: Mapping[str, DataFrame]) -> list[Dimension]:
+    """The dimensions that list a member twice."""
     repeats = {
-        each.name: count_copies(star.members(each).select(*each.natural_key)).select(COPIES)
+        each.name: count_copies(dimensions[each.name].select(*each.natural_key)).select(COPIES)
         for each in DIMENSIONS
     }
     affected = stack_tables(repeats, "name").where(F.col(COPIES) > 1).agg(F.collect_set("name"))
     (names,) = affected.first()
+    return [each for each in DIMENSIONS if each.name in names]
 
-    fact = star.resale
-    for dimension in (each for each in DIMENSIONS if each.name in names):
-        members, key = star.members(dimension), dimension.key
-        lowest = lowest_ids(members, dimension).withColumnRenamed(key, "_lowest")
-        twins = (
-            join_lookup(members, lowest, dimension.natural_key, null_safe=True)
-            .where(F.col(key) != F.col("_lowest"))
-            .select(key, "_lowest")
-        )
+
+def _under_lowest_ids(
+    stored: DataFrame, dimensions: Mapping[str, DataFrame], twinned: Sequence[Dimension]
+) -> DataFrame:
+    """The fact rows with the ids that a lookup would give."""
+    fact = stored
+    for each in twinned:
+        ids = lowest_equal_ids(dimensions[each.name], each.key, each.natural_key)
+        twins = with_known_size(ids.where(F.col(each.key) != F.col("lowest_id")))
         fact = (
-            join_lookup(fact, with_known_size(twins), [key], "left", keys_from=star.resale)
-            .withColumn(key, F.coalesce("_lowest", key))
-            .select(fact.columns)
+            join_lookup(fact, twins, [each.key], "left", keys_from=stored)
+            .withColumn(each.key, F.coalesce("lowest_id", each.key))
+            .select(stored.columns)
         )
     return fact

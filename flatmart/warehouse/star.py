@@ -1,6 +1,6 @@
 """The five tables of the star and the ways to read them together."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +29,9 @@ LEASE = Dimension("lease", "lease_id", ("lease_commence_date", "remaining_lease"
 # Joining in this order lets that shuffle move the rows while they are narrowest.
 DIMENSIONS = (LOCATION, FLAT, TIME, LEASE)
 
+# The fact table's references to them, in its own order.
+DIMENSION_KEYS = (TIME.key, LOCATION.key, FLAT.key, LEASE.key)
+
 SCHEMAS = {
     "resale": schemas.RESALE_FACT,
     "location": schemas.DIM_LOCATION,
@@ -57,6 +60,11 @@ class Star:
     lease: DataFrame
     time: DataFrame
 
+    @classmethod
+    def among(cls, tables: Mapping[str, DataFrame]) -> "Star":
+        """The star whose five tables are among these."""
+        return cls(**{name: tables[name] for name in SCHEMAS})
+
     def tables(self) -> dict[str, DataFrame]:
         """The five tables by name."""
         return {name: getattr(self, name) for name in SCHEMAS}

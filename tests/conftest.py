@@ -65,6 +65,13 @@ def empty_dir(small_dir, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture
+def model_root(tmp_path, monkeypatch) -> Path:
+    """The folder in which the named model queries leave their models, reports and log."""
+    monkeypatch.setattr("flatmart.plans.models.scratch_path", lambda *_: str(tmp_path))
+    return tmp_path
+
+
 @pytest.fixture
 def no_broadcast(spark):
     """Treat every table as too large to broadcast, as the large ones are on a cluster."""

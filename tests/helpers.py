@@ -1,5 +1,7 @@
 """Building small tables, and comparing results."""
 
+import csv
+import io
 import math
 import random
 from collections import Counter
@@ -7,6 +9,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from datetime import date
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
@@ -15,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from flatmart.runtime.scratch import ensure_checkpoint_folder
 from flatmart.schemas import RAW_SALES, RESALE_FACT
 from flatmart.warehouse.star import DIMENSIONS, SCHEMAS, Star
 
@@ -152,6 +156,17 @@ def executed_plan(df: DataFrame) -> str:
     return plan_of(df)
 
 
+def checkpoints_of(spark: SparkSession) -> set[Path]:
+    """The folders of the reliable checkpoints that the session has now."""
+    return set(Path(urlparse(ensure_checkpoint_folder(spark)).path).glob("rdd-*"))
+
+
+def read_report(folder: Path) -> list[dict[str, str]]:
+    """The rows of a folder of headed CSV files, in the order in which they were written."""
+    parts = sorted(folder.glob("*.csv"))
+    return [row for part in parts for row in csv.DictReader(io.StringIO(part.read_text()))]
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -34,8 +34,16 @@ def scaled(matrix: np.ndarray, deviations: np.ndarray) -> np.ndarray:
     return np.divide(matrix, deviations, out=np.zeros_like(matrix), where=deviations > 0)
 
 
-def ridge_predictions(train: pd.DataFrame, rows: pd.DataFrame) -> np.ndarray:
-    """By the minimum of mean squared error + 0.05 / σ · Σ (weight · feature's deviation)²."""
+def standardized_inputs(train: pd.DataFrame, rows: pd.DataFrame) -> np.ndarray:
+    def raw(some: pd.DataFrame) -> np.ndarray:
+        numbers = some[NUMBERS].drop(columns="lease_commence_date")
+        return np.hstack([all_indicators(train, some, unseen_slot=False), numbers])
+
+    return scaled(raw(rows) - raw(train).mean(axis=0), raw(train).std(axis=0, ddof=1))
+
+
+def ridge_predictions(train: pd.DataFrame, rows: pd.DataFrame, setting: float = 0.05) -> np.ndarray:
+    """By the minimum of mean squared error + setting / σ · Σ (weight · feature's deviation)²."""
     train = train.dropna()
     inputs, prices = regression_inputs(train, train), train.resale_price.to_numpy()
 
@@ -43,7 +51,7 @@ def ridge_predictions(train: pd.DataFrame, rows: pd.DataFrame) -> np.ndarray:
         return scaled(matrix - inputs.mean(axis=0), inputs.std(axis=0))
 
     x = standardized(inputs)
-    penalty = 0.05 / prices.std() * np.eye(x.shape[1])
+    penalty = setting / prices.std() * np.eye(x.shape[1])
     weights = np.linalg.solve(x.T @ x / len(x) + penalty, x.T @ (prices - prices.mean()) / len(x))
     return prices.mean() + standardized(regression_inputs(train, rows)) @ weights
 

@@ -1,13 +1,16 @@
 """The commands in the order in which they are used, each reading what the one before wrote."""
 
 import csv
+import re
+from collections import Counter
 from pathlib import Path
 
 import pytest
 
 from flatmart import cli
 from flatmart.schemas import RAW_SALES
-from tests.helpers import assert_rows, sale
+from flatmart.streaming.versions import read_current
+from tests.helpers import assert_rows, read_report, sale
 
 SALES = [
     sale(
@@ -21,11 +24,6 @@ SALES = [
 ]
 
 
-def read_report(folder: Path) -> list[dict[str, str]]:
-    parts = sorted(folder.glob("*.csv"))
-    return [row for part in parts for row in csv.DictReader(part.read_text().splitlines())]
-
-
 @pytest.fixture(scope="module")
 def root(tmp_path_factory) -> Path:
     """A working folder with one delivered file, which repeats a few sales."""
@@ -101,7 +99,46 @@ def test_estimates_are_evaluated_at_rest_and_as_a_stream(flatmart, spark, root):
     flatmart("evaluate --input @estimates --metrics-path @log --show 0")
     flatmart("stream-errors --input @estimates --output @running --checkpoint @running-progress")
     assert {row["metric"]: row["value"] for row in read_report(root / "log")}["rmse"] == "3.0"
-    assert spark.read.parquet(str(root / "running")).first().rmse == 3.0
+    assert read_current(spark, str(root / "running")).first().rmse == 3.0
+
+
+def test_any_two_columns_can_be_evaluated(flatmart, root):
+    (root / "guesses.csv").write_text("paid,guess,prediction\n100,96,0\n")
+    columns = "--label paid --prediction guess --model-name agent --no-multi-line"
+    flatmart(f"evaluate --input @guesses.csv --metrics-path @guess-log {columns} --show 0")
+    logged = {(row["model"], row["metric"]): row["value"] for row in read_report(root / "guess-log")}
+    assert logged["agent", "rmse"] == "4.0"
+
+
+def test_a_stored_star_is_grown_compacted_mended_restated_and_compared(flatmart, root):
+    flatmart("append-star --input @delivery --output @grown")
+    flatmart("compact-star --input @grown --output @compact")
+    flatmart("repair-star --star @compact --star-format parquet --output @mended --show 0")
+    flatmart("restate-star --star @mended --input @delivery --output @restated --show 0")
+    flatmart("drift --star @restated --input @delivery --output @drift --show 0")
+
+    assert len(read_report(root / "restated/resale")) == len(SALES)
+    assert read_report(root / "restated/changes") == []
+    assert {row["column_shift"] for row in read_report(root / "drift/comparison")} == {"0.0"}
+    for side, rows in {"extract": len(SALES) + 5, "stored": len(SALES)}.items():
+        figures = {row["item"]: row["value"] for row in read_report(root / "drift" / side / "figures")}
+        assert float(figures["rows"]) == rows
+
+
+def test_models_are_tuned_explained_refreshed_and_held_against_comparables(flatmart, root, capsys):
+    flatmart("preprocess --input @delivery --output @folds --show 0")
+    flatmart("tune --train-path @folds/train --model-root @tuned --linear 9e4 --forest 2 --folds 2")
+    flatmart("importance --model @tuned/rf --show 1")
+    assert re.search(r"town\|.*\| +1\|", capsys.readouterr().out)
+
+    paths = "--input @delivery --metrics-path @tuned/metrics --show 0"
+    flatmart(f"refresh linear --model @tuned/lr --output @refreshed {paths}")
+    flatmart(f"comparables --output @valued {paths}")
+    assert Counter(row["model"] for row in read_report(root / "tuned/metrics")) == {
+        "Linear Regression (saved)": 6,
+        "Linear Regression (candidate)": 6,
+        "Comparable Sales": 6,
+    }
 
 
 def test_a_named_query_is_written_whole(flatmart, root, small_dir):

@@ -6,7 +6,12 @@ import statistics
 
 import pytest
 
-from flatmart.operators.distributions import SLICE, exact_quartiles, sliced_histogram
+from flatmart.operators.distributions import (
+    SLICE,
+    exact_quartiles,
+    sliced_histogram,
+    trailing_medians,
+)
 from flatmart.operators.trimming import trim_high_outliers
 from tests.helpers import assert_rows, table
 
@@ -65,3 +70,18 @@ def test_trimming_ends_where_repeating_the_rule_does(values, groups, threshold,
 def test_a_negative_threshold_is_refused(values):
     with pytest.raises(ValueError, match="must not be negative"):
         trim_high_outliers(values, ["key"], "value", -1)
+
+
+def test_trailing_medians_of_a_group_that_spans_many_slices(spark, either_join):
+    pick = random.Random(4).choice
+    values = [None, *[7.5] * 200, *map(float, range(400))]
+    rows = [("large", pick([*range(9), 20, None]), pick(values)) for _ in range(4000)]
+    rows += [(pick(["a", "b", "c", None]), pick(range(12)), pick(values)) for _ in range(40)]
+
+    expected = []
+    for key, period in {row[:2] for row in rows if None not in row[:2]}:
+        earlier = range(period - 3, period)
+        if past := [v for k, p, v in rows if k == key and p in earlier and v is not None]:
+            expected.append((key, period, len(past), statistics.median(past)))
+    dated = table(spark, rows, "key string, period int, value double")
+    assert_rows(trailing_medians(dated, ["key"], "period", "value", span=3), expected)

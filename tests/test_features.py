@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from flatmart.jobs.preprocess import preprocess_and_split
@@ -10,8 +11,18 @@ from flatmart.modeling.features import FeatureSpec, model_table, train_test_over
 from flatmart.operators.splitting import train_test_split
 from flatmart.plans import equivalent_sql
 from flatmart.plans import features as queries
+from flatmart.sources.tables import load_table
 from tests import matrices
-from tests.helpers import NULL_SALE, assert_rows, duckdb_over, rows_of, sale, sales_table, table
+from tests.helpers import (
+    NULL_SALE,
+    assert_rows,
+    duckdb_over,
+    read_report,
+    rows_of,
+    sale,
+    sales_table,
+    table,
+)
 
 NAN = float("nan")
 SPEC = FeatureSpec(categories=("town",), numbers=("area",), label="price")
@@ -62,6 +73,18 @@ def test_a_row_keeps_its_side_whatever_rows_come_with_it(spark):
     assert train_ids(spark.range(20_000), seed=1) != chosen
 
 
+def test_the_rows_of_a_transaction_share_a_side(spark, messy_dir):
+    rows = rows_of(queries.train_test_split(spark, messy_dir))
+    stored = duckdb_over(messy_dir).sql("SELECT transaction_id, flat_id, resale_price FROM resale_fact")
+    assert_rows([row[:3] for row in rows], stored.fetchall())
+
+    sides = sorted({(row[0], row[3]) for row in rows})
+    assert len(dict(sides)) == len(sides) < len(rows)
+    for part in (sides, sides[: len(sides) // 2], sides[len(sides) // 2 :]):
+        in_training = sum(side == "train" for _, side in part)
+        assert in_training == pytest.approx(0.8 * len(part), abs=2 * len(part) ** 0.5)
+
+
 def test_categories_are_numbered_by_frequency_then_code_point(spark):
     in_order = ["z", "", "A", "__unknown", "a", "Ａ", "😀"]
     train = table(spark, [(town,) for town in [None, None, None, "z", *in_order]], "town string")
@@ -100,15 +123,9 @@ def test_regression_vectors(spark, messy_dir):
 
 def test_standardized_vectors(spark, messy_dir):
     train, test = (rows.dropna() for rows in matrices.model_sets(messy_dir))
-
-    def raw(rows) -> np.ndarray:
-        numbers = rows[matrices.NUMBERS].drop(columns="lease_commence_date")
-        return np.hstack([matrices.all_indicators(train, rows, unseen_slot=False), numbers])
-
-    means, deviations = raw(train).mean(axis=0), raw(train).std(axis=0, ddof=1)
     result = queries.standardized_features(spark, messy_dir)
     for split, rows in (("train", train), ("test", test)):
-        expected = matrices.scaled(raw(rows) - means, deviations)
+        expected = matrices.standardized_inputs(train, rows)
         assert_vectors(result.where(F.col("split") == split), "features", rows, expected)
 
 
@@ -120,6 +137,48 @@ def test_the_written_sets_hold_every_distinct_sale_once(spark, messy_dir):
     assert train_rows == pytest.approx(0.8 * len(expected), abs=2 * len(expected) ** 0.5)
 
 
+@pytest.fixture(scope="module")
+def preprocessed(spark, small_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("sets")
+    return folder, preprocess_and_split(load_table(spark, small_dir, "raw_resales"), str(folder))
+
+
+@pytest.mark.parametrize("split", ["train", "test"])
+def test_every_complete_row_is_stored_encoded_by_training_statistics(spark, preprocessed, split):
+    folder, results = preprocessed
+    train, rows = (results[name].toArrow().to_pandas().dropna() for name in ("train", split))
+    expected = np.column_stack([rows.resale_price, matrices.standardized_inputs(train, rows)])
+
+    stored = spark.read.parquet(str(folder / f"{split}_encoded"))
+    again = PipelineModel.load(str(folder / "encoder")).transform(training_frame(results[split]))
+    for encoded in (stored, again.select(stored.columns)):
+        vectors = sorted([price, *features] for price, features in encoded.collect())
+        np.testing.assert_allclose(vectors, sorted(expected.tolist()), atol=1e-9)
+
+
+@pytest.mark.parametrize(
+    ("name", "source", "previewed"),
+    [("extract", "FROM raw_resales", 10), ("feature", equivalent_sql()["model_table"], 5)],
+    ids=["extract", "features"],
+)
+def test_preprocessing_reports_on_each_table(preprocessed, small_dir, name, source, previewed):
+    folder, results = preprocessed
+    rows = duckdb_over(small_dir).sql(source)
+    shown = read_report(folder / "reports" / f"{name}_preview")
+    assert [list(row) for row in shown] == [rows.columns] * previewed
+
+    columns = results[f"{name}_columns"].collect()
+    assert [(row.position, row.column_name) for row in columns] == list(enumerate(rows.columns, 1))
+    assert {row.column_name: row.data_type for row in columns}["resale_price"] == "double"
+    assert sum(row.median is not None for row in columns) == 3
+    for row in columns:
+        values = sorted(v for (v,) in rows.select(row.column_name).fetchall() if v is not None)
+        assert (row.value_count, row.null_count) == (len(values), len(rows) - len(values))
+        if row.median is not None:
+            assert (row.min_value, row.max_value) == (values[0], values[-1])
+            assert row.median in values[len(values) // 2 - 2 : len(values) // 2 + 2]
+
+
 def test_a_rerun_replaces_the_sets_with_equal_ones(spark, tmp_path):
     rows = [sale(floor_area_sqm=float(area)) for area in range(100)] + [NULL_SALE] * 2
     first = rows_of(preprocess_and_split(sales_table(spark, rows), str(tmp_path))["test"])
@@ -127,5 +186,6 @@ def test_a_rerun_replaces_the_sets_with_equal_ones(spark, tmp_path):
 
     assert_rows(results["test"], first)
     assert_rows(results["shape"], [(102, 11, 1)])
+    assert_rows(results["set_sizes"], [("train", 101 - len(first), 11), ("test", len(first), 11)])
     vectors = [row.features.toArray() for row in results["train_encoded"].collect()]
     np.testing.assert_allclose(np.mean(vectors, axis=0), 0, atol=1e-12)

@@ -1,10 +1,14 @@
 """Market answers on a few sales whose results can be worked out by hand."""
 
+from dataclasses import replace
+
 import pytest
 
+from flatmart.jobs.market import market_insights, market_overview
 from flatmart.market import anomalies, demand, prices, shares, top_sales, trends
-from flatmart.market.totals import Market
-from tests.helpers import assert_rows, sale, star_of
+from flatmart.market.comparables import value_by_comparables
+from flatmart.market.totals import Market, mean_unit_price
+from tests.helpers import assert_rows, checkpoints_of, read_report, sale, sales_table, star_of
 
 
 @pytest.fixture
@@ -111,3 +115,44 @@ def test_large_flats_are_counted_as_configurations(market):
     flats = market("floor_area_sqm", (200.0,), (200.0,), (199.9,), (0.0,), (None,))
     assert_rows(demand.large_flat_count(flats), [(1,)])
     assert_rows(demand.area_extent(flats), [(0.0, 200.0)])
+
+
+def test_totals_by_ids_serve_each_of_their_dimensions_alone(market):
+    without_flat = market("floor_area_sqm", (50.0,), (50.0,), orphans=[(3, 1, 1, 99, 1, 400.0)])
+    prepared = without_flat.with_rollups({"ids": ("time_id", "flat_id")})
+    no_facts = replace(prepared, star=replace(prepared.star, resale=None))
+    assert_rows(trends.yearly_price_growth(no_facts), [(2020, 200.0, None, None)])
+    assert_rows(no_facts.totals("area_group").select("sale_count", mean_unit_price()), [(2, 2.0)])
+
+
+def test_the_overview_previews_each_table_and_checkpoints_no_answer(market, tmp_path, monkeypatch):
+    monkeypatch.setattr("flatmart.operators.numbering.checkpoint", None)
+    star = market("block", *((str(block),) for block in range(60))).star
+    market_overview(star, str(tmp_path))
+    for name, rows in star.tables().items():
+        shown = read_report(tmp_path / "previews" / name)
+        assert [list(row) for row in shown] == [rows.columns] * min(rows.count(), 50)
+        assert rows.sparkSession.table(name).count() == rows.count()
+
+
+def test_the_insights_list_the_schemas_and_leave_no_checkpoint(spark, market, tmp_path):
+    star, checkpoints = market("town", ("A",)).star, checkpoints_of(spark)
+    market_insights(star, str(tmp_path))
+    listed = {(row["table_name"], row["column_name"]) for row in read_report(tmp_path / "schemas")}
+    assert listed == {(name, each) for name, rows in star.tables().items() for each in rows.columns}
+    assert checkpoints_of(spark) == checkpoints
+
+
+def test_comparables_are_the_past_years_sales_of_the_street_or_else_the_town(spark, either_join):
+    street = [sale(resale_price=price) for price in (100.0, 200.0, 300.0, 400.0, 5000.0)]
+    elsewhere = [sale(street_name=None, resale_price=50.0)]
+    useless = [sale(resale_price=price) for price in (0.0, float("inf"), None)]
+    valued = {
+        sale(month="2021-01", floor_area_sqm=10.0, resale_price=None): ("street", 5, 60.0),
+        sale(month="2020-02", street_name=None, resale_price=None): ("town", 6, 250.0),
+        sale(month="2020-02", floor_area_sqm=0.0): ("street", 5, None),
+    }
+    unmatched = [sale(month="2021-02"), sale(month="2020-13"), sale(month="2020-02", town=None)]
+    valued |= dict.fromkeys(street + elsewhere + useless + unmatched, (None, 0, None))
+    result = value_by_comparables(sales_table(spark, valued))
+    assert_rows(result, [row + valuation for row, valuation in valued.items()])

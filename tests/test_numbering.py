@@ -63,6 +63,13 @@ def test_a_common_value_is_ranked_across_partitions(spark, either_join):
     assert largest_partition_share(ranked) < 0.25
 
 
+def test_numbers_that_are_not_finite_are_ranked_as_spark_sorts_them(spark):
+    prices = [float("nan"), float("inf"), 0.0, float("-inf"), None]
+    rows = [(row, prices[row // 400]) for row in range(2000)]
+    ranked = rank_all_rows(table(spark, rows, "id int, price double"), "price", ["id"], "rank")
+    assert_rows(ranked, [(row + 1, row // 400 + 1, row, price) for row, price in rows], ordered=True)
+
+
 def test_each_task_keeps_only_its_own_top_rows_before_the_shuffle(spark):
     rows = spark.range(1000).withColumn("group", F.when(F.col("id") % 2 == 0, "even"))
     top = top_n_per_group(rows, ["group"], [F.desc("id")], 2)

@@ -11,7 +11,7 @@ from flatmart.operators import profiling
 from flatmart.operators.validation import require_columns
 from flatmart.plans import equivalent_sql, named_queries
 from flatmart.warehouse.star import DIMENSIONS
-from tests.helpers import assert_rows, duckdb_over, rows_of, table
+from tests.helpers import assert_rows, duckdb_over, read_report, rows_of, table
 
 NAN = float("nan")
 DAY = date(2024, 2, 29)
@@ -120,6 +120,14 @@ def test_a_profile_counts_values_after_removing_repeats(stays, tmp_path):
     assert {path.name for path in tmp_path.iterdir()} == set(reports)
 
 
+def test_a_profile_lists_each_columns_frequencies_largest_first(spark, tmp_path):
+    rows = [(f"town {n % 29 % 11}", f"type {n % 7 % 4}", n) for n in range(200)]
+    profile_table(table(spark, rows, "town string, kind string, id int"), str(tmp_path))
+    figures = read_report(tmp_path / "figures")
+    counts = [(row["column_name"], -float(row["value"])) for row in figures if row["section"] == "frequency"]
+    assert len(counts) == 15 and counts == sorted(counts)
+
+
 def test_one_error_names_every_missing_column(stays):
     with pytest.raises(ValueError, match="lacks required columns: Day, price$"):
         require_columns(stays, ["day", "Day", "price"])

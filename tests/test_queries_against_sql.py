@@ -45,11 +45,14 @@ def test_when_nothing_can_be_broadcast(spark, small_dir, no_broadcast, name):
         "bookings_profile_job",
         "csv_export_roundtrip",
         "describe_numeric",
+        "extract_drift_job",
         "iterative_outlier_trim",
         "resale_csv_ingest_job",
         "sales_ranked_by_price",
         "star_build_job",
         "star_integrity_audit",
+        "star_repair_job",
+        "star_restatement_job",
         "star_schema_report",
         "stream_dedup_resales",
         "stream_monthly_revenue",

@@ -22,6 +22,18 @@ def test_sales_are_totalled_per_address_ahead_of_a_shuffle_join(spark, small_dir
     assert "Broadcast" not in plan
 
 
+def test_the_example_sql_totals_per_address_before_it_joins_them(spark, small_dir, no_broadcast):
+    lines = plan_of(warehouse.star_adhoc_sql(spark, small_dir)).splitlines()
+    by_address = re.compile(r"Exchange hashpartitioning\(location_id#\w+, \d+\)")
+    shuffled = next(below for line, below in zip(lines, lines[1:]) if by_address.search(line))
+    assert "HashAggregate(keys=[location_id" in shuffled
+
+
+def test_ranking_shuffles_the_sales_once(spark, small_dir, no_broadcast, monkeypatch):
+    monkeypatch.setattr("flatmart.operators.ranking.checkpoint", lambda rows: rows)
+    assert plan_of(market.sales_ranked_by_price(spark, small_dir)).count("Exchange") == 1
+
+
 def test_filters_reach_the_scan(spark, small_dir):
     plan = plan_of(market.large_flat_count(spark, small_dir))
     assert "GreaterThanOrEqual(floor_area_sqm,200.0)" in plan

@@ -1,21 +1,23 @@
 """Shared scratch space and concurrent actions."""
 
+import re
 from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import urlparse
 
 import pytest
 
+import flatmart
 from flatmart.runtime.concurrency import run_together
-from flatmart.runtime.scratch import ensure_checkpoint_folder, materialize, scratch_scope
-from flatmart.runtime.sizing import (
-    fits_broadcast,
-    megabytes_per_core,
-    shuffle_partitions,
-    small_state,
-    with_known_size,
+from flatmart.runtime.scratch import (
+    checkpoint,
+    ensure_checkpoint_folder,
+    materialize,
+    scratch_scope,
 )
+from flatmart.runtime.sizing import fits_broadcast, with_known_size
 from flatmart.runtime.storage import require_outside
+from tests.helpers import checkpoints_of
 
 
 def folder_of(df) -> Path:
@@ -66,15 +68,19 @@ def test_a_small_aggregate_of_a_large_table_is_found_to_be_small(spark):
     assert fits_broadcast(with_known_size(totals))
 
 
-def test_small_state_leaves_the_session_as_it_was(spark):
-    usual = shuffle_partitions(spark)
-    with small_state(spark):
-        assert shuffle_partitions(spark) < usual
-    assert shuffle_partitions(spark) == usual
+def test_a_scope_frees_its_own_checkpoints_and_no_others(spark):
+    lasting = checkpoint(spark.range(3))
+    before = checkpoints_of(spark)
+    with scratch_scope(spark):
+        run_together(spark, {"rows": lambda: checkpoint(spark.range(3))})
+        assert checkpoints_of(spark) > before
+    assert checkpoints_of(spark) == before
+    assert lasting.count() == 3
 
 
-def test_the_cores_share_a_part_of_the_sessions_four_gigabytes(spark):
-    assert 1024 < megabytes_per_core(spark) * spark.sparkContext.defaultParallelism < 4096
+def test_no_library_code_changes_the_settings_of_a_session():
+    sources = Path(flatmart.__file__).parent.rglob("*.py")
+    assert [path for path in sources if re.search(r"conf\.(un)?set\(", path.read_text())] == []
 
 
 def test_paths_are_compared_however_they_are_spelled(spark, tmp_path):

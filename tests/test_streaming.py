@@ -10,6 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from flatmart import schemas
 from flatmart.jobs.publishing import publish
@@ -17,22 +19,29 @@ from flatmart.modeling.evaluation import complete_pairs, regression_metrics
 from flatmart.modeling.features import PRICE_FEATURES, training_frame
 from flatmart.modeling.regressors import RIDGE, fit_model, predict
 from flatmart.plans.streams import stream_price_scoring, stream_star_load
-from flatmart.sources.tables import load_model_sets, load_table
+from flatmart.sources.tables import load_model_sets, load_table, write_table
 from flatmart.streaming import warehouse
 from flatmart.streaming.arrivals import catch_up, read_arrivals
 from flatmart.streaming.loads import append_load, read_loads
 from flatmart.streaming.market import raise_price_alerts, track_monthly_revenue
 from flatmart.streaming.models import score_arrivals, track_error_metrics
-from flatmart.streaming.sales import append_when_first_seen, stored_in_same_years
+from flatmart.streaming.sales import (
+    append_sales,
+    append_when_first_seen,
+    compact_sales,
+    stored_lookalikes,
+    unseen_sales,
+)
+from flatmart.streaming.versions import read_current
 from flatmart.warehouse.star import DIMENSIONS, read_star
 from tests import matrices
 from tests.helpers import (
     assert_rows,
     duckdb_over,
-    executed_plan,
     rows_of,
     sale,
     sales_table,
+    settings,
     star_of,
     table,
     varied_sales,
@@ -52,8 +61,8 @@ class Feed:
         pq.write_table(rows.toArrow(), path)
         return path
 
-    def run(self, job, schema, *arguments) -> None:
-        arrivals = read_arrivals(self.spark, str(self.inbox), schema, files_per_batch=1)
+    def run(self, job, schema, *arguments, file_format="parquet") -> None:
+        arrivals = read_arrivals(self.spark, str(self.inbox), schema, file_format, 1)
         catch_up(job(arrivals, *arguments, self.output, self.checkpoint))
 
     def forget_last_batch(self) -> None:
@@ -83,6 +92,10 @@ def in_three_parts(spark, rows: DataFrame) -> list[DataFrame]:
     return [table(spark, values[start::3], rows.schema) for start in range(3)]
 
 
+def read_joined_star(spark, root: str) -> DataFrame:
+    return warehouse.read_grown_star(spark, root).denormalize()
+
+
 def assert_ids_identify(joined: DataFrame):
     rows = joined.collect()
     assert len({row.transaction_id for row in rows}) == len(rows)
@@ -105,22 +118,119 @@ def test_a_late_file_counts_even_if_it_is_dated_long_ago(spark, feed):
     assert_rows(read_loads(spark, feed.output, schemas.RAW_SALES), [sale(), sale(town="LATE")])
 
 
-def test_a_batch_is_compared_only_with_its_own_years(spark, feed, no_broadcast):
-    stored = [sale(month=month) for month in ("2020-05", None, "2011-01")]
-    feed.deliver(sales_table(spark, stored))
-    feed.run(append_when_first_seen, schemas.RAW_SALES)
+def test_a_batch_reads_whole_rows_only_where_a_hash_matches(spark, feed, either_join):
+    loads = [[sale(), sale(town="SOUTH")], [sale(town="EAST")], [sale(month=None)]]
+    for rows in loads:
+        append_sales(sales_table(spark, rows), feed.output)
+    batch = sales_table(spark, [sale(), sale(town="WEST"), sale(month="pending")])
+    assert_rows(stored_lookalikes(batch, feed.output).select(batch.columns), loads[0])
 
-    batch = sales_table(spark, [sale(month="2020-01"), sale(month="pending")])
-    compared = stored_in_same_years(batch, feed.output)
-    assert_rows(compared.select(batch.columns), stored[:2])
-    assert "PartitionFilters: [sale_year" in executed_plan(compared)
+
+def test_sales_that_were_stored_without_hashes_are_still_recognised(spark, feed, either_join):
+    sales_table(spark, [sale()]).write.parquet(feed.output)
+    unseen = unseen_sales(sales_table(spark, [sale(), sale(town="EAST")]), feed.output)
+    assert_rows(unseen, [sale(town="EAST")])
+
+
+@pytest.mark.parametrize(
+    ("job", "folder"), [(append_when_first_seen, ""), (warehouse.grow_star, "resale")]
+)
+def test_a_batch_opens_no_sales_of_other_months(spark, feed, job, folder):
+    feed.deliver(sales_table(spark, [sale()]))
+    feed.run(job, schemas.RAW_SALES)
+    sales = Path(feed.output, folder)
+    own_month = set(sales.glob("period=*/*/*.parquet"))
+    others = [[sale(month=f"{year}-{month:02}") for month in range(1, 13)] for year in (2017, 2018)]
+    for rows in (*others, [sale(month="2017-01", town="LATE")]):
+        feed.deliver(sales_table(spark, rows))
+    feed.run(job, schemas.RAW_SALES)
+
+    # The other months' files are corrupted on purpose, so that any read of them would fail.
+    contents = {path: path.read_bytes() for path in set(sales.glob("period=*/*/*.parquet")) - own_month}
+    assert len(contents) == 25
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+    feed.deliver(sales_table(spark, [sale(), sale(town="NEW")]))
+    feed.run(job, schemas.RAW_SALES)
+
+    for path, content in contents.items():
+        path.write_bytes(content)
+    assert spark.read.parquet(str(sales)).count() == 27
+
+
+@pytest.mark.parametrize(
+    ("job", "compact", "read"),
+    [
+        (append_when_first_seen, compact_sales, partial(read_loads, schema=schemas.RAW_SALES)),
+        (warehouse.grow_star, warehouse.compact_star, read_joined_star),
+    ],
+    ids=["sales", "star"],
+)
+def test_compaction_keeps_rows_and_ids_through_a_stop(spark, feed, tmp_path, job, compact, read):
+    loads = [[sale(town=town), sale(town=town, month=None)] for town in ("A", "B")]
+    for rows in loads:
+        feed.deliver(sales_table(spark, rows))
+    feed.run(job, schemas.RAW_SALES)
+    before, compacted = rows_of(read(spark, feed.output)), tmp_path / "compacted"
+
+    compact(spark, feed.output, str(compacted))
+    # As if the copy had stopped before this file was written.
+    next(compacted.rglob("period=*/*/*.parquet")).unlink()
+    compact(spark, feed.output, str(compacted))
+
+    assert len(list(compacted.rglob("period=*/*/*.parquet"))) == 2
+    assert_rows(read(spark, feed.output), before)
+    with pytest.raises(ValueError, match="would replace"):
+        compact(spark, feed.output, feed.output)
+
+    feed.output = str(compacted)
+    feed.deliver(sales_table(spark, [*loads[0], sale(town="C")]))
+    feed.run(job, schemas.RAW_SALES)
+    after = rows_of(read(spark, feed.output))
+    assert set(before) < set(after) and len(after) == len(before) + 1
+
+
+def test_bad_csv_lines_are_quarantined_and_the_good_ones_load_once(spark, feed):
+    # The broken lines are made up for the test.
+    header, good = ",".join(schemas.RAW_SALES.names), ",".join(map(str, sale()))
+    dear = good.replace("100.0", "1.0E7")
+    lines = [header, good, good.replace("50.0", "67 sqm"), "cut,short", dear, good]
+    (feed.inbox / "sales.csv").write_text("\n".join(lines))
+    (feed.inbox / "other.csv").write_text(f"{header.upper()}\n{good.lower()}\n")
+
+    feed.run(append_when_first_seen, schemas.RAW_SALES, file_format="csv")
+    feed.forget_last_batch()
+    feed.run(append_when_first_seen, schemas.RAW_SALES, file_format="csv")
+
+    assert_rows(read_loads(spark, feed.output, schemas.RAW_SALES), [sale(), sale(resale_price=1e7)])
+    refused = [(line_no, "file refused: unexpected header") for line_no in (1, 2)]
+    assert_rows(
+        spark.read.parquet(f"{feed.checkpoint}/quarantine").select("line_no", "reason"),
+        [(3, "unreadable floor_area_sqm"), (4, "2 fields instead of 11"), *refused],
+    )
+
+
+@pytest.mark.parametrize(("town", "multi_line"), [("A, B", False), ("TWO\nLINES", True)])
+def test_an_arriving_csv_file_is_split_unless_records_span_lines(spark, feed, town, multi_line):
+    (feed.inbox / "large.csv").write_text("town,price\n" + f'"{town}",1\n' * 2000)
+    schema, seen = StructType.fromDDL("town string, price double"), []
+
+    def note(batch: DataFrame, _batch_id: int) -> None:
+        seen.append((batch.rdd.getNumPartitions(), rows_of(batch)))
+
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        arrivals = read_arrivals(spark, str(feed.inbox), schema, "csv", multi_line=multi_line)
+        catch_up(arrivals.for_each_batch(note, feed.checkpoint))
+    [(tasks, rows)] = seen
+    assert rows == [(town, 1.0)] * 2000
+    assert tasks == 1 if multi_line else tasks > 5
 
 
 def test_a_growing_star_keeps_its_ids_through_a_crash(spark, feed, monkeypatch):
-    def crash_before_the_sales(rows, path):
+    def crash_before_the_sales(rows, path, period=None):
         if path.endswith("/resale"):
             raise OSError("disk full")
-        append_load(rows, path)
+        append_load(rows, path, period)
 
     first, second = varied_sales(5, seed=1), varied_sales(200, seed=1)
     feed.deliver(sales_table(spark, first))
@@ -167,7 +277,26 @@ def test_late_sales_count_once_in_their_own_month(spark, feed):
     deliveries = [table(spark, rows, schemas.RESALE_FACT) for rows in batches]
     feed.run_with_replay(track_monthly_revenue, deliveries, star)
     expected = [("NORTH", 2020, 1, 3, 16.0), (None, 2022, 6, 1, None)]
-    assert_rows(spark.read.parquet(feed.output), expected)
+    assert_rows(read_current(spark, feed.output), expected)
+
+
+def test_a_failure_during_a_write_leaves_the_previous_totals_readable(spark, feed, monkeypatch):
+    def fail_in_the_output(rows, path, file_format):
+        failing = rows.withColumn("year", F.raise_error("disk full").cast("int"))
+        return write_table(failing if path.startswith(feed.output) else rows, path, file_format)
+
+    star, fact = star_of(spark, [sale()]), table(spark, [(1, 1, 1, 1, 1, 1.0)], schemas.RESALE_FACT)
+    for _ in range(4):
+        feed.deliver(fact)
+    feed.run(track_monthly_revenue, fact.schema, star)
+
+    feed.deliver(fact)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="disk full"):
+        patch.setattr("flatmart.streaming.versions.write_table", fail_in_the_output)
+        feed.run(track_monthly_revenue, fact.schema, star)
+    assert_rows(read_current(spark, feed.output), [("NORTH", 2020, 1, 4, 4.0)])
+    feed.run(track_monthly_revenue, fact.schema, star)
+    assert_rows(read_current(spark, feed.output), [("NORTH", 2020, 1, 5, 5.0)])
 
 
 def test_a_sale_raises_one_alert_however_often_it_comes(spark, feed):
@@ -198,7 +327,7 @@ def test_each_arriving_row_is_scored_once(spark, feed, small_dir, tmp_path):
     model.save(str(tmp_path / "model"))
     feed.run_with_replay(score_arrivals, in_three_parts(spark, test), str(tmp_path / "model"))
     expected = predict(model, test).select("row_id", "prediction").dropna()
-    assert_rows(spark.read.parquet(feed.output), rows_of(expected))
+    assert_rows(spark.read.parquet(feed.output).drop("batch"), rows_of(expected))
 
 
 def test_streamed_rows_need_no_price_to_be_scored(spark, messy_dir):
@@ -214,4 +343,4 @@ def test_running_errors_equal_those_of_all_rows_at_once(spark, feed, small_dir):
     estimates = load_table(spark, small_dir, "price_estimates")
     feed.run_with_replay(track_error_metrics, in_three_parts(spark, estimates))
     expected = regression_metrics(complete_pairs(estimates), ["model"]).drop("skipped_count")
-    assert_rows(spark.read.parquet(feed.output), rows_of(expected))
+    assert_rows(read_current(spark, feed.output), rows_of(expected))

@@ -4,12 +4,18 @@ from dataclasses import replace
 
 import pytest
 
-from flatmart.jobs.warehouse import build_warehouse, merge_into_warehouse
+from flatmart.jobs.warehouse import (
+    build_warehouse,
+    merge_into_warehouse,
+    repair_warehouse,
+    restate_warehouse,
+)
 from flatmart.plans.warehouse import star_incremental_load
 from flatmart.schemas import DIM_TIME, RAW_SALES
 from flatmart.warehouse.audit import audit_star
 from flatmart.warehouse.build import build_dimension, lookup_keys
 from flatmart.warehouse.merge import star_additions
+from flatmart.warehouse.restatement import sales_with_changes
 from flatmart.warehouse.star import TIME, Star, read_star
 from tests.helpers import (
     NULL_SALE,
@@ -128,6 +134,60 @@ def test_merging_the_extract_into_the_stored_star(spark, messy_dir):
     assert min(added) > last_id
 
 
+def test_a_restatement_corrects_withdraws_and_adds_once(spark, tmp_path, either_join):
+    same, corrected = sale(), sale(block=None, resale_price=None)
+    ambiguous, untouched = sale(block="TWICE"), sale(month="2019-01")
+    # Its location id is the one that a new address would get if only members were looked at.
+    orphan = (50, 1, 4, 1, 1, 9.0)
+    stored = star_of(spark, [same, corrected, ambiguous, ambiguous, untouched], [orphan])
+    stored = with_month_listed_twice(spark, stored)
+    repriced = sale(block=None, resale_price=7.0)
+    added = [sale(block="TWICE", resale_price=8.0), sale(town="NEW", month="2030-01")]
+    undated = [sale(month="2019-13"), NULL_SALE]
+    extract = sales_table(spark, [same, repriced, *added, *undated] * 2)
+
+    written = restate_warehouse(stored, extract, str(tmp_path / "first"))
+
+    restated = read_star(spark, str(tmp_path / "first"), "parquet")
+    expected = [
+        ("unchanged", 1, 100.0, *same),
+        ("corrected", 2, None, *repriced),
+        *(("withdrawn", number, 100.0, *ambiguous) for number in (3, 4)),
+        ("unchanged", 5, 100.0, *untouched),
+        *(("added", None, None, *row) for row in added),
+    ]
+    assert_rows(sales_with_changes(restated, written["changes"]), expected)
+    assert_rows(written["quarantine"].drop("reason"), undated)
+    assert {orphan, (2, 1, 2, 1, 1, 7.0)} < set(rows_of(restated.resale))
+    assert sorted(row[0] for row in rows_of(restated.resale)) == [1, 2, 5, 50, 51, 52]
+
+    again = restate_warehouse(restated, extract, str(tmp_path / "second"))
+    assert again["changes"].isEmpty()
+    for name, rows in restated.tables().items():
+        assert_rows(again[name], rows_of(rows))
+    with pytest.raises(ValueError, match="would replace"):
+        restate_warehouse(restated, extract, str(tmp_path / "first"))
+
+
+def test_a_repair_merges_twins_and_keeps_each_matched_sale_once(spark, tmp_path):
+    aside = {(1, 1, 1, 2, 1, 5.0): "multiplied", (2, 1, 99, 1, 1, None): "orphan"}
+    star = with_month_listed_twice(spark, star_of(spark, [sale(), sale(flat_type=None)], aside))
+    star = replace(star, lease=star.lease.union(table(spark, [(7, None, None)], star.lease.schema)))
+
+    written = repair_warehouse(star, str(tmp_path / "first"), "csv")
+
+    mended = read_star(spark, str(tmp_path / "first"), "csv")
+    assert_rows(mended.resale, [(1, 0, 1, 1, 1, 100.0), (2, 0, 1, 2, 1, 100.0)])
+    assert_rows(mended.time, [(0, "2020-01", 2020, 1, 1)])
+    assert_rows(mended.lease, rows_of(star.lease))
+    assert_rows(written["quarantine"], [(*row, reason) for row, reason in aside.items()])
+
+    again = repair_warehouse(mended, str(tmp_path / "second"))
+    assert again["quarantine"].isEmpty()
+    for name, rows in mended.tables().items():
+        assert_rows(again[name].select(rows.columns), rows_of(rows))
+
+
 def test_the_audit_counts_orphans_unused_members_and_conflicts(spark):
     listed_again, lost_twice = (1, 1, 1, 2, 1, 5.0), [(n, 1, 99, 1, 1, None) for n in (8, 9)]
     star = star_of(spark, [sale(), sale(flat_type="4 ROOM")], [listed_again, *lost_twice])
