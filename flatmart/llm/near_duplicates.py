@@ -114,7 +114,8 @@ def _classify(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
     )
 
     near_leaders = connected_components(_links_to_leaders(followers, candidates, settings))
-    members = join_lookup(signed, originals.select("digest", F.col("id").alias("class_id")), ["digest"])
+    representatives = originals.select("digest", F.col("id").alias("class_id"))
+    members = join_lookup(signed, representatives, ["digest"])
     members = relabel(members.select("id", "class_id", "rows"), "class_id", near_leaders)
     undecided = _undecided(followers, near_leaders, candidates, settings)
     if undecided.isEmpty():
@@ -140,11 +141,8 @@ def _links_to_leaders(
         common = overlaps(one, other)
         return pa.array(common / (one.lengths + other.lengths - common))
 
-    pairs = materialize(followers.select("id", "leader").distinct())
-    leaders = rows_with_keys(candidates, F.col("id"), pairs.select("leader").distinct())
-    both = join_lookup(
-        pairs.join(candidates, "id"), leaders.toDF("leader", "other"), ["leader"], keys_from=pairs
-    )
+    pairs = followers.select("id", "leader").distinct().join(candidates, "id")
+    both = join_lookup(pairs, candidates.toDF("leader", "other"), ["leader"], keys_from=followers)
     score = map_slices(F.struct("text", "other"), similarity, "double")
     return both.where(score >= settings.threshold).select("id", "leader")
 
@@ -153,21 +151,23 @@ def _undecided(
     followers: DataFrame, classes: DataFrame, candidates: DataFrame, settings: MinHashSettings
 ) -> DataFrame:
     """`bucket`, `id` and class as `party` of the followers that may yet link two classes."""
-
-    def in_mixed_buckets(members: DataFrame) -> DataFrame:
-        spans = members.groupBy("bucket").agg((F.min("party") != F.max("party")).alias("mixed"))
-        mixed = materialize(spans.where("mixed").select("bucket"))
-        return materialize(join_lookup(members, mixed, ["bucket"]))
-
     unlabelled = followers.select("bucket", "id", F.col("id").alias("party"))
-    members = in_mixed_buckets(materialize(relabel(unlabelled, "party", classes)))
+    members = _in_mixed_buckets(materialize(relabel(unlabelled, "party", classes)))
     if members.isEmpty():
         return members
     texts = candidates.join(members.select("id", "party").distinct(), "id")
-    return in_mixed_buckets(materialize(members.join(_mostly_shared(texts, settings), "id")))
+    contested = _mostly_shared(texts, shard_count(candidates, SHARD_BYTES), settings)
+    return _in_mixed_buckets(rows_with_keys(members.drop("first"), F.col("id"), contested))
+
+
+def _in_mixed_buckets(members: DataFrame) -> DataFrame:
+    """The members of the buckets that hold several parties, each with its bucket's `first` id."""
+    is_mixed = (F.min("party") != F.max("party")).alias("mixed")
+    mixed = members.groupBy("bucket").agg(F.min("id").alias("first"), is_mixed).where("mixed")
+    return materialize(join_lookup(members, materialize(mixed.drop("mixed")), ["bucket"]))
 
 
-def _mostly_shared(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
+def _mostly_shared(texts: DataFrame, shards: int, settings: MinHashSettings) -> DataFrame:
     """The ids whose share of shingles that another `party` has too is at least the threshold."""
 
     def elements_of(shard: pa.Table) -> Ragged:
@@ -186,9 +186,8 @@ def _mostly_shared(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
         shared = elements.places(totals_of(elements.values, parcels) == _SEVERAL_CLASSES)
         return shard.select(["id"]).filter(shared.lengths / elements.lengths >= settings.threshold)
 
-    count = shard_count(texts, SHARD_BYTES)
-    sharded = texts.withColumn("shard", shard_by(count, "id"))
-    answers = corpus_totals(sharded, count, holders, sole_holder)
+    sharded = texts.withColumn("shard", shard_by(shards, "id"))
+    answers = corpus_totals(sharded, shards, holders, sole_holder)
     return sharded.groupBy("shard").cogroup(answers.groupBy("shard")).applyInArrow(sift, "id long")
 
 
@@ -207,12 +206,12 @@ def _links_between_classes(
             roots = parties[lowest_reachable(len(parties), node[left], node[right])]
             yield pa.record_batch({"party": parties, "root": roots})
 
-    firsts = materialize(members.groupBy("bucket").agg(F.min("id").alias("first")))
-    families = connected_components(join_lookup(members, firsts, ["bucket"]).select("id", "first"))
+    families = connected_components(members.select("id", "first"))
     load = (F.octet_length("text") + _DOCUMENT_LOAD).alias("load")
     documents = members.select("id", "party").distinct().join(candidates.select("id", load), "id")
     seated = materialize(relabel(documents.withColumn("bucket", F.col("id")), "bucket", families))
-    return compare_in_tiles(seated, candidates, settings.block_bytes, compare, "party long, root long")
+    returns = "party bigint, root bigint"
+    return compare_in_tiles(seated, candidates, settings.block_bytes, compare, returns)
 
 
 def _digest(text: Column) -> Column:

@@ -12,6 +12,10 @@ from flatmart.runtime.scratch import materialize
 
 _LINKS_AT_ONCE = 1_000_000
 
+# For so many steps nodes prefer small ids, which settles groups of copies under their final names.
+# That would crawl along a long chain, so later steps draw a preference at random.
+_ORDERLY_STEPS = 3
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """`id` and `component`, the smallest id that it can reach, for every id linked to another.
@@ -19,17 +23,21 @@ def connected_components(links: DataFrame) -> DataFrame:
     `links` has two bigint columns. Each step merges every node with some near it and stores the
     smaller graph. Nodes choose by aggregation, so a node with many links fills no task.
     """
-    links = _thinned(links.toDF("a", "b"))
+    links = materialize(links.toDF("a", "b")).where("a != b")
     steps: list[DataFrame] = []
     while not links.isEmpty():
-        steps.append(_merge_neighbours(links, seed=len(steps)))
-        links = _thinned(relabel(relabel(links, "a", steps[-1]), "b", steps[-1], keys_from=links))
+        stars = materialize(links.mapInArrow(_local_stars, "a bigint, b bigint"))
+        steps.append(_merge_neighbours(stars, step=len(steps)))
+        renamed = relabel(relabel(stars, "a", steps[-1]), "b", steps[-1], keys_from=stars)
+        links = materialize(renamed.where("a != b"))
     if not steps:
         return links.toDF("id", "component")
 
-    labels = steps.pop()
-    while steps:
-        labels = materialize(relabel(steps.pop(), "component", labels))
+    labels = steps[-1]
+    for earlier in reversed(steps[:-1]):
+        labels = materialize(relabel(earlier, "component", labels))
+    if len(steps) <= _ORDERLY_STEPS:
+        return labels
     smallest = materialize(labels.groupBy("component").agg(F.min("id").alias("smallest")))
     return materialize(relabel(labels, "component", smallest))
 
@@ -54,11 +62,11 @@ def lowest_reachable(count: int, left: np.ndarray, right: np.ndarray) -> np.ndar
     return root
 
 
-def _merge_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    """Rename each node to its favourite neighbour or to that one's, by one random preference."""
+def _merge_neighbours(links: DataFrame, step: int) -> DataFrame:
+    """Rename each node to its favourite neighbour or to that one's, whichever all prefer."""
 
     def preference(name: str) -> Column:
-        return F.xxhash64(F.lit(seed), name)
+        return F.col(name) if step < _ORDERLY_STEPS else F.xxhash64(F.lit(step), name)
 
     both_ways = links.union(links.select("b", "a"))
     favourites = materialize(both_ways.groupBy("a").agg(F.min_by("b", preference("b")).alias("b")))
@@ -67,11 +75,6 @@ def _merge_neighbours(links: DataFrame, seed: int) -> DataFrame:
     return materialize(two_steps.select(F.col("a").alias("id"), better.alias("component")))
 
 
-def _thinned(links: DataFrame) -> DataFrame:
-    distinct = links.where("a != b").select(F.greatest("a", "b"), F.least("a", "b")).distinct()
-    return materialize(distinct.toDF("a", "b").mapInArrow(_local_stars, "a bigint, b bigint"))
-
-
 def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace a task's links by one from each node to the smallest that they connect it to."""
 
