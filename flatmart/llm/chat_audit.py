@@ -13,30 +13,33 @@ def conversation_digests(
     """One row per conversation in a result of `format_conversations`, read from that alone.
 
     `turns_sha256` digests role, line break, text and line break of each of the `n_turns`, and
-    `loss_sha256` the `loss_chars` under the loss mask. `formatted_chars` is the length of all parts.
+    `loss_sha256` the `loss_chars` under the loss mask. `formatted_chars` is the parts' length.
     The parts are parsed separately, but SHA-256 needs a conversation's text in one piece.
     """
-    turns = parse_turns(F.col("formatted"), template)
-    lines = F.transform(turns, lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
+
+    def as_lines(turn: Column) -> Column:
+        return F.concat_ws("\n", turn["role"], turn["text"], F.lit(""))
+
+    def digest(texts: Column) -> Column:
+        return F.sha2(F.array_join(texts, ""), 256)
+
+    formatted = F.col("formatted")
     read = F.struct(
         "part",
-        lines.alias("lines"),
-        trained_text(F.col("formatted"), F.col("loss_spans"), template).alias("trained"),
+        F.transform(parse_turns(formatted, template), as_lines).alias("lines"),
+        trained_text(formatted, F.col("loss_spans"), template).alias("trained"),
     )
     whole = (
-        parts.select(column(id_col).alias("id"), read.alias("read"), F.length("formatted").alias("n"))
+        parts.select(column(id_col), read, F.length(formatted))
+        .toDF("id", "read", "chars")
         .groupBy("id")
-        .agg(F.sort_array(F.collect_list("read")).alias("parts"), F.sum("n").alias("n"))
+        .agg(F.sort_array(F.collect_list("read")).alias("parts"), F.sum("chars").alias("chars"))
     )
-
-    def digest(texts: Column) -> Column:
-        return F.sha2(F.array_join(texts, ""), 256)
-
     return whole.select(
         F.col("id").alias(id_col),
         F.size(F.flatten("parts.lines")).cast("bigint").alias("n_turns"),
         digest(F.flatten("parts.lines")).alias("turns_sha256"),
         F.length(F.array_join("parts.trained", "")).cast("bigint").alias("loss_chars"),
         digest(F.col("parts.trained")).alias("loss_sha256"),
-        F.col("n").alias("formatted_chars"),
+        F.col("chars").alias("formatted_chars"),
     )

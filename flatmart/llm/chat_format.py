@@ -105,7 +105,7 @@ def parse_turns(formatted: Column, template: ChatTemplate = ChatTemplate()) -> C
     """The `role` and `text` of every turn in a formatted text, as they were before formatting."""
 
     def turns_of(fields: Column) -> Column:
-        role = template.unescape(F.substring(fields[0], len(template.begin) + 1, F.length(fields[0])))
+        role = template.unescape(F.replace(fields[0], F.lit(template.begin)))
         return F.transform(
             F.slice(fields, 2, F.size(fields)),
             lambda text: F.struct(role.alias("role"), template.unescape(text).alias("text")),
@@ -132,7 +132,8 @@ def _add_turn(messages: Column, turn: Column) -> Column:
     last = F.try_element_at(messages, F.lit(-1))
 
     def ending_in(earlier: Column, texts: Column) -> Column:
-        return F.concat(earlier, F.array(F.struct(turn["role"].alias("role"), texts.alias("texts"))))
+        message = F.struct(turn["role"].alias("role"), texts.alias("texts"))
+        return F.concat(earlier, F.array(message))
 
     text = F.array(turn["text"])
     merged = ending_in(F.slice(messages, 1, F.size(messages) - 1), F.concat(last["texts"], text))
@@ -157,7 +158,8 @@ def _loss_spans(messages: Column, template: ChatTemplate) -> Column:
         def past_text(so_far: Column, text: Column) -> Column:
             start = so_far["position"] + len(template.text)
             end = start + F.length(text)
-            noted = F.concat(so_far["spans"], F.array(F.struct(start.alias("start"), end.alias("end"))))
+            span = F.struct(start.alias("start"), end.alias("end"))
+            noted = F.concat(so_far["spans"], F.array(span))
             trained = message["role"].isin(*template.trained_roles)
             return state(end, F.when(trained, noted).otherwise(so_far["spans"]))
 

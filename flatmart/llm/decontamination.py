@@ -92,7 +92,8 @@ def _matches(
         return pa.array(overlaps(document, item) / item.lengths)
 
     texts = keyed(docs, id_col, text_col).toDF("row", "id", "text")
-    items = materialize(keyed(items, "item_id", "text").toDF("item", "item_id", "wanted").distinct())
+    items = keyed(items, "item_id", "text").toDF("item", "item_id", "wanted")
+    items = materialize(items.distinct())
     candidates = materialize(_candidates(texts, items, settings))
     suspects = rows_with_keys(texts, F.col("row"), candidates.select("row").distinct()).distinct()
     return (
@@ -155,8 +156,8 @@ def _sketch_items(texts: pa.Array, settings: ContainmentSettings) -> pa.StructAr
 
 
 def _agreements_needed(similarity: float, settings: ContainmentSettings) -> int:
-    count = settings.hashes
-    chances = (comb(count, k) * similarity**k * (1 - similarity) ** (count - k) for k in range(count))
+    n = settings.hashes
+    chances = (comb(n, k) * similarity**k * (1 - similarity) ** (n - k) for k in range(n))
     return max(1, sum(at_most <= settings.miss_chance for at_most in accumulate(chances)))
 
 
@@ -175,7 +176,8 @@ def _window_keys(
     blocks = texts.values[np.minimum(places, texts.offsets[text + 1] - 1)]
 
     levels = []
-    for bound in (shortest << step for step in range((max(bounds, default=0) // shortest).bit_length())):
+    for doublings in range((max(bounds, default=0) // shortest).bit_length()):
+        bound = shortest << doublings
         following = np.arange(len(text)) + (np.diff(text, append=-1) == 0)
         even = np.flatnonzero(start % (2 * bound) == 0)
         levels.append((bound, text, following, even))

@@ -132,7 +132,8 @@ def _compare(rows: pa.Table, tiles: list[slice], threshold: float) -> Iterator[p
     units, ids = _unit_vectors(rows["vector"]), rows["id"].to_numpy()
     for tile in tiles:
         count = tile.stop - tile.start
-        matrix = units.values[units.offsets[tile.start] : units.offsets[tile.stop]].reshape(count, -1)
+        first, end = units.offsets[tile.start], units.offsets[tile.stop]
+        matrix = units.values[first:end].reshape(count, -1)
         near = matrix @ matrix.T >= threshold
         if np.count_nonzero(near) == np.count_nonzero(near.diagonal()):
             continue

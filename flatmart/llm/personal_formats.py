@@ -98,7 +98,8 @@ def _phone(text: str, shift: Shift) -> str | None:
     if text.startswith("+") and number[0] != "1":
         if not 8 <= len(number) <= 15:
             return None
-        return _with_digits(text, number[:3] + _shift_digits(f"phone {number[:3]}", number[3:], shift))
+        prefix, rest = number[:3], number[3:]
+        return _with_digits(text, prefix + _shift_digits(f"phone {prefix}", rest, shift))
     national = number[-10:]
     leading = digits[:2] if national[0] in digits[:2] else digits[2:]
     # No area code begins with 0 or 1, but a plus sign or brackets leave no doubt what was meant.
@@ -187,7 +188,9 @@ _DATE = _standing_alone(
 
 # Where several kinds match at one place, the first valid one in this order is taken.
 KINDS = {
-    "email": Kind(r"(?<![\w.%+-])[\w.%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
+    "email": Kind(
+        r"(?<![\w.%+-])[\w.%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email
+    ),
     "iban": Kind(
         _standing_alone(
             r"[A-Z]{2}\d\d[A-Z0-9]{11,30}", r"[A-Z]{2}\d\d(?: [A-Z0-9]{4}){2,7}(?: \d{1,3})?"

@@ -68,7 +68,7 @@ class RuleEnsemble:
 
 @dataclass(frozen=True)
 class RuleFitSettings:
-    """`max_rows` bounds the labelled sample; `penalty` is the lasso's, and more keeps fewer rules."""
+    """`max_rows` bounds the labelled sample, and a higher lasso `penalty` keeps fewer rules."""
 
     max_rows: int = 20_000
     trees: int = 16
@@ -163,7 +163,8 @@ def _sample(
         .agg(F.max("text").alias("text"))
         .select("id", text_statistics(F.col("text")).alias("statistics"))
     )
-    return materialize(measured.join(chosen, "id").orderBy("id").limit(settings.max_rows)).coalesce(1)
+    in_order = measured.join(chosen, "id").orderBy("id").limit(settings.max_rows)
+    return materialize(in_order).coalesce(1)
 
 
 def _paths(node, rule: Rule = ()) -> Iterator[Rule]:

@@ -101,4 +101,5 @@ def _measure(texts: pa.Array) -> pa.StructArray:
         "repeated_pair_share": repeated(shingles(words, 2)),
         "repeated_phrase_share": repeated(shingles(words, _PHRASE_WORDS)),
     }
-    return pa.StructArray.from_arrays([found[name].astype(float) for name in STATISTICS], STATISTICS)
+    columns = [found[name].astype(float) for name in STATISTICS]
+    return pa.StructArray.from_arrays(columns, STATISTICS)

@@ -30,7 +30,8 @@ def shape(text: str) -> str:
 
 
 def rewritten(spark, texts: list[str], operator=pseudonymize, key=KEY, **options) -> list[str]:
-    return [row.text for row in operator(documents(spark, enumerate(texts)), key, **options).collect()]
+    result = operator(documents(spark, enumerate(texts)), key, **options)
+    return [row.text for row in result.collect()]
 
 
 @pytest.fixture(scope="module")

@@ -18,13 +18,14 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose, stored
 
 # The junk is made up for the test.
 GOOD = [prose(seed, 30 + seed) for seed in range(60)]
-JUNK = [text.upper().replace(" ", "!! ") for text in GOOD[:20]] + ["buy " * n for n in range(30, 50)]
+JUNK = [text.upper().replace(" ", "!! ") for text in GOOD[:20]]
+JUNK += ["buy " * count for count in range(30, 50)]
 ROWS = list(enumerate(GOOD + JUNK))
 LABELS = [(number, int(text in GOOD)) for number, text in ROWS]
 
 
 def fit(spark, rows, labels, **settings) -> RuleEnsemble:
-    marked = spark.createDataFrame(labels, "doc_id bigint, quality int").withColumn("text", F.lit(1))
+    marked = spark.createDataFrame(labels, "doc_id long, quality int").withColumn("text", F.lit(1))
     return fit_rule_ensemble(documents(spark, rows), marked, RuleFitSettings(**settings))
 
 
@@ -35,7 +36,8 @@ def model(spark) -> RuleEnsemble:
 
 def test_statistics_of_a_small_text_and_of_none(spark):
     docs = documents(spark, [(1, "Go on, go on\ngo ÉTÉS 42 ##"), (2, None), (3, "")])
-    text, *empty = (row[0].asDict() for row in docs.select(text_statistics(F.col("text"))).collect())
+    measured = docs.select(text_statistics(F.col("text")))
+    text, *empty = (row[0].asDict() for row in measured.collect())
     assert empty == [dict.fromkeys(STATISTICS, 0)] * 2
     assert text == {
         "words": 8,
@@ -75,7 +77,7 @@ def test_held_out_labels_are_predicted_and_never_learned_from(spark, messy_dir,
 
 
 def test_the_compiled_rules_score_odd_rows_as_the_model_reads(spark, model):
-    rows = [*enumerate(ODD_TEXTS + JUNK[::10]), (50, prose(1, 150_000)), (None, "a b"), (None, "a b")]
+    rows = [*enumerate(ODD_TEXTS + JUNK[::10]), (50, prose(1, 150_000)), *[(None, "a b")] * 2]
     docs = documents(spark, rows).withColumn("measured", text_statistics(F.col("text")))
     scored = score_quality(docs, model, output_col="label")
     assert scored.columns == docs.columns and scored.count() == len(rows)

@@ -29,14 +29,16 @@ def brute_force(rows: list[tuple], width: int = 50) -> list[tuple]:
         for start, window in enumerate(windows_of(data, width)):
             if first_seen.setdefault(window, number) < number:
                 removed[start : start + width] = True
-        runs = (list(run) for cut, run in groupby(range(len(data)), removed.tolist().__getitem__) if cut)
+        stretches = groupby(range(len(data)), removed.tolist().__getitem__)
+        runs = (list(run) for is_removed, run in stretches if is_removed)
         kept = np.frombuffer(data, np.uint8)[~removed].tobytes()
         results.append((number, len(data), [(run[0], run[-1] + 1) for run in runs], kept))
     return sorted(results)
 
 
 def cleaned(result) -> list[tuple]:
-    return sorted((r.doc_id, r.n_bytes, list(map(tuple, r.removed)), bytes(r.kept)) for r in result.collect())
+    rows = result.collect()
+    return sorted((r.doc_id, r.n_bytes, list(map(tuple, r.removed)), bytes(r.kept)) for r in rows)
 
 
 @settings(deadline=None, database=None)
@@ -69,9 +71,10 @@ def test_every_window_lies_in_one_stretch_and_equal_ones_share_a_key():
 
 
 def test_digests_of_the_stored_documents_match_brute_force(spark, messy_dir):
+    rows = stored(messy_dir, "documents", "doc_id", "text")
     expected = [
         (number, size, size - len(kept), len(spans), sha256(kept).hexdigest())
-        for number, size, spans, kept in brute_force(stored(messy_dir, "documents", "doc_id", "text"))
+        for number, size, spans, kept in brute_force(rows)
     ]
     assert sorted(map(tuple, queries.repeated_passages(spark, messy_dir).collect())) == expected
 

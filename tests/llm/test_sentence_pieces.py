@@ -51,9 +51,10 @@ def best_score(text: str, scores: dict[str, float]) -> float:
 def test_the_trie_finds_every_key_and_nothing_else(keys):
     values, data = {key: number for number, key in enumerate(keys)}, b"".join(keys)
     borders = np.arange(len(data) + 1) == len(data)
-    found = DoubleArrayTrie(values).matches(np.frombuffer(data, np.uint8), np.arange(len(data)), borders)
+    trie = DoubleArrayTrie(values)
+    found = trie.matches(np.frombuffer(data, np.uint8), np.arange(len(data)), borders)
     spans = ((start, start + size) for start in range(len(data)) for size in (1, 2, 3))
-    inside = ((start, end) for start, end in spans if end <= len(data) and data[start:end] in values)
+    inside = ((at, end) for at, end in spans if end <= len(data) and data[at:end] in values)
     assert sorted(zip(*found)) == [(start, end, values[data[start:end]]) for start, end in inside]
 
 
@@ -71,7 +72,8 @@ def test_pieces_equal_those_of_the_library_for_a_unigram_model(tmp_path, model_b
     # Blanks are left out: their score of -1e9 drowns all others in the library's 32-bit sums.
     path = tmp_path / "unigram.model"
     path.write_bytes(model_bytes + AS_UNIGRAM + WITHOUT_ADDED_BLANK)
-    words = sorted({word for (text,) in stored(small_dir, "documents", "text") for word in text.split()})
+    texts = stored(small_dir, "documents", "text")
+    words = sorted({word for (text,) in texts for word in text.split()})
     expected = SentencePieceProcessor(model_file=str(path)).encode(words)
     assert UnigramModel(str(path)).encode(pa.array(words)).to_pylist() == expected
 
@@ -85,7 +87,8 @@ def test_a_model_that_would_lose_text_is_refused(tmp_path, model_bytes):
 
 def test_the_library_decodes_the_stored_documents(spark, messy_dir, library):
     rows = queries.sentence_piece_ids(spark, messy_dir).collect()
-    texts = {number: text or "" for number, text in stored(messy_dir, "documents", "doc_id", "text")}
+    given = stored(messy_dir, "documents", "doc_id", "text")
+    texts = {number: text or "" for number, text in given}
     assert {row.doc_id: library.decode(row.piece_ids) for row in rows} == texts
     assert all(row.lossless and row.n_pieces == len(row.piece_ids) for row in rows)
 

@@ -35,7 +35,8 @@ def shared_bpe(tokenizer_dir):
 def unpacked(table: pa.Table) -> Counter:
     """Every segment as its document, offset and ids, after checking positions and padding."""
     segments = Counter()
-    rows = zip(table.to_pylist(), as_matrix(table).tolist(), as_matrix(table, "position_ids").tolist())
+    matrices = (as_matrix(table, name).tolist() for name in ("input_ids", "position_ids"))
+    rows = zip(table.to_pylist(), *matrices)
     for row, ids, positions in rows:
         used = row["n_tokens"]
         assert row["cu_seqlens"][0] == 0 and row["cu_seqlens"][-1] == used
@@ -59,7 +60,8 @@ def expected_segments(rows, library_ids, length: int) -> Counter:
 @settings(deadline=None, database=None, max_examples=500)
 @given(st.lists(st.lists(st.sampled_from(PARTS) | st.text(max_size=1)).map("".join), min_size=1))
 def test_ids_equal_those_of_the_tokenizers_library(shared_bpe, library_ids, texts):
-    assert [row.tolist() for row in shared_bpe.encode(pa.array(texts))] == [*map(library_ids, texts)]
+    encoded = shared_bpe.encode(pa.array(texts))
+    assert [row.tolist() for row in encoded] == [*map(library_ids, texts)]
 
 
 def test_a_tokenizer_that_splits_otherwise_is_refused(tokenizer_dir):
@@ -76,7 +78,9 @@ def test_counts_of_the_stored_documents_equal_the_library(spark, messy_dir, libr
 
 
 @pytest.mark.parametrize("broadcast", [0, 50, 1_000_000])
-def test_counts_of_odd_rows_whatever_is_broadcast(spark, no_broadcast, byte_bpe, library_ids, broadcast):
+def test_counts_of_odd_rows_whatever_is_broadcast(
+    spark, no_broadcast, byte_bpe, library_ids, broadcast
+):
     rows = [*enumerate(ODD_TEXTS + LONG_TEXTS), (50, "twice"), (50, "twice"), (None, "no id")]
     expected = defaultdict(lambda: [0, 0])
     for number, text in rows:
@@ -107,9 +111,11 @@ def test_the_stored_documents_are_packed_whole_and_tightly(spark, messy_dir, lib
     assert sum(table["n_tokens"].to_pylist()) > 0.99 * 2048 * len(table)
 
 
-def test_odd_rows_are_packed_losslessly_and_alike_in_any_layout(spark, tmp_path, byte_bpe, library_ids):
+def test_odd_rows_are_packed_losslessly_and_alike_in_any_layout(
+    spark, tmp_path, byte_bpe, library_ids
+):
     exact_fits = [" a" * 63, " a" * 64, " a" * 127]
-    rows = [*enumerate(ODD_TEXTS + LONG_TEXTS + exact_fits), (50, "twice"), (50, "twice"), (None, "?")]
+    rows = [*enumerate(ODD_TEXTS + LONG_TEXTS + exact_fits), *[(50, "twice")] * 2, (None, "?")]
     order = [("shard", "ascending"), ("sequence", "ascending")]
 
     def packed(docs):
