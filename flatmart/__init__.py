@@ -1,3 +1,3 @@
 """Analytics for flat resales on Spark: from delivered files to market answers and price models."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -26,7 +26,7 @@ def value_by_comparables(
     Comparables are the sales of the same town and flat type, with a finite positive price and area,
     in the `months` before the sale's own. If `min_street_sales` of them are in its street, only
     those count. The estimate is the sale's area times their median price per square metre, so later
-    prices never affect it. A sale without town, type or valid month neither has nor is a comparable.
+    prices never affect it. A sale without town, type or valid month has none and is none.
     """
     price, area = _if_usable(F.col("resale_price")), _if_usable(F.col("floor_area_sqm"))
     calendar = calendar_parts(F.col("month"))
@@ -44,7 +44,10 @@ def value_by_comparables(
             .select(*_AREAS[basis], "_month", found.alias(f"_{basis}"))
         )
 
-    wanted = {"street": partial(norms, "street", min_street_sales), "town": partial(norms, "town", 1)}
+    wanted = {
+        "street": partial(norms, "street", min_street_sales),
+        "town": partial(norms, "town", 1),
+    }
     valued = dated
     for basis, table in run_together(sales.sparkSession, wanted).items():
         valued = join_lookup(valued, table, [*_AREAS[basis], "_month"], "left", keys_from=dated)

@@ -36,7 +36,8 @@ def compare_mixes(
     }
 
     of_column = Window.partitionBy("column_name")
-    shares = [F.try_divide(f"{side}_count", F.sum(f"{side}_count").over(of_column)) for side in sides]
+    counts = [F.col(f"{side}_count") for side in sides]
+    shares = [F.try_divide(count, F.sum(count).over(of_column)) for count in counts]
     position = F.row_number().over(of_column.orderBy(F.desc("extract_count"), "value"))
     return (
         stack_tables(sides, "side")

@@ -3,7 +3,8 @@ WITH sales AS (
            CASE WHEN regexp_full_match(month, '[0-9]{4}-(0[1-9]|1[0-2])')
                      AND town IS NOT NULL AND flat_type IS NOT NULL
                 THEN 12 * left(month, 4)::INT + right(month, 2)::INT END AS month_no,
-           CASE WHEN isfinite(floor_area_sqm) AND floor_area_sqm > 0 THEN floor_area_sqm END AS area,
+           CASE WHEN isfinite(floor_area_sqm) AND floor_area_sqm > 0
+                THEN floor_area_sqm END AS area,
            CASE WHEN isfinite(resale_price) AND resale_price > 0 AND month_no IS NOT NULL
                 THEN resale_price / area END AS unit_price
     FROM (SELECT DISTINCT * FROM raw_resales)

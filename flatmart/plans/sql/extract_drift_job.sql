@@ -8,7 +8,8 @@ WITH sales AS (
     JOIN dim_time USING (time_id)
     JOIN dim_lease USING (lease_id)
 ), numbers AS (
-    SELECT in_extract, column_name, CASE WHEN amount::VARCHAR NOT LIKE '%nan' THEN amount END AS amount
+    SELECT in_extract, column_name,
+           CASE WHEN amount::VARCHAR NOT LIKE '%nan' THEN amount END AS amount
     FROM (
         SELECT in_extract, unnest(['floor_area_sqm', 'resale_price']) AS column_name,
                unnest([floor_area_sqm, resale_price]) AS amount
@@ -26,7 +27,8 @@ WITH sales AS (
     SELECT in_extract,
            unnest(['town', 'flat_type', 'flat_model', 'storey_range', 'lease_commence_date'])
                AS column_name,
-           unnest([town, flat_type, flat_model, storey_range, lease_commence_date::VARCHAR]) AS value
+           unnest([town, flat_type, flat_model, storey_range, lease_commence_date::VARCHAR])
+               AS value
     FROM sales
     UNION ALL
     SELECT in_extract, column_name,

@@ -19,7 +19,7 @@ _ANY_AGE = "36500d"
 
 @dataclass(frozen=True)
 class Arrivals:
-    """A stream of the rows of `schema`, or with `unparsed` of the CSV lines that should hold them."""
+    """A stream of rows of `schema`, or if `unparsed` of the CSV lines that should hold them."""
 
     stream: DataFrame
     schema: StructType

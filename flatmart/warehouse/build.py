@@ -50,7 +50,9 @@ def build_star(sales: DataFrame) -> Star:
 
     def dimensions() -> tuple[dict[str, DataFrame], dict[str, DataFrame]]:
         found = occurring_members(sales)
-        builds = {each.name: partial(build_dimension, found[each.name], each) for each in DIMENSIONS}
+        builds = {
+            each.name: partial(build_dimension, found[each.name], each) for each in DIMENSIONS
+        }
         return run_together(spark, builds), found
 
     built = run_together(spark, {"sales": partial(number_sales, sales), "members": dimensions})
@@ -74,7 +76,9 @@ def attach_keys(
         on = dimension.natural_key
         ids = members[dimension.name].select(dimension.key, *on)
         keys, counts = (occurring[dimension.name], "sale_count") if occurring else (sales, None)
-        keyed = join_lookup(keyed, ids, on, "left", null_safe=True, keys_from=keys, counted_in=counts)
+        keyed = join_lookup(
+            keyed, ids, on, "left", null_safe=True, keys_from=keys, counted_in=counts
+        )
     return keyed
 
 

@@ -62,8 +62,8 @@ def additions_to(
     `read_facts` gives at least the stored fact rows with the listed time ids, or for None all.
     """
     extract = key_extract(dimensions, free_ids, sales)
-    surveys = {"months": partial(_months, extract), "twins": partial(_with_twins, extract.known)}
-    (time_ids, sale_count), twinned = run_together(sales.sparkSession, surveys).values()
+    lookups = {"months": partial(_months, extract), "twins": partial(_with_twins, extract.known)}
+    (time_ids, sale_count), twinned = run_together(sales.sparkSession, lookups).values()
 
     stored = read_facts(time_ids)
     if time_ids is not None:

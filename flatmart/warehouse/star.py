@@ -29,7 +29,7 @@ LEASE = Dimension("lease", "lease_id", ("lease_commence_date", "remaining_lease"
 # Joining in this order lets that shuffle move the rows while they are narrowest.
 DIMENSIONS = (LOCATION, FLAT, TIME, LEASE)
 
-# The fact table's references to them, in its own order.
+# Their ids, in the order of the fact table's columns.
 DIMENSION_KEYS = (TIME.key, LOCATION.key, FLAT.key, LEASE.key)
 
 SCHEMAS = {

@@ -106,7 +106,8 @@ def test_any_two_columns_can_be_evaluated(flatmart, root):
     (root / "guesses.csv").write_text("paid,guess,prediction\n100,96,0\n")
     columns = "--label paid --prediction guess --model-name agent --no-multi-line"
     flatmart(f"evaluate --input @guesses.csv --metrics-path @guess-log {columns} --show 0")
-    logged = {(row["model"], row["metric"]): row["value"] for row in read_report(root / "guess-log")}
+    log = read_report(root / "guess-log")
+    logged = {(row["model"], row["metric"]): row["value"] for row in log}
     assert logged["agent", "rmse"] == "4.0"
 
 
@@ -121,7 +122,8 @@ def test_a_stored_star_is_grown_compacted_mended_restated_and_compared(flatmart,
     assert read_report(root / "restated/changes") == []
     assert {row["column_shift"] for row in read_report(root / "drift/comparison")} == {"0.0"}
     for side, rows in {"extract": len(SALES) + 5, "stored": len(SALES)}.items():
-        figures = {row["item"]: row["value"] for row in read_report(root / "drift" / side / "figures")}
+        profile = read_report(root / "drift" / side / "figures")
+        figures = {row["item"]: row["value"] for row in profile}
         assert float(figures["rows"]) == rows
 
 

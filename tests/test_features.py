@@ -75,7 +75,8 @@ def test_a_row_keeps_its_side_whatever_rows_come_with_it(spark):
 
 def test_the_rows_of_a_transaction_share_a_side(spark, messy_dir):
     rows = rows_of(queries.train_test_split(spark, messy_dir))
-    stored = duckdb_over(messy_dir).sql("SELECT transaction_id, flat_id, resale_price FROM resale_fact")
+    fact = duckdb_over(messy_dir).table("resale_fact")
+    stored = fact.select("transaction_id", "flat_id", "resale_price")
     assert_rows([row[:3] for row in rows], stored.fetchall())
 
     sides = sorted({(row[0], row[3]) for row in rows})

@@ -67,7 +67,8 @@ def test_numbers_that_are_not_finite_are_ranked_as_spark_sorts_them(spark):
     prices = [float("nan"), float("inf"), 0.0, float("-inf"), None]
     rows = [(row, prices[row // 400]) for row in range(2000)]
     ranked = rank_all_rows(table(spark, rows, "id int, price double"), "price", ["id"], "rank")
-    assert_rows(ranked, [(row + 1, row // 400 + 1, row, price) for row, price in rows], ordered=True)
+    expected = [(row + 1, row // 400 + 1, row, price) for row, price in rows]
+    assert_rows(ranked, expected, ordered=True)
 
 
 def test_each_task_keeps_only_its_own_top_rows_before_the_shuffle(spark):

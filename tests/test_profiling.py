@@ -124,7 +124,8 @@ def test_a_profile_lists_each_columns_frequencies_largest_first(spark, tmp_path)
     rows = [(f"town {n % 29 % 11}", f"type {n % 7 % 4}", n) for n in range(200)]
     profile_table(table(spark, rows, "town string, kind string, id int"), str(tmp_path))
     figures = read_report(tmp_path / "figures")
-    counts = [(row["column_name"], -float(row["value"])) for row in figures if row["section"] == "frequency"]
+    frequencies = (row for row in figures if row["section"] == "frequency")
+    counts = [(row["column_name"], -float(row["value"])) for row in frequencies]
     assert len(counts) == 15 and counts == sorted(counts)
 
 

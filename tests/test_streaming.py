@@ -146,7 +146,8 @@ def test_a_batch_opens_no_sales_of_other_months(spark, feed, job, folder):
     feed.run(job, schemas.RAW_SALES)
 
     # The other months' files are corrupted on purpose, so that any read of them would fail.
-    contents = {path: path.read_bytes() for path in set(sales.glob("period=*/*/*.parquet")) - own_month}
+    other_months = set(sales.glob("period=*/*/*.parquet")) - own_month
+    contents = {path: path.read_bytes() for path in other_months}
     assert len(contents) == 25
     for path, content in contents.items():
         path.write_bytes(bytes(len(content)))
