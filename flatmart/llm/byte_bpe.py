@@ -3,13 +3,16 @@
 import json
 import os
 import re
+from collections.abc import Container
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
-from flatmart.llm.support.arrays import Ragged
+from flatmart.llm.support.arrays import Ragged, offsets_of
 from flatmart.llm.support.words import code_points, map_characters
 
 _LETTER, _DIGIT, _OTHER, _SPACE = range(4)
@@ -17,15 +20,18 @@ _LETTER, _DIGIT, _OTHER, _SPACE = range(4)
 # The endings that form a pre-token together with an apostrophe before them.
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
-# A task remembers the ids of so many pre-tokens, each of at most so many characters.
-_REMEMBERED = 300_000
-_REMEMBERED_LENGTH = 32
+# The bytes that stand for themselves in a vocabulary; the others are written from U+0100 on.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+
+# Longer pre-tokens go to `tokenizers`, whose merging is slower but never quadratic.
+_SHORT_BYTES = 128
 
 
 class ByteBpe:
     """The tokenizer in a `tokenizers` JSON file, read here and sent along with the tasks.
 
-    It must split as GPT-2 does and normalise nothing; any other is refused with a `ValueError`.
+    Like that of GPT-2, it must normalise nothing, split by the standard pattern, and number its
+    tokens in the order of their merges. Any other is refused with a `ValueError`.
     """
 
     def __init__(self, path: str) -> None:
@@ -36,7 +42,11 @@ class ByteBpe:
         highest = max(*settings["model"]["vocab"].values(), *self.added_tokens.values())
         self.id_type = np.dtype("<u2" if highest < 1 << 16 else "<u4")
         self._loaded: Tokenizer | None = None
-        self._known_ids: dict[str, bytes] = {}
+
+        ranks = _ids_by_bytes(settings["model"]["vocab"], skipping=self.added_tokens)
+        self._merger = Encoding("bpe", pat_str="[^\0]+", mergeable_ranks=ranks, special_tokens={})
+        self._sizes = np.zeros(highest + 1, np.int32)
+        self._sizes[list(ranks.values())] = list(map(len, ranks))
 
     def split(self, texts: pa.Array) -> tuple[Ragged, pa.StringArray]:
         """Each text's pre-tokens as indices into the distinct pre-tokens, and those."""
@@ -46,24 +56,31 @@ class ByteBpe:
         coded = Ragged(data, np.append(byte_starts, len(data))).to_binary().dictionary_encode()
         return starts.holding(coded.indices.to_numpy()), coded.dictionary.cast(pa.string())
 
-    def count_pieces(self, pre_tokens: pa.Array) -> pa.Array:
-        """The number of tokens that each pre-token is merged into."""
-        return pa.array(map(len, self._merge(pre_tokens.to_pylist())), pa.int32())
-
     def encode(self, texts: pa.Array) -> Ragged:
         """The token ids of each text, without any begin or end token."""
         indices, distinct = self.split(texts)
-        pre_tokens, known = distinct.to_pylist(), self._known_ids
-        unknown = [each for each in pre_tokens if each not in known]
-        merged = (np.array(each.ids, self.id_type).tobytes() for each in self._merge(unknown))
-        fresh = dict(zip(unknown, merged))
-        packed = Ragged.of_bytes(
-            pa.array([known.get(each) or fresh[each] for each in pre_tokens], pa.binary())
-        )
-        if len(known) < _REMEMBERED:
-            known.update(each for each in fresh.items() if len(each[0]) <= _REMEMBERED_LENGTH)
-        ids = Ragged(packed.values.view(self.id_type), packed.offsets // self.id_type.itemsize)
-        return ids.take(indices.values).merged(indices.offsets)
+        return self.merge(distinct).take(indices.values).merged(indices.offsets)
+
+    def merge(self, pre_tokens: pa.Array) -> Ragged:
+        """The token ids of each pre-token.
+
+        Ordinary ones are merged in one call of `tiktoken`, parted by NUL characters.
+        """
+        data = Ragged.of_bytes(pre_tokens)
+        is_added = pc.is_in(pre_tokens, pa.array(self.added_tokens, pa.string()))
+        ordinary = (data.reduce(np.minimum) > 0) & (data.lengths <= _SHORT_BYTES)
+        ordinary &= ~is_added.to_numpy(zero_copy_only=False)
+
+        joined = np.insert(data.take(ordinary).values, data.lengths[ordinary].cumsum(), 0)
+        ids = self._merger.encode_to_numpy(joined.tobytes().decode(), disallowed_special=())
+        bounds = np.searchsorted(offsets_of(self._sizes[ids]), offsets_of(data.lengths[ordinary]))
+
+        others = pre_tokens.filter(~ordinary).to_pylist()
+        encodings = self._tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        rest = Ragged.of_lists(pa.array([each.ids for each in encodings], pa.list_(pa.uint32())))
+        places = np.argsort(np.argsort(~ordinary, kind="stable"), kind="stable")
+        merged = Ragged.stacked([Ragged(ids, bounds), rest]).take(places)
+        return merged.holding(merged.values.astype(self.id_type))
 
     @property
     def _tokenizer(self) -> Tokenizer:
@@ -75,11 +92,6 @@ class ByteBpe:
             self._loaded.no_padding()
         return self._loaded
 
-    def _merge(self, pre_tokens: list[str], at_once: int = 2048):
-        for first in range(0, len(pre_tokens), at_once):
-            some = pre_tokens[first : first + at_once]
-            yield from self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-
     def _kind(self, character: str) -> int:
         """Ask the tokenizer what a character is, as its Unicode tables may be newer than ours."""
         split = self._tokenizer.pre_tokenizer.pre_tokenize_str
@@ -124,6 +136,21 @@ class ByteBpe:
         return [match.span() for text in texts for match in pattern.finditer(joined, *text)]
 
 
+def _ids_by_bytes(vocabulary: dict[str, int], skipping: Container[str]) -> dict[bytes, int]:
+    moved = (byte for byte in range(256) if byte not in _PRINTABLE)
+    restore = dict(enumerate(moved, start=256))
+    return {
+        token.translate(restore).encode("latin-1"): number
+        for token, number in vocabulary.items()
+        if token not in skipping
+    }
+
+
+def _ids_follow_merges(model: dict) -> bool:
+    ids = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
+    return ids == sorted(set(ids))
+
+
 def _require_byte_level(settings: dict, path: str) -> None:
     splitter = settings["pre_tokenizer"] or {}
     options = ("single_word", "lstrip", "rstrip")
@@ -133,6 +160,8 @@ def _require_byte_level(settings: dict, path: str) -> None:
         or splitter.get("type") != "ByteLevel"
         or splitter["add_prefix_space"]
         or not splitter.get("use_regex", True)
+        or settings["model"]["type"] != "BPE"
+        or not _ids_follow_merges(settings["model"])
         or any(token[option] for token in settings["added_tokens"] for option in options)
     ):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer")

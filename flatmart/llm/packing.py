@@ -60,7 +60,8 @@ def pack_sequences(
             for rows in in_slices(batch["text"], 2 << 20):
                 ids = tokenizer.encode(batch["text"][rows])
                 ended = np.insert(ids.values.astype(dtype), ids.offsets[1:], end_id)
-                yield _segments(batch["id"][rows], Ragged(ended, offsets_of(ids.lengths + 1)), length)
+                tokens = Ragged(ended, offsets_of(ids.lengths + 1))
+                yield _segments(batch["id"][rows], tokens, length)
 
     def pack(segments: pa.Table) -> pa.Table:
         return _pack_shard(segments, length, end_id, dtype)
@@ -77,7 +78,8 @@ def pack_sequences(
 
 def write_sequences(sequences: DataFrame, path: str) -> DataFrame:
     """Store packed sequences as Parquet in a new folder, and return them as stored."""
-    sequences.write.option("parquet.block.size", 32 << 20).parquet(path, compression="zstd")
+    layout = {"parquet.block.size": 32 << 20, "parquet.enable.dictionary": False}
+    sequences.write.options(**layout).parquet(path, compression="zstd")
     return sequences.sparkSession.read.schema(sequences.schema).parquet(path)
 
 

@@ -81,7 +81,7 @@ def pre_token_vocabulary(texts: DataFrame, tokenizer: ByteBpe) -> DataFrame:
         .mapInArrow(tally, "pre_token string, n bigint")
         .groupBy("pre_token")
         .agg(F.sum("n").alias("frequency"))
-        .withColumn("pieces", map_slices(F.col("pre_token"), tokenizer.count_pieces, "int"))
+        .withColumn("pieces", map_slices(F.col("pre_token"), lambda some: pa.array(tokenizer.merge(some).lengths), "bigint"))
     )
 
 
