@@ -4,7 +4,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatmart.functions.columns import column
@@ -18,7 +19,7 @@ from flatmart.runtime.scratch import materialize
 # Only pre-tokens of at most so many bytes are broadcast.
 _MAX_BROADCAST_BYTES = 32
 
-_SLICE_BYTES = 1 << 20
+_SLICE_BYTES = 2 << 20
 
 
 def count_tokens(
@@ -38,60 +39,68 @@ def count_tokens(
     are added up, repeats too. No rows give no rows, and other columns are ignored.
     """
     texts = docs.select(column(id_col).alias("id"), text_of(text_col).alias("text"))
-    vocabulary = materialize(pre_token_vocabulary(texts, tokenizer))
-    frequent = (
-        vocabulary.where(F.octet_length("pre_token") <= _MAX_BROADCAST_BYTES)
-        .orderBy(F.desc("frequency"), "pre_token")
-        .limit(broadcast_pre_tokens)
-        .drop("frequency")
-    )
-    tokens = F.col("frequency") * F.col("pieces")
+    frequent = _with_pieces(_most_frequent(texts, tokenizer, broadcast_pre_tokens), tokenizer)
+    counted = _join_in_place(F.col("text"), frequent.toArrow(), tokenizer).alias("counted")
     partial = materialize(
-        _frequencies(texts, tokenizer)
-        .join(F.broadcast(frequent), "pre_token", "left")
-        .groupBy("id", F.when(F.col("pieces").isNull(), F.col("pre_token")).alias("rare"))
-        .agg(
-            F.sum(F.col("frequency") * F.octet_length("pre_token")).alias("n_bytes"),
-            F.sum(tokens).alias("n_tokens"),
-            F.sum("frequency").alias("frequency"),
+        texts.select("id", F.octet_length("text").alias("n_bytes"), counted).select(
+            "id", "n_bytes", "counted.*"
         )
     )
-    pieces = vocabulary.select(F.col("pre_token").alias("rare"), "pieces")
-    rare = join_lookup(partial.dropna(subset="rare"), pieces, ["rare"])
+
+    rare = partial.select("id", F.inline("rare"))
+    vocabulary = _with_pieces(rare.select("pre_token").distinct(), tokenizer)
+    joined = join_lookup(rare, vocabulary, ["pre_token"])
     return (
-        partial.select("id", "n_bytes", "n_tokens")
-        .union(rare.select("id", F.lit(0), tokens))
+        partial.drop("rare")
+        .union(joined.select("id", F.lit(0), F.col("frequency") * F.col("pieces")))
         .groupBy("id")
-        .agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n_bytes", "n_tokens")))
+        .agg(*(F.sum(name).alias(name) for name in ("n_bytes", "n_tokens")))
         .withColumnRenamed("id", id_col)
     )
 
 
-def pre_token_vocabulary(texts: DataFrame, tokenizer: ByteBpe) -> DataFrame:
-    """Every distinct `pre_token` of the column `text`, its `frequency` and its `pieces`."""
+def _most_frequent(texts: DataFrame, tokenizer: ByteBpe, limit: int) -> DataFrame:
+    """The pre-tokens that repeat most often within slices of the corpus."""
 
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in in_slices(batch["text"], _SLICE_BYTES):
                 indices, distinct = tokenizer.split(batch["text"][rows])
-                yield pa.record_batch({"pre_token": distinct, "n": np.bincount(indices.values)})
+                counts = np.bincount(indices.values)
+                yield pa.record_batch({"pre_token": distinct, "n": counts}).filter(counts > 1)
 
     return (
         texts.select("text")
-        .mapInArrow(tally, "pre_token string, n bigint")
+        .mapInArrow(repeats, "pre_token string, n bigint")
+        .where(F.octet_length("pre_token") <= _MAX_BROADCAST_BYTES)
         .groupBy("pre_token")
-        .agg(F.sum("n").alias("frequency"))
-        .withColumn("pieces", map_slices(F.col("pre_token"), lambda some: pa.array(tokenizer.merge(some).lengths), "bigint"))
+        .agg(F.sum("n").alias("n"))
+        .orderBy(F.desc("n"), "pre_token")
+        .limit(limit)
+        .select("pre_token")
     )
 
 
-def _frequencies(texts: DataFrame, tokenizer: ByteBpe) -> DataFrame:
-    """`id`, `pre_token` and its `frequency` in that text; one row of nulls for an empty text."""
+def _with_pieces(distinct: DataFrame, tokenizer: ByteBpe) -> DataFrame:
+    def count(pre_tokens: pa.Array) -> pa.Array:
+        return pa.array(tokenizer.merge(pre_tokens).lengths)
+
+    return distinct.withColumn("pieces", map_slices(F.col("pre_token"), count, "bigint", 16 << 20))
+
+
+def _join_in_place(text: Column, known: pa.Table, tokenizer: ByteBpe) -> Column:
+    """A text's `n_tokens` from the `known` pre-tokens, and the frequencies of the `rare` others."""
+    listed, pieces = known["pre_token"].combine_chunks(), known["pieces"].combine_chunks()
 
-    def tally(some: pa.Array) -> pa.Array:
-        indices, distinct = tokenizer.split(some)
-        used, counts = indices.tally()
-        return struct_lists(used.offsets, pre_token=distinct.take(used.values), frequency=counts)
+    def join(texts: pa.Array) -> pa.StructArray:
+        indices, distinct = tokenizer.split(texts)
+        used, frequencies = indices.tally()
+        found = pieces.take(pc.index_in(distinct, listed)).fill_null(0).to_numpy()[used.values]
+        rare = used.where(found == 0)
+        unjoined = {"pre_token": distinct.take(rare.values), "frequency": frequencies[found == 0]}
+        tokens = used.holding(frequencies * found).reduce(np.add)
+        lists = struct_lists(rare.offsets, **unjoined)
+        return pa.StructArray.from_arrays([tokens, lists], ["n_tokens", "rare"])
 
-    returns = "array<struct<pre_token: string, frequency: bigint>>"
-    return texts.select("id", F.inline_outer(map_slices(F.col("text"), tally, returns)))
+    returns = "struct<n_tokens: bigint, rare: array<struct<pre_token: string, frequency: bigint>>>"
+    return map_slices(text, join, returns, _SLICE_BYTES)
