@@ -32,9 +32,12 @@ from flatmart.llm.support.corpus import identified
 from flatmart.llm.support.shards import (
     ADDRESS,
     ADDRESS_SCHEMA,
+    DEFLATED_SCHEMA,
     SHARD_BYTES,
     address_parcels,
     corpus_totals,
+    deflate,
+    inflate,
     shard_by,
     shard_count,
     totals_of,
@@ -160,9 +163,7 @@ class _Shard:
             self._positions[self._first] - self.texts.starts[document],
             np.bincount(self._codes),
         )
-        lists = (Ragged(values, offsets).to_lists() for values in fields)
-        joined = content.merged(offsets).to_binary()
-        return pa.table(address | {"content": joined} | dict(zip(_STRETCH_FIELDS, lists)))
+        return pa.table(address | deflate(np.array(fields), content, offsets))
 
     def occurrences(self, parcels: pa.Table) -> Iterator[Columns]:
         """The occurrences of the repeats that were reported for the distinct stretches."""
@@ -207,16 +208,14 @@ def _with_repeats(
     def receive(rows: pa.Table, parcels: pa.Table) -> pa.Table:
         return finish(_Shard(rows, parcels, min_length, crowded), parcels)
 
-    def arrays(*names: str) -> str:
-        return ", ".join(f"{name} array<bigint>" for name in names)
-
+    arrays = ", ".join(f"{name} array<bigint>" for name in ("repeats", *_REPEAT_FIELDS))
     counts = corpus_totals(sharded, count, anchor_keys, np.add.reduceat)
     repeats = (
         sharded.groupBy("shard")
         .cogroup(counts.groupBy("shard"))
-        .applyInArrow(send, f"{ADDRESS_SCHEMA}, content binary, {arrays(*_STRETCH_FIELDS)}")
+        .applyInArrow(send, f"{ADDRESS_SCHEMA}, {DEFLATED_SCHEMA}")
         .groupBy("range")
-        .applyInArrow(search, f"{ADDRESS_SCHEMA}, {arrays('repeats', *_REPEAT_FIELDS)}")
+        .applyInArrow(search, f"{ADDRESS_SCHEMA}, {arrays}")
         .select(*ADDRESS, "repeats", *wanted)
     )
     answers = counts.unionByName(repeats, allowMissingColumns=True)
@@ -225,8 +224,9 @@ def _with_repeats(
 
 def _search_range(parcels: pa.Table, min_length: int) -> pa.Table:
     """Answer each parcel of stretches with the maximal repeats that occur in them."""
-    sent = {name: Ragged.of_lists(parcels[name]).values for name in _STRETCH_FIELDS}
-    content = Ragged(Ragged.of_bytes(parcels["content"]).values, offsets_of(sent["size"]))
+    numbers, data = inflate(parcels, len(_STRETCH_FIELDS))
+    sent = dict(zip(_STRETCH_FIELDS, numbers))
+    content = Ragged(data, offsets_of(sent["size"]))
 
     # Equal stretches of different shards become one, represented by the earliest.
     order = np.lexsort((sent["first_start"], sent["first_id"], sent["key"]))
@@ -244,7 +244,7 @@ def _search_range(parcels: pa.Table, min_length: int) -> pa.Table:
         parts.append(_repeats_in(distinct.take(some), fields, min_length))
     found = {name: np.concatenate([part[name] for part in parts]) for name in parts[0]}
 
-    per_stretch = Ragged(found["repeats"][codes], Ragged.of_lists(parcels["size"]).offsets)
+    per_stretch = Ragged(found["repeats"][codes], offsets_of(parcels["records"].to_numpy()))
     picked = ranges(offsets_of(found["repeats"])[codes], per_stretch.values)
     offsets = offsets_of(per_stretch.values)[per_stretch.offsets]
     return pa.table(

@@ -6,6 +6,7 @@ thus leaves a shard once however common it is, and no task meets all occurrences
 """
 
 from collections.abc import Callable
+from itertools import pairwise
 from math import ceil
 
 import numpy as np
@@ -20,6 +21,7 @@ SHARD_BYTES = 4 << 20
 
 ADDRESS = ["shard", "range"]
 ADDRESS_SCHEMA = "shard bigint, range bigint"
+DEFLATED_SCHEMA = "records bigint, size bigint, data binary"
 
 Reducer = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
@@ -42,6 +44,34 @@ def address_parcels(shard: int, keys: np.ndarray, count: int) -> tuple[dict, np.
     return {"shard": np.full(len(offsets) - 1, shard), "range": key_range[offsets[:-1]]}, offsets
 
 
+def deflate(numbers: np.ndarray, content: Ragged, offsets: np.ndarray) -> dict:
+    """The columns of parcels whose records are a column of 64-bit `numbers` and some bytes each.
+
+    Spark's default shuffle codec has no entropy coding and gains little on snippets of text.
+    Zstandard halves them, and does best on numbers whose bytes are grouped by significance.
+    """
+    planes = numbers.view(np.uint8).reshape(len(numbers), -1, 8).transpose(0, 2, 1)
+    texts, codec = content.merged(offsets), pa.Codec("zstd")
+    data = [
+        b"".join(codec.compress(part.tobytes(), asbytes=True) for part in (planes[..., a:b], text))
+        for (a, b), text in zip(pairwise(offsets.tolist()), texts)
+    ]
+    sizes = 8 * len(numbers) * np.diff(offsets) + texts.lengths
+    return {"records": np.diff(offsets), "size": sizes, "data": pa.array(data, pa.binary())}
+
+
+def inflate(parcels: pa.Table, fields: int) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers and the bytes of all records in deflated parcels."""
+    planes, texts, codec = [], [], pa.Codec("zstd")
+    for parcel in parcels.to_pylist():
+        whole = np.frombuffer(codec.decompress(parcel["data"], parcel["size"]), np.uint8)
+        numbers, text = np.split(whole, [8 * fields * parcel["records"]])
+        planes.append(numbers.reshape(fields, 8, -1))
+        texts.append(text)
+    numbers = np.concatenate(planes, axis=2).transpose(0, 2, 1).copy().view(np.int64)
+    return numbers[..., 0], np.concatenate(texts)
+
+
 def unpack(parcels: pa.Table, name: str) -> np.ndarray:
     """One column of the answers to a shard, in the order of the keys that it sent."""
     return Ragged.of_lists(parcels[name].take(np.argsort(parcels["range"].to_numpy()))).values
