@@ -20,9 +20,9 @@ from flatmart.llm.support.arrays import Ragged, mix, offsets_of, owners, ranges
 from flatmart.llm.support.batches import map_slices
 from flatmart.llm.support.bloom import BloomFilter, build_bloom_filter
 from flatmart.llm.support.corpus import rows_with_keys, rows_without_keys, text_of
+from flatmart.llm.support.tables import store
 from flatmart.llm.support.words import code_points, overlaps, shingles, word_hashes
 from flatmart.operators.joins import join_lookup
-from flatmart.runtime.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -93,14 +93,14 @@ def _matches(
 
     texts = keyed(docs, id_col, text_col).toDF("row", "id", "text")
     items = keyed(items, "item_id", "text").toDF("item", "item_id", "wanted")
-    items = materialize(items.distinct())
-    candidates = materialize(_candidates(texts, items, settings))
+    items = store(items.distinct())
+    candidates = store(_candidates(texts, items, settings))
     suspects = rows_with_keys(texts, F.col("row"), candidates.select("row").distinct()).distinct()
     return (
         join_lookup(candidates.join(suspects, "row"), items, ["item"], keys_from=candidates)
         .withColumn("containment", map_slices(F.struct("text", "wanted"), containment, "double"))
         .select("row", "id", "item_id", "containment")
-        .transform(materialize)
+        .transform(store)
         .where(F.col("containment") >= settings.threshold)
     )
 
@@ -109,7 +109,7 @@ def _candidates(texts: DataFrame, items: DataFrame, settings: ContainmentSetting
     """The pairs of `row` and `item` that agree in enough hashes."""
     returns = "struct<bound: bigint, needed: bigint, keys: array<bigint>>"
     sketch = map_slices(F.col("wanted"), lambda some: _sketch_items(some, settings), returns)
-    index = materialize(
+    index = store(
         items.select("item", sketch.alias("sketch")).select(
             "item", "sketch.bound", "sketch.needed", F.explode("sketch.keys").alias("key")
         )
@@ -122,7 +122,7 @@ def _candidates(texts: DataFrame, items: DataFrame, settings: ContainmentSetting
         return _window_keys(_shingles(some, settings), bounds, known, settings).to_lists()
 
     keys = map_slices(F.col("text"), probe, "array<bigint>")
-    hits = materialize(texts.select("row", F.explode_outer(keys).alias("key")).dropna().distinct())
+    hits = store(texts.select("row", F.explode_outer(keys).alias("key")).dropna().distinct())
     return (
         join_lookup(hits, index, ["key"])
         .groupBy("row", "item", "needed")

@@ -21,8 +21,8 @@ from flatmart.llm.support.batches import map_slices
 from flatmart.llm.support.buckets import compare_in_tiles, due_pairs, shared_buckets
 from flatmart.llm.support.components import connected_components, lowest_reachable, relabel
 from flatmart.llm.support.corpus import identified
+from flatmart.llm.support.tables import store
 from flatmart.operators.joins import join_lookup
-from flatmart.runtime.scratch import materialize
 from flatmart.runtime.sizing import spread_over_cores
 
 # Far more than rounding can move a cosine, so that a clique's links are beyond doubt.
@@ -50,14 +50,14 @@ def embedding_classes(
     if not 0 < threshold <= 1:
         raise ValueError("threshold must lie in (0, 1]")
     rows = spread_over_cores(identified(embeddings, id_col, vector=column(vector_col)))
-    decoded = materialize(
+    decoded = store(
         rows.withColumn("buckets", _passed_filters(F.col("vector"), filters))
         .groupBy("id")
         .agg(F.max(F.struct("vector", "buckets")).alias("one"))
         .select("id", "one.*")
     )
-    shared = materialize(shared_buckets(decoded).join(decoded.select("id", "vector"), "id"))
-    cliques = materialize(_cliques(shared, threshold))
+    shared = store(shared_buckets(decoded).join(decoded.select("id", "vector"), "id"))
+    cliques = store(_cliques(shared, threshold))
 
     members = cliques.select("id", "party", F.explode("buckets").alias("bucket"))
     compared = compare_in_tiles(
@@ -67,9 +67,9 @@ def embedding_classes(
         lambda rows, tiles: _compare(rows, tiles, threshold),
         "id bigint, root bigint, n_links bigint",
     )
-    sizes = materialize(cliques.groupBy("party").count().where("count > 1"))
+    sizes = store(cliques.groupBy("party").count().where("count > 1"))
     within = join_lookup(cliques, sizes, ["party"]).select("id", "party", F.col("count") - 1)
-    links = materialize(compared.union(within))
+    links = store(compared.union(within))
 
     counted = (
         links.select("id", "n_links")
@@ -120,7 +120,7 @@ def _cliques(shared: DataFrame, threshold: float) -> DataFrame:
         return pa.array(one.holding(one.values * other.values).reduce(np.add))
 
     drawn = F.min_by(F.struct("id", "vector"), F.xxhash64("id"))
-    pivots = materialize(shared.groupBy("busiest").agg(drawn.alias("pivot")))
+    pivots = store(shared.groupBy("busiest").agg(drawn.alias("pivot")))
     both = F.struct("vector", F.col("pivot.vector").alias("other"))
     close = map_slices(both, cosine, "double") >= cos(acos(threshold) / 2) + _CLIQUE_MARGIN
     party = F.when(close, F.col("pivot.id")).otherwise(F.col("id"))

@@ -26,9 +26,9 @@ from flatmart.llm.support.buckets import compare_in_tiles, due_pairs, shared_buc
 from flatmart.llm.support.components import connected_components, lowest_reachable, relabel
 from flatmart.llm.support.corpus import identified, rows_with_keys, rows_without_keys, text_of
 from flatmart.llm.support.shards import SHARD_BYTES, corpus_totals, shard_by, shard_count, totals_of
+from flatmart.llm.support.tables import store
 from flatmart.llm.support.words import code_points, overlaps, shingles, word_hashes
 from flatmart.operators.joins import join_lookup
-from flatmart.runtime.scratch import materialize
 
 # What a document counts for in a block besides its bytes, which bounds the documents in a tile.
 _DOCUMENT_LOAD = 2048
@@ -82,7 +82,7 @@ def drop_near_duplicates(
     text_col: str = "text",
 ) -> DataFrame:
     """One row of each of the `duplicate_classes`, with all columns. Rows with a null id stay."""
-    classes = materialize(_classify(identified(docs, id_col, text=text_of(text_col)), settings))
+    classes = store(_classify(identified(docs, id_col, text=text_of(text_col)), settings))
     key = column(id_col).cast("bigint")
     kept = rows_without_keys(docs, key, classes.where("id != class_id OR rows > 1").select("id"))
     repeated = classes.where("id = class_id AND rows > 1").select("id")
@@ -96,18 +96,18 @@ def drop_near_duplicates(
 def _classify(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
     """`id`, `class_id` and the number of `rows` with that id."""
     bands = map_slices(F.col("text"), lambda some: _band_keys(some, settings), "array<bigint>")
-    signed = materialize(
+    signed = store(
         texts.select("id", _digest(F.col("text")).alias("digest"), bands.alias("buckets"))
         .groupBy("id")
         .agg(F.min(F.struct("digest", "buckets")).alias("text"), F.count("*").alias("rows"))
         .select("id", "text.*", "rows")
     )
-    originals = materialize(
+    originals = store(
         signed.groupBy("digest").agg(F.min("id").alias("id"), F.first("buckets").alias("buckets"))
     )
-    followers = materialize(_followers(originals))
+    followers = store(_followers(originals))
     involved = followers.select(F.explode(F.array("id", "leader"))).distinct()
-    candidates = materialize(
+    candidates = store(
         rows_with_keys(texts, F.col("id"), involved)
         .groupBy("id")
         .agg(F.min_by("text", _digest(F.col("text"))).alias("text"))
@@ -126,10 +126,10 @@ def _classify(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
 
 def _followers(originals: DataFrame) -> DataFrame:
     """`bucket`, `id` and the bucket's `leader`, for all of its members but the leader."""
-    shared = materialize(shared_buckets(originals))
+    shared = store(shared_buckets(originals))
     members = shared.select("id", "company", F.explode("buckets").alias("bucket"))
     central = F.min_by("id", F.struct(-F.col("company"), "id"))
-    leaders = materialize(members.groupBy("bucket").agg(central.alias("leader")))
+    leaders = store(members.groupBy("bucket").agg(central.alias("leader")))
     return join_lookup(members.drop("company"), leaders, ["bucket"]).where("id != leader")
 
 
@@ -152,7 +152,7 @@ def _undecided(
 ) -> DataFrame:
     """`bucket`, `id` and class as `party` of the followers that may yet link two classes."""
     unlabelled = followers.select("bucket", "id", F.col("id").alias("party"))
-    members = _in_mixed_buckets(materialize(relabel(unlabelled, "party", classes)))
+    members = _in_mixed_buckets(store(relabel(unlabelled, "party", classes)))
     if members.isEmpty():
         return members
     texts = candidates.join(members.select("id", "party").distinct(), "id")
@@ -164,7 +164,7 @@ def _in_mixed_buckets(members: DataFrame) -> DataFrame:
     """The members of the buckets that hold several parties, each with its bucket's `first` id."""
     is_mixed = (F.min("party") != F.max("party")).alias("mixed")
     mixed = members.groupBy("bucket").agg(F.min("id").alias("first"), is_mixed).where("mixed")
-    return materialize(join_lookup(members, materialize(mixed.drop("mixed")), ["bucket"]))
+    return store(join_lookup(members, store(mixed.drop("mixed")), ["bucket"]))
 
 
 def _mostly_shared(texts: DataFrame, shards: int, settings: MinHashSettings) -> DataFrame:
@@ -209,7 +209,7 @@ def _links_between_classes(
     families = connected_components(members.select("id", "first"))
     load = (F.octet_length("text") + _DOCUMENT_LOAD).alias("load")
     documents = members.select("id", "party").distinct().join(candidates.select("id", load), "id")
-    seated = materialize(relabel(documents.withColumn("bucket", F.col("id")), "bucket", families))
+    seated = store(relabel(documents.withColumn("bucket", F.col("id")), "bucket", families))
     returns = "party bigint, root bigint"
     return compare_in_tiles(seated, candidates, settings.block_bytes, compare, returns)
 

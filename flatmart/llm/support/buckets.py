@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatmart.llm.support.arrays import run_offsets
+from flatmart.llm.support.tables import store
 from flatmart.operators.joins import join_lookup
-from flatmart.runtime.scratch import materialize
 
 _TILE = ["bucket", "low_block", "high_block"]
 
@@ -22,7 +22,7 @@ def shared_buckets(hashed: DataFrame) -> DataFrame:
     `company`. `hashed` is read several times and should be stored.
     """
     members = hashed.select("id", F.explode("buckets").alias("bucket"))
-    sizes = materialize(members.groupBy("bucket").count().where("count > 1"))
+    sizes = store(members.groupBy("bucket").count().where("count > 1"))
     return (
         join_lookup(members, sizes, ["bucket"])
         .groupBy("id")
@@ -96,7 +96,7 @@ def _seats(members: DataFrame, block_load: int) -> DataFrame:
     block = F.when(is_major, minor + F.pmod(lot, major)).otherwise(F.pmod(lot, minor))
     met = F.sequence(F.lit(0), F.when(is_major, minor).otherwise(minor + major) - 1)
     return (
-        join_lookup(members, materialize(layout), ["bucket"])
+        join_lookup(members, store(layout), ["bucket"])
         .select("id", "bucket", "party", block.alias("block"), F.explode(met).alias("met"))
         .withColumn("low_block", F.least("block", "met"))
         .withColumn("high_block", F.greatest("block", "met"))

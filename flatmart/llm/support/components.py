@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flatmart.llm.support.tables import store
 from flatmart.operators.joins import join_lookup
 from flatmart.runtime.scratch import materialize
 
@@ -23,23 +24,23 @@ def connected_components(links: DataFrame) -> DataFrame:
     `links` has two bigint columns. Each step merges every node with some near it and stores the
     smaller graph. Nodes choose by aggregation, so a node with many links fills no task.
     """
-    links = materialize(links.toDF("a", "b")).where("a != b")
+    links = store(links.toDF("a", "b")).where("a != b")
     steps: list[DataFrame] = []
     while not links.isEmpty():
         stars = materialize(links.mapInArrow(_local_stars, "a bigint, b bigint"))
         steps.append(_merge_neighbours(stars, step=len(steps)))
         renamed = relabel(relabel(stars, "a", steps[-1]), "b", steps[-1], keys_from=stars)
-        links = materialize(renamed.where("a != b"))
+        links = store(renamed.where("a != b"))
     if not steps:
         return links.toDF("id", "component")
 
     labels = steps[-1]
     for earlier in reversed(steps[:-1]):
-        labels = materialize(relabel(earlier, "component", labels))
+        labels = store(relabel(earlier, "component", labels))
     if len(steps) <= _ORDERLY_STEPS:
         return labels
-    smallest = materialize(labels.groupBy("component").agg(F.min("id").alias("smallest")))
-    return materialize(relabel(labels, "component", smallest))
+    smallest = store(labels.groupBy("component").agg(F.min("id").alias("smallest")))
+    return store(relabel(labels, "component", smallest))
 
 
 def relabel(
@@ -69,10 +70,10 @@ def _merge_neighbours(links: DataFrame, step: int) -> DataFrame:
         return F.col(name) if step < _ORDERLY_STEPS else F.xxhash64(F.lit(step), name)
 
     both_ways = links.union(links.select("b", "a"))
-    favourites = materialize(both_ways.groupBy("a").agg(F.min_by("b", preference("b")).alias("b")))
+    favourites = store(both_ways.groupBy("a").agg(F.min_by("b", preference("b")).alias("b")))
     two_steps = join_lookup(favourites, favourites.toDF("b", "c"), ["b"])
     better = F.when(preference("b") < preference("c"), F.col("b")).otherwise(F.col("c"))
-    return materialize(two_steps.select(F.col("a").alias("id"), better.alias("component")))
+    return store(two_steps.select(F.col("a").alias("id"), better.alias("component")))
 
 
 def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

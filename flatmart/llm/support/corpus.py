@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatmart.functions.columns import column
-from flatmart.runtime.scratch import materialize
+from flatmart.llm.support.tables import store
 
 # The most 8-byte keys that are broadcast to spare the texts a shuffle.
 MAX_BROADCAST_KEYS = 2_000_000
@@ -33,7 +33,7 @@ def rows_without_keys(df: DataFrame, key: Column, keys: DataFrame) -> DataFrame:
 
 def _sift(df: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
     name = "_" * max(map(len, df.columns)) + "key"
-    listed = materialize(keys.toDF(name))
+    listed = store(keys.toDF(name))
     if listed.count() <= MAX_BROADCAST_KEYS:
         listed = F.broadcast(listed)
     return df.join(listed, key == F.col(name), how)
