@@ -34,7 +34,8 @@ def ensure_checkpoint_folder(spark: SparkSession) -> str:
                 raise ValueError(
                     f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach"
                 )
-            context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="flatmart-"))
+            folder = shared or TemporaryFolder(spark, f"file:{tempfile.gettempdir()}").path
+            context.setCheckpointDir(folder)
         return context.getCheckpointDir()
 
 

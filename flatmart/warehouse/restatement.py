@@ -43,10 +43,10 @@ def restate(star: Star, sales: DataFrame) -> tuple[Star, DataFrame]:
         unstored.toDF(*DIMENSION_KEYS, _PRICE), "transaction_id", free_ids["transaction_id"]
     )
 
-    verdicts = with_known_size(differences.where("stored > 0"))
+    of_stored = with_known_size(differences.where("stored > 0"))
     is_corrected = F.col("change") == "corrected"
     judged = (
-        join_lookup(stored, verdicts, [*_MEMBERS, _PRICE], "left", null_safe=True)
+        join_lookup(stored, of_stored, [*_MEMBERS, _PRICE], "left", null_safe=True)
         .withColumn("stored_price", F.col(_PRICE))
         .withColumn(_PRICE, F.when(is_corrected, F.col("new_price")).otherwise(F.col(_PRICE)))
         .select("change", *RESALE_FACT.names, "stored_price")
