@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from flatmart.functions.columns import column
 from flatmart.llm.chat_format import ChatTemplate, parse_turns, trained_text
+from flatmart.llm.support.corpus import rows_with_keys, rows_without_keys
+from flatmart.llm.support.tables import store
 
 
 def conversation_digests(
@@ -29,13 +31,8 @@ def conversation_digests(
         F.transform(parse_turns(formatted, template), as_lines).alias("lines"),
         trained_text(formatted, F.col("loss_spans"), template).alias("trained"),
     )
-    whole = (
-        parts.select(column(id_col), read, F.length(formatted))
-        .toDF("id", "read", "chars")
-        .groupBy("id")
-        .agg(F.sort_array(F.collect_list("read")).alias("parts"), F.sum("chars").alias("chars"))
-    )
-    return whole.select(
+    parsed = parts.select(column(id_col), read, F.length(formatted)).toDF("id", "read", "chars")
+    return _by_conversation(parsed).select(
         F.col("id").alias(id_col),
         F.size(F.flatten("parts.lines")).cast("bigint").alias("n_turns"),
         digest(F.flatten("parts.lines")).alias("turns_sha256"),
@@ -43,3 +40,16 @@ def conversation_digests(
         digest(F.col("parts.trained")).alias("loss_sha256"),
         F.col("chars").alias("formatted_chars"),
     )
+
+
+def _by_conversation(parsed: DataFrame) -> DataFrame:
+    """`id`, its `parts` in order and their `chars`. Only conversations of several are shuffled."""
+    key = F.xxhash64("id")
+    long = store(parsed.groupBy("id").count().where("count > 1").select(key.alias("key")))
+    gathered = (
+        rows_with_keys(parsed, key, long)
+        .groupBy("id")
+        .agg(F.sort_array(F.collect_list("read")).alias("parts"), F.sum("chars").alias("chars"))
+    )
+    short = rows_without_keys(parsed, key, long)
+    return gathered.union(short.select("id", F.array("read"), "chars"))
