@@ -16,7 +16,7 @@ from sentencepiece import SentencePieceProcessor
 
 from flatmart.functions.columns import column
 from flatmart.llm.double_array import DoubleArrayTrie
-from flatmart.llm.support.arrays import Ragged, offsets_of, ranges, run_offsets
+from flatmart.llm.support.arrays import Ragged, offsets_of, ranges, run_offsets, slices
 from flatmart.llm.support.batches import map_slices
 from flatmart.llm.support.corpus import text_of
 
@@ -26,7 +26,10 @@ _UNKNOWN_SURFACE = " ⁇ "
 _UNKNOWN_PENALTY = 10.0
 
 _BLANK = ord(" ")
-_SLICE_BYTES = 1 << 20
+
+# Large slices repeat more of their words, and small lattices stay in the processor's cache.
+_SLICE_BYTES = 2 << 20
+_LATTICE_BYTES = 1 << 15
 
 
 class UnigramModel:
@@ -68,7 +71,10 @@ class UnigramModel:
             borders[1:-1] |= (data.values[1:] == _BLANK) & (data.values[:-1] != _BLANK)
         offsets = np.flatnonzero(borders)
         words = Ragged(data.values, offsets).to_binary().dictionary_encode()
-        ids = self._segment(Ragged.of_bytes(words.dictionary)).take(words.indices.to_numpy())
+        distinct = Ragged.of_bytes(words.dictionary)
+        lattices = [*slices(distinct.lengths, _LATTICE_BYTES)] or [slice(0)]
+        segmented = Ragged.stacked([self._segment(distinct.take(some)) for some in lattices])
+        ids = segmented.take(words.indices.to_numpy())
         return ids.merged(np.searchsorted(offsets, data.offsets)).to_lists()
 
     def decode(self, id_lists: pa.Array) -> pa.BinaryArray:
@@ -86,10 +92,13 @@ class UnigramModel:
         data = words.values
         characters = np.flatnonzero((data & 0xC0) != 0x80)
         starts, ends, pieces = self._trie.matches(data, characters, words.borders())
-        # Every character may also pass as unknown, which never beats a piece for that character.
-        starts = np.concatenate([characters, starts])
-        ends = np.concatenate([np.append(characters, len(data))[1:], ends])
-        pieces = np.concatenate([np.full(len(characters), self._unknown, np.int32), pieces])
+        # A character that is no piece by itself may pass as unknown.
+        character_ends = np.zeros(len(data), np.int64)
+        character_ends[characters] = np.append(characters, len(data))[1:]
+        character_ends[starts[character_ends[starts] == ends]] = 0
+        lacking = np.flatnonzero(character_ends)
+        starts, ends = np.append(lacking, starts), np.append(character_ends[lacking], ends)
+        pieces = np.append(np.full(len(lacking), self._unknown), pieces)
 
         path = _best_path(len(data), starts, ends, self._scores[pieces])
         emitted = np.full(len(data), -1, np.int32)
@@ -139,8 +148,8 @@ def encode_and_verify(docs: DataFrame, model: UnigramModel, text_col: str = "tex
 
     returns = "struct<ids: array<int>, lossless: boolean>"
     result = map_slices(text_of(text_col), there_and_back, returns, _SLICE_BYTES)
-    ids = result["ids"]
-    return docs.withColumns({"piece_ids": ids, "n_pieces": F.size(ids), "lossless": result["lossless"]})
+    ids, lossless = result["ids"], result["lossless"]
+    return docs.withColumns({"piece_ids": ids, "n_pieces": F.size(ids), "lossless": lossless})
 
 
 def _surface(model: SentencePieceProcessor, piece: int) -> bytes:
