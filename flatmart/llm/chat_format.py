@@ -3,10 +3,14 @@
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatmart.functions.columns import column
+from flatmart.llm.support.corpus import rows_with_keys, rows_without_keys
+from flatmart.llm.support.tables import store
+from flatmart.operators.joins import join_null_safe
+from flatmart.runtime.scratch import materialize
 
 _MESSAGES = "array<struct<role: string, texts: array<string>>>"
 _SPANS = "array<struct<start: int, end: int>>"
@@ -70,26 +74,30 @@ def format_conversations(
     Adjacent turns of one role merge into one message, in which each keeps its `text` marker.
     The spans, in code points from 0 with `end` excluded, cover the texts of the trained roles.
 
-    An endless conversation cannot be one string or one task's work, so turn number t belongs to
-    part t // `turns_per_part`, and each part is a row of its own. The parts, joined in order, are a
-    valid text of the whole conversation.
+    An endless conversation cannot be one string or one task's work, so every `turns_per_part` of
+    its turns, however they are numbered, are a row of their own, which begins a new message. The
+    parts count from 0 and, joined in order, are a valid text of the whole conversation.
 
-    Turns go by number, then by role and text; those without a number end part 0. A null role or
+    Turns go by number, then by role and text; those without a number come last. A null role or
     text is empty, a null id is a conversation of its own, and repeated rows are repeated turns.
     Texts are never cut. No rows give no rows, and other columns are ignored.
     """
+    if turns_per_part < 1:
+        raise ValueError("turns_per_part must be positive")
 
     def escaped(name: str) -> Column:
         return template.escape(F.coalesce(column(name).cast("string"), F.lit("")))
 
     number = column(turn_col)
     turn = F.struct(
-        number.isNull(), number, escaped(role_col).alias("role"), escaped(text_col).alias("text")
+        number.isNull().alias("unnumbered"),
+        number.alias("number"),
+        escaped(role_col).alias("role"),
+        escaped(text_col).alias("text"),
     )
-    part = F.coalesce(F.floor(number / turns_per_part), F.lit(0))
     ordered = F.sort_array(F.collect_list("turn"))
     return (
-        turns.select(column(id_col).alias("id"), part.alias("part"), turn.alias("turn"))
+        _in_parts(turns.select(column(id_col).alias("id"), turn.alias("turn")), turns_per_part)
         .groupBy("id", "part")
         .agg(F.aggregate(ordered, F.array().cast(_MESSAGES), _add_turn).alias("messages"))
         .select(
@@ -127,6 +135,38 @@ def trained_text(
     return F.array_join(F.transform(loss_spans, under), "")
 
 
+def _in_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add each turn's `part`. Only the conversations that need several are sorted for that."""
+    key, only_part = F.xxhash64("id"), F.lit(0).cast("bigint")
+    sizes = rows.groupBy(key.alias("key")).count()
+    long = store(sizes.where(F.col("count") > turns_per_part).select("key"))
+    if long.isEmpty():
+        return rows.withColumn("part", only_part)
+    placed = _with_places(rows_with_keys(rows, key, long))
+    cut = placed.select("id", "turn", F.floor(F.col("place") / turns_per_part).alias("part"))
+    return cut.union(rows_without_keys(rows, key, long).withColumn("part", only_part))
+
+
+def _with_places(rows: DataFrame) -> DataFrame:
+    """Add each turn's `place` in its conversation, from 0, though no task sees all of them.
+
+    The turns are sorted into ranges, and a conversation's count goes on from range to range.
+    """
+    # The input partition parts equal turns, which would otherwise all fall into one range.
+    ordered = rows.withColumn("origin", F.spark_partition_id()).orderBy("id", "turn", "origin")
+    marks = {"range": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
+    marked = materialize(ordered.drop("origin").withColumns(marks))
+
+    up_to_here = F.sum("turns").over(Window.partitionBy("id").orderBy("range"))
+    offsets = store(
+        marked.groupBy("id", "range")
+        .agg(F.count("*").alias("turns"), F.max("serial").alias("last"))
+        .select("id", "range", (up_to_here - 1 - F.col("last")).alias("offset"))
+    )
+    place = (F.col("serial") + F.col("offset")).alias("place")
+    return join_null_safe(marked, offsets, ["id", "range"]).select("id", "turn", place)
+
+
 def _add_turn(messages: Column, turn: Column) -> Column:
     """Extend the last message if it has the turn's role, and else begin a new one."""
     last = F.try_element_at(messages, F.lit(-1))
