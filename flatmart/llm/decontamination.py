@@ -21,9 +21,12 @@ from flatmart.llm.support.batches import map_slices
 from flatmart.llm.support.bloom import BloomFilter, build_bloom_filter
 from flatmart.llm.support.corpus import rows_with_keys, rows_without_keys, text_of
 from flatmart.llm.support.tables import store
-from flatmart.llm.support.words import code_points, overlaps, shingles, word_hashes
+from flatmart.llm.support.words import code_points, shingles, word_hashes
 from flatmart.operators.joins import join_lookup
 
+# A document is verified against about so many of its candidate items at once.
+_ITEMS_PER_LOT = 1000
+
 
 @dataclass(frozen=True)
 class ContainmentSettings:
@@ -87,21 +90,43 @@ def _matches(
     def keyed(df: DataFrame, id_name: str, text_name: str) -> DataFrame:
         return df.select(_row_key(id_name, text_name), column(id_name), text_of(text_name))
 
-    def containment(pairs: pa.StructArray) -> pa.Array:
-        document, item = (_shingles(texts, settings).tally()[0] for texts in pairs.flatten())
-        return pa.array(overlaps(document, item) / item.lengths)
-
     texts = keyed(docs, id_col, text_col).toDF("row", "id", "text")
     items = keyed(items, "item_id", "text").toDF("item", "item_id", "wanted")
     items = store(items.distinct())
     candidates = store(_candidates(texts, items, settings))
-    suspects = rows_with_keys(texts, F.col("row"), candidates.select("row").distinct()).distinct()
+    measured = _containments(candidates, texts, items, settings)
+    return measured.where(F.col("containment") >= settings.threshold)
+
+
+def _containments(
+    candidates: DataFrame, texts: DataFrame, items: DataFrame, settings: ContainmentSettings
+) -> DataFrame:
+    """`row`, `id`, `item_id` and the exact `containment` of each candidate pair.
+
+    Items come to a document in lots, so one that lists a whole benchmark is not copied for each.
+    """
+
+    def measure(lots: pa.StructArray) -> pa.Array:
+        text, wanted = lots.flatten()
+        held, sought = (_shingles(each, settings).tally()[0] for each in (text, wanted.flatten()))
+        per_lot = offsets_of(wanted.value_lengths().to_numpy())
+        found = np.concatenate([*map(np.isin, sought.merged(per_lot), held)])
+        shares = sought.holding(found).reduce(np.add, np.int64) / sought.lengths
+        return Ragged(shares, per_lot).to_lists()
+
+    lot_count = F.ceil(F.count("*") / _ITEMS_PER_LOT).alias("lots")
+    lot_counts = store(candidates.groupBy("row").agg(lot_count))
+    suspects = rows_with_keys(texts, F.col("row"), lot_counts.select("row")).distinct()
+    counted = join_lookup(candidates, lot_counts, ["row"])
+    shares = map_slices(F.struct("text", "items.wanted"), measure, "array<double>")
     return (
-        join_lookup(candidates.join(suspects, "row"), items, ["item"], keys_from=candidates)
-        .withColumn("containment", map_slices(F.struct("text", "wanted"), containment, "double"))
-        .select("row", "id", "item_id", "containment")
+        join_lookup(counted, items, ["item"], keys_from=candidates)
+        .groupBy("row", F.pmod("item", "lots"))
+        .agg(F.collect_list(F.struct("item_id", "wanted")).alias("items"))
+        .join(suspects, "row")
+        .select("row", "id", "items.item_id", shares.alias("containment"))
         .transform(store)
-        .where(F.col("containment") >= settings.threshold)
+        .select("row", "id", F.inline(F.arrays_zip("item_id", "containment")))
     )
 
 

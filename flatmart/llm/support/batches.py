@@ -8,7 +8,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from flatmart.llm.support.arrays import slices
+from flatmart.llm.support.arrays import Ragged, offsets_of, slices
 
 SLICE_SIZE = 1 << 19
 
@@ -17,7 +17,7 @@ _ROW_SIZE = 1 << 10
 
 
 def in_slices(array: pa.Array, size: int = SLICE_SIZE) -> Iterator[slice]:
-    """Consecutive rows with about `size` bytes of text or list items. No row is cut."""
+    """Consecutive rows with about `size` bytes of text or listed numbers. No row is cut."""
     return slices(_sizes(array) + _ROW_SIZE, size)
 
 
@@ -37,5 +37,9 @@ def map_slices(
 def _sizes(array: pa.Array) -> np.ndarray:
     if pa.types.is_struct(array.type):
         return sum(map(_sizes, array.flatten()))
-    measure = pc.list_value_length if pa.types.is_nested(array.type) else pc.binary_length
-    return measure(array).fill_null(0).to_numpy().astype(np.int64)
+    if not pa.types.is_nested(array.type):
+        return pc.binary_length(array).fill_null(0).to_numpy().astype(np.int64)
+    lengths = pc.list_value_length(array).fill_null(0).to_numpy().astype(np.int64)
+    if pa.types.is_primitive(array.type.value_type):
+        return lengths
+    return Ragged(_sizes(array.flatten()), offsets_of(lengths)).reduce(np.add)
