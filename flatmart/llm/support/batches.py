@@ -40,6 +40,6 @@ def _sizes(array: pa.Array) -> np.ndarray:
     if not pa.types.is_nested(array.type):
         return pc.binary_length(array).fill_null(0).to_numpy().astype(np.int64)
     lengths = pc.list_value_length(array).fill_null(0).to_numpy().astype(np.int64)
-    if pa.types.is_primitive(array.type.value_type):
+    if array.type.value_type not in (pa.string(), pa.large_string()):
         return lengths
     return Ragged(_sizes(array.flatten()), offsets_of(lengths)).reduce(np.add)
