@@ -4,6 +4,8 @@ Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder with the
 `labels` and `benchmark`. All stages but the last return the columns that they were given.
 
     spark-submit corpus_pipeline.py DATA_FOLDER OUTPUT_FOLDER
+
+The command needs the setting `spark.flatmart.pseudonym.secret`, unless it is given `--trial`.
 """
 
 import argparse
@@ -75,8 +77,11 @@ def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_folder")
     parser.add_argument("output_folder", help="must not exist yet")
+    parser.add_argument("--trial", action="store_true", help="allow pseudonyms by a public key")
     arguments = parser.parse_args()
     with SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate() as spark:
+        if not arguments.trial and spark.conf.get(defaults.KEY_SETTING, None) is None:
+            parser.error(f"set {defaults.KEY_SETTING}, or pass --trial to use a public key")
         run(spark, arguments.data_folder).write.parquet(arguments.output_folder)
 
 
