@@ -1,9 +1,13 @@
 """The pipeline on stored documents, among which made-up cases for each stage are planted."""
 
+import subprocess
+import sys
+
 import pyarrow as pa
 import pytest
 
 import corpus_pipeline
+from flatmart.llm.defaults import KEY_SETTING
 from flatmart.sources.tables import load_table
 from tests.llm.corpora import CLASHING, ODD_TEXTS, documents, edited, stored
 
@@ -68,5 +72,12 @@ def test_the_length_of_a_text_stays_true(spark, small_dir):
     assert changed.n_chars == len(changed.text) != 29 and tuple(empty) == rows[1]
 
 
+def test_the_command_writes_nothing_without_a_secret_key(small_dir, tmp_path):
+    command = [sys.executable, corpus_pipeline.__file__, small_dir, f"{tmp_path}/prepared"]
+    refused = subprocess.run(command, cwd=tmp_path, capture_output=True, text=True, timeout=120)
+    assert refused.returncode == 2 and KEY_SETTING in refused.stderr
+    assert not (tmp_path / "prepared").exists()
+
+
 def test_no_documents_give_no_rows(spark, data_dir):
     assert corpus_pipeline.run(spark, data_dir([])).collect() == []
