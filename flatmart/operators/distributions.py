@@ -20,7 +20,8 @@ GROUP_ROWS = "_group_rows"
 
 def sliced_histogram(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """One row per group and non-null value, with its `COPIES` and its `SLICE`."""
-    histogram = count_copies(df.select(*keys, value).where(F.col(value).isNotNull()))
+    values = df.select(*keys, value).where(F.col(value).isNotNull())
+    histogram = count_copies(values, often_repeated=True)
     # Range bounds come from a sample, so the slices are stored to hold them still.
     return materialize(
         histogram.repartitionByRange(*keys, value).withColumn(SLICE, F.spark_partition_id())

@@ -1,45 +1,108 @@
 """Repeated rows. Rows are equal when all their columns are, null equalling null.
 
-Everything here is an aggregation, so copies collapse in each task before they are shuffled.
+Everything here is an aggregation. Rows with many copies collapse in each task before they are
+shuffled. Mostly distinct rows would only fill that task's memory, so they are dealt out first.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatmart.functions.columns import column, fingerprint, quoted
 from flatmart.operators.reshaping import union_all
-from flatmart.runtime.sizing import fits_broadcast
+from flatmart.runtime.sizing import fits_broadcast, fits_task, tasks_for
 
 COPIES = "_copies"
 
 # The most 8-byte row fingerprints that are ever broadcast.
 MAX_BROADCAST_FINGERPRINTS = 2_000_000
 
-
-def aggregate_copies(df: DataFrame, names: Sequence[str], **aggregates: Column) -> DataFrame:
-    """A `groupBy(names).agg(...)` for many columns whose combinations are mostly distinct.
-
-    As one struct they are compared as a block. Such an aggregation spills at scale, and a hash in
-    front of the struct lets the spills be sorted without reading the rows.
-    """
-    row = F.struct(*map(quoted, names))
-    return (
-        df.groupBy(F.hash(row), row.alias("_row"))
-        .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
-        .select("_row.*", *aggregates)
+# A sample chooses the plan, and no result depends on it. A row is common if it is sampled so often.
+# The others are mostly distinct if this share of them is sampled just once.
+_SAMPLE_SHARE = 0.01
+_COMMON_IN_SAMPLE = 20
+_MAX_COMMON_ROWS = 2000
+_LONE_SHARE = 0.8
+
+
+class Spread(NamedTuple):
+    """The `tasks` that a table's distinct rows need, and the fingerprints of its `common` rows."""
+
+    tasks: int
+    common: list[int]
+
+
+def spread_of(df: DataFrame, names: Sequence[str]) -> Spread | None:
+    """How to deal out the rows of `df`; None if they are few or mostly repeat in these columns."""
+    if fits_task(df):
+        return None
+    seen = F.col("count")
+    tallies = (
+        df.sample(_SAMPLE_SHARE, seed=0)
+        .groupBy(fingerprint(names).alias("key"))
+        .count()
+        .groupBy(F.when(seen >= _COMMON_IN_SAMPLE, F.col("key")).alias("common"))
+        .agg(F.sum(seen).alias("rows"), F.count_if(seen == 1).alias("lone"))
+        .orderBy(F.col("common").isNotNull(), F.desc("rows"))
+        .take(_MAX_COMMON_ROWS + 1)
     )
+    if not tallies or tallies[0].lone < _LONE_SHARE * tallies[0].rows:
+        return None
+    rare, *common = tallies
+    tasks = tasks_for(df.sparkSession, round(rare.rows / _SAMPLE_SHARE))
+    return Spread(tasks, [each.common for each in common])
+
+
+def aggregate_copies(
+    df: DataFrame,
+    names: Sequence[str],
+    often_repeated: bool = False,
+    dealt_by: Sequence[str] = (),
+    **aggregates: Column,
+) -> DataFrame:
+    """A `groupBy(names).agg(...)` for many columns, whose tasks do not grow with the table.
 
+    A large `df` is sampled at once, so store it first if it is costly to compute. That scan is
+    spared if its rows are `often_repeated`. If it is already partitioned by some of the `names`,
+    give them as `dealt_by`; it is then neither sampled nor shuffled, and stays so partitioned.
 
-def count_copies(df: DataFrame) -> DataFrame:
+    As one struct the columns are compared as a block. Should a task spill, a hash in front of the
+    struct lets the spills be sorted without reading the rows.
+    """
+    row = F.struct(*(quoted(name) for name in names if name not in dealt_by))
+
+    def aggregated(rows: DataFrame, *within: str) -> DataFrame:
+        return (
+            rows.groupBy(F.hash(row), *map(quoted, within), row.alias("_row"))
+            .agg(*(aggregate.alias(name) for name, aggregate in aggregates.items()))
+            .select(*map(quoted, dealt_by), "_row.*", *aggregates)
+            .select(*map(quoted, names), *aggregates)
+        )
+
+    spread = None if often_repeated or dealt_by else spread_of(df, names)
+    if spread is None:
+        return aggregated(df, *dealt_by)
+    key = fingerprint(names)
+    is_common = key.isin(spread.common)
+    lots = df.where(~is_common).withColumn("_lot", F.pmod(key, F.lit(spread.tasks)).cast("int"))
+    rare = aggregated(lots.repartitionById(spread.tasks, "_lot"), "_lot")
+    return rare.union(aggregated(df.where(is_common))) if spread.common else rare
+
+
+def count_copies(
+    df: DataFrame, often_repeated: bool = False, dealt_by: Sequence[str] = ()
+) -> DataFrame:
     """The distinct rows, each with the number of its copies in the column `COPIES`."""
-    return aggregate_copies(df, df.columns, **{COPIES: F.count("*")})
+    return aggregate_copies(df, df.columns, often_repeated, dealt_by, **{COPIES: F.count("*")})
 
 
-def drop_duplicates(df: DataFrame) -> DataFrame:
-    """One copy of each row."""
-    return count_copies(df).drop(COPIES)
+def drop_duplicates(
+    df: DataFrame, counted: DataFrame | None = None, dealt_by: Sequence[str] = ()
+) -> DataFrame:
+    """One copy of each row. Give the `count_copies` of `df` as `counted` if they are stored."""
+    return (count_copies(df, dealt_by=dealt_by) if counted is None else counted).drop(COPIES)
 
 
 def duplicate_count(counted: DataFrame) -> DataFrame:

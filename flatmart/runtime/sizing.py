@@ -1,14 +1,37 @@
 """Fitting plans to the size of the tables and of the cluster."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 
 from flatmart.runtime.scratch import materialize
 
+# The rows that a task should hold to group or sort them, and the most that it is ever dealt.
+ROWS_PER_TASK = 400_000
+MAX_ROWS_PER_TASK = 1_250_000
+
+# A table that is stored in so few bytes fits a task even when it is unpacked.
+SMALL_TABLE_BYTES = 16 << 20
+
+# Into so many partitions Spark streams a shuffle. For more, each task buffers and spills its rows.
+_UNBUFFERED_PARTITIONS = 200
+
 
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether Spark's size estimate of `df` is within `spark.sql.autoBroadcastJoinThreshold`."""
-    limit = df.sparkSession._jconf.autoBroadcastJoinThreshold()
-    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return _estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def fits_task(df: DataFrame) -> bool:
+    """Whether by Spark's size estimate any one task could hold all of `df`."""
+    return _estimated_bytes(df) <= SMALL_TABLE_BYTES
+
+
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """How many tasks should share these rows, so that all cores work and no task holds too many."""
+    cores = spark.sparkContext.defaultParallelism
+    full_waves = cores * ceil(rows / (cores * ROWS_PER_TASK))
+    return max(cores, min(full_waves, _UNBUFFERED_PARTITIONS), ceil(rows / MAX_ROWS_PER_TASK))
 
 
 def with_known_size(df: DataFrame) -> DataFrame:
@@ -28,3 +51,7 @@ def spread_over_cores(df: DataFrame) -> DataFrame:
     """Ahead of costly work per row, give every core a share of a table with too few partitions."""
     cores = df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
+def _estimated_bytes(df: DataFrame) -> int:
+    return df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

@@ -3,9 +3,9 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
-from tests.helpers import settings
+from tests.helpers import plan_of, settings
 
 JVM_OPTIONS = "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
 
@@ -79,6 +79,30 @@ def no_broadcast(spark):
         yield
 
 
+@pytest.fixture
+def small_tasks(monkeypatch):
+    """Treat every table as too large for one task, and a few hundred rows as a task's share."""
+    monkeypatch.setattr("flatmart.runtime.sizing.SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr("flatmart.runtime.sizing.ROWS_PER_TASK", 500)
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plans of all the tables that a test writes."""
+    plans = []
+
+    def recording(write):
+        def recorded(writer, *args, **options):
+            plans.append(plan_of(writer._df))
+            write(writer, *args, **options)
+
+        return recorded
+
+    for name in ("parquet", "csv"):
+        monkeypatch.setattr(DataFrameWriter, name, recording(getattr(DataFrameWriter, name)))
+    return plans
+
+
 @pytest.fixture(params=["broadcast", "shuffle"])
 def either_join(request):
     """Run a test once with the plans for small tables and once with those for large ones."""
