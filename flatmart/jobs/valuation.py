@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from flatmart.jobs.evaluation import evaluate_and_log
 from flatmart.market.comparables import value_by_comparables
-from flatmart.operators.duplicates import drop_duplicates
 from flatmart.operators.validation import conform
 from flatmart.runtime.scratch import scratch_scope
 from flatmart.schemas import RAW_SALES
@@ -25,8 +24,8 @@ def value_and_log(
 ) -> dict[str, DataFrame]:
     """Replace `output` with the distinct sales, `valued`, and append their `metrics` to the log."""
     with scratch_scope(sales.sparkSession):
-        distinct = drop_duplicates(conform(sales, RAW_SALES))
-        valued = write_table(value_by_comparables(distinct), output, file_format)
+        valuations = value_by_comparables(conform(sales, RAW_SALES), drop_repeats=True)
+        valued = write_table(valuations, output, file_format)
     estimates = valued.withColumn("model", F.lit(MODEL_NAME))
     metrics = evaluate_and_log(estimates, metrics_path, run_at, "resale_price", "estimate")
     return {"valued": valued, "metrics": metrics}

@@ -3,14 +3,18 @@
 from functools import partial
 from math import inf
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatmart.functions.calendar import calendar_parts
+from flatmart.functions.columns import fingerprint
 from flatmart.operators.distributions import trailing_medians
-from flatmart.operators.joins import join_lookup
+from flatmart.operators.duplicates import drop_duplicates
+from flatmart.operators.joins import hot_keys, join_lookup
+from flatmart.operators.reshaping import union_all
 from flatmart.runtime.concurrency import run_together
 from flatmart.runtime.scratch import materialize
+from flatmart.runtime.sizing import tasks_for
 
 LOOK_BACK_MONTHS = 12
 MIN_STREET_SALES = 5
@@ -19,7 +23,10 @@ _AREAS = {"street": ["town", "flat_type", "street_name"], "town": ["town", "flat
 
 
 def value_by_comparables(
-    sales: DataFrame, months: int = LOOK_BACK_MONTHS, min_street_sales: int = MIN_STREET_SALES
+    sales: DataFrame,
+    months: int = LOOK_BACK_MONTHS,
+    min_street_sales: int = MIN_STREET_SALES,
+    drop_repeats: bool = False,
 ) -> DataFrame:
     """Add each sale's `basis`, `comparable_count` and `estimate`.
 
@@ -27,30 +34,49 @@ def value_by_comparables(
     in the `months` before the sale's own. If `min_street_sales` of them are in its street, only
     those count. The estimate is the sale's area times their median price per square metre, so later
     prices never affect it. A sale without town, type or valid month has none and is none.
+    With `drop_repeats`, equal rows are one sale.
+
+    The sales of an ordinary street are shuffled once and valued where they meet. A town or a busy
+    street would overfill a task, so their medians are worked out in slices and looked up.
     """
+    spark, street = sales.sparkSession, _AREAS["street"]
     price, area = _if_usable(F.col("resale_price")), _if_usable(F.col("floor_area_sqm"))
     calendar = calendar_parts(F.col("month"))
-    dated = materialize(
-        sales.withColumns(
-            {"_month": 12 * calendar["year"] + calendar["month_num"], "_unit_price": price / area}
-        )
-    )
+    month = 12 * calendar["year"] + calendar["month_num"]
+    tasks = tasks_for(spark, sales.count())
+    busy_streets = list(hot_keys(sales, street, partitions=tasks))
+    is_busy = fingerprint(street).isin(busy_streets)
+
+    ordinary, busy = sales.where(~is_busy).repartition(tasks, *street), sales.where(is_busy)
+    if drop_repeats:
+        ordinary, busy = drop_duplicates(ordinary, dealt_by=street), drop_duplicates(busy)
+    ordinary, busy = (rows.withColumn("_month", month) for rows in (ordinary, busy))
+    in_place = _street_norm(price / area, months, min_street_sales)
+    dated = materialize(union_all([ordinary.withColumn("_street", in_place), busy]))
+    looked_up = {"street": dated.where(is_busy).drop("_street"), "town": dated.drop("_street")}
 
     def norms(basis: str, least: int) -> DataFrame:
-        found = F.struct(F.lit(basis).alias("basis"), "value_count", "median")
+        priced = looked_up[basis].withColumn("_unit_price", price / area)
+        found = _norm(basis, F.col("value_count"), F.col("median"))
         return materialize(
-            trailing_medians(dated, _AREAS[basis], "_month", "_unit_price", months)
+            trailing_medians(priced, _AREAS[basis], "_month", "_unit_price", months)
             .where(F.col("value_count") >= least)
             .select(*_AREAS[basis], "_month", found.alias(f"_{basis}"))
         )
 
-    wanted = {
-        "street": partial(norms, "street", min_street_sales),
-        "town": partial(norms, "town", 1),
-    }
-    valued = dated
-    for basis, table in run_together(sales.sparkSession, wanted).items():
-        valued = join_lookup(valued, table, [*_AREAS[basis], "_month"], "left", keys_from=dated)
+    wanted = {"town": partial(norms, "town", 1)}
+    if busy_streets:
+        wanted["street"] = partial(norms, "street", min_street_sales)
+    tables = run_together(spark, wanted)
+
+    def with_norms(rows: DataFrame, basis: str) -> DataFrame:
+        keys = [*_AREAS[basis], "_month"]
+        return join_lookup(rows, tables[basis], keys, "left", keys_from=looked_up[basis])
+
+    valued = dated.where(~is_busy)
+    if busy_streets:
+        valued = valued.unionByName(with_norms(looked_up["street"], "street"))
+    valued = with_norms(valued, "town")
     nearest = F.coalesce("_street", "_town")
     return valued.select(
         *sales.columns,
@@ -60,5 +86,18 @@ def value_by_comparables(
     )
 
 
+def _street_norm(unit_price: Column, months: int, least: int) -> Column:
+    """The norm of a sale's street by a window; null with fewer than `least` comparables there."""
+    past = Window.partitionBy(*_AREAS["street"]).orderBy("_month").rangeBetween(-months, -1)
+    for name in (*_AREAS["street"], "_month"):
+        unit_price = F.when(F.col(name).isNotNull(), unit_price)
+    count, median = F.count(unit_price).over(past), F.percentile(unit_price, 0.5).over(past)
+    return F.when(count >= max(least, 1), _norm("street", count, median))
+
+
+def _norm(basis: str, count: Column, median: Column) -> Column:
+    return F.struct(F.lit(basis).alias("basis"), count.alias("value_count"), median.alias("median"))
+
+
 def _if_usable(number: Column) -> Column:
     return F.when((number > 0) & (number < inf), number)

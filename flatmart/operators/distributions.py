@@ -17,6 +17,9 @@ from flatmart.runtime.scratch import materialize
 SLICE = "_slice"
 GROUP_ROWS = "_group_rows"
 
+# A run of equal values can be parted so many ways. A whole fingerprint would not compress.
+_LOTS = 4096
+
 
 def sliced_histogram(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """One row per group and non-null value, with its `COPIES` and its `SLICE`."""
@@ -96,9 +99,10 @@ def trailing_medians(
     group = [*keys, SLICE]
     rows = df.dropna(subset=[*keys, period])
     values = rows.where(F.col(value).isNotNull())
+    lot = F.pmod(fingerprint(df.columns), F.lit(_LOTS))
     cells = materialize(
         # The fingerprint parts a run of equal values, which could otherwise overfill a slice.
-        values.select(*keys, period, value, fingerprint(df.columns).alias("_lot"))
+        values.select(*keys, period, value, lot.alias("_lot"))
         .repartitionByRange(*keys, value, "_lot")
         .withColumn(SLICE, F.spark_partition_id())
         .groupBy(*group, period)

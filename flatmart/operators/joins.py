@@ -59,9 +59,11 @@ def join_lookup(
     return join(*_salted(rows, table, on, hot), [*on, _SALT]).drop(_SALT)
 
 
-def hot_keys(df: DataFrame, on: Sequence[str], counted_in: str | None = None) -> dict[int, float]:
+def hot_keys(
+    df: DataFrame, on: Sequence[str], counted_in: str | None = None, partitions: int | None = None
+) -> dict[int, float]:
     """The keys that would overfill a shuffle partition: their shares of the rows by fingerprint."""
-    partitions = shuffle_partitions(df.sparkSession)
+    partitions = partitions or shuffle_partitions(df.sparkSession)
     sample = df if counted_in else df.sample(_SAMPLE_SHARE, seed=0)
     keys = sample.select(fingerprint(on), counted_in or F.lit(1)).toDF("key", "rows")
     # The rollup adds the size of the whole sample, under a null key.
