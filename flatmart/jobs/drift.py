@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from flatmart.jobs.profile import profile_table
 from flatmart.operators.drift import compare_mixes
-from flatmart.operators.duplicates import drop_duplicates
+from flatmart.operators.duplicates import count_copies, drop_duplicates
 from flatmart.operators.validation import conform
 from flatmart.runtime.concurrency import run_together
 from flatmart.runtime.scratch import materialize, scratch_scope
@@ -26,15 +26,19 @@ def report_drift(sales: DataFrame, star: Star, output: str) -> DataFrame:
     """
     spark, extract = sales.sparkSession, conform(sales, RAW_SALES)
     with scratch_scope(spark):
-        stored = materialize(star.denormalize().select(RAW_SALES.names))
+        sides = {
+            "stored": lambda: materialize(star.denormalize().select(RAW_SALES.names)),
+            "counted": lambda: materialize(count_copies(extract)),
+        }
+        stored, counted = run_together(spark, sides).values()
 
         def compare() -> DataFrame:
-            mixes = compare_mixes(drop_duplicates(extract), stored, CATEGORIES, MEASURES)
+            mixes = compare_mixes(drop_duplicates(extract, counted), stored, CATEGORIES, MEASURES)
             return write_table(mixes, f"{output}/comparison", "csv")
 
         reports = {
             "comparison": compare,
-            "extract": partial(profile_table, extract, f"{output}/extract", CATEGORIES),
+            "extract": partial(profile_table, extract, f"{output}/extract", CATEGORIES, counted),
             "stored": partial(profile_table, stored, f"{output}/stored", CATEGORIES),
         }
         return run_together(spark, reports)["comparison"]

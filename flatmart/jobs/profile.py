@@ -16,18 +16,25 @@ PREVIEW_ROWS = 10
 
 
 def profile_table(
-    df: DataFrame, output: str, categories: Sequence[str] | None = None
+    df: DataFrame,
+    output: str,
+    categories: Sequence[str] | None = None,
+    counted: DataFrame | None = None,
 ) -> dict[str, DataFrame]:
     """Write and return the CSV reports `schema`, `preview`, `duplicates` and `figures`.
 
     `figures` has one row per number: `section`, `column_name`, `item` and `value`. Its frequencies
     cover the `categories`, by default all text columns, each largest first. Like its numeric
     summaries, they are taken after repeated rows are removed.
+
+    Give the `count_copies` of `df` as `counted` if they are stored.
     """
     if categories is None:
         categories = [name for name, data_type in df.dtypes if data_type == "string"]
     with scratch_scope(df.sparkSession):
-        counted = materialize(count_copies(require_columns(df, categories)))
+        require_columns(df, categories)
+        if counted is None:
+            counted = materialize(count_copies(df))
         reports = {
             "figures": _figures(df, counted, categories),
             "schema": profiling.schema_report(df),
