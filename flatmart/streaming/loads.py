@@ -5,7 +5,7 @@ month. Nothing stored is ever rewritten, and the unfinished files of a load that
 be committed by a later one. The folders only place rows; all columns are in the files.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from datetime import datetime, timezone
 from uuid import uuid4
 
@@ -19,16 +19,24 @@ from flatmart.runtime.storage import input_folders, names_in, require_outside
 _PERIOD = "period"
 
 
-def append_load(rows: DataFrame, path: str, period: Column | None = None) -> None:
-    """Add rows to the table at `path`, each in the folder of its whole-numbered `period`."""
+def append_load(
+    rows: DataFrame,
+    path: str,
+    period: Column | None = None,
+    derived: Mapping[str, Column] | None = None,
+) -> None:
+    """Add rows to the table at `path`, each in the folder of its whole-numbered `period`.
+
+    The `derived` columns are added by the tasks that write, so they are not shuffled.
+    """
     # In this mode a job stages its files in a folder of its own. Its load is new, so none is lost.
-    _write(rows, path, period, "dynamic")
+    _write(rows, path, period, "dynamic", derived or {})
 
 
 def write_as_one_load(rows: DataFrame, path: str, period: Column | None = None) -> None:
     """Make `rows`, which are read from elsewhere, the only load of the table at `path`."""
     require_outside(rows.sparkSession, path, input_folders(rows))
-    _write(rows, path, period, "static")
+    _write(rows, path, period, "static", {})
 
 
 def read_loads(
@@ -50,9 +58,16 @@ def read_loads(
     return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
 
 
-def _write(rows: DataFrame, path: str, period: Column | None, overwrite_mode: str) -> None:
+def _write(
+    rows: DataFrame,
+    path: str,
+    period: Column | None,
+    overwrite_mode: str,
+    derived: Mapping[str, Column],
+) -> None:
     load = F.lit(f"{datetime.now(timezone.utc):%Y%m%dT%H%M%SZ}-{uuid4().hex}")
     folders = {} if period is None else {_PERIOD: period}
-    placed = rows.withColumns(folders | {"load": load}).hint("rebalance", *folders)
+    gathered = rows.withColumns(folders).hint("rebalance", *folders)
+    placed = gathered.withColumns({**derived, "load": load})
     writer = placed.write.option("partitionOverwriteMode", overwrite_mode)
     writer.parquet(path, mode="overwrite", partitionBy=[*folders, "load"])

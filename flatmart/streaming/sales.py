@@ -41,7 +41,7 @@ def unseen_sales(sales: DataFrame, path: str) -> DataFrame:
 
 def append_sales(sales: DataFrame, path: str) -> None:
     """Add sales, with any further columns, to the table at `path`."""
-    append_load(_hashed(sales), path, _month())
+    append_load(sales, path, _month(), _hash_column())
 
 
 def stored_lookalikes(sales: DataFrame, path: str) -> DataFrame:
@@ -74,7 +74,11 @@ def compact_sales(spark: SparkSession, path: str, output: str) -> None:
 
 
 def _hashed(sales: DataFrame) -> DataFrame:
-    return sales.withColumn(SALE_HASH, fingerprint(RAW_SALES.names))
+    return sales.withColumns(_hash_column())
+
+
+def _hash_column() -> dict[str, Column]:
+    return {SALE_HASH: fingerprint(RAW_SALES.names)}
 
 
 def _month() -> Column:
