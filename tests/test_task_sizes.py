@@ -26,6 +26,7 @@ SALES = [
     *varied_sales(200),
 ]
 QUERIES_ON_DISTINCT_SALES = [
+    "score_raw_with_saved_model",
     "duplicate_count",
 ]
 GROUPED_AHEAD_OF_SHUFFLE = r"Exchange .*\n.*partial_count.*\n.*struct\(month, .*resale_price"
