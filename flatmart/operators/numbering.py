@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from flatmart.functions.columns import quoted, text_order_key
-from flatmart.operators.duplicates import drop_duplicates
+from flatmart.operators.duplicates import drop_duplicates, spread_of
 from flatmart.runtime.scratch import checkpoint, materialize
 
 # `monotonically_increasing_id` holds the row's place within its partition in this many low bits,
@@ -51,18 +51,20 @@ def look_up(numbers: Mapping[int, int], partition: Column) -> Column:
 
 def surrogate_key(df: DataFrame, name: str) -> DataFrame:
     """The distinct rows, numbered from 1 in ascending order of all columns, nulls first."""
-    return number_rows(_sorted_by_all_columns(drop_duplicates(df)), name)
+    spread = spread_of(df, df.columns)
+    tasks = spread.tasks if spread else None
+    return number_rows(_sorted_by_all_columns(drop_duplicates(df), tasks), name)
 
 
-def _sorted_by_all_columns(df: DataFrame) -> DataFrame:
+def _sorted_by_all_columns(df: DataFrame, tasks: int | None) -> DataFrame:
     """A global sort. Leading texts mostly tie, and compare faster as one key than in turn."""
     names = [quoted(name) for name in df.columns]
     texts = [field.name for field in takewhile(lambda f: f.dataType == StringType(), df.schema)]
+    ranges = df.repartitionByRange(tasks, *names) if tasks else df.repartitionByRange(*names)
     if len(texts) < 2:
-        return df.orderBy(names)
+        return ranges.sortWithinPartitions(names)
     return (
-        df.repartitionByRange(*names)
-        .withColumn("_texts", text_order_key(texts))
+        ranges.withColumn("_texts", text_order_key(texts))
         .sortWithinPartitions("_texts", *names[len(texts) :])
         .drop("_texts")
     )

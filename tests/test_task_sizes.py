@@ -7,12 +7,14 @@ import pytest
 
 from flatmart.modeling.features import model_table
 from flatmart.operators.duplicates import count_copies, spread_of
+from flatmart.operators.numbering import surrogate_key
 from flatmart.plans import equivalent_sql, named_queries
 from tests.helpers import (
     assert_rows,
     duckdb_over,
     executed_plan,
     largest_partition_share,
+    nulls_first,
     plan_of,
     sale,
     sales_table,
@@ -28,6 +30,7 @@ SALES = [
 QUERIES_ON_DISTINCT_SALES = [
     "score_raw_with_saved_model",
     "duplicate_count",
+    "number_transactions",
 ]
 GROUPED_AHEAD_OF_SHUFFLE = r"Exchange .*\n.*partial_count.*\n.*struct\(month, .*resale_price"
 
@@ -63,6 +66,15 @@ def test_rows_that_mostly_repeat_or_are_absent_are_not_dealt_out(spark, small_ta
     assert_rows(count_copies(repeating.where("id < 0")), [])
 
 
+def test_rows_are_sorted_for_numbering_in_as_many_tasks_as_they_need(
+    spark, small_tasks, written_plans
+):
+    rows = [(str(n % 7) if n % 5 else None, str(n)) for n in range(12_000)]
+    numbered = surrogate_key(table(spark, rows, "kind string, name string"), "id")
+    assert_rows(numbered, [(n, *row) for n, row in enumerate(sorted(rows, key=nulls_first), 1)])
+    assert int(re.search(r"rangepartitioning\(.*, (\d+)\)", written_plans[0])[1]) >= 16
+
+
 @pytest.mark.parametrize("name", QUERIES_ON_DISTINCT_SALES)
 def test_sales_are_dealt_out_before_they_are_grouped(
     spark, sales_dir, small_tasks, written_plans, name
