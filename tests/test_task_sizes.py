@@ -31,6 +31,7 @@ QUERIES_ON_DISTINCT_SALES = [
     "score_raw_with_saved_model",
     "duplicate_count",
     "number_transactions",
+    "model_refresh_job",
 ]
 GROUPED_AHEAD_OF_SHUFFLE = r"Exchange .*\n.*partial_count.*\n.*struct\(month, .*resale_price"
 
