@@ -32,6 +32,7 @@ QUERIES_ON_DISTINCT_SALES = [
     "duplicate_count",
     "number_transactions",
     "model_refresh_job",
+    "model_table",
 ]
 GROUPED_AHEAD_OF_SHUFFLE = r"Exchange .*\n.*partial_count.*\n.*struct\(month, .*resale_price"
 
