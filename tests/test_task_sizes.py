@@ -33,6 +33,7 @@ QUERIES_ON_DISTINCT_SALES = [
     "number_transactions",
     "model_refresh_job",
     "model_table",
+    "drop_duplicates",
 ]
 GROUPED_AHEAD_OF_SHUFFLE = r"Exchange .*\n.*partial_count.*\n.*struct\(month, .*resale_price"
 
