@@ -34,6 +34,7 @@ QUERIES_ON_DISTINCT_SALES = [
     "model_refresh_job",
     "model_table",
     "drop_duplicates",
+    "feature_range_check",
 ]
 GROUPED_AHEAD_OF_SHUFFLE = r"Exchange .*\n.*partial_count.*\n.*struct\(month, .*resale_price"
 
