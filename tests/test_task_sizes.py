@@ -36,6 +36,7 @@ QUERIES_ON_DISTINCT_SALES = [
     "drop_duplicates",
     "feature_range_check",
     "star_build_job",
+    "raw_to_market_share",
 ]
 GROUPED_AHEAD_OF_SHUFFLE = r"Exchange .*\n.*partial_count.*\n.*struct\(month, .*resale_price"
 
