@@ -37,6 +37,7 @@ QUERIES_ON_DISTINCT_SALES = [
     "feature_range_check",
     "star_build_job",
     "raw_to_market_share",
+    "join_fanout_report",
 ]
 GROUPED_AHEAD_OF_SHUFFLE = r"Exchange .*\n.*partial_count.*\n.*struct\(month, .*resale_price"
 
