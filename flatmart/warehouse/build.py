@@ -65,14 +65,17 @@ def attach_keys(
     sales: DataFrame,
     members: Mapping[str, DataFrame],
     occurring: Mapping[str, DataFrame] | None = None,
+    texts_stay: bool = False,
 ) -> DataFrame:
     """Add the four ids, null where unknown, from dimension tables with unique natural keys.
 
-    The sales' `occurring_members`, if at hand, spare a scan for hot keys.
+    The sales' `occurring_members`, if at hand, spare a scan for hot keys. Say if the `texts_stay`
+    in what is made of the result; that changes only the order of the lookups.
     """
     keyed = sales
-    # Location comes last here, once the other lookups have swapped their texts for ids.
-    for dimension in reversed(DIMENSIONS):
+    # Location may need a shuffle, and comes where the rows are narrowest: last if the other lookups
+    # swap texts for ids, and first if they only add ids.
+    for dimension in DIMENSIONS if texts_stay else reversed(DIMENSIONS):
         on = dimension.natural_key
         ids = members[dimension.name].select(dimension.key, *on)
         keys, counts = (occurring[dimension.name], "sale_count") if occurring else (sales, None)
@@ -90,7 +93,7 @@ def lowest_ids(members: DataFrame, dimension: Dimension) -> DataFrame:
 def lookup_keys(sales: DataFrame, star: Star) -> DataFrame:
     """Add the ids that a stored star has for each sale. No row is lost or multiplied."""
     known = {each.name: lowest_ids(star.members(each), each) for each in DIMENSIONS}
-    return attach_keys(sales, known).select(*sales.columns, *DIMENSION_KEYS)
+    return attach_keys(sales, known, texts_stay=True).select(*sales.columns, *DIMENSION_KEYS)
 
 
 def estimate_star_size(sales: DataFrame) -> DataFrame:
