@@ -8,13 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatmart.functions.calendar import calendar_parts
+from flatmart.functions.columns import text_order_key
 from flatmart.operators.joins import join_lookup
 from flatmart.operators.numbering import surrogate_key
 from flatmart.operators.profiling import approx_distinct_rows
 from flatmart.runtime.concurrency import run_together
 from flatmart.runtime.scratch import materialize
 from flatmart.schemas import RAW_SALES, RESALE_FACT
-from flatmart.warehouse.star import DIMENSION_KEYS, DIMENSIONS, TIME, Dimension, Star
+from flatmart.warehouse.star import DIMENSION_KEYS, DIMENSIONS, LOCATION, TIME, Dimension, Star
 
 
 def number_sales(sales: DataFrame) -> DataFrame:
@@ -79,10 +80,15 @@ def attach_keys(
         on = dimension.natural_key
         ids = members[dimension.name].select(dimension.key, *on)
         keys, counts = (occurring[dimension.name], "sale_count") if occurring else (sales, None)
+        if dimension is LOCATION and not texts_stay:
+            # One text is less to shuffle and to compare than three.
+            address = text_order_key(on).alias("_address")
+            keyed, keys = keyed.select("*", address), keys.select("*", address)
+            ids, on = ids.select(dimension.key, address), ("_address",)
         keyed = join_lookup(
             keyed, ids, on, "left", null_safe=True, keys_from=keys, counted_in=counts
         )
-    return keyed
+    return keyed.drop("_address")
 
 
 def lowest_ids(members: DataFrame, dimension: Dimension) -> DataFrame:

@@ -13,6 +13,7 @@ from flatmart.operators.numbering import number_rows
 from flatmart.operators.reshaping import stack_tables, union_all
 from flatmart.operators.validation import conform
 from flatmart.runtime.concurrency import run_together
+from flatmart.runtime.scratch import materialize
 from flatmart.runtime.sizing import with_known_size
 from flatmart.schemas import RAW_SALES
 from flatmart.warehouse.build import (
@@ -95,8 +96,9 @@ def key_extract(
     searches = {each.name: partial(sort_out, each) for each in DIMENSIONS}
     found = run_together(sales.sparkSession, searches)
     ids = {each.name: lowest_ids(union_all(found[each.name]), each) for each in DIMENSIONS}
+    keyed = attach_keys(sales, ids, occurring).select(*DIMENSION_KEYS, "resale_price")
     return KeyedExtract(
-        sales=attach_keys(sales, ids, occurring).select(*DIMENSION_KEYS, "resale_price"),
+        sales=materialize(keyed),
         months=occurring[TIME.name],
         known={name: known for name, (known, _) in found.items()},
         new={name: new for name, (_, new) in found.items()},

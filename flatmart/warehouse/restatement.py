@@ -1,14 +1,15 @@
 """Bringing a stored star into line with an extract that restates whole months."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from flatmart.functions.columns import fingerprint
 from flatmart.operators.duplicates import aggregate_copies
-from flatmart.operators.joins import join_lookup
+from flatmart.operators.joins import hot_keys, join_lookup
 from flatmart.operators.numbering import number_rows
 from flatmart.operators.reshaping import union_all
 from flatmart.runtime.scratch import materialize
-from flatmart.runtime.sizing import with_known_size
+from flatmart.runtime.sizing import fits_broadcast, tasks_for, with_known_size
 from flatmart.schemas import RAW_SALES, RESALE_FACT
 from flatmart.warehouse.merge import first_free_ids, key_extract, lowest_equal_ids
 from flatmart.warehouse.star import DIMENSION_KEYS, DIMENSIONS, TIME, Star
@@ -59,18 +60,30 @@ def restate(star: Star, sales: DataFrame) -> tuple[Star, DataFrame]:
 
 
 def sales_with_changes(star: Star, changes: DataFrame) -> DataFrame:
-    """The sales of a restated star and those withdrawn from it, each with what it was before."""
-    is_withdrawn = F.col("change") == "withdrawn"
-    logged = changes.where(~is_withdrawn).drop(_PRICE)
-    facts = join_lookup(star.resale, logged, _IDS, "left").unionByName(changes.where(is_withdrawn))
-    change = F.coalesce("change", F.lit("unchanged"))
+    """The sales of a restated star and those withdrawn from it, each with what it was before.
+
+    `restate` numbers the added sales in one run of unused ids, so only corrections are looked up.
+    """
+    change, number = F.col("change"), F.col("transaction_id")
+    first, last = changes.where(change == "added").agg(F.min(number), F.max(number)).first()
+    is_added = number.between(F.lit(first), F.lit(last))
+    corrected = with_known_size(changes.where(change == "corrected").drop(_PRICE))
+    facts = (
+        join_lookup(star.resale, corrected, _IDS, "left")
+        .withColumn("change", F.coalesce(change, F.when(is_added, "added"), F.lit("unchanged")))
+        .withColumn("transaction_id", F.when(change != "added", number))
+        .unionByName(changes.where(change == "withdrawn"))
+    )
+    if not fits_broadcast(corrected):
+        # The search for hot keys would otherwise repeat that join's shuffle.
+        facts = materialize(facts)
     before = F.when(change == "unchanged", F.col(_PRICE)).otherwise(F.col("stored_price"))
     return (
-        Star.among(star.tables() | {"resale": materialize(facts)})
+        Star.among(star.tables() | {"resale": facts})
         .denormalize()
         .select(
-            change.alias("change"),
-            F.when(change != "added", F.col("transaction_id")).alias("stored_transaction_id"),
+            change,
+            number.alias("stored_transaction_id"),
             before.alias("stored_price"),
             *RAW_SALES.names,
         )
@@ -90,25 +103,37 @@ def _with_members(facts: DataFrame, star: Star) -> DataFrame:
 def _differences(stored: DataFrame, reported: DataFrame) -> DataFrame:
     """The sales that only one side has: how often they are `stored`, their `change`, `new_price`.
 
-    The sides meet in aggregations, which a sale with many copies or prices cannot skew.
+    One shuffle brings together the sales that agree in all but the price. Where these would
+    overfill a task, the sides meet in aggregations instead, which no number of copies can skew.
     """
     sides = [
         stored.select(*_MEMBERS, _PRICE, F.lit(True).alias("stored")),
         reported.withColumn("reported", F.lit(True)),
     ]
-    one_sided = materialize(
-        aggregate_copies(
-            union_all(sides), reported.columns, stored=F.count("stored"), reported=F.max("reported")
-        ).where("stored = 0 OR reported IS NULL")
-    )
-    corrections = (
-        one_sided.groupBy(_MEMBERS)
-        .agg(
-            ((F.sum("stored") == 1) & (F.count("reported") == 1)).alias("paired"),
-            F.max(F.when(F.col("reported"), F.col(_PRICE))).alias("new_price"),
-        )
-        .where("paired")
-    )
-    change = F.when(F.col("paired"), "corrected").when(F.col("reported"), "added")
-    paired = join_lookup(one_sided, with_known_size(corrections), _MEMBERS, "left")
-    return paired.withColumn("change", change.otherwise("withdrawn")).drop("paired", "reported")
+    both = union_all(sides)
+    tasks = tasks_for(both.sparkSession, both.count())
+    crowded = list(hot_keys(both, _MEMBERS, partitions=tasks))
+    is_crowded = fingerprint(_MEMBERS).isin(crowded)
+
+    def one_sided(rows: DataFrame, *dealt_by: str) -> DataFrame:
+        seen = {"stored": F.count("stored"), "reported": F.max("reported")}
+        tallied = aggregate_copies(rows, reported.columns, dealt_by=dealt_by, **seen)
+        return tallied.where("stored = 0 OR reported IS NULL")
+
+    totals = {
+        "all_stored": F.sum("stored"),
+        "all_reported": F.count("reported"),
+        "new_price": F.max(F.when(F.col("reported"), F.col(_PRICE))),
+    }
+    alike = Window.partitionBy(_MEMBERS)
+    found = one_sided(both.where(~is_crowded).repartition(tasks, *_MEMBERS), *_MEMBERS)
+    found = found.withColumns({name: total.over(alike) for name, total in totals.items()})
+    if crowded:
+        crowds = materialize(one_sided(both.where(is_crowded)))
+        sums = crowds.groupBy(_MEMBERS).agg(*(total.alias(name) for name, total in totals.items()))
+        found = found.unionByName(join_lookup(crowds, with_known_size(sums), _MEMBERS, "left"))
+
+    is_paired = (F.col("all_stored") == 1) & (F.col("all_reported") == 1)
+    change = F.when(is_paired, "corrected").when(F.col("reported"), "added").otherwise("withdrawn")
+    new_price = F.when(is_paired, F.col("new_price")).alias("new_price")
+    return materialize(found.select(*reported.columns, "stored", new_price, change.alias("change")))
