@@ -1,18 +1,18 @@
 """Repeated rows. Rows are equal when all their columns are, null equalling null.
 
 Everything here is an aggregation. Rows with many copies collapse in each task before they are
-shuffled. Mostly distinct rows would only fill that task's memory, so they are dealt out first.
+shuffled. Many distinct rows would only fill that task's memory, so they are dealt out first.
 """
 
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from flatmart.functions.columns import column, fingerprint, quoted
 from flatmart.operators.reshaping import union_all
-from flatmart.runtime.sizing import fits_broadcast, fits_task, tasks_for
+from flatmart.runtime.sizing import fits_broadcast, fits_task, overfill_task, tasks_for
 
 COPIES = "_copies"
 
@@ -35,7 +35,7 @@ class Spread(NamedTuple):
 
 
 def spread_of(df: DataFrame, names: Sequence[str]) -> Spread | None:
-    """How to deal out the rows of `df`; None if they are few or mostly repeat in these columns."""
+    """How to deal out the rows of `df`; None if in these columns they come down to few."""
     if fits_task(df):
         return None
     seen = F.col("count")
@@ -44,13 +44,20 @@ def spread_of(df: DataFrame, names: Sequence[str]) -> Spread | None:
         .groupBy(fingerprint(names).alias("key"))
         .count()
         .groupBy(F.when(seen >= _COMMON_IN_SAMPLE, F.col("key")).alias("common"))
-        .agg(F.sum(seen).alias("rows"), F.count_if(seen == 1).alias("lone"))
+        .agg(
+            F.sum(seen).alias("rows"),
+            F.count("*").alias("distinct"),
+            F.count_if(seen == 1).alias("lone"),
+            F.count_if(seen == 2).alias("twice"),
+        )
         .orderBy(F.col("common").isNotNull(), F.desc("rows"))
         .take(_MAX_COMMON_ROWS + 1)
     )
-    if not tallies or tallies[0].lone < _LONE_SHARE * tallies[0].rows:
+    if not tallies:
         return None
     rare, *common = tallies
+    if rare.lone < _LONE_SHARE * rare.rows and not overfill_task(_estimated_distinct(rare)):
+        return None
     tasks = tasks_for(df.sparkSession, round(rare.rows / _SAMPLE_SHARE))
     return Spread(tasks, [each.common for each in common])
 
@@ -149,3 +156,14 @@ def possible_matches(
     row_hash = fingerprint(column(field.name).cast(field.dataType) for field in widened)
     wanted = F.broadcast(arrived.select(row_hash.alias("_fingerprint")))
     return stored.join(wanted, row_hash == F.col("_fingerprint"), "left_semi")
+
+
+def _estimated_distinct(tally: Row) -> float:
+    """The distinct rows behind a sample: those in it, and those that it missed.
+
+    The rows sampled once or twice tell how many it missed, however often other rows repeat. If even
+    they have many copies, this is Chao's estimate.
+    """
+    if tally.lone >= _LONE_SHARE * (tally.lone + 2 * tally.twice):
+        return tally.distinct + tally.lone * (1 / _SAMPLE_SHARE - 1)
+    return tally.distinct + tally.lone**2 / (2 * tally.twice)

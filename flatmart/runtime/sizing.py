@@ -27,6 +27,11 @@ def fits_task(df: DataFrame) -> bool:
     return _estimated_bytes(df) <= SMALL_TABLE_BYTES
 
 
+def overfill_task(rows: float) -> bool:
+    """Whether these are more rows than any one task should hold."""
+    return rows > MAX_ROWS_PER_TASK
+
+
 def tasks_for(spark: SparkSession, rows: int) -> int:
     """How many tasks should share these rows, so that all cores work and no task holds too many."""
     cores = spark.sparkContext.defaultParallelism

@@ -1,6 +1,7 @@
 """No task has to hold all the distinct sales of the files that it reads."""
 
 import re
+import shutil
 from collections import Counter
 
 import pytest
@@ -40,6 +41,9 @@ QUERIES_ON_DISTINCT_SALES = [
     "raw_to_market_share",
     "join_fanout_report",
 ]
+QUERIES_ON_REDELIVERED_SALES = [
+    "score_raw_with_saved_model",
+]
 GROUPED_AHEAD_OF_SHUFFLE = r"Exchange .*\n.*partial_count.*\n.*struct\(month, .*resale_price"
 
 
@@ -53,6 +57,21 @@ def sales_dir(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def redelivered_dir(spark, sales_dir, tmp_path_factory) -> str:
+    """The same tables, with a dozen sales delivered 500 times more."""
+    folder = shutil.copytree(sales_dir, tmp_path_factory.mktemp("redelivered") / "tables")
+    again = sales_table(spark, SALES[:12] * 500)
+    again.coalesce(1).write.parquet(f"{folder}/raw_resales.parquet", mode="append")
+    return str(folder)
+
+
+@pytest.fixture
+def tight_tasks(small_tasks, monkeypatch):
+    """Also treat a thousand rows as the most that a task can hold."""
+    monkeypatch.setattr("flatmart.runtime.sizing.MAX_ROWS_PER_TASK", 1000)
+
+
 def test_distinct_rows_are_shuffled_once_into_as_many_tasks_as_they_need(spark, small_tasks):
     counted = count_copies(spark.range(40_000))
     assert largest_partition_share(counted) * 40_000 < 750
@@ -93,3 +112,26 @@ def test_sales_are_dealt_out_before_they_are_grouped(
     assert re.search(r"Exchange .*_lot", plans)
     if statement := equivalent_sql().get(name):
         assert_rows(result, duckdb_over(sales_dir).sql(statement).fetchall())
+
+
+@pytest.mark.parametrize(("distinct", "dealt_out"), [(400, False), (4000, True)])
+def test_repeating_rows_are_dealt_out_if_no_task_could_hold_one_of_each(
+    spark, tight_tasks, distinct, dealt_out
+):
+    repeating = spark.range(100 * distinct).selectExpr(f"id % {distinct} AS id")
+    assert (spread_of(repeating, ["id"]) is not None) == dealt_out
+    assert_rows(count_copies(repeating), [(n, 100) for n in range(distinct)])
+
+
+@pytest.mark.parametrize("name", QUERIES_ON_REDELIVERED_SALES)
+def test_redelivered_sales_do_not_keep_the_distinct_ones_from_being_dealt_out(
+    spark, sales_dir, redelivered_dir, tight_tasks, written_plans, name
+):
+    query = named_queries()[name]
+    result = query(spark, redelivered_dir)
+    plans = "\n".join([*written_plans, plan_of(result)])
+    assert not re.search(GROUPED_AHEAD_OF_SHUFFLE, plans)
+    assert re.search(r"Exchange .*_lot", plans)
+    assert result.count() == query(spark, sales_dir).count()
+    if statement := equivalent_sql().get(name):
+        assert_rows(result, duckdb_over(redelivered_dir).sql(statement).fetchall())
