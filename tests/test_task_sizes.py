@@ -45,6 +45,7 @@ QUERIES_ON_REDELIVERED_SALES = [
     "score_raw_with_saved_model",
     "model_refresh_job",
     "model_table",
+    "drop_duplicates",
 ]
 GROUPED_AHEAD_OF_SHUFFLE = r"Exchange .*\n.*partial_count.*\n.*struct\(month, .*resale_price"
 
