@@ -59,6 +59,9 @@ def spread_of(df: DataFrame, names: Sequence[str]) -> Spread | None:
     if rare.lone < _LONE_SHARE * rare.rows and not overfill_task(_estimated_distinct(rare)):
         return None
     tasks = tasks_for(df.sparkSession, round(rare.rows / _SAMPLE_SHARE))
+    # Setting common rows apart takes another scan, which pays only beyond one task's share of rows.
+    if sum(each.rows for each in common) < rare.rows / tasks:
+        return Spread(tasks, [])
     return Spread(tasks, [each.common for each in common])
 
 

@@ -91,6 +91,14 @@ def test_a_common_row_collapses_early_and_every_copy_is_counted(spark, small_tas
     assert_rows(count_copies(amounts), [*expected, ("nan", float("nan"), 2)])
 
 
+def test_a_common_row_that_fits_a_task_costs_no_second_scan(spark, monkeypatch):
+    monkeypatch.setattr("flatmart.runtime.sizing.SMALL_TABLE_BYTES", 0)
+    monkeypatch.setattr("flatmart.operators.duplicates.tasks_for", lambda *_: 4)
+    counted = count_copies(spark.range(-4999, 60_000).selectExpr("greatest(id, 0) AS id"))
+    assert executed_plan(counted).count("Range") == 1
+    assert_rows(counted, [(0, 5000), *((n, 1) for n in range(1, 60_000))])
+
+
 def test_rows_that_mostly_repeat_or_are_absent_are_not_dealt_out(spark, small_tasks):
     repeating = spark.range(40_000).selectExpr("id % 100 AS id")
     assert spread_of(repeating, ["id"]) is None
