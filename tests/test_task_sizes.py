@@ -47,6 +47,7 @@ QUERIES_ON_REDELIVERED_SALES = [
     "model_table",
     "drop_duplicates",
     "feature_range_check",
+    "star_build_job",
 ]
 GROUPED_AHEAD_OF_SHUFFLE = r"Exchange .*\n.*partial_count.*\n.*struct\(month, .*resale_price"
 
