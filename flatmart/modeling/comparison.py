@@ -15,6 +15,7 @@ from flatmart.modeling.regressors import (
     RIDGE,
     Regressor,
     fit_model,
+    fit_models,
     predict,
 )
 from flatmart.operators.reshaping import stack_tables
@@ -32,11 +33,9 @@ def compare_regressors(
 ) -> DataFrame:
     """Train the models together and rank them, and the mean training price, by test RMSE."""
     train, test = training_frame(train, spec), training_frame(test, spec)
-    fits = {each.name: partial(fit_model, train, each, spec) for each in regressors}
-    predictions = {
-        name: predict(model, test, spec)
-        for name, model in run_together(train.sparkSession, fits).items()
-    }
+    named = {each.name: each for each in regressors}
+    models = fit_models(train, list(named.values()), spec) if named else []
+    predictions = {name: predict(model, test, spec) for name, model in zip(named, models)}
     predictions[BASELINE] = test.withColumn("prediction", train.agg(F.avg(spec.label)).scalar())
 
     rank = F.row_number().over(Window.orderBy("rmse", "model"))
