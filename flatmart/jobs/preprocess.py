@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from flatmart.jobs.publishing import publish
-from flatmart.modeling.encoding import fit_stages, standardizing_stages
+from flatmart.modeling.encoding import fit_standardizer
 from flatmart.modeling.features import PRICE_FEATURES, model_table, training_frame
 from flatmart.operators.duplicates import drop_duplicates
 from flatmart.operators.profiling import column_summaries, preview, summarized_rows, table_shape
@@ -78,7 +78,7 @@ def _encode(sets: dict[str, DataFrame], output: str) -> dict[str, DataFrame]:
     if complete["train"].isEmpty():
         _log.warning("The training set has no complete row, so no encoding was fitted")
         return {}
-    encoder = fit_stages(standardizing_stages(), complete["train"])
+    encoder = fit_standardizer(complete["train"])
     encoded = {
         f"{name}_encoded": encoder.transform(rows).select(PRICE_FEATURES.label, "features")
         for name, rows in complete.items()

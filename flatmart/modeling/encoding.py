@@ -2,7 +2,9 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
+from math import sqrt
 
+import numpy as np
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.feature import (
     OneHotEncoder,
@@ -11,9 +13,13 @@ from pyspark.ml.feature import (
     StringIndexer,
     VectorAssembler,
 )
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from flatmart.modeling.features import PRICE_FEATURES, FeatureSpec
+from flatmart.operators.profiling import value_counts
+from flatmart.operators.reshaping import small_table
 
 Stages = list[Estimator | Transformer]
 
@@ -90,6 +96,42 @@ def standardizing_stages(spec: FeatureSpec = INDEPENDENT_FEATURES) -> Stages:
     return [*one_hot_stages(spec.categories, unseen_slot=False), assembler, _scaler(center=True)]
 
 
+def fit_standardizer(train: DataFrame, spec: FeatureSpec = INDEPENDENT_FEATURES) -> PipelineModel:
+    """The `standardizing_stages` fitted on a `training_frame`, without a vector for each row.
+
+    Plain aggregates over all rows give the means and deviations. Spark ML has no setter for them,
+    so they reach the scaler as two vectors with just these means and deviations.
+    """
+    *stages, scaler = standardizing_stages(spec)
+    encoder = fit_stages(stages, train)
+    _, indexer, *_ = encoder.stages
+    mean, deviation = np.array(_moments(train, indexer.labelsArray, spec)).T
+    ends = [((mean + side * deviation / sqrt(2)).tolist(),) for side in (-1, 1)]
+    vector = array_to_vector(F.col("slots")).alias(scaler.getInputCol())
+    vectors = small_table(train.sparkSession, ends, "slots array<double>").select(vector)
+    return PipelineModel([*encoder.stages, scaler.fit(vectors)])
+
+
+def _moments(
+    train: DataFrame, labels: Sequence[Sequence[str]], spec: FeatureSpec
+) -> list[tuple[float, float]]:
+    """Mean and sample deviation of the indicators of each category's `labels`, then the numbers."""
+    measures = (
+        F.struct(F.avg(name), F.coalesce(F.stddev_samp(name), F.lit(0.0))) for name in spec.numbers
+    )
+    rows, *numbers = train.agg(F.count("*"), *measures).first()
+    counted = value_counts(train, spec.categories).collect()
+    counts = {(name, value): count for name, value, count in counted}
+    shares = [
+        counts[name, label.removeprefix("=")] / rows
+        for name, known in zip(spec.categories, labels)
+        for label in known
+    ]
+    correction = rows / max(rows - 1, 1)
+    indicators = [(share, sqrt(share * (1 - share) * correction)) for share in shares]
+    return [*indicators, *map(tuple, numbers)]
+
+
 def _scaler(center: bool) -> StandardScaler:
     return StandardScaler(inputCol="features_raw", outputCol="features", withMean=center)
 
